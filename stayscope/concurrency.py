@@ -12,12 +12,14 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 10
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run the actions in threads and return their results in order.
 
     Every thread inherits the caller's job group and tags. The first failure is raised, and
     actions that have not started by then never do.
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(lambda action: action(), inheriting))

@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayscope.operators.frequencies import COLUMN, value_counts
+from stayscope.functions.values import quoted
+from stayscope.operators.frequencies import COLUMN, Frequencies
 from stayscope.operators.joins import attach, fits_broadcast, row_bytes
 from stayscope.operators.ordering import running_totals
 from stayscope.schema import ID
@@ -33,7 +34,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Learn every category of ``columns``, however rare."""
-        return cls.of(number_categories(category_counts(df, columns)), columns)
+        counts = Frequencies.of(df.select(*(category_of(name).alias(name) for name in columns)))
+        return cls.of(number_categories(counts.texts), columns)
 
     @classmethod
     def of(
@@ -52,8 +54,7 @@ class Vocabulary:
     def with_slots(self, first_slot: int = 0) -> DataFrame:
         """Add to the table each category's ``slot``, by feature and then by code."""
         offsets = F.lit(list(self._offsets(first_slot).values())).cast("array<int>")
-        offset = F.map_from_arrays(F.lit(list(self.sizes)).cast("array<string>"), offsets)
-        return self.table.withColumn("slot", offset[F.col("feature")] + F.col("code"))
+        return self.table.withColumn("slot", F.get(offsets, self._place()) + F.col("code"))
 
     def encode(self, df: DataFrame, id_column: str = ID) -> DataFrame:
         """Replace each feature by its code, or by -1 if training never saw the value.
@@ -61,59 +62,65 @@ class Vocabulary:
         A small vocabulary is broadcast once and shared by all features. For a large one, only
         the rows' ids and values go through a salted join, and the codes come back by id.
         """
-        codes = self.table.select(_lookup_key(F.col("feature"), F.col("category")), "code")
-        keys = {name: _lookup_key(F.lit(name), category_of(name)) for name in self.sizes}
-        found = {name: f"_{name}_code" for name in keys}
-        if fits_broadcast(self.size_bytes):
+        known = F.concat_ws("=", self._place().cast("string"), "category")
+        codes = self.table.select(known, "code")
+        keys = {
+            name: F.concat(F.lit(f"{place}="), category_of(name))
+            for place, (name, size) in enumerate(self.sizes.items())
+            if size
+        }
+        found = {name: f"_code_{place}" for place, name in enumerate(keys)}
+        if fits_broadcast(self.size_bytes) or not keys:
             coded = df
             for name, key in keys.items():
-                lookup = F.broadcast(codes.toDF(f"_{name}_key", found[name]))
-                coded = coded.join(lookup, key == F.col(f"_{name}_key"), "left")
+                lookup = F.broadcast(codes.toDF(f"{found[name]}_key", found[name]))
+                coded = coded.join(lookup, key == F.col(f"{found[name]}_key"), "left")
         else:
             cells = df.select(id_column, F.posexplode(F.array(*keys.values())).alias("at", "key"))
-            per_feature = [
-                F.max(F.when(F.col("at") == position, F.col("code"))).alias(column)
-                for position, column in enumerate(found.values())
-            ]
+            per_feature = (
+                F.expr(f"max(if(at = {place}, code, NULL)) AS {column}")
+                for place, column in enumerate(found.values())
+            )
             matched = attach(cells, codes.toDF("key", "code"), ["key"])
             by_row = matched.groupBy(id_column).agg(*per_feature)
             coded = df.join(by_row.hint("merge"), id_column, "left")
-        replaced = {name: F.coalesce(column, F.lit(UNSEEN)) for name, column in found.items()}
-        return coded.withColumns(replaced).select(*df.columns)
+        values = {name: quoted(name) for name in df.columns}
+        values |= {name: f"coalesce({found.get(name, 'NULL')}, {UNSEEN})" for name in self.sizes}
+        return coded.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
 
     def hot_slots(self, first_slot: int = 0) -> Column:
         """List, ascending, the indicator slots that an encoded row sets."""
-        slots = [
-            F.when(F.col(name) != UNSEEN, F.col(name) + offset)
+        slots = ", ".join(
+            f"if({quoted(name)} = {UNSEEN}, {UNSEEN}, {quoted(name)} + {offset})"
             for name, offset in self._offsets(first_slot).items()
-        ]
-        return F.array_compact(F.array(*slots)).alias("hot_slots")
+        )
+        return F.expr(f"array_remove(array({slots}), {UNSEEN}) AS hot_slots")
 
     def _offsets(self, first_slot: int) -> dict[str, int]:
         return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=first_slot)))
 
+    def _place(self) -> Column:
+        """Give the place of a table row's feature among all features, from 0."""
+        features = F.lit(list(self.sizes)).cast("array<string>")
+        return F.array_position(features, F.col("feature")).cast("int") - 1
+
 
 def category_of(name: str) -> Column:
     """Give a column's value as a category; a null is the same as the text 'Missing'."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY))
-
+    return F.expr(f"coalesce(string({quoted(name)}), '{MISSING_CATEGORY}')")
 
-def category_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count the categories of ``columns`` as a frequency table."""
-    filled = df.withColumns({name: category_of(name) for name in columns})
-    return value_counts(filled, columns, "string", by).where(F.col("n") > 0)
 
-
-def number_categories(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def number_categories(counts: DataFrame, by: Sequence[str] = (), min_rows: int = 1) -> DataFrame:
     """Give each feature's categories codes from 0 in code-point order, and materialize them."""
-    ranked = running_totals(counts.withColumn("one", F.lit(1)), [*by, COLUMN], ["value"], ["one"])
+    kept = counts.where(F.col("n") >= min_rows).withColumn("one", F.lit(1))
+    ranked = running_totals(kept, [*by, COLUMN], ["value"], ["one"])
     return materialize(
-        ranked.select(
+        ranked.selectExpr(
             *by,
-            F.col(COLUMN).alias("feature"),
-            F.col("value").alias("category"),
-            F.col("n").alias("row_count"),
-            (F.col("one_through") - 1).cast("int").alias("code"),
+            f"{COLUMN} AS feature",
+            "value AS category",
+            "n AS row_count",
+            "int(one_through - 1) AS code",
         )
     )
 
@@ -124,7 +131,3 @@ def measure_categories(table: DataFrame, by: Sequence[str] = ()) -> list[Row]:
         F.count("*").alias("categories"), F.sum(row_bytes(table)).alias("size_bytes")
     )
     return collect_small(measures, "features")
-
-
-def _lookup_key(feature: Column, category: Column) -> Column:
-    return F.concat(feature, F.lit("="), category)

@@ -10,12 +10,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stayscope.operators.frequencies import COLUMN, accumulate, fences, quantile, value_at
+from stayscope.functions.values import quoted
+from stayscope.operators.distributions import (
+    QUARTILES,
+    accumulate,
+    fences,
+    interpolated,
+    quantile,
+    value_at,
+)
+from stayscope.operators.frequencies import COLUMN
 from stayscope.operators.joins import attach
 
+# The stages as SQL templates. As greatest and least skip nulls, a null bound sets no limit.
+BOUNDED = "least(greatest(coalesce({value}, {median}), {lower_bound}), {upper_bound})"
+STANDARDIZED = "(" + BOUNDED + " - {mean}) / {scale}"
+
 
 class NumericRule(NamedTuple):
-    """What was learned about one feature; the fields may be numbers or columns."""
+    """What was learned about one feature."""
 
     median: float
     lower_bound: float | None
@@ -24,69 +37,75 @@ class NumericRule(NamedTuple):
     scale: float
 
     @classmethod
-    def from_row(cls, row: Row | Column) -> "NumericRule":
-        """Pick the fields out of a collected row or a struct column."""
+    def from_row(cls, row: Row) -> "NumericRule":
+        """Pick the fields out of a row of :func:`learn_numeric_rules`."""
         return cls(*(row[field] for field in cls._fields))
 
-    def bounded(self, value: Column) -> Column:
-        """Fill and clip a value. A null bound sets no limit."""
-        filled = F.coalesce(value, F.lit(self.median))
-        return F.least(F.greatest(filled, F.lit(self.lower_bound)), F.lit(self.upper_bound))
-
-    def standardized(self, value: Column) -> Column:
-        """Fill, clip, centre and scale a value."""
-        return (self.bounded(value) - self.mean) / self.scale
+    def applied_to(self, name: str, scale: bool) -> Column:
+        """Fill and clip the column ``name``, and centre and ``scale`` it if asked."""
+        constants = {
+            field: "NULL" if value is None else f"double('{value!r}')"
+            for field, value in self._asdict().items()
+        }
+        return F.expr((STANDARDIZED if scale else BOUNDED).format(value=quoted(name), **constants))
 
 
 ALL_ZERO = NumericRule(median=0.0, lower_bound=0.0, upper_bound=0.0, mean=0.0, scale=1.0)
 
 
-def learn_numeric_rules(counts: DataFrame, by: Sequence[str], clipped: Column) -> DataFrame:
+def learn_numeric_rules(counts: DataFrame, clipped: Column, by: Sequence[str] = ()) -> DataFrame:
     """Learn the fields of :class:`NumericRule`, and ``is_constant``, from numeric frequencies.
 
     ``clipped`` says which features get bounds, in terms of ``column_name``, ``q1`` and ``q3``.
     A feature without any value is treated as all 0.
     """
     groups = [*by, COLUMN]
-    rule = NumericRule(*map(F.col, NumericRule._fields))
-    value, n = rule.bounded(F.col("value")), F.col("n")
+    bounds = {name: F.when(clipped, bound) for name, bound in fences().items()}
+    limits = _filled_quartiles(counts, groups).withColumns(bounds).drop("q1", "q3")
+    bounded = BOUNDED.format_map({name: name for name in ("value", *NumericRule._fields)})
     # The median is within one deviation of the mean, so sums around it lose no precision.
-    offset = value - rule.median
-    shift = F.try_divide(F.sum(n * offset), F.sum(n))
-    variance = F.try_divide(F.sum(n * offset * offset), F.sum(n)) - shift * shift
-    is_constant = F.min(value) == F.max(value)
     return (
-        attach(counts, _medians_and_bounds(counts, groups, clipped), groups)
-        .groupBy(*groups, "median", "lower_bound", "upper_bound")
+        attach(counts, limits, groups)
+        .selectExpr("*", f"{bounded} - median AS gap")
+        .groupBy(*limits.columns)
         .agg(
-            F.when(is_constant, F.min(value)).otherwise(rule.median + shift).alias("mean"),
-            F.when(is_constant, 1.0).otherwise(F.sqrt(variance)).alias("scale"),
-            is_constant.alias("is_constant"),
+            F.expr("try_divide(sum(n * gap), sum(n)) AS shift"),
+            F.expr("try_divide(sum(n * gap * gap), sum(n)) AS mean_square"),
+            F.expr("min(gap) = max(gap) AS is_constant"),
+        )
+        .selectExpr(
+            *limits.columns,
+            "if(is_constant, median, median + shift) AS mean",
+            "if(is_constant, 1, sqrt(mean_square - shift * shift)) AS scale",
+            "is_constant",
         )
     )
 
 
-def _medians_and_bounds(counts: DataFrame, groups: Sequence[str], clipped: Column) -> DataFrame:
-    present, missing = F.col("present_total"), F.col("missing_total")
-    median = F.coalesce(quantile(0.5), F.lit(0.0))
-    middle = F.floor(present / 2)
+def _filled_quartiles(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give the median, and the outer quartiles that the values have once it fills their gaps.
+
+    Filling inserts copies of the median in the middle of the sorted values. A position before or
+    after those copies holds an observed value, and any other position holds the median.
+    """
 
-    def filled_value_at(position: Column) -> Column:
-        # Filling puts all missing values, as copies of the median, in the middle of the order.
-        return (
-            F.when(F.max(position < middle), value_at(position))
-            .when(F.max(position < middle + missing), median)
-            .otherwise(value_at(position - missing))
+    def observed_at(position: str) -> str:
+        middle, shifted = "present_total DIV 2", f"{position} - missing_total"
+        return value_at(
+            f"CASE WHEN {position} < {middle} THEN {position} "
+            f"WHEN {shifted} >= {middle} THEN {shifted} END"
         )
 
-    filled_quartiles = (
+    neighbours, quartiles = [], []
+    for name in ("q1", "q3"):
+        position = f"{QUARTILES[name]}D * (present_total + missing_total - 1)"
+        below, above = observed_at(f"floor({position})"), observed_at(f"ceil({position})")
+        neighbours.append(F.expr(f"array({below}, {above}, max({position} % 1)) AS {name}"))
+        ends = [f"coalesce({name}[{side}], median)" for side in (0, 1)]
+        quartiles.append(interpolated(*ends, fraction=f"{name}[2]").alias(name))
+    return (
         accumulate(counts, groups)
         .groupBy(*groups)
-        .agg(
-            median.alias("median"),
-            quantile(0.25, present + missing, filled_value_at).alias("q1"),
-            quantile(0.75, present + missing, filled_value_at).alias("q3"),
-        )
+        .agg(F.coalesce(quantile(0.5), F.lit(0.0)).alias("median"), *neighbours)
+        .select(*groups, "median", *quartiles)
     )
-    bounds = [F.when(clipped, bound).alias(name) for name, bound in fences().items()]
-    return filled_quartiles.select(*groups, "median", *bounds)

@@ -1,72 +1,23 @@
-"""A model's whole preprocessing, from prepared rows to feature vectors."""
+"""Fitted preprocessing, from prepared rows to the feature vectors of any model family."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.concurrency import run_together
-from stayscope.features.categories import (
-    Vocabulary,
-    category_counts,
-    measure_categories,
-    number_categories,
-)
-from stayscope.features.numeric import ALL_ZERO, NumericRule, learn_numeric_rules
-from stayscope.functions.booking import log_scaled
-from stayscope.functions.values import nan_to_null
-from stayscope.operators.frequencies import COLUMN, value_counts
-from stayscope.operators.sampling import FOLD, FOLDS
-from stayscope.schema import ID, LABEL, categorical_columns, numeric_columns, require_columns
+from stayscope.features.categories import Vocabulary, number_categories
+from stayscope.features.numeric import NumericRule, learn_numeric_rules
+from stayscope.features.recipe import NOT_FEATURES, STANDARD_RECIPE, Encoding, Recipe
+from stayscope.functions.values import quoted
+from stayscope.operators.frequencies import COLUMN
+from stayscope.schema import ID, present_columns, require_columns
 from stayscope.sources import documents
-from stayscope.sources.scratch import materialize
 from stayscope.sources.sinks import write_table
 from stayscope.sources.tables import collect_small, local_table
 
 FEATURES = "features"
-NOT_FEATURES = (ID, LABEL, FOLD)
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """Which preprocessing a model gets. Numbers are always filled with their median.
-
-    Clipping makes a feature constant if its quartiles are equal, which is true of most rare
-    flags; ``skip_zero_iqr`` leaves such features unclipped.
-    """
-
-    scale: bool = False
-    one_hot: bool = True
-    clipped: Sequence[str] | None = None
-    skip_zero_iqr: bool = False
-    log_scaled: Sequence[str] = ()
-    dropped: Sequence[str] = ()
-
-    def numeric_features(self, df: DataFrame) -> list[str]:
-        """Name the numeric features of prepared rows."""
-        return numeric_columns(df, without=(*NOT_FEATURES, *self.dropped))
-
-    def categorical_features(self, df: DataFrame) -> list[str]:
-        """Name the categorical features of prepared rows."""
-        return categorical_columns(df, without=(*NOT_FEATURES, *self.dropped))
-
-    def reshape(self, df: DataFrame) -> DataFrame:
-        """Apply the steps that learn nothing."""
-        logs = {name: log_scaled(F.col(name)) for name in self.log_scaled}
-        return nan_to_null(df).withColumns(logs)
-
-    def is_clipped(self) -> Column:
-        """Tell from a feature's name and quartiles whether it gets bounds; by default all do."""
-        chosen = F.lit(True) if self.clipped is None else F.col(COLUMN).isin(*self.clipped)
-        return chosen & (F.col("q1") < F.col("q3")) if self.skip_zero_iqr else chosen
-
-
-LINEAR_RECIPE = Recipe(scale=True)
-TREE_RECIPE = Recipe()
-BOOSTING_RECIPE = Recipe(one_hot=False)
 
 
 @dataclass(frozen=True)
@@ -78,20 +29,20 @@ class Preprocessor:
     vocabulary: Vocabulary
 
     @classmethod
-    def fit(cls, df: DataFrame, recipe: Recipe) -> "Preprocessor":
-        """Learn from all rows of ``df``."""
-        numbers = partial(_rules, df, recipe)
-        categories = partial(Vocabulary.fit, df, recipe.categorical_features(df))
-        rules, vocabulary = run_together(df.sparkSession, [numbers, categories])
-        return cls(recipe, rules, vocabulary)
+    def fit(cls, df: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> "Preprocessor":
+        """Learn from all rows of ``df``, which a single job reads."""
+        counts = recipe.count_features(df)
 
-    @classmethod
-    def fit_per_fold(cls, df: DataFrame, recipe: Recipe, folds: int = FOLDS) -> list["Preprocessor"]:
-        """Learn one preprocessor per ``fold`` from the other folds, for the price of one scan."""
-        numbers = partial(rules_per_fold, df, recipe, folds)
-        categories = partial(_vocabulary_per_fold, df, recipe.categorical_features(df), folds)
-        rules, vocabularies = run_together(df.sparkSession, [numbers, categories])
-        return [cls(recipe, *learned) for learned in zip(rules, vocabularies)]
+        def learn_rules() -> dict[str, NumericRule]:
+            table = learn_numeric_rules(counts.numbers, recipe.is_clipped())
+            rows = {row[COLUMN]: row for row in collect_small(table, "features")}
+            return {name: NumericRule.from_row(rows[name]) for name in recipe.numeric_features(df)}
+
+        def learn_vocabulary() -> Vocabulary:
+            table = number_categories(counts.texts, min_rows=recipe.min_category_rows)
+            return Vocabulary.of(table, recipe.categorical_features(df))
+
+        return cls(recipe, *run_together(df.sparkSession, [learn_rules, learn_vocabulary]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
@@ -115,117 +66,77 @@ class Preprocessor:
         }
         documents.write_json(self.vocabulary.table.sparkSession, f"{path}/preprocessor.json", saved)
 
-    @property
-    def width(self) -> int:
+    def width(self, encoding: Encoding) -> int:
         """Count the slots of a feature vector."""
-        categorical = self.vocabulary.width if self.recipe.one_hot else len(self.vocabulary.sizes)
+        categorical = self.vocabulary.width if encoding.one_hot else len(self.vocabulary.sizes)
         return len(self.rules) + categorical
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Replace numeric features by their processed values and categorical ones by codes."""
-        require_columns(df, [*self.rules, *self.vocabulary.sizes])
-        process = NumericRule.standardized if self.recipe.scale else NumericRule.bounded
-        numbers = {name: process(rule, F.col(name)) for name, rule in self.rules.items()}
-        return self.vocabulary.encode(self.recipe.reshape(df)).withColumns(numbers)
-
-    def matrix(self, df: DataFrame) -> DataFrame:
-        """Give the model's input in plain columns, with indicators as a list of set slots."""
-        if self.recipe.one_hot:
+    def matrix(self, df: DataFrame, encoding: Encoding) -> DataFrame:
+        """Give a model's input in plain columns, with indicators as a list of set slots."""
+        if encoding.one_hot:
             hot_slots = self.vocabulary.hot_slots(len(self.rules))
-            categorical = [hot_slots, F.lit(self.width).alias("width")]
+            categorical = [hot_slots, F.lit(self.width(encoding)).alias("width")]
         else:
             categorical = list(self.vocabulary.sizes)
-        return self.encode(df).select(ID, *self.rules, *categorical)
+        return self._encode(df, encoding).select(ID, *self.rules, *categorical)
 
-    def vectors(self, df: DataFrame) -> DataFrame:
+    def vectors(self, df: DataFrame, encoding: Encoding) -> DataFrame:
         """Replace all features by one MLlib vector, keeping the id, label and fold."""
-        encoded, categorical = self.encode(df), list(self.vocabulary.sizes)
-        if self.recipe.one_hot and categorical:
+        encoded, categorical = self._encode(df, encoding), list(self.vocabulary.sizes)
+        if encoding.one_hot:
             encoded, categorical = self._with_indicators(encoded)
         assembler = VectorAssembler(inputCols=[*self.rules, *categorical], outputCol=FEATURES)
-        kept = [name for name in NOT_FEATURES if name in df.columns]
-        return assembler.transform(encoded).select(*kept, FEATURES)
+        # Without attributes, trees split an indicator as a number, which is a third faster.
+        plain = {"ml_attr": {"num_attrs": self.width(encoding)}}
+        return assembler.transform(encoded).select(
+            *present_columns(df, NOT_FEATURES), F.col(FEATURES).alias(FEATURES, metadata=plain)
+        )
 
-    def feature_names(self) -> DataFrame:
+    def feature_names(self, encoding: Encoding) -> DataFrame:
         """Name every slot, as ``num__<column>`` or ``cat__<column>_<category>``."""
         names = [f"num__{name}" for name in self.rules]
-        if not self.recipe.one_hot:
+        if not encoding.one_hot:
             names += [f"cat__{name}" for name in self.vocabulary.sizes]
         spark = self.vocabulary.table.sparkSession
         columns = local_table(spark, enumerate(names), "slot int, feature string")
-        if not self.recipe.one_hot:
+        if not encoding.one_hot:
             return columns
         name = F.concat(F.lit("cat__"), "feature", F.lit("_"), "category")
         return columns.union(self.vocabulary.with_slots(len(self.rules)).select("slot", name))
 
+    def _encode(self, df: DataFrame, encoding: Encoding) -> DataFrame:
+        """Replace numeric features by their processed values and categorical ones by codes."""
+        require_columns(df, [*self.rules, *self.vocabulary.sizes])
+        numbers = {name: rule.applied_to(name, encoding.scale) for name, rule in self.rules.items()}
+        return self.vocabulary.encode(self.recipe.reshape(df)).withColumns(numbers)
+
     def _with_indicators(self, encoded: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add a sparse indicator vector per feature.
+        """Add a sparse indicator vector per feature that has categories, and name those vectors.
 
         An unseen value takes one extra, last code, whose slot the encoder drops. The metadata
         tells the encoder each feature's size, so fitting it reads no rows.
         """
+        levels = {name: size + 1 for name, size in self.vocabulary.sizes.items() if size}
+        if not levels:
+            return encoded, []
         indexes = {
-            f"_{name}_index": (F.pmod(name, F.lit(size + 1)).cast("double"), size + 1)
-            for name, size in self.vocabulary.sizes.items()
+            f"_{name}_index": F.expr(f"double(pmod({quoted(name)}, {count}))").alias(
+                f"_{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": count}}
+            )
+            for name, count in levels.items()
         }
-        indexed = encoded.select(
-            "*",
-            *(
-                index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-                for name, (index, size) in indexes.items()
-            ),
-        )
-        outputs = [f"_{name}" for name in self.vocabulary.sizes]
+        indexed, outputs = encoded.select("*", *indexes.values()), [f"_{name}" for name in levels]
         encoder = OneHotEncoder(inputCols=list(indexes), outputCols=outputs, dropLast=True)
         return encoder.fit(indexed).transform(indexed), outputs
 
 
-def numeric_rule_table(df: DataFrame, recipe: Recipe) -> DataFrame:
-    """Learn the numeric rules from all rows, as one row per feature with its slot."""
-    columns = recipe.numeric_features(df)
-    counts = value_counts(recipe.reshape(df), columns, "double")
-    slot = F.array_position(F.lit(columns).cast("array<string>"), F.col(COLUMN)) - 1
-    return learn_numeric_rules(counts, [], recipe.is_clipped()).select(
+def numeric_rule_table(df: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+    """Learn only the numeric rules, as one row per feature with its slot."""
+    counts = recipe.count_features(df.drop(*recipe.categorical_features(df)))
+    slot = F.array_position(F.lit(recipe.numeric_features(df)), F.col(COLUMN)) - 1
+    return learn_numeric_rules(counts.numbers, recipe.is_clipped()).select(
         F.col(COLUMN).alias("feature"),
         slot.cast("int").alias("slot"),
         *NumericRule._fields,
         "is_constant",
     )
-
-
-def rules_per_fold(df: DataFrame, recipe: Recipe, folds: int) -> list[dict[str, NumericRule]]:
-    """Learn each fold's numeric rules from the other folds."""
-    columns = recipe.numeric_features(df)
-    counts = value_counts(recipe.reshape(df), columns, "double", [FOLD])
-    outside = _counts_outside_each_fold(counts, folds)
-    rows = collect_small(learn_numeric_rules(outside, [FOLD], recipe.is_clipped()), "features")
-    learned = {(row[FOLD], row[COLUMN]): NumericRule.from_row(row) for row in rows}
-    return [
-        {name: learned.get((fold, name), ALL_ZERO) for name in columns} for fold in range(folds)
-    ]
-
-
-def _rules(df: DataFrame, recipe: Recipe) -> dict[str, NumericRule]:
-    rows = collect_small(numeric_rule_table(df, recipe), "features")
-    return {row.feature: NumericRule.from_row(row) for row in sorted(rows, key=lambda r: r.slot)}
-
-
-def _vocabulary_per_fold(df: DataFrame, columns: Sequence[str], folds: int) -> list[Vocabulary]:
-    counts = _counts_outside_each_fold(category_counts(df, columns, [FOLD]), folds)
-    table = number_categories(counts, [FOLD])
-    measures = measure_categories(table, [FOLD])
-    return [
-        Vocabulary.of(
-            table.where(F.col(FOLD) == fold).drop(FOLD),
-            columns,
-            [row for row in measures if row[FOLD] == fold],
-        )
-        for fold in range(folds)
-    ]
-
-
-def _counts_outside_each_fold(counts: DataFrame, folds: int) -> DataFrame:
-    """Turn the frequencies within each fold into those of all folds but that one."""
-    other_folds = F.array_remove(F.lit(list(range(folds))), F.col(FOLD))
-    spread = counts.withColumn(FOLD, F.explode(other_folds))
-    return materialize(spread.groupBy(FOLD, COLUMN, "value").agg(F.sum("n").alias("n")))

@@ -10,13 +10,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayscope.functions.values import clip, nan_to_null, total
-from stayscope.operators.frequencies import (
-    COLUMN,
-    FENCE_FACTOR,
-    most_frequent_value,
-    quartiles,
-    value_counts,
-)
+from stayscope.operators.distributions import FENCE_FACTOR, fences, quartiles
+from stayscope.operators.frequencies import COLUMN, Frequencies, aggregate_columns, most_frequent
 from stayscope.sources.tables import collect_small
 
 
@@ -58,24 +53,20 @@ def fit_iqr_clipper(
 
 def fit_standard_scaler(history: DataFrame, columns: Sequence[str]) -> Step:
     """Learn to centre numbers and divide by their population deviation, or by 1 if it is 0."""
-
-    def moments(name: str) -> Column:
-        spread = F.array(F.avg(name), F.stddev_pop(name))
-        constant = F.array(F.min(name).cast("double"), F.lit(1.0))
-        return F.when(F.min(name) == F.max(name), constant).otherwise(spread)
-
-    learned = nan_to_null(history).agg(*map(moments, columns)).first()
-    scaled = {
-        name: (F.col(name) - mean) / scale
-        for name, (mean, scale) in zip(columns, learned)
-        if mean is not None
-    }
+    moments = aggregate_columns(
+        history,
+        columns,
+        F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
+        F.expr("if(min(value) = max(value), 1, stddev_pop(value)) AS scale"),
+    )
+    learned = collect_small(moments, "columns", len(columns))
+    scaled = {name: (F.col(name) - mean) / scale for name, mean, scale in learned}
     return _numeric_step(columns, scaled)
 
 
 def fit_mode_imputer(history: DataFrame, columns: Sequence[str]) -> Step:
     """Learn to fill missing text with the history's commonest value, the first one on a tie."""
-    modes = value_counts(history, columns, "string").groupBy(COLUMN).agg(most_frequent_value())
+    modes = Frequencies.of(history.select(*columns)).texts.groupBy(COLUMN).agg(most_frequent())
     learned = collect_small(modes, "columns", len(columns))
     return Step({name: F.coalesce(name, F.lit(mode)) for name, mode in learned})
 
@@ -83,8 +74,8 @@ def fit_mode_imputer(history: DataFrame, columns: Sequence[str]) -> Step:
 def _learn_quartiles(
     history: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR
 ) -> list[Row]:
-    learned = quartiles(value_counts(history, columns, "double"), [COLUMN], factor)
-    return collect_small(learned.where(F.col("value_count") > 0), "columns", len(columns))
+    learned = quartiles(Frequencies.of(history.select(*columns)).numbers, [COLUMN])
+    return collect_small(learned.withColumns(fences(factor)), "columns", len(columns))
 
 
 def _numeric_step(columns: Sequence[str], learned: dict[str, Column]) -> Step:

@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM and depend on one row only."""
+"""Column expressions. All of them run in the JVM.
+
+Formulas and expressions that repeat over many columns are written as SQL text throughout the
+library: every ``Column`` operation is a call into the JVM, and hundreds of them take seconds.
+"""

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayscope.functions.values import keyword, total
+from stayscope.functions.values import quoted, word_number
 from stayscope.schema import GUEST_COLUMNS
 
 # The English month names in calendar order, and the seasons from the one that opens the year.
@@ -28,10 +28,7 @@ SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 
 def month_number(month_name: Column) -> Column:
     """Give 1-12 for a full month name, ignoring case and outer white space; else null."""
-    numbers = F.map_from_arrays(
-        F.lit([month.lower() for month in MONTHS]), F.sequence(F.lit(1), F.lit(len(MONTHS)))
-    )
-    return F.try_element_at(numbers, keyword(month_name)).cast("bigint")
+    return word_number(month_name, MONTHS)
 
 
 def season(month: Column) -> Column:
@@ -41,7 +38,7 @@ def season(month: Column) -> Column:
 
 def sum_of_counts(*columns: str) -> Column:
     """Add count columns, taking a missing count as 0."""
-    return total(F.coalesce(name, F.lit(0)) for name in columns)
+    return F.expr(" + ".join(f"coalesce({quoted(name)}, 0)" for name in columns) or "0")
 
 
 def guest_total(columns: Collection[str] = GUEST_COLUMNS) -> Column:

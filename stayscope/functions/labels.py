@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from stayscope.functions.values import keyword
+from stayscope.functions.values import word_number
 from stayscope.schema import LABEL, require_columns
 
 # The accepted spellings of the two outcomes.
@@ -14,9 +14,7 @@ CANCELED_WORDS = ("1", "yes", "true", "canceled", "cancelled")
 
 def label_from_text(text: Column) -> Column:
     """Give 0 or 1 for a known spelling, ignoring case and outer white space; else null."""
-    outcomes = [0] * len(KEPT_WORDS) + [1] * len(CANCELED_WORDS)
-    by_word = F.map_from_arrays(F.lit([*KEPT_WORDS, *CANCELED_WORDS]), F.lit(outcomes))
-    return F.try_element_at(by_word, keyword(text)).cast("bigint")
+    return (word_number(text, KEPT_WORDS + CANCELED_WORDS) > len(KEPT_WORDS)).cast("bigint")
 
 
 def binary_label(df: DataFrame, label: str = LABEL) -> Column:

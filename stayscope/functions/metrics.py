@@ -3,39 +3,44 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayscope.functions.values import ratio
-
 CONFUSION_CELLS = ("tn", "fp", "fn", "tp")
 
 
+def _ratio(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide({numerator}, {denominator}), 0)"
+
+
+# Products of counts overflow 64 bits on large test sets. The determinant, in which two products
+# nearly cancel, is therefore taken in exact decimals, and all other products in doubles.
+_DETERMINANT = "double(CAST(tp AS DECIMAL(19)) * tn - CAST(fp AS DECIMAL(19)) * fn)"
+_ACCURACY = "try_divide(tp + tn, tn + fp + fn + tp)"
+_RECALL = _ratio("tp", "tp + fn")
+_SPECIFICITY = _ratio("tn", "tn + fp")
+_FORMULAS = {
+    "accuracy": _ACCURACY,
+    "balanced_accuracy": (
+        f"if(tp + fn > 0 AND tn + fp > 0, ({_RECALL} + {_SPECIFICITY}) / 2, {_ACCURACY})"
+    ),
+    "precision": _ratio("tp", "tp + fp"),
+    "recall": _RECALL,
+    "specificity": _SPECIFICITY,
+    "f1": _ratio("2 * tp", "2 * tp + fp + fn"),
+    "f2": _ratio("5 * tp", "5 * tp + 4 * fn + fp"),
+    "mcc": _ratio(_DETERMINANT, "sqrt(double(tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))"),
+    "cohen_kappa": (
+        f"try_divide(2 * {_DETERMINANT}, double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))"
+    ),
+}
+
+
 def confusion_total() -> Column:
     """Count all rows behind a confusion matrix."""
-    tn, fp, fn, tp = map(F.col, CONFUSION_CELLS)
-    return tn + fp + fn + tp
+    return F.expr(" + ".join(CONFUSION_CELLS))
 
 
-def confusion_metrics() -> dict[str, Column]:
-    """Give the nine metrics that a confusion matrix determines, by name.
+def confusion_metrics(*names: str) -> dict[str, Column]:
+    """Give the named metrics of a confusion matrix, by default all nine.
 
-    A zero denominator gives 0, except that Cohen's kappa is then null. Products of counts
-    overflow 64 bits on large test sets, so the determinant is taken in exact decimals and
-    everything else in doubles.
+    A zero denominator gives 0, except that accuracy and Cohen's kappa are then null.
     """
-    tn, fp, fn, tp = (F.col(cell).cast("double") for cell in CONFUSION_CELLS)
-    exact = {cell: F.col(cell).cast("decimal(19,0)") for cell in CONFUSION_CELLS}
-    determinant = (exact["tp"] * exact["tn"] - exact["fp"] * exact["fn"]).cast("double")
-    positives, negatives, flagged, cleared = tp + fn, tn + fp, tp + fp, tn + fn
-    accuracy = F.try_divide(tp + tn, positives + negatives)
-    recall, specificity = ratio(tp, positives), ratio(tn, negatives)
-    both_classes = (positives > 0) & (negatives > 0)
-    return {
-        "accuracy": accuracy,
-        "balanced_accuracy": F.when(both_classes, (recall + specificity) / 2).otherwise(accuracy),
-        "precision": ratio(tp, flagged),
-        "recall": recall,
-        "specificity": specificity,
-        "f1": ratio(2 * tp, positives + flagged),
-        "f2": ratio(5 * tp, 4 * positives + flagged),
-        "mcc": ratio(determinant, F.sqrt(flagged * positives * negatives * cleared)),
-        "cohen_kappa": F.try_divide(2 * determinant, flagged * negatives + positives * cleared),
-    }
+    return {name: F.expr(_FORMULAS[name]) for name in names or _FORMULAS}

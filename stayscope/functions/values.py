@@ -1,8 +1,9 @@
 """General expressions for missing values, text, codes and dates."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,19 @@ WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODES))
 FLOATING_TYPES = ("float", "double")
 
 
+def quoted(name: str) -> str:
+    """Quote a column name for use in SQL text."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only kind of missing value; Spark treats NaN as the largest number."""
-    floating = {name: kind for name, kind in df.dtypes if kind in FLOATING_TYPES}
-    return df.withColumns(
-        {name: F.nanvl(name, F.lit(None).cast(kind)) for name, kind in floating.items()}
-    )
+    repairs = {
+        name: F.expr(f"nanvl({quoted(name)}, CAST(NULL AS {kind}))")
+        for name, kind in df.dtypes
+        if kind in FLOATING_TYPES
+    }
+    return df.withColumns(repairs) if repairs else df
 
 
 def is_finite(number: Column) -> Column:
@@ -37,7 +45,7 @@ def total(terms: Iterable[Column]) -> Column:
 
 def missing_cells(columns: Iterable[str]) -> Column:
     """Count a row's nulls in ``columns``."""
-    return total(F.isnull(name).cast("int") for name in columns)
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns) or "0")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -55,9 +63,19 @@ def clip(number: Column, lower: Column | float, upper: Column | float) -> Column
     return F.when(number.isNotNull(), F.least(F.greatest(number, F.lit(lower)), F.lit(upper)))
 
 
-def keyword(text: Column) -> Column:
-    """Reduce hand-typed text to the form used for lookups: stripped and in lower case."""
-    return F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
+def word_number(text: Column, words: Sequence[str]) -> Column:
+    """Find hand-typed text among English ``words``, ignoring case and outer white space.
+
+    The result counts from 1 and is null for any other text. Most rows are spelled exactly as
+    listed, and only the others pay for being stripped and folded.
+    """
+
+    def place(spelling: Column, known: Iterable[str]) -> Column:
+        listed = F.expr(f"array({', '.join(map(repr, known))})")
+        return F.nullifzero(F.array_position(listed, spelling))
+
+    folded = F.translate(F.btrim(text, F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
+    return F.coalesce(place(text, words), place(folded, map(str.lower, words)))
 
 
 def snake_case(name: Column) -> Column:
@@ -78,14 +96,14 @@ def code_text(name: str) -> Column:
 def fingerprint(df: DataFrame, columns: Iterable[str]) -> Column:
     """Digest a row's values with SHA-256, so that rows can be matched without being stored.
 
-    Adding 0.0 folds -0.0 into 0.0, as grouping does. NaN must have become null already.
+    Adding 0 folds -0.0 into 0.0, as grouping does. NaN must have become null already.
     """
-    kinds = dict(df.dtypes)
-    values = [
-        (F.col(name) + 0.0).alias(name) if kinds[name] in FLOATING_TYPES else F.col(name)
-        for name in columns
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    floating = {name for name, kind in df.dtypes if kind in FLOATING_TYPES}
+    cells = ", ".join(
+        f"'{place}', {quoted(name)}{' + 0' if name in floating else ''}"
+        for place, name in enumerate(columns)
+    )
+    return F.expr(f"unhex(sha2(to_json(named_struct({cells})), 256))")
 
 
 def utc_date(instant: Column) -> Column:

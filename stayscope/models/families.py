@@ -16,7 +16,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
-from stayscope.features.preprocessor import BOOSTING_RECIPE, LINEAR_RECIPE, TREE_RECIPE, Recipe
+from stayscope.features.recipe import BOOSTING_ENCODING, LINEAR_ENCODING, TREE_ENCODING, Encoding
 from stayscope.schema import SEED
 
 Settings = dict[str, Any]
@@ -25,6 +25,7 @@ HELD_BACK = "_held_back"
 HELD_BACK_ONE_IN = 10
 EARLY_STOPPING_ROWS = 10_000
 TREE_BINS = 64
+CACHE_BOUND_ROWS = 20_000
 
 # The settings that take one of a fixed set of words.
 CHOICES = {"class_weight": ("none", "balanced"), "criterion": ("gini", "entropy")}
@@ -34,19 +35,27 @@ CHOICES = {"class_weight": ("none", "balanced"), "criterion": ("gini", "entropy"
 class Family:
     """One kind of model.
 
-    ``defaults`` is its standard setting, ``space`` the values that a search tries, and ``draws``
-    the number of random candidates, or None for the full grid. ``estimator`` builds the MLlib
-    estimator from a setting and the number of training rows.
+    Attributes:
+        key: The name used in folders and on the command line.
+        title: The name used in reports.
+        encoding: The form in which it takes its features.
+        defaults: Its standard setting, which also lists every setting that it supports.
+        space: The values that a search tries.
+        draws: The number of random candidates of a search, or None for the full grid.
+        estimator: Builds the MLlib estimator from a setting and the number of training rows.
+        rows_per_task: The rows from which one more training task pays for itself.
+        max_width: The widest vectors that it can hold. Trees keep a bin per row and feature.
     """
 
     key: str
     title: str
-    recipe: Recipe
+    encoding: Encoding
     defaults: Settings
     space: Mapping[str, Sequence]
     draws: int | None
     estimator: Callable[[Settings, int], Estimator]
     rows_per_task: int
+    max_width: int = 50_000
 
     def settings(self, chosen: Mapping[str, Any] | None = None) -> Settings:
         """Complete ``chosen`` with the defaults, refusing what the estimator would ignore."""
@@ -84,8 +93,9 @@ class Family:
 
 def _logistic_regression(settings: Settings, rows: int) -> Estimator:
     # MLlib averages the loss, and class weights sum to the row count, so C scales by that count.
+    # The tolerance applies to twenty iterations in a row and ends within 0.001% of the minimum.
     return LogisticRegression(
-        regParam=1 / (settings["C"] * rows), standardization=False, maxIter=2500, tol=1e-7
+        regParam=1 / (settings["C"] * rows), standardization=False, maxIter=2500, tol=1e-5
     )
 
 
@@ -93,6 +103,7 @@ def _decision_tree(settings: Settings, rows: int) -> Estimator:
     shape = {
         "maxDepth": settings["max_depth"],
         "minInstancesPerNode": settings["min_samples_leaf"],
+        "minInfoGain": settings["min_info_gain"],
         "maxBins": TREE_BINS,
         "seed": SEED,
     }
@@ -102,12 +113,15 @@ def _decision_tree(settings: Settings, rows: int) -> Estimator:
 
 
 def _random_forest(settings: Settings, rows: int) -> Estimator:
+    # Small trees grow faster a few dozen at a time, while their statistics stay in the CPU cache.
+    small = settings["max_depth"] <= 8 and settings["max_features"] in ("sqrt", "log2")
     return RandomForestRegressor(
         numTrees=settings["n_estimators"],
         maxDepth=settings["max_depth"],
         minInstancesPerNode=settings["min_samples_leaf"],
         featureSubsetStrategy=str(settings["max_features"]),
         maxBins=TREE_BINS,
+        maxMemoryInMB=1 if small and rows > CACHE_BOUND_ROWS else 256,
         seed=SEED,
     )
 
@@ -131,22 +145,24 @@ def _gradient_boosting(settings: Settings, rows: int) -> Estimator:
 LOGISTIC_REGRESSION = Family(
     key="logistic_regression",
     title="Logistic Regression",
-    recipe=LINEAR_RECIPE,
+    encoding=LINEAR_ENCODING,
     defaults={"C": 0.5, "class_weight": "balanced"},
     space={"C": (0.1, 0.5, 1.0, 2.0, 5.0), "class_weight": CHOICES["class_weight"]},
     draws=None,
     estimator=_logistic_regression,
-    rows_per_task=100_000,
+    rows_per_task=50_000,
+    max_width=10_000_000,
 )
 DECISION_TREE = Family(
     key="decision_tree",
     title="Decision Tree",
-    recipe=TREE_RECIPE,
+    encoding=TREE_ENCODING,
     defaults={
         "criterion": "gini",
         "max_depth": 16,
         "min_samples_leaf": 5,
         "class_weight": "balanced",
+        "min_info_gain": 0.0,
     },
     space={
         "criterion": CHOICES["criterion"],
@@ -156,12 +172,12 @@ DECISION_TREE = Family(
     },
     draws=30,
     estimator=_decision_tree,
-    rows_per_task=40_000,
+    rows_per_task=10_000,
 )
 RANDOM_FOREST = Family(
     key="random_forest",
     title="Random Forest",
-    recipe=TREE_RECIPE,
+    encoding=TREE_ENCODING,
     defaults={
         "n_estimators": 200,
         "max_depth": 8,
@@ -178,12 +194,12 @@ RANDOM_FOREST = Family(
     },
     draws=30,
     estimator=_random_forest,
-    rows_per_task=4_000,
+    rows_per_task=2_000,
 )
 GRADIENT_BOOSTING = Family(
     key="gradient_boosting",
     title="Gradient Boosting",
-    recipe=BOOSTING_RECIPE,
+    encoding=BOOSTING_ENCODING,
     defaults={
         "learning_rate": 0.1,
         "max_iter": 200,
@@ -201,7 +217,7 @@ GRADIENT_BOOSTING = Family(
     },
     draws=25,
     estimator=_gradient_boosting,
-    rows_per_task=40_000,
+    rows_per_task=25_000,
 )
 FAMILIES = {
     family.key: family

@@ -1,6 +1,8 @@
 """Fit MLlib models on feature vectors and read their scores and weights."""
 
 import math
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
@@ -9,32 +11,59 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.concurrency import run_together
 from stayscope.features.preprocessor import FEATURES, Preprocessor
+from stayscope.features.recipe import STANDARD_RECIPE, Recipe
+from stayscope.functions.values import clip
 from stayscope.models.families import HELD_BACK, HELD_BACK_ONE_IN, Family, Settings
-from stayscope.operators.sampling import ClassSizes, balanced_weight, shuffle_key
+from stayscope.operators.sampling import ClassSizes, balanced_weight, class_sizes, shuffle_key
 from stayscope.operators.scores import SCORE, TRUTH
 from stayscope.schema import ID, LABEL, SEED
 from stayscope.sources.scratch import materialize
 
 WEIGHT = "_weight"
 
-# Small tables get few tasks, since every training pass pays for each; from this many on, tasks
-# grow until they hold MAX_ROWS_PER_TASK rows.
-GROWING_TASKS = 8
+# Every training pass pays for each task, so a small table gets few: at most this many, until
+# each of them holds MAX_ROWS_PER_TASK rows.
+FEW_TASKS = 8
 MAX_ROWS_PER_TASK = 100_000
 
 
-def training_vectors(
-    rows: DataFrame, preprocessor: Preprocessor, family: Family, row_count: int
-) -> DataFrame:
-    """Materialize feature vectors in a layout that depends only on the rows' ids.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored prepared rows, with what all models that are fitted on them have in common."""
 
-    MLlib seeds bootstrap samples and split candidates per partition, so a fixed layout makes
-    the model the same on any cluster. Hashing ids also evens out skewed input files.
-    """
-    few = min(math.ceil(row_count / family.rows_per_task), GROWING_TASKS)
-    tasks = max(2, few, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return materialize(preprocessor.vectors(rows).repartition(tasks, ID).sortWithinPartitions(ID))
+    rows: DataFrame
+    class_sizes: ClassSizes
+    preprocessor: Preprocessor
+
+    @classmethod
+    def of(cls, rows: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> "TrainingSet":
+        """Count the classes and learn the preprocessing."""
+        learning = [partial(class_sizes, rows), partial(Preprocessor.fit, rows, recipe)]
+        return cls(rows, *run_together(rows.sparkSession, learning))
+
+    @property
+    def row_count(self) -> int:
+        """Count the rows."""
+        return sum(self.class_sizes.values())
+
+    def vectors(self, family: Family, few_tasks: int = FEW_TASKS) -> DataFrame:
+        """Materialize the family's feature vectors in a layout that depends only on the rows.
+
+        MLlib seeds bootstrap samples and split candidates per partition, so a fixed layout makes
+        the model the same on any cluster. Hashing ids also evens out skewed input files.
+        """
+        width = self.preprocessor.width(family.encoding)
+        if width > family.max_width:
+            raise ValueError(
+                f"{family.title} can hold {family.max_width:,} features, not {width:,}; "
+                "drop free-text columns or raise the recipe's min_category_rows"
+            )
+        few = min(math.ceil(self.row_count / family.rows_per_task), few_tasks)
+        tasks = max(1, few, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
+        vectors = self.preprocessor.vectors(self.rows, family.encoding)
+        return materialize(vectors.repartition(tasks, ID).sortWithinPartitions(ID))
 
 
 def fit_model(vectors: DataFrame, family: Family, settings: Settings, sizes: ClassSizes) -> Model:
@@ -54,11 +83,12 @@ def fit_model(vectors: DataFrame, family: Family, settings: Settings, sizes: Cla
 
 def score_vectors(model: Model, vectors: DataFrame) -> DataFrame:
     """Add each row's probability of cancellation, and call its label ``y_true``."""
-    is_classifier = isinstance(model, ProbabilisticClassificationModel)
-    probability = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-    # A leaf's weighted mean comes from subtracted sums and can miss [0, 1] by a rounding error.
-    bounded = F.least(F.greatest(probability, F.lit(0.0)), F.lit(1.0))
-    return model.transform(vectors).withColumn(SCORE, bounded).withColumnRenamed(LABEL, TRUTH)
+    if isinstance(model, ProbabilisticClassificationModel):
+        probability = vector_to_array(F.col("probability"))[1]
+    else:
+        # A leaf's weighted mean comes from subtracted sums and can miss [0, 1] by rounding.
+        probability = clip(F.col("prediction"), 0.0, 1.0)
+    return model.transform(vectors).withColumn(SCORE, probability).withColumnRenamed(LABEL, TRUTH)
 
 
 def slot_importances(model: Model) -> np.ndarray:

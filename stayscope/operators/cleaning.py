@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.booking import derived_features
 from stayscope.functions.labels import with_binary_label
-from stayscope.functions.values import code_text, nan_to_null
+from stayscope.functions.values import code_text, fingerprint, nan_to_null, quoted
 from stayscope.schema import (
     CODE_COLUMNS,
     DATA_COLUMNS,
+    DELIVERY_COLUMNS,
     ID,
     LABEL,
     LEAKAGE_COLUMNS,
     NON_NEGATIVE_COLUMNS,
+    SPARSE_CANDIDATES,
     numeric_columns,
     present_columns,
     require_columns,
 )
 
 COPIES = "copies"
+FINGERPRINT = "fingerprint"
 
 # What a missing value means to the business, by column.
 DOMAIN_DEFAULTS = {
@@ -44,10 +47,21 @@ def drop_exact_duplicates(df: DataFrame, id_column: str = ID) -> DataFrame:
         nan_to_null(df)
         .groupBy(*values)
         .agg(F.min(id_column).alias(id_column), F.count("*").alias(COPIES))
-        .select(id_column, *values, COPIES)
+        .selectExpr(*map(quoted, [id_column, *values, COPIES]))
     )
 
 
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Give a table that has no ``booking_id`` one that follows from each row's values.
+
+    Copies of a row share their id, and duplicate removal then leaves one of them.
+    """
+    if ID in df.columns:
+        return df
+    rows = nan_to_null(df)
+    return rows.select(F.xxhash64(fingerprint(rows, rows.columns)).alias(ID), "*")
+
+
 def clean_rows(bookings: DataFrame) -> DataFrame:
     """Drop leakage, derive features, remove guestless bookings and null impossible values.
 
@@ -69,6 +83,12 @@ def clean_rows(bookings: DataFrame) -> DataFrame:
     return rows.withColumns(repairs)
 
 
+def clean_fingerprinted(distinct: DataFrame) -> DataFrame:
+    """Clean duplicate-free bookings into the standard columns, after a digest of the raw values."""
+    key = fingerprint(distinct, DATA_COLUMNS).alias(FINGERPRINT)
+    return clean_rows(distinct.select(key, ID, *DATA_COLUMNS).drop(*SPARSE_CANDIDATES))
+
+
 def distinct_history(raw: DataFrame) -> DataFrame:
     """Remove duplicates from finished bookings, all of which must have a valid label."""
     return drop_exact_duplicates(with_binary_label(raw, strict=True))
@@ -81,7 +101,7 @@ def clean_history(raw: DataFrame) -> DataFrame:
 
 def delivered_once(feed: DataFrame) -> DataFrame:
     """Keep a feed's id and data columns, with one row for a booking and its redeliveries."""
-    return nan_to_null(feed.select(ID, *present_columns(feed, DATA_COLUMNS))).distinct()
+    return nan_to_null(feed.drop(*DELIVERY_COLUMNS)).distinct()
 
 
 def clean_new_bookings(bookings: DataFrame) -> DataFrame:
@@ -93,7 +113,7 @@ def clean_new_bookings(bookings: DataFrame) -> DataFrame:
 
 def settled_bookings(feed: DataFrame) -> DataFrame:
     """Keep the feed's rows whose outcome is known, in the columns and types of the history."""
-    rows = nan_to_null(with_binary_label(feed.select(ID, *DATA_COLUMNS)))
+    rows = nan_to_null(with_binary_label(feed.selectExpr(ID, *DATA_COLUMNS)))
     return rows.where(F.isnotnull(LABEL))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.booking import MONTHS
 from stayscope.functions.values import nan_to_null
-from stayscope.operators.frequencies import box_stats, rows_where, value_counts
+from stayscope.operators.distributions import box_stats
+from stayscope.operators.frequencies import Frequencies, rows_where
 from stayscope.operators.joins import attach
 from stayscope.operators.ordering import number_within, running_totals, top_ranked
 from stayscope.schema import LABEL, MAX_CLASSES
@@ -87,7 +88,7 @@ def class_density(df: DataFrame, column: str, label: str = LABEL, points: int =
 
 def box_stats_by_class(df: DataFrame, column: str, label: str = LABEL) -> DataFrame:
     """Give the box-plot statistics of ``column`` for each class."""
-    return box_stats(value_counts(df, [column], "double", by=[label]), [label])
+    return box_stats(Frequencies.of(df.select(label, column), by=[label]).numbers, [label])
 
 
 def top_rates(df: DataFrame, key: str, label: str = LABEL, count: int = 12) -> DataFrame:

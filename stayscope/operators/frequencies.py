@@ -1,53 +1,73 @@
-"""Frequency tables, and the exact quantiles, box statistics and histograms built on them.
+"""Frequency tables: one row per column and distinct ``value``, with its number of rows ``n``.
 
-A frequency table has one row per group and distinct ``value``, with its number of rows ``n``.
-Counting combines on the map side, so a hot value crosses the network once per task, and every
-later step works on distinct values only. Spark's own exact ``percentile`` would instead gather
-all distinct values of a column in one task's memory.
+Counting combines on the map side, so a hot value crosses the network once per task. Profiles,
+quantiles, histograms and vocabularies then work on distinct values only, and the number of scans
+depends neither on the number of columns nor on the number of statistics.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.values import is_finite, nan_to_null
-from stayscope.operators.joins import attach
-from stayscope.operators.ordering import running_totals
+from stayscope.functions.values import nan_to_null, quoted
+from stayscope.schema import numeric_columns
 from stayscope.sources.scratch import materialize
-from stayscope.sources.tables import local_table
 
 COLUMN = "column_name"
-FENCE_FACTOR = 1.5
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def value_counts(
-    df: DataFrame, columns: Sequence[str], value_type: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Materialize ``(*by, column_name, value, n)``; a null value stands for the missing ones.
+@dataclass(frozen=True)
+class Frequencies:
+    """The stored counts ``(*by, column_name, is_number, number, text, n)`` of a table's values.
 
-    Values are compared in their own type and only then cast to ``value_type``. Without ``by``,
-    every column gets a row even if the table has none.
+    ``types`` names the counted columns in table order. A null value stands for the missing ones.
     """
-    clean, kinds = nan_to_null(df), dict(df.dtypes)
-    alike = defaultdict(list)
-    for name in columns:
-        alike[kinds[name]].append(name)
-    fields = [f"{name} {kinds[name]}" for name in by]
-    fields += [f"{COLUMN} string", f"value {value_type}", "n bigint"]
-    placeholders = [] if by else [(name, None, 0) for name in columns]
-    parts = [local_table(df.sparkSession, placeholders, ", ".join(fields)).coalesce(1)]
-    for names in alike.values():
-        cells = clean.select(*by, F.posexplode(F.array(*names)).alias("_position", "_cell"))
-        parts.append(
-            cells.groupBy(*by, "_position", "_cell")
-            .agg(F.count("*").alias("n"))
-            .select(*by, F.get(F.lit(names), "_position"), F.col("_cell").cast(value_type), "n")
-        )
-    return materialize(reduce(DataFrame.union, parts))
+
+    table: DataFrame
+    types: dict[str, str]
+
+    @classmethod
+    def of(cls, df: DataFrame, by: Sequence[str] = ()) -> "Frequencies":
+        """Count the values of all other columns within each group of ``by``, in one job.
+
+        Values are compared in their own type. Without ``by``, every column gets a row even if
+        the table has none.
+        """
+        types = {name: kind for name, kind in df.dtypes if name not in by}
+        if not types:
+            raise ValueError("The table has no column whose values could be counted")
+        alike = defaultdict(list)
+        for name, kind in types.items():
+            alike[kind].append(name)
+        clean = nan_to_null(df)
+        parts = [_count_alike(clean, names, by) for names in alike.values()]
+        return cls(materialize(reduce(DataFrame.union, parts)), types)
+
+    @property
+    def numbers(self) -> DataFrame:
+        """Give ``(*by, column_name, value, n)`` for the numeric columns, as doubles."""
+        numbers = self.table.where("is_number").drop("is_number", "text")
+        return numbers.withColumnRenamed("number", "value")
+
+    @property
+    def texts(self) -> DataFrame:
+        """Give ``(*by, column_name, value, n)`` for the categorical columns, as text."""
+        texts = self.table.where("NOT is_number").drop("is_number", "number")
+        return texts.withColumnRenamed("text", "value")
+
+
+def aggregate_columns(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Apply the same ``aggregates`` of ``value`` to each numeric column that has any value.
+
+    Grouping the cells by column keeps the generated code small however wide the table is.
+    """
+    cells = _cells(nan_to_null(df), [f"double({quoted(name)})" for name in columns])
+    figures = cells.where("value IS NOT NULL").groupBy("_place").agg(*aggregates)
+    return figures.select(_column_name(columns), *figures.columns[1:])
 
 
 def rows_where(condition: Column) -> Column:
@@ -55,109 +75,34 @@ def rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
 
-def accumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Sort numeric frequencies and add running totals of ``present``, ``missing`` and ``mass``."""
-    value, n = F.col("value"), F.col("n")
-    amounts = {
-        "present": F.when(value.isNotNull(), n).otherwise(0),
-        "missing": F.when(value.isNull(), n).otherwise(0),
-        "mass": value * n,
-    }
-    return running_totals(counts.withColumns(amounts), groups, ["value"], list(amounts))
-
-
-def value_at(position: Column) -> Column:
-    """Aggregate accumulated frequencies to the sorted value at ``position``, counted from 0."""
-    return F.min(F.when(F.col("present_through") > position, F.col("value")))
-
-
-def quantile(
-    share: float, size: Column | None = None, pick: Callable[[Column], Column] = value_at
-) -> Column:
-    """Aggregate accumulated frequencies to the value at ``share * (size - 1)``, interpolated."""
-    position = share * ((F.col("present_total") if size is None else size) - 1)
-    below, above = pick(F.floor(position)), pick(F.ceil(position))
-    between = below + (above - below) * F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(between)
-
-
-def quartile_columns() -> list[Column]:
-    """Give the aggregates ``q1``, ``median`` and ``q3`` of accumulated frequencies."""
-    return [quantile(share).alias(name) for name, share in QUARTILES.items()]
-
-
-def fences(factor: float = FENCE_FACTOR) -> dict[str, Column]:
-    """Give the outlier bounds that lie ``factor`` interquartile ranges beyond q1 and q3."""
-    q1, q3 = F.col("q1"), F.col("q3")
-    return {"lower_bound": q1 - factor * (q3 - q1), "upper_bound": q3 + factor * (q3 - q1)}
+def most_frequent(value: str = "value") -> Column:
+    """Aggregate a frequency table to the commonest non-null value, the smallest one on a tie."""
+    return F.expr(f"min(if({value} IS NULL, NULL, struct(-n, {value}))).{value}")
 
 
-def quartiles(counts: DataFrame, groups: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
-    """Give each group's ``value_count``, exact quartiles and outlier bounds."""
-    return (
-        accumulate(counts, groups)
-        .groupBy(*groups)
-        .agg(F.sum("present").alias("value_count"), *quartile_columns())
-        .withColumns(fences(factor))
-    )
-
-
-def box_stats(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give quartiles, whiskers and outlier counts for each group that has a value.
+def _cells(df: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    melted = f"posexplode(array({', '.join(values)})) AS (_place, value)"
+    return df.selectExpr(*map(quoted, by), melted)
 
-    A whisker is the furthest observed value within the bounds; a value on a bound is within.
-    """
-    value, lower, upper = F.col("value"), F.col("lower_bound"), F.col("upper_bound")
-    observed = counts.where(value.isNotNull())
-    inside = F.when(value.between(lower, upper), value)
-    return (
-        attach(observed, quartiles(observed, groups), groups)
-        .groupBy(*groups, "value_count", *QUARTILES)
-        .agg(
-            F.min(inside).alias("lower_whisker"),
-            F.max(inside).alias("upper_whisker"),
-            rows_where(value < lower).alias("low_outliers"),
-            rows_where(value > upper).alias("high_outliers"),
-        )
-    )
 
+def _column_name(columns: Sequence[str]) -> Column:
+    return F.get(F.lit(list(columns)), "_place").alias(COLUMN)
 
-def histograms(
-    counts: DataFrame, groups: Sequence[str], series: Sequence[str] = (), bins: int = 30
-) -> DataFrame:
-    """Count each group's finite values in equal bins from its minimum to its maximum.
 
-    The ``series`` of one group share its bins. Empty bins are kept, the last bin is closed, and
-    a group with a single value spans one unit around it.
-    """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    finite = counts.where(is_finite(value))
-    padding = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    spans = finite.groupBy(*groups).agg(
-        (F.min(value) - padding).alias("low"), (F.max(value) + padding).alias("high")
-    )
-    bin_number = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(bins - 1))
-    per_bin = F.array(*(F.expr(f"sum(if(bin = {number}, n, 0))") for number in range(bins)))
-    filled = (
-        attach(finite, spans, groups)
-        .withColumn("bin", bin_number)
-        .groupBy(*groups, *series, "low", "high")
-        .agg(per_bin.alias("per_bin"), F.sum("n").alias("value_count"))
-        .select("*", F.posexplode("per_bin").alias("bin", "bin_count"))
-    )
-    return filled.select(
-        *groups,
-        *series,
-        "bin",
-        (low + F.col("bin") * (high - low) / bins).alias("lower_edge"),
-        (low + (F.col("bin") + 1) * (high - low) / bins).alias("upper_edge"),
-        ((high - low) / bins).alias("bin_width"),
-        "bin_count",
-        "value_count",
+def _count_alike(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Count the values of columns that share one type."""
+    counts = _cells(df, [quoted(name) for name in columns], by).groupBy(*by, "_place", "value")
+    counts = counts.agg(F.count("*").alias("n"))
+    if not by:
+        places = df.sparkSession.range(len(columns), numPartitions=1)
+        counts = counts.union(places.selectExpr("int(id)", "NULL", "0"))
+    is_number = columns[0] in numeric_columns(df)
+    number, text = ("value", "NULL") if is_number else ("NULL", "value")
+    return counts.select(
+        *by,
+        _column_name(columns),
+        F.lit(is_number).alias("is_number"),
+        F.expr(f"double({number}) AS number"),
+        F.expr(f"string({text}) AS text"),
+        "n",
     )
-
-
-def most_frequent_value() -> Column:
-    """Aggregate frequencies to the commonest non-null value, the smallest one on a tie."""
-    value = F.col("value")
-    return F.min(F.when(value.isNotNull(), F.struct(-F.col("n"), value)))["value"]

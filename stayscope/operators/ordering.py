@@ -1,4 +1,4 @@
-"""Running totals and ranks that never put a whole group into one task."""
+"""Running totals and ranks that never put a large group into one task."""
 
 import math
 from collections.abc import Sequence
@@ -9,7 +9,9 @@ from pyspark.sql.types import ArrayType
 
 from stayscope.sources.scratch import materialize
 
-SMALL_RANGE_ROWS = 25_000
+# A group up to this size is sorted by one task, which takes well under a second.
+ONE_TASK_ROWS = 200_000
+SMALL_RANGE_ROWS = 50_000
 LARGE_RANGE_ROWS = 2_000_000
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
@@ -23,24 +25,46 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<amount>_through``, the sum up to each row of its group, and ``<amount>_total``.
 
-    A plain window would sort each group in a single task. Here the rows are cut into ranges of
-    similar size, each range is summed alone, and one extra row per range carries in the sum of
-    the ranges before it. A row's range follows from its key, so a retried task repeats its work
-    exactly.
-
-    ``order`` ascends and should be unique within a group, which pre-aggregation ensures.
-    ``df`` is read several times, so pass a materialized table.
+    The groups are measured first, and only small ones get a plain window, which sorts each
+    group in a single task. ``order`` ascends and should be unique within a group, which
+    pre-aggregation ensures. ``df`` is read several times, so pass a materialized table.
     """
     rows = df.count()
-    ranges = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
-    if ranges == 1:
-        whole = Window.partitionBy(*groups).orderBy(*order)
-        return df.withColumns(
-            {f"{name}_through": F.sum(name).over(_up_to(whole, 0)) for name in amounts}
-            | {f"{name}_total": F.sum(name).over(_all_of(whole)) for name in amounts}
-        )
-
-    ranged = df.withColumn(_RANGE, _range_number(df, [*groups, *order], ranges, rows))
+    if rows > ONE_TASK_ROWS and _largest_group(df, groups) > ONE_TASK_ROWS:
+        ranged = df.withColumn(_RANGE, _range_number(df, [*groups, *order], rows))
+        return _totals_by_range(ranged, groups, order, amounts)
+    whole = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumns(
+        {f"{name}_through": F.sum(name).over(_up_to(whole, 0)) for name in amounts}
+        | {f"{name}_total": F.sum(name).over(_all_of(whole)) for name in amounts}
+    )
+
+
+def number_within(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1 by ascending ``order``, for groups of any size."""
+    counted = materialize(df).withColumn(name, F.lit(1))
+    numbered = running_totals(counted, groups, order, [name])
+    return numbered.select(*df.columns, F.col(f"{name}_through").alias(name))
+
+
+def top_ranked(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Keep the first ``count`` rows by ascending ``order`` and add their ``rank`` from 1."""
+    keyed = df.select(F.struct(*order).alias("key"), F.expr("struct(*) AS row"))
+    return (
+        keyed.orderBy("key")
+        .limit(count)
+        .selectExpr("sort_array(collect_list(struct(key, row))) AS leaders")
+        .selectExpr("posexplode(leaders.row)")
+        .selectExpr("col.*", "pos + 1 AS rank")
+    )
+
+
+def _totals_by_range(
+    ranged: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Sum each range alone, after one extra row that carries in the sum of the earlier ranges."""
     subtotals = ranged.groupBy(*groups, _RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
     across = Window.partitionBy(*groups).orderBy(_RANGE)
     carries = subtotals.select(
@@ -59,29 +83,7 @@ def running_totals(
         ranged.unionByName(carries, allowMissingColumns=True)
         .withColumns(sums)
         .where(F.isnull(_IS_CARRY))
-        .select(*df.columns, *sums)
-    )
-
-
-def number_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Number the rows of each group from 1 by ascending ``order``, for groups of any size."""
-    counted = materialize(df).withColumn(name, F.lit(1))
-    numbered = running_totals(counted, groups, order, [name])
-    return numbered.select(*df.columns, F.col(f"{name}_through").alias(name))
-
-
-def top_ranked(df: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """Keep the first ``count`` rows by ascending ``order`` and add their ``rank`` from 1."""
-    keyed = df.select(F.struct(*order).alias("key"), F.struct(*df.columns).alias("row"))
-    leaders = F.sort_array(F.collect_list(F.struct("key", "row"))).alias("leaders")
-    return (
-        keyed.orderBy("key")
-        .limit(count)
-        .agg(leaders)
-        .select(F.posexplode("leaders.row"))
-        .select("col.*", (F.col("pos") + 1).alias("rank"))
+        .select(*ranged.drop(_RANGE).columns, *sums)
     )
 
 
@@ -93,30 +95,36 @@ def _all_of(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _largest_group(df: DataFrame, groups: Sequence[str]) -> int:
+    return df.groupBy(*groups).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
+
+
 def _range_count(rows: int, cores: int) -> int:
     """Choose enough ranges to occupy the cluster and to keep each sort modest."""
     for_parallelism = min(math.ceil(rows / SMALL_RANGE_ROWS), 4 * cores)
-    for_size = min(math.ceil(rows / LARGE_RANGE_ROWS), MAX_RANGES)
-    return max(1, for_parallelism, for_size)
+    return min(max(for_parallelism, math.ceil(rows / LARGE_RANGE_ROWS)), MAX_RANGES)
 
 
-def _range_number(df: DataFrame, keys: Sequence[str], ranges: int, rows: int) -> Column:
+def _range_number(df: DataFrame, keys: Sequence[str], rows: int) -> Column:
     """Find a row's range by binary search among evenly spaced keys of a hash sample.
 
-    The sample only balances the ranges; the totals are exact whichever keys it holds.
+    The sample only balances the ranges; the totals are exact whichever keys it holds. A row's
+    range follows from its key, so a retried task repeats its work exactly.
     """
     key = F.struct(*keys)
+    ranges = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
     wanted = ranges * SAMPLES_PER_RANGE
     sample = (
-        df.where(F.pmod(F.xxhash64(*keys), F.lit(max(1, rows // wanted))) == 0)
+        df.where(F.pmod(F.xxhash64(*keys), F.lit(math.ceil(rows / wanted))) == 0)
         .select(key.alias("key"))
         .orderBy("key")
-        .limit(4 * wanted)
+        .limit(2 * wanted)
     )
-    sampled = [row[0] for row in sample.select(F.to_json("key")).collect()]
-    starts = sampled[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-    bounds = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(sample.schema["key"].dataType))
-    strides = [2**power for power in range(len(starts).bit_length(), -1, -1)]
+    in_order = F.sort_array(F.collect_list("key"))
+    spaced = F.filter(in_order, lambda _, place: place % SAMPLES_PER_RANGE == 0)
+    (starts,) = sample.agg(F.to_json(spaced)).first()
+    bounds = F.from_json(F.lit(starts), ArrayType(sample.schema["key"].dataType))
+    strides = [2**power for power in range(ranges.bit_length(), -1, -1)]
 
     def advance(passed: Column, stride: Column) -> Column:
         reached = F.try_element_at(bounds, passed + stride) <= key

@@ -1,64 +1,28 @@
 """Column profiles and data-quality reports for a table of any width.
 
-The table is reduced once to the frequencies of its values. All summaries read those, so the
-number of scans does not depend on the number of columns or summaries.
+The table is reduced once to its :class:`Frequencies`, and those to one row of
+:func:`column_facts` per column. The reports read these and never the rows again.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.concurrency import run_together
 from stayscope.functions.booking import guest_total
 from stayscope.functions.labels import binary_label
-from stayscope.functions.values import missing_cells, nan_to_null, rounded_percent
-from stayscope.operators.frequencies import (
-    COLUMN,
-    QUARTILES,
-    accumulate,
-    most_frequent_value,
-    quantile,
-    quartile_columns,
-    rows_where,
-    value_counts,
-)
+from stayscope.functions.values import missing_cells, nan_to_null, quoted, rounded_percent
+from stayscope.operators.distributions import QUARTILES, accumulate, quantile, quartile_columns
+from stayscope.operators.frequencies import COLUMN, Frequencies, most_frequent, rows_where
 from stayscope.operators.ordering import top_ranked
-from stayscope.schema import GUEST_COLUMNS, LABEL, categorical_columns, numeric_columns
-from stayscope.sources.tables import local_table
+from stayscope.schema import GUEST_COLUMNS, LABEL, numeric_columns
 
 HIGH_MISSING_PERCENT = 20
 HIGH_CARDINALITY = 15
 
-
-@dataclass(frozen=True)
-class Frequencies:
-    """A table's column types in table order, and the frequencies of its numbers and texts."""
-
-    types: dict[str, str]
-    numbers: DataFrame
-    texts: DataFrame
-
-    @classmethod
-    def of(cls, df: DataFrame) -> "Frequencies":
-        """Count the values of every column of ``df``."""
-        numbers, texts = run_together(
-            df.sparkSession, [partial(number_counts, df), partial(text_counts, df)]
-        )
-        return cls(dict(df.dtypes), numbers, texts)
-
-
-def number_counts(df: DataFrame) -> DataFrame:
-    """Count the values of all numeric columns."""
-    return value_counts(df, numeric_columns(df), "double")
-
-
-def text_counts(df: DataFrame) -> DataFrame:
-    """Count the values of all categorical columns."""
-    return value_counts(df, categorical_columns(df), "string")
+_IS_HIGH_MISSING = f"missing_count * 100 > row_count * {HIGH_MISSING_PERCENT}"
+_IS_HIGH_CARDINALITY = f"NOT is_number AND unique_count > {HIGH_CARDINALITY}"
 
 
 def overview(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -89,154 +53,147 @@ def overview(df: DataFrame, label: str = LABEL) -> DataFrame:
     return distinct_rows.agg(*(value.cast("bigint").alias(name) for name, value in figures.items()))
 
 
-def column_profile(frequencies: Frequencies) -> DataFrame:
+def column_facts(frequencies: Frequencies) -> DataFrame:
+    """Give each column's type, its missing, distinct and negative values, and its mode."""
+    missing, rows = rows_where(F.expr("number IS NULL AND text IS NULL")), F.sum("n")
+    place = _place_in(list(frequencies.types)).cast("int")
+    return (
+        frequencies.table.groupBy(COLUMN, "is_number")
+        .agg(
+            rows.alias("row_count"),
+            missing.alias("missing_count"),
+            rounded_percent(missing, rows).alias("missing_percent"),
+            F.expr("count(number) + count(text) AS unique_count"),
+            rows_where(F.col("number") < 0).alias("negative_count"),
+            F.coalesce(most_frequent("text"), F.lit("nan")).alias("top_value"),
+            F.expr("max(if(text IS NULL, 0, n)) AS top_frequency"),
+        )
+        .withColumn("data_type", F.element_at(F.lit(list(frequencies.types.values())), place))
+    )
+
+
+def missing_counts(df: DataFrame) -> DataFrame:
+    """Give only the facts about missing values. This takes one scan and shuffles no rows."""
+    present = ", ".join(f"count({quoted(name)})" for name in df.columns)
+    return (
+        nan_to_null(df)
+        .selectExpr("count(*) AS row_count", f"array({present}) AS present")
+        .selectExpr("row_count", "posexplode(present)")
+        .withColumn(COLUMN, F.get(F.lit(df.columns), "pos"))
+        .selectExpr(COLUMN, "row_count", "row_count - col AS missing_count")
+    )
+
+
+def column_profile(facts: DataFrame, table_order: Sequence[str]) -> DataFrame:
     """Give each column's type, missing values and distinct values, the gappiest column first."""
-    names = list(frequencies.types)
-    data_type = F.map_from_arrays(F.lit(names), F.lit(list(frequencies.types.values())))
-    facts = _column_facts(frequencies.numbers).unionByName(_column_facts(frequencies.texts))
-    profile = facts.select(
+    profile = facts.select(COLUMN, "data_type", "missing_count", "missing_percent", "unique_count")
+    return _ranked_by_gaps(profile, table_order)
+
+
+def categorical_summary(facts: DataFrame, table_order: Sequence[str]) -> DataFrame:
+    """Give each categorical column's missing share, distinct values and commonest value."""
+    summary = facts.where("NOT is_number").select(
+        COLUMN, "missing_count", "missing_percent", "unique_count", "top_value", "top_frequency"
+    )
+    return _ranked_by_gaps(summary, table_order)
+
+
+def missing_ranking(facts: DataFrame, table_order: Sequence[str]) -> DataFrame:
+    """Rank the columns that have missing values by their unrounded missing share."""
+    gaps = facts.where("missing_count > 0").selectExpr(
         COLUMN,
-        data_type[F.col(COLUMN)].alias("data_type"),
         "missing_count",
-        "missing_percent",
-        "unique_count",
+        "missing_count * 100 / row_count AS missing_percent",
+        f"{_IS_HIGH_MISSING} AS is_high",
+    )
+    return top_ranked(gaps, [-F.col("missing_count"), _place_in(table_order)], len(table_order))
+
+
+def top_cardinality(facts: DataFrame, count: int = 15) -> DataFrame:
+    """Rank the categorical columns with the most distinct values."""
+    sizes = facts.where("NOT is_number").selectExpr(
+        COLUMN, "unique_count", f"{_IS_HIGH_CARDINALITY} AS is_high"
     )
-    return _ranked_by_gaps(profile, names)
+    return top_ranked(sizes, [-F.col("unique_count"), COLUMN], count)
+
+
+def type_distribution(facts: DataFrame, table_order: Sequence[str]) -> DataFrame:
+    """Count the table's columns per data type."""
+    counts = facts.groupBy("data_type").agg(F.count("*").alias("column_count"))
+    return counts.withColumn("share", F.col("column_count") / len(table_order))
+
+
+def label_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
+    """Count the rows per label value; missing labels form a group of their own."""
+    return nan_to_null(df.select(label)).groupBy(label).agg(F.count("*").alias("bookings"))
 
 
 def numeric_summary(numbers: DataFrame) -> DataFrame:
     """Give each numeric column's moments, exact quartiles, missing share and sample skewness."""
-    mean = F.try_divide("mass_total", "present_total")
-    deviation, n = F.col("value") - mean, F.col("n")
     sums = (
         accumulate(numbers, [COLUMN])
+        .selectExpr("*", "value - try_divide(mass_total, present_total) AS deviation")
         .groupBy(COLUMN)
         .agg(
-            F.sum("present").alias("value_count"),
-            F.sum("missing").alias("missing_count"),
-            F.max(mean).alias("mean"),
-            F.sum(n * deviation * deviation).alias("squares"),
-            F.sum(n * deviation * deviation * deviation).alias("cubes"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
+            F.expr("sum(present) AS value_count"),
+            F.expr("sum(missing) AS missing_count"),
+            F.expr("try_divide(sum(mass), sum(present)) AS mean"),
+            F.expr("sum(n * deviation * deviation) AS squares"),
+            F.expr("sum(n * deviation * deviation * deviation) AS cubes"),
+            F.expr("min(value) AS min"),
+            F.expr("max(value) AS max"),
             *quartile_columns(),
         )
     )
-    size, squares, missing = F.col("value_count"), F.col("squares"), F.col("missing_count")
-    constant = F.col("min") == F.col("max")
-    std = F.when(constant, 0.0).otherwise(F.sqrt(F.try_divide(squares, size - 1)))
-    skew = F.when(constant, 0.0).otherwise(
-        F.try_divide(size * F.sqrt(size - 1) * F.col("cubes"), (size - 2) * F.pow(squares, 1.5))
+    std = "sqrt(squares / (value_count - 1))"
+    skew = (
+        "try_divide(value_count * sqrt(value_count - 1) * cubes, "
+        "(value_count - 2) * pow(squares, 1.5))"
     )
+    missing = F.col("missing_count")
     return sums.select(
         COLUMN,
         "value_count",
         "mean",
-        F.when(size >= 2, std).alias("std"),
+        F.expr(f"CASE WHEN value_count < 2 THEN NULL WHEN min = max THEN 0 ELSE {std} END AS std"),
         "min",
         *QUARTILES,
         "max",
         missing,
-        rounded_percent(missing, missing + size).alias("missing_percent"),
-        F.when(size >= 3, skew).alias("skew"),
-    )
-
-
-def categorical_summary(texts: DataFrame, table_order: Sequence[str]) -> DataFrame:
-    """Give each categorical column's missing share, distinct values and commonest value."""
-    summary = _column_facts(
-        texts,
-        top_value=F.coalesce(most_frequent_value(), F.lit("nan")),
-        top_frequency=F.max(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)),
-    )
-    return _ranked_by_gaps(summary.drop("row_count"), table_order)
-
-
-def missing_ranking(df: DataFrame) -> DataFrame:
-    """Rank the columns that have missing values. This takes one scan and shuffles no rows."""
-    missing, rows = F.col("missing_count"), F.col("row_count")
-    present = F.array(*(F.count(name) for name in df.columns))
-    gaps = (
-        nan_to_null(df)
-        .agg(F.count("*").alias("row_count"), present.alias("present"))
-        .select(rows, F.posexplode("present"))
-        .withColumn("missing_count", rows - F.col("col"))
-        .where(missing > 0)
-        .select(
-            "pos",
-            F.get(F.lit(df.columns), "pos").alias(COLUMN),
-            missing,
-            (missing * 100 / rows).alias("missing_percent"),
-            _is_high_missing().alias("is_high"),
-        )
-    )
-    return top_ranked(gaps, [-missing, "pos"], len(df.columns)).drop("pos")
-
-
-def top_cardinality(texts: DataFrame, count: int = 15) -> DataFrame:
-    """Rank the categorical columns with the most distinct values."""
-    unique = F.col("unique_count")
-    sizes = _column_facts(texts).select(
-        COLUMN, unique, (unique > HIGH_CARDINALITY).alias("is_high")
+        rounded_percent(missing, missing + F.col("value_count")).alias("missing_percent"),
+        F.expr(f"CASE WHEN value_count < 3 THEN NULL WHEN min = max THEN 0 ELSE {skew} END skew"),
     )
-    return top_ranked(sizes, [-unique, COLUMN], count)
-
-
-def type_distribution(df: DataFrame) -> DataFrame:
-    """Count the table's columns per data type."""
-    tally = Counter(kind for _, kind in df.dtypes)
-    rows = [(kind, count, count / tally.total()) for kind, count in tally.most_common()]
-    return local_table(df.sparkSession, rows, "data_type string, column_count bigint, share double")
-
-
-def label_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
-    """Count the rows per label value; missing labels form a group of their own."""
-    return nan_to_null(df.select(label)).groupBy(label).agg(F.count("*").alias("bookings"))
 
 
-def anomaly_report(totals: DataFrame, frequencies: Frequencies, label: str = LABEL) -> DataFrame:
+def anomaly_report(
+    totals: DataFrame, facts: DataFrame, frequencies: Frequencies, label: str = LABEL
+) -> DataFrame:
     """List a table's quality findings as ``(issue, name, value)``, given its :func:`overview`."""
-    table_findings = [
-        _finding("row_count", "all", "row_count"),
-        _finding("column_count", "all", "column_count"),
-        _finding("duplicate_rows", "all", "duplicate_rows"),
-        _finding("missing_values_total", "all", "total_missing_cells"),
-        _finding("potential_impossible_rows", "zero_total_guests", "zero_total_guests"),
-        _finding("potential_impossible_rows", "negative_adr", "negative_adr"),
-    ]
-    value, distinct = F.col("value"), F.count("value")
-    columns = _column_facts(frequencies.numbers, negatives=rows_where(value < 0)).unionByName(
-        _column_facts(frequencies.texts, categories=F.when(distinct > HIGH_CARDINALITY, distinct)),
-        allowMissingColumns=True,
+    of_table = _findings(
+        totals,
+        ("row_count", "'all'", "row_count"),
+        ("column_count", "'all'", "column_count"),
+        ("duplicate_rows", "'all'", "duplicate_rows"),
+        ("missing_values_total", "'all'", "total_missing_cells"),
+        ("potential_impossible_rows", "'zero_total_guests'", "zero_total_guests"),
+        ("potential_impossible_rows", "'negative_adr'", "negative_adr"),
     )
-    columns = columns.withColumn("gaps", F.when(_is_high_missing(), F.col("missing_percent")))
-    column_findings = [
-        _finding("high_missing_columns", F.col(COLUMN), "gaps"),
-        _finding("negative_numeric_counts", F.col(COLUMN), "negatives"),
-        _finding("high_cardinality_columns", F.col(COLUMN), "categories"),
-    ]
-    digits = F.regexp_replace(value.cast("string"), r"\.0$", "")
-    labels = frequencies.numbers.withColumn("value", digits).unionByName(frequencies.texts)
-    labels = labels.where((F.col(COLUMN) == label) & (F.col("n") > 0))
-    label_findings = [_finding("target_distribution", F.coalesce(value, F.lit("nan")), "n")]
-    return (
-        totals.select(F.inline(F.array(*table_findings)))
-        .union(columns.select(F.inline(F.array(*column_findings))))
-        .union(labels.select(F.inline(F.array(*label_findings))))
-        .where(value.isNotNull())
+    of_columns = _findings(
+        facts,
+        ("high_missing_columns", COLUMN, f"if({_IS_HIGH_MISSING}, missing_percent, NULL)"),
+        ("negative_numeric_counts", COLUMN, "if(is_number, negative_count, NULL)"),
+        ("high_cardinality_columns", COLUMN, f"if({_IS_HIGH_CARDINALITY}, unique_count, NULL)"),
     )
+    label_text = "coalesce(text, regexp_replace(string(number), '[.]0$', ''), 'nan')"
+    labels = frequencies.table.where((F.col(COLUMN) == label) & (F.col("n") > 0))
+    of_labels = _findings(labels, ("target_distribution", label_text, "n"))
+    return of_table.union(of_columns).union(of_labels)
 
 
-def shift_summary(stages: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+def shift_summary(stages: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Put each column's count, negatives, mean and median side by side for named table versions."""
-    parts = [
-        partial(value_counts, df.select(*columns), columns, "double") for df in stages.values()
-    ]
-    spark = next(iter(stages.values())).sparkSession
-    tagged = [
-        counts.withColumn("stage", F.lit(stage))
-        for stage, counts in zip(stages, run_together(spark, parts))
-    ]
+    versions = (df.select(F.lit(stage).alias("stage"), *columns) for stage, df in stages.items())
+    counts = Frequencies.of(reduce(DataFrame.union, versions), by=["stage"]).numbers
     figures = {
         "count": F.sum("present"),
         "negatives": rows_where(F.col("value") < 0),
@@ -244,44 +201,28 @@ def shift_summary(stages: dict[str, DataFrame], columns: Sequence[str]) -> DataF
         "median": quantile(0.5),
     }
     per_stage = (
-        accumulate(reduce(DataFrame.union, tagged), ["stage", COLUMN])
+        accumulate(counts, ["stage", COLUMN])
         .groupBy("stage", COLUMN)
         .agg(*(value.alias(name) for name, value in figures.items()))
     )
-    side_by_side = [
-        F.max(F.when(F.col("stage") == stage, F.col(name))).alias(f"{stage}_{name}")
-        for stage in stages
-        for name in figures
-    ]
-    return per_stage.groupBy(COLUMN).agg(*side_by_side)
-
-
-def _column_facts(counts: DataFrame, **more: Column) -> DataFrame:
-    """Reduce frequencies to one row per column, with any ``more`` aggregates."""
-    missing, rows = rows_where(F.isnull("value")), F.sum("n")
-    facts = {
-        "row_count": rows,
-        "missing_count": missing,
-        "missing_percent": rounded_percent(missing, rows),
-        "unique_count": F.count("value"),
-        **more,
-    }
-    return counts.groupBy(COLUMN).agg(*(value.alias(name) for name, value in facts.items()))
+    side_by_side = per_stage.groupBy(COLUMN).pivot("stage", list(stages))
+    tallies = [f"{stage}_{name}" for stage in stages for name in ("count", "negatives")]
+    return side_by_side.agg(*(F.max(name).alias(name) for name in figures)).fillna(0, tallies)
 
 
-def _ranked_by_gaps(facts: DataFrame, table_order: Sequence[str]) -> DataFrame:
-    place = F.array_position(F.lit(list(table_order)), F.col(COLUMN))
-    order = [-F.col("missing_percent"), -F.col("unique_count"), place]
-    return top_ranked(facts, order, len(table_order))
+def _place_in(table_order: Sequence[str]) -> Column:
+    return F.array_position(F.lit(list(table_order)), F.col(COLUMN))
 
 
-def _is_high_missing() -> Column:
-    return F.col("missing_count") * 100 > F.col("row_count") * HIGH_MISSING_PERCENT
+def _ranked_by_gaps(facts: DataFrame, table_order: Sequence[str]) -> DataFrame:
+    order = [-F.col("missing_percent"), -F.col("unique_count"), _place_in(table_order)]
+    return top_ranked(facts, order, len(table_order))
 
 
-def _finding(issue: str, name: Column | str, figure: str) -> Column:
-    return F.struct(
-        F.lit(issue).alias("issue"),
-        F.lit(name).alias("name"),
-        F.col(figure).cast("double").alias("value"),
+def _findings(df: DataFrame, *findings: tuple[str, str, str]) -> DataFrame:
+    """Evaluate each issue's name and figure, both SQL, on every row; a null is no finding."""
+    listed = ", ".join(
+        f"struct('{issue}' AS issue, {name} AS name, double({figure}) AS value)"
+        for issue, name, figure in findings
     )
+    return df.selectExpr(f"inline(array({listed}))").where("value IS NOT NULL")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.metrics import CONFUSION_CELLS, confusion_metrics, confusion_total
 from stayscope.functions.values import clip, ratio
-from stayscope.operators.frequencies import histograms
+from stayscope.operators.distributions import HISTOGRAM_BINS, histograms
 from stayscope.operators.ordering import number_within, running_totals
 from stayscope.operators.scores import MODEL, SCORE, THRESHOLD, TRUTH
-from stayscope.operators.sketches import QUANTILE_ACCURACY
 from stayscope.sources.scratch import materialize
 
 # The thirteen metrics of a full evaluation, in report order.
@@ -33,9 +32,10 @@ METRICS = (
 # Log loss keeps probabilities this far from 0 and 1.
 PROBABILITY_MARGIN = 2.0**-52
 SKETCH_POINTS = 2000
+SKETCH_ACCURACY = 5000
 
 
-def score_counts(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def score_counts(scored: DataFrame, groups: Sequence[str] = (MODEL,)) -> DataFrame:
     """Count the ``positives`` and ``negatives`` at each distinct score of each group."""
     return scored.groupBy(*groups, SCORE).agg(
         F.count_if(F.col(TRUTH) == 1).alias("positives"),
@@ -94,7 +94,7 @@ class ScoreLadder:
         """Give each group's ``test_rows``, confusion matrix and all thirteen metrics."""
         score, positives, negatives = F.col(SCORE), F.col("positives"), F.col("negatives")
         flagged = (score >= threshold).cast("int")
-        cells = [count * side for count in (negatives, positives) for side in (1 - flagged, flagged)]
+        cells = [n * side for n in (negatives, positives) for side in (1 - flagged, flagged)]
         safe = clip(score, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
         losses = {
             "brier_score": positives * (1 - score) ** 2 + negatives * score**2,
@@ -152,18 +152,6 @@ class ScoreLadder:
         )
         return self._with_start(points, precision=1.0, recall=0.0)
 
-    def probability_histograms(self, bins: int = 30) -> DataFrame:
-        """Give the density of each true class over bins that a group's classes share."""
-        per_class = self.rungs.select(
-            *self.groups,
-            F.col(SCORE).alias("value"),
-            F.posexplode(F.array("negatives", "positives")).alias(TRUTH, "n"),
-        )
-        counts = per_class.where(F.col("n") > 0).withColumn(TRUTH, F.col(TRUTH).cast("bigint"))
-        density = F.try_divide("bin_count", F.col("value_count") * F.col("bin_width"))
-        binned = histograms(counts, self.groups, [TRUTH], bins)
-        return binned.withColumn("density", density).drop("value_count", "bin_width")
-
     def _with_start(self, points: DataFrame, **start: float) -> DataFrame:
         """Put a point 0 with the ``start`` values and no threshold before each curve."""
         point = F.col("point")
@@ -175,11 +163,26 @@ class ScoreLadder:
         return points.withColumn("point", F.explode(numbers)).select(*self.groups, point, *values)
 
 
+def probability_histograms(
+    counts: DataFrame, groups: Sequence[str] = (MODEL,), bins: int = HISTOGRAM_BINS
+) -> DataFrame:
+    """Turn stored :func:`score_counts` into each true class's density over the group's bins."""
+    per_class = counts.select(
+        *groups,
+        F.col(SCORE).alias("value"),
+        F.posexplode(F.array("negatives", "positives")).alias(TRUTH, "n"),
+    )
+    observed = per_class.where("n > 0").withColumn(TRUTH, F.col(TRUTH).cast("bigint"))
+    density = F.try_divide("bin_count", F.col("value_count") * F.col("bin_width"))
+    binned = histograms(observed, groups, [TRUTH], bins)
+    return binned.withColumn("density", density).drop("value_count", "bin_width")
+
+
 def approx_roc_auc(scored: DataFrame, groups: Sequence[str] = (MODEL,)) -> DataFrame:
     """Estimate ROC-AUC from one quantile sketch per class, without shuffling the scores.
 
     Each class is replaced by 2,000 evenly spaced quantiles. That moves its distribution function
-    by at most 1/4,000 plus the sketch's 1/10,000, so the area is off by at most 0.0007 however
+    by at most 1/4,000 plus the sketch's 1/5,000, so the area is off by at most 0.0009 however
     closely the scores crowd. The window holds those 4,000 points per group.
     """
     shares = F.expr(
@@ -187,7 +190,7 @@ def approx_roc_auc(scored: DataFrame, groups: Sequence[str] = (MODEL,)) -> DataF
     )
     sketches = scored.groupBy(*groups, TRUTH).agg(
         F.count("*").alias("rows"),
-        F.percentile_approx(SCORE, shares, QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(SCORE, shares, SKETCH_ACCURACY).alias("quantiles"),
     )
     positive = F.col(TRUTH) == 1
     steps = (

@@ -5,62 +5,58 @@ Each task keeps a fixed-size sketch per column, and only the sketches are shuffl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.values import missing_cells, nan_to_null
-from stayscope.operators.frequencies import COLUMN, QUARTILES, fences
+from stayscope.functions.values import nan_to_null, quoted
+from stayscope.operators.distributions import QUARTILES, fences
+from stayscope.operators.frequencies import COLUMN
 
-# 2^15 registers give a relative standard error of about 0.6%.
+# 2^15 HyperLogLog registers give a relative standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a quantile's rank by under 0.02% in 99 runs out of 100.
+QUANTILE_SKETCH_SIZE = 16_384
 WHOLE_ROW = "*"
 
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
     """Count missing values exactly and estimate distinct ones, per column and for whole rows."""
-
-    def facts(name: str, missing: Column, hashed: Column) -> Column:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-        return F.struct(
-            F.lit(name).alias(COLUMN),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(missing), F.lit(0)).alias("missing_count"),
-            estimate.alias("approx_unique_count"),
-        )
-
-    # Hashing cell by cell keeps (1, null) apart from (null, 1); one xxhash64 call skips nulls.
-    cell_hashes = [F.xxhash64(name) for name in df.columns]
-    hashes = nan_to_null(df).select(
-        *(
-            F.when(F.isnotnull(name), cell_hash).alias(name)
-            for name, cell_hash in zip(df.columns, cell_hashes)
-        ),
-        F.xxhash64(*cell_hashes).alias("_row"),
-        missing_cells(df.columns).alias("_missing"),
+    names = [quoted(name) for name in df.columns]
+    hashes = nan_to_null(df).selectExpr(
+        *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names)
+    )
+    # A hash of several values skips nulls, and would confuse (1, null) with (null, 1).
+    row_hash = f"xxhash64({', '.join(f'coalesce({name}, 0)' for name in names)}) AS _row"
+    gaps = [f"count(*) - count({name})" for name in names]
+    profile = ", ".join(
+        f"struct({missing} AS missing_count, hll_sketch_estimate("
+        f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})) AS approx_unique_count)"
+        for hashed, missing in zip([*names, "_row"], [*gaps, " + ".join(gaps)])
+    )
+    return (
+        hashes.selectExpr("*", row_hash)
+        .selectExpr("count(*) AS row_count", f"array({profile}) AS profile")
+        .selectExpr("row_count", "posexplode(profile)")
+        .select(F.get(F.lit([*df.columns, WHOLE_ROW]), "pos").alias(COLUMN), "row_count", "col.*")
     )
-    profile = [facts(name, F.isnull(name).cast("int"), F.col(name)) for name in df.columns]
-    profile.append(facts(WHOLE_ROW, F.col("_missing"), F.col("_row")))
-    return hashes.agg(F.array(*profile).alias("profile")).select(F.inline("profile"))
 
 
 def approx_quartile_fences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate each column's quartiles, and the outlier bounds that follow from them."""
-    shares = list(QUARTILES.values())
-    sketches = [
-        F.struct(
-            F.lit(name).alias(COLUMN),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias("at"),
-        )
-        for name in columns
-    ]
+    sketches = ", ".join(
+        f"struct(count({name}) AS value_count, "
+        f"kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}) AS sketch)"
+        for name in map(quoted, columns)
+    )
+    estimates = (
+        f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
+        for name, share in QUARTILES.items()
+    )
     return (
         nan_to_null(df)
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
-        .withColumns({name: F.col("at")[index] for index, name in enumerate(QUARTILES)})
+        .selectExpr(f"array({sketches}) AS sketches")
+        .selectExpr("posexplode(sketches)")
+        .select(F.get(F.lit(list(columns)), "pos").alias(COLUMN), "col.*")
+        .selectExpr(COLUMN, "value_count", *estimates)
         .withColumns(fences())
-        .drop("at")
     )

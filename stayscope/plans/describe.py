@@ -1,6 +1,7 @@
 """Write the description bundle of a table: summaries, anomaly report and chart tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from stayscope.concurrency import run_together
 from stayscope.operators import explore, profile
 from stayscope.operators.correlation import correlation_matrix
-from stayscope.operators.frequencies import COLUMN, box_stats, histograms
+from stayscope.operators.distributions import box_stats, histograms
+from stayscope.operators.frequencies import COLUMN, Frequencies
 from stayscope.schema import LABEL, categorical_columns, numeric_columns
 from stayscope.sources import documents
 from stayscope.sources.scratch import materialize
@@ -21,32 +23,46 @@ Tables = dict[str, Callable[[], DataFrame]]
 # The findings that are a single figure for the whole table.
 TABLE_WIDE_ISSUES = ("row_count", "column_count", "duplicate_rows", "missing_values_total")
 
+# The optional tables, each with its operator and the column that it relates to the label.
+BREAKDOWNS = {
+    "hotel_cancellation_share": (explore.crosstab_share, "hotel"),
+    "monthly_booking_counts": (explore.monthly_counts, "arrival_date_month"),
+    "lead_time_density_by_class": (explore.class_density, "lead_time"),
+    "adr_box_stats_by_class": (explore.box_stats_by_class, "adr"),
+    "segment_cancellation_rates": (explore.top_rates, "market_segment"),
+}
+
 
 def describe(df: DataFrame, output: str, label: str = LABEL, full: bool = True) -> DataFrame:
     """Describe all columns of ``df``, which should be a stored table, and return its overview.
 
     A table whose columns are absent is skipped, and without ``full`` so are the breakdowns by
-    hotel, month, lead time, rate and segment. A rerun replaces what it writes.
+    hotel, month, lead time, rate and segment. A rerun replaces what it writes, and
+    ``tables.json`` lists the tables of the latest run.
     """
     spark = df.sparkSession
 
-    def write(name: str, build: Callable[[], DataFrame]) -> None:
-        write_csv(build(), f"{output}/{name}")
+    def write(tables: Tables) -> list[str]:
+        def write_one(name: str) -> None:
+            write_csv(tables[name](), f"{output}/{name}")
 
-    def writers(tables: Tables) -> list[Callable[[], None]]:
-        return [partial(write, name, build) for name, build in tables.items()]
+        run_together(spark, [partial(write_one, name) for name in tables])
+        return list(tables)
 
-    def summarise() -> DataFrame:
-        totals, frequencies = _count_table(df, label)
-        documents.write_json(spark, f"{output}/overview.json", totals.first().asDict())
-        report = partial(_write_findings, totals, frequencies, output, label)
-        run_together(spark, [report, *writers(_frequency_tables(df, frequencies, label))])
-        return totals
+    def summarise() -> tuple[DataFrame, list[str]]:
+        census = _Census.of(df, label)
+        documents.write_json(spark, f"{output}/overview.json", census.totals.first().asDict())
+        report = partial(census.write_anomalies, output)
+        _, names = run_together(spark, [report, lambda: write(_summary_tables(df, census))])
+        return census.totals, names
 
-    return run_together(spark, [summarise, *writers(_row_tables(df, label, full))])[0]
+    scanning = partial(write, _row_tables(df, label, full))
+    (totals, summaries), scanned = run_together(spark, [summarise, scanning])
+    documents.write_json(spark, f"{output}/tables.json", ["anomalies", *summaries, *scanned])
+    return totals
 
 
-def describe_stages(stages: dict[str, DataFrame], output: str, full: bool = True) -> DataFrame:
+def describe_stages(stages: Mapping[str, DataFrame], output: str, full: bool = True) -> DataFrame:
     """Write one bundle per named version of a table, and return their overviews by ``stage``."""
     spark = next(iter(stages.values())).sparkSession
     jobs = [partial(describe, df, f"{output}/{stage}", full=full) for stage, df in stages.items()]
@@ -59,69 +75,77 @@ def describe_stages(stages: dict[str, DataFrame], output: str, full: bool = True
 
 def report_anomalies(df: DataFrame, output: str, label: str = LABEL) -> DataFrame:
     """Write only the anomaly report of ``df``, as CSV and nested JSON, and return it."""
-    return _write_findings(*_count_table(df, label), output, label)
-
-
-def _count_table(df: DataFrame, label: str) -> list:
-    totals = partial(materialize, profile.overview(df, label))
-    return run_together(df.sparkSession, [totals, partial(profile.Frequencies.of, df)])
-
-
-def _write_findings(
-    totals: DataFrame, frequencies: profile.Frequencies, output: str, label: str
-) -> DataFrame:
-    report = materialize(profile.anomaly_report(totals, frequencies, label))
-    write_summary_csv(report, f"{output}/anomalies")
-    nested = {}
-    for issue, name, value in collect_small(report, "findings"):
-        figure = int(value) if value.is_integer() else value
-        if issue in TABLE_WIDE_ISSUES:
-            nested[issue] = figure
-        else:
-            nested.setdefault(issue, {})[name] = figure
-    documents.write_json(report.sparkSession, f"{output}/anomalies_report.json", nested)
-    return report
-
-
-def _frequency_tables(df: DataFrame, frequencies: profile.Frequencies, label: str) -> Tables:
-    """List the tables that follow from the value frequencies, without another look at the rows."""
-    tables = {"column_summary": partial(profile.column_profile, frequencies)}
-    if numeric_columns(df):
-        measures = frequencies.numbers.where(F.col(COLUMN) != label)
+    return _Census.of(df, label).write_anomalies(output)
+
+
+@dataclass(frozen=True)
+class _Census:
+    """What two scans of a table find out: its totals, and the frequencies and facts by column."""
+
+    label: str
+    totals: DataFrame
+    frequencies: Frequencies
+    facts: DataFrame
+
+    @classmethod
+    def of(cls, df: DataFrame, label: str) -> "_Census":
+        def count_values() -> tuple[Frequencies, DataFrame]:
+            frequencies = Frequencies.of(df)
+            return frequencies, materialize(profile.column_facts(frequencies))
+
+        count_rows = partial(materialize, profile.overview(df, label))
+        totals, by_column = run_together(df.sparkSession, [count_rows, count_values])
+        return cls(label, totals, *by_column)
+
+    def write_anomalies(self, output: str) -> DataFrame:
+        report = profile.anomaly_report(self.totals, self.facts, self.frequencies, self.label)
+        report = materialize(report)
+        write_summary_csv(report, f"{output}/anomalies")
+        nested = {}
+        for issue, name, value in collect_small(report, "findings"):
+            figure = int(value) if value.is_integer() else value
+            if issue in TABLE_WIDE_ISSUES:
+                nested[issue] = figure
+            else:
+                nested.setdefault(issue, {})[name] = figure
+        documents.write_json(report.sparkSession, f"{output}/anomalies_report.json", nested)
+        return report
+
+
+def _summary_tables(df: DataFrame, census: _Census) -> Tables:
+    """List the tables that follow from the census, without another look at the rows."""
+    facts, numbers = census.facts, census.frequencies.numbers
+    tables = {
+        "column_summary": partial(profile.column_profile, facts, df.columns),
+        "missing_values": partial(profile.missing_ranking, facts, df.columns),
+        "type_distribution": partial(profile.type_distribution, facts, df.columns),
+    }
+    if categorical_columns(df):
         tables |= {
-            "numeric_summary": partial(profile.numeric_summary, frequencies.numbers),
-            "numeric_histograms": lambda: histograms(measures, [COLUMN]).drop("bin_width"),
-            "numeric_box_stats": partial(box_stats, measures, [COLUMN]),
+            "categorical_summary": partial(profile.categorical_summary, facts, df.columns),
+            "categorical_cardinality": partial(profile.top_cardinality, facts),
         }
-    if categorical_columns(df):
-        texts = frequencies.texts
+    if numeric_columns(df):
+        summary = materialize(profile.numeric_summary(numbers))
+        measures = numbers.where(F.col(COLUMN) != census.label)
         tables |= {
-            "categorical_summary": partial(profile.categorical_summary, texts, df.columns),
-            "categorical_cardinality": partial(profile.top_cardinality, texts),
+            "numeric_summary": lambda: summary,
+            "numeric_histograms": lambda: histograms(measures, [COLUMN]).drop("bin_width"),
+            "numeric_box_stats": partial(box_stats, measures, [COLUMN], summary),
         }
     return tables
 
 
 def _row_tables(df: DataFrame, label: str, full: bool) -> Tables:
     """List the tables that scan the rows themselves; the breakdowns read two columns each."""
-    tables = {
-        "missing_values": partial(profile.missing_ranking, df),
-        "type_distribution": partial(profile.type_distribution, df),
-    }
+    tables = {}
     if numeric_columns(df):
         tables["correlation_matrix"] = partial(correlation_matrix, df, numeric_columns(df))
-    if label not in df.columns:
-        return tables
-    tables["label_distribution"] = partial(profile.label_distribution, df, label)
-    breakdowns = {
-        "hotel_cancellation_share": (explore.crosstab_share, "hotel"),
-        "monthly_booking_counts": (explore.monthly_counts, "arrival_date_month"),
-        "lead_time_density_by_class": (explore.class_density, "lead_time"),
-        "adr_box_stats_by_class": (explore.box_stats_by_class, "adr"),
-        "segment_cancellation_rates": (explore.top_rates, "market_segment"),
-    }
-    return tables | {
-        name: partial(breakdown, df, column, label)
-        for name, (breakdown, column) in breakdowns.items()
-        if full and column in df.columns
-    }
+    if label in df.columns:
+        tables["label_distribution"] = partial(profile.label_distribution, df, label)
+        tables |= {
+            name: partial(breakdown, df, column, label)
+            for name, (breakdown, column) in BREAKDOWNS.items()
+            if full and column in df.columns
+        }
+    return tables

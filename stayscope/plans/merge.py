@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.concurrency import run_together
-from stayscope.functions.labels import with_binary_label
-from stayscope.functions.values import fingerprint, nan_to_null
 from stayscope.operators.cleaning import (
     COPIES,
-    clean_history,
-    clean_rows,
+    FINGERPRINT,
+    clean_fingerprinted,
+    distinct_history,
     drop_exact_duplicates,
     settled_bookings,
 )
-from stayscope.schema import DATA_COLUMNS, ID, SPARSE_CANDIDATES
+from stayscope.schema import ID
 from stayscope.sources.increments import IncrementalTable
 
-FINGERPRINT = "fingerprint"
+ORIGIN = "origin"
 
 
 @dataclass(frozen=True)
 class ModellingStore:
-    """The modelling table in ``path``, with a ledger of the raw history behind it.
+    """The modelling table in ``path``, with what is needed to recognise a booking again.
 
-    Whether a booking is new depends on raw values and on rows that preparation removes, so the
-    ledger keeps the id and fingerprint of every raw history row. A merge shuffles only those
-    keys and the feed, appends the new rows, and never rewrites the history.
+    Whether a booking is new depends on raw values and on ids that preparation removes. Each
+    stored row therefore keeps the fingerprint of its raw values, and a ledger keeps the ids of
+    the whole raw history. A merge shuffles only those keys and the feed, appends the new rows,
+    and never rewrites the history.
     """
 
     spark: SparkSession
@@ -36,26 +36,24 @@ class ModellingStore:
 
     def start(self, history: DataFrame) -> None:
         """Store the prepared history and its ledger, unless an earlier run has done so."""
-        raw = nan_to_null(with_binary_label(history, strict=True))
-        keys = raw.select(ID, fingerprint(raw, DATA_COLUMNS).alias(FINGERPRINT))
-        rows = clean_history(history).withColumn(FINGERPRINT, F.lit(None).cast("binary"))
-        parts = {self._ledger: keys, self._table: _stored_form(rows, "history")}
-        pending = [partial(table.add, df, 0) for table, df in parts.items() if not table.committed()]
-        run_together(self.spark, pending)
+        parts = {
+            self._ledger: history.select(ID),
+            self._table: _stored_form(distinct_history(history), "history"),
+        }
+        pending = [table for table in parts if not table.committed()]
+        run_together(self.spark, [partial(table.add, parts[table], 0) for table in pending])
 
     def merge(self, feed: DataFrame) -> None:
         """Add the feed's settled bookings whose id and values are both new.
 
         The rows appear all at once or not at all, so a merge can be repeated after any stop.
         """
-        merged = self._table.rows().where(F.col("origin") == "feed").select(ID, FINGERPRINT)
-        known = self._ledger.rows().union(merged)
-        unseen_ids = settled_bookings(feed).distinct().join(known.select(ID), ID, "left_anti")
-        candidates = drop_exact_duplicates(unseen_ids).drop(COPIES)
-        fresh = candidates.withColumn(FINGERPRINT, fingerprint(candidates, DATA_COLUMNS)).join(
-            known.select(FINGERPRINT).distinct(), FINGERPRINT, "left_anti"
-        )
-        self._table.add(_stored_form(clean_rows(fresh), "feed"), self._table.committed()[-1] + 1)
+        stored = self._table.rows()
+        known_ids = self._ledger.rows().union(stored.where(F.col(ORIGIN) == "feed").select(ID))
+        unseen = settled_bookings(feed).distinct().join(known_ids, ID, "left_anti")
+        candidates = _stored_form(drop_exact_duplicates(unseen), "feed")
+        fresh = candidates.join(stored.select(FINGERPRINT), FINGERPRINT, "left_anti")
+        self._table.add(fresh, self._table.committed()[-1] + 1)
 
     def rows(self) -> DataFrame:
         """Read the modelling table, with each row's ``origin``: 'history' or 'feed'."""
@@ -67,9 +65,8 @@ class ModellingStore:
 
     @property
     def _ledger(self) -> IncrementalTable:
-        return IncrementalTable(self.spark, f"{self.path}/ledger")
+        return IncrementalTable(self.spark, f"{self.path}/history_ids")
 
 
-def _stored_form(rows: DataFrame, origin: str) -> DataFrame:
-    columns = rows.drop(FINGERPRINT, *SPARSE_CANDIDATES).columns
-    return rows.select(*columns, F.lit(origin).alias("origin"), FINGERPRINT)
+def _stored_form(distinct: DataFrame, origin: str) -> DataFrame:
+    return clean_fingerprinted(distinct.drop(COPIES)).withColumn(ORIGIN, F.lit(origin))

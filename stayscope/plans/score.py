@@ -4,10 +4,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from stayscope.models.classifier import Classifier
+from stayscope.models.classifier import BUNDLE, Classifier
 from stayscope.models.families import Family, Settings
+from stayscope.models.training import TrainingSet
 from stayscope.operators.cleaning import clean_new_bookings, delivered_once
-from stayscope.plans.model_run import BUNDLE
 from stayscope.plans.prepare import prepare
 from stayscope.schema import SPARSE_CANDIDATES
 from stayscope.sources.sinks import write_table
@@ -18,12 +18,14 @@ def publish_model(
 ) -> str:
     """Fit on the standard columns of all prepared rows, and return the saved bundle's path."""
     prepared, bundle = prepare(raw, output), f"{output}/{BUNDLE}"
-    rows, notes = prepared.rows.drop(*SPARSE_CANDIDATES), {"preparation": asdict(prepared.notes)}
-    Classifier.fit(rows, family, settings, notes).save(raw.sparkSession, bundle)
+    training = TrainingSet.of(prepared.rows.drop(*SPARSE_CANDIDATES))
+    classifier = Classifier.fit(training, family, settings, {"preparation": asdict(prepared.notes)})
+    classifier.save(raw.sparkSession, bundle)
     return bundle
 
 
 def score_feed(feed: DataFrame, bundle: str, output: str) -> DataFrame:
     """Write one prediction per booking that has guests, using nothing but the saved bundle."""
     classifier = Classifier.load(feed.sparkSession, bundle)
-    return write_table(classifier.score(clean_new_bookings(delivered_once(feed))), output)
+    predictions = classifier.score(clean_new_bookings(delivered_once(feed)))
+    return write_table(predictions, f"{output}/predictions")

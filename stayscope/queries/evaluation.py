@@ -25,9 +25,11 @@ def scores_to_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.to_probabilities(inputs.score_log(spark, data_dir))
 
 
-def evaluate_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def evaluate_classifiers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Evaluate every logged model with thirteen metrics, and write its evaluation bundle."""
-    scored = scores_to_probabilities(spark, data_dir).where(scores.is_usable())
+    scored = materialize(scores_to_probabilities(spark, data_dir).where(scores.is_usable()))
     return evaluate(scored, inputs.output_folder(spark, output, "evaluation"))
 
 
@@ -51,7 +53,8 @@ def classification_report(
     """Give precision, recall, F1 and support per class, and write them with four decimals."""
     matrices = confusion.confusion_matrices(inputs.logged_scores(spark, data_dir))
     report = materialize(confusion.class_report(matrices))
-    write_csv(for_print(report), inputs.output_folder(spark, output, "class-report"))
+    output = inputs.output_folder(spark, output, "evaluation")
+    write_csv(for_print(report), f"{output}/classification_report")
     return report
 
 
@@ -87,7 +90,8 @@ def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each model's probabilities are distributed within each true class."""
-    return ScoreLadder.of(inputs.logged_scores(spark, data_dir)).probability_histograms()
+    counts = materialize(ranking.score_counts(inputs.logged_scores(spark, data_dir)))
+    return ranking.probability_histograms(counts)
 
 
 def metrics_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.operators import explore, profile
+from stayscope.operators import cleaning, explore, profile
 from stayscope.queries import inputs
 from stayscope.schema import categorical_columns
 
@@ -39,7 +39,8 @@ def segment_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_segment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the twelve segments that cancel most once duplicates and guestless rows are gone."""
-    return explore.top_rates(inputs.prepared(spark, data_dir), "market_segment")
+    distinct = cleaning.drop_exact_duplicates(inputs.bookings(spark, data_dir))
+    return explore.top_rates(cleaning.clean_rows(distinct), "market_segment")
 
 
 def category_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from stayscope.operators.cleaning import clean_history, clean_new_bookings, deli
 from stayscope.operators.scores import usable_scores
 from stayscope.schema import ID, SPARSE_CANDIDATES
 from stayscope.sources.folders import ExportFolder
-from stayscope.sources.scratch import materialize, new_folder
-from stayscope.sources.tables import read_table
+from stayscope.sources.scratch import new_folder, store
+from stayscope.sources.tables import read_table, table_path
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,9 @@ def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_history(bookings(spark, data_dir)).drop(*SPARSE_CANDIDATES)
 
 
-def stored_prepared(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Compute the modelling rows once, or only their ``columns``, for several passes over them."""
-    return materialize(prepared(spark, data_dir).select(*columns or "*"))
+def stored_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the modelling rows once, for several passes over them."""
+    return store(prepared(spark, data_dir))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def prepared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports(spark: SparkSession, data_dir: str) -> ExportFolder:
     """Open the table of exported files."""
-    return ExportFolder.in_table(spark, f"{data_dir}/booking_files.parquet")
+    return ExportFolder.in_table(spark, table_path(data_dir, "booking_files"))
 
 
 def score_log(spark: SparkSession, data_dir: str) -> DataFrame:

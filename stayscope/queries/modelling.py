@@ -11,6 +11,7 @@ from stayscope.models.families import (
     RANDOM_FOREST,
     Family,
 )
+from stayscope.models.training import TrainingSet
 from stayscope.plans.score import publish_model, score_feed
 from stayscope.queries import inputs
 from stayscope.sources.scratch import materialize
@@ -33,19 +34,19 @@ def forest_feature_importances(
 
 def decision_tree_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one class-balanced tree, and show each training booking's leaf and score."""
-    rows = inputs.stored_prepared(spark, data_dir)
-    return Classifier.fit(rows, DECISION_TREE).leaves(rows)
+    history = _history(spark, data_dir)
+    return Classifier.fit(history, DECISION_TREE).leaves(history.rows)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forest of 200 trees on the history, and score the incoming bookings."""
-    forest = Classifier.fit(inputs.stored_prepared(spark, data_dir), RANDOM_FOREST)
+    forest = Classifier.fit(_history(spark, data_dir), RANDOM_FOREST)
     return forest.score(inputs.prepared_feed(spark, data_dir))
 
 
 def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees with early stopping on the history, and score the incoming bookings."""
-    booster = Classifier.fit(inputs.stored_prepared(spark, data_dir), GRADIENT_BOOSTING)
+    booster = Classifier.fit(_history(spark, data_dir), GRADIENT_BOOSTING)
     scored = booster.score(inputs.prepared_feed(spark, data_dir))
     return scored.withColumn("rounds", F.lit(booster.model.getNumTrees))
 
@@ -54,11 +55,16 @@ def score_new_bookings(spark: SparkSession, data_dir: str, output: str | None =
     """Save the logistic regression as a bundle, reload it and score the incoming bookings."""
     output = inputs.output_folder(spark, output, "scoring")
     bundle = publish_model(inputs.bookings(spark, data_dir), LOGISTIC_REGRESSION, output)
-    return score_feed(inputs.feed(spark, data_dir), bundle, f"{output}/predictions")
+    return score_feed(inputs.feed(spark, data_dir), bundle, output)
 
 
-def _importances(spark: SparkSession, data_dir: str, output: str | None, family: Family) -> DataFrame:
-    classifier = Classifier.fit(inputs.stored_prepared(spark, data_dir), family)
-    table = materialize(classifier.importances())
-    write_csv(table, inputs.output_folder(spark, output, "feature-importance"))
+def _history(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return TrainingSet.of(inputs.stored_prepared(spark, data_dir))
+
+
+def _importances(
+    spark: SparkSession, data_dir: str, output: str | None, family: Family
+) -> DataFrame:
+    table = materialize(Classifier.fit(_history(spark, data_dir), family).importances())
+    write_csv(table, f"{inputs.output_folder(spark, output, family.key)}/feature_importance")
     return table

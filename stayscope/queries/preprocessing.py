@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from stayscope.features import steps
 from stayscope.features.categories import Vocabulary
 from stayscope.features.out_of_fold import out_of_fold_features
-from stayscope.features.preprocessor import (
-    BOOSTING_RECIPE,
-    LINEAR_RECIPE,
-    TREE_RECIPE,
-    Preprocessor,
-    Recipe,
-    numeric_rule_table,
+from stayscope.features.preprocessor import Preprocessor, numeric_rule_table
+from stayscope.features.recipe import (
+    BOOSTING_ENCODING,
+    LINEAR_ENCODING,
+    STANDARD_RECIPE,
+    TREE_ENCODING,
+    Encoding,
 )
 from stayscope.operators.cleaning import delivered_once
 from stayscope.operators.correlation import redundant_features
@@ -28,6 +28,7 @@ from stayscope.schema import (
     LEAKAGE_COLUMNS,
     SKEWED_COLUMNS,
 )
+from stayscope.sources.scratch import materialize
 from stayscope.sources.sinks import write_table
 from stayscope.sources.tables import local_table
 
@@ -78,8 +79,9 @@ def fit_numeric_preprocessor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn and save the chained fill value, clip bounds and scaling of every numeric feature."""
-    rules = numeric_rule_table(inputs.prepared(spark, data_dir), LINEAR_RECIPE)
-    return write_table(rules, inputs.output_folder(spark, output, "numeric-rules"))
+    rules = numeric_rule_table(inputs.prepared(spark, data_dir))
+    output = inputs.output_folder(spark, output, "preprocessing")
+    return write_table(rules, f"{output}/numeric_rules")
 
 
 def fit_category_vocabulary(
@@ -87,24 +89,25 @@ def fit_category_vocabulary(
 ) -> DataFrame:
     """Learn and save the categories, codes and indicator slots of every categorical feature."""
     rows = inputs.prepared(spark, data_dir)
-    vocabulary = Vocabulary.fit(rows, LINEAR_RECIPE.categorical_features(rows))
-    table = vocabulary.with_slots(len(LINEAR_RECIPE.numeric_features(rows)))
-    return write_table(table, inputs.output_folder(spark, output, "vocabulary"))
+    vocabulary = Vocabulary.fit(rows, STANDARD_RECIPE.categorical_features(rows))
+    table = vocabulary.with_slots(len(STANDARD_RECIPE.numeric_features(rows)))
+    output = inputs.output_folder(spark, output, "preprocessing")
+    return write_table(table, f"{output}/vocabulary")
 
 
 def linear_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the linear model's input: filled, clipped and scaled numbers, then indicators."""
-    return _feature_matrix(spark, data_dir, LINEAR_RECIPE)
+    return _feature_matrix(spark, data_dir, LINEAR_ENCODING)
 
 
 def tree_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the input of trees and forests: filled and clipped numbers, then indicators."""
-    return _feature_matrix(spark, data_dir, TREE_RECIPE)
+    return _feature_matrix(spark, data_dir, TREE_ENCODING)
 
 
 def boosting_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the boosted model's input: filled and clipped numbers, then ordinal codes."""
-    return _feature_matrix(spark, data_dir, BOOSTING_RECIPE)
+    return _feature_matrix(spark, data_dir, BOOSTING_ENCODING)
 
 
 def out_of_fold_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +118,7 @@ def out_of_fold_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose which of each pair of redundant numeric features to drop before a linear model."""
     rows = inputs.prepared(spark, data_dir)
-    features = LINEAR_RECIPE.numeric_features(rows)
+    features = STANDARD_RECIPE.numeric_features(rows)
     twins = redundant_features(rows, features)
     return local_table(
         spark,
@@ -126,7 +129,7 @@ def drop_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_skewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip only the three skewed features, as a milder choice than clipping every number."""
-    rows = inputs.stored_prepared(spark, data_dir, ID, *SKEWED_COLUMNS)
+    rows = materialize(inputs.prepared(spark, data_dir).select(ID, *SKEWED_COLUMNS))
     clipper = steps.fit_iqr_clipper(rows, SKEWED_COLUMNS)
     return clipper.apply(rows.withColumn("clipped_values", clipper.changed_values()))
 
@@ -145,6 +148,6 @@ def _learn_and_apply(
     return step.apply(_new_values(spark, data_dir, columns))
 
 
-def _feature_matrix(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
-    preprocessor = Preprocessor.fit(inputs.stored_prepared(spark, data_dir), recipe)
-    return preprocessor.matrix(inputs.prepared_feed(spark, data_dir))
+def _feature_matrix(spark: SparkSession, data_dir: str, encoding: Encoding) -> DataFrame:
+    preprocessor = Preprocessor.fit(inputs.prepared(spark, data_dir))
+    return preprocessor.matrix(inputs.prepared_feed(spark, data_dir), encoding)

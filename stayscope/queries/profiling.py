@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import correlation, profile, sketches
-from stayscope.operators.frequencies import COLUMN, box_stats, histograms
+from stayscope.operators.distributions import box_stats, histograms
+from stayscope.operators.frequencies import COLUMN, Frequencies
 from stayscope.plans.describe import describe_stages, report_anomalies
 from stayscope.queries import inputs
-from stayscope.schema import CODE_COLUMNS, ID, LABEL, numeric_columns
+from stayscope.schema import CODE_COLUMNS, ID, LABEL, categorical_columns, numeric_columns
 
 
 def describe_prepared_bookings(
@@ -20,20 +21,26 @@ def describe_prepared_bookings(
     return describe_stages(stages, inputs.output_folder(spark, output, "description"), full)
 
 
+def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the table's size, duplicates, missing cells and impossible rows in one row."""
+    return profile.overview(inputs.booking_values(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each column's type, missing values and exact number of distinct values."""
-    return profile.column_profile(profile.Frequencies.of(inputs.booking_values(spark, data_dir)))
+    values = inputs.booking_values(spark, data_dir)
+    return profile.column_profile(profile.column_facts(Frequencies.of(values)), values.columns)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column: count, mean, spread, exact quartiles, gaps and skew."""
-    return profile.numeric_summary(profile.number_counts(inputs.booking_values(spark, data_dir)))
+    return profile.numeric_summary(_number_counts(inputs.booking_values(spark, data_dir)))
 
 
 def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every text column: gaps, distinct values and the commonest value."""
     values = inputs.booking_values(spark, data_dir)
-    return profile.categorical_summary(profile.text_counts(values), values.columns)
+    return profile.categorical_summary(_text_facts(values), values.columns)
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,12 +51,13 @@ def anomaly_report(spark: SparkSession, data_dir: str, output: str | None = None
 
 def missing_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns that have missing values by their missing share."""
-    return profile.missing_ranking(inputs.booking_values(spark, data_dir))
+    values = inputs.booking_values(spark, data_dir)
+    return profile.missing_ranking(profile.missing_counts(values), values.columns)
 
 
 def top_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the categorical features by how much they will widen the encoded feature matrix."""
-    return profile.top_cardinality(profile.text_counts(inputs.prepared(spark, data_dir)))
+    return profile.top_cardinality(_text_facts(inputs.prepared(spark, data_dir)))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +95,13 @@ def approx_quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_quartile_fences(values, measures)
 
 
+def _text_facts(df: DataFrame) -> DataFrame:
+    return profile.column_facts(Frequencies.of(df.select(*categorical_columns(df))))
+
+
+def _number_counts(df: DataFrame) -> DataFrame:
+    return Frequencies.of(df.select(*numeric_columns(df))).numbers
+
+
 def _measure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.number_counts(inputs.booking_values(spark, data_dir).drop(LABEL))
+    return _number_counts(inputs.booking_values(spark, data_dir).drop(LABEL))

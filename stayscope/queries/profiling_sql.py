@@ -41,6 +41,8 @@ def _stage_figures(stage: str) -> str:
     FROM {cells(stage, [LABEL, *MEASURES], "DOUBLE")} GROUP BY column_name)"""
 
 
+OVERVIEW_SQL = f"WITH {RAW} {overview('raw', NUMBERS, TEXTS)}"
+
 STAGE_OVERVIEWS_SQL = f"""
 WITH {PREPARED}
 SELECT 'raw' AS stage, * FROM ({overview("raw", NUMBERS, TEXTS)})

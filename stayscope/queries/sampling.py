@@ -6,6 +6,7 @@ from stayscope.functions.values import nan_to_null
 from stayscope.operators import sampling
 from stayscope.queries import inputs
 from stayscope.schema import ID, LABEL
+from stayscope.sources.scratch import materialize
 
 SAMPLE_SIZE = 20_000
 
@@ -17,19 +18,23 @@ def sample_bookings(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE)
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the modelling table into training and test rows with exact class shares."""
-    rows = inputs.stored_prepared(spark, data_dir, ID, LABEL)
+    rows = _labels(spark, data_dir)
     return rows.withColumn("split", sampling.split_name(sampling.stratified_split(rows)))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the modelling table into five shuffled folds that keep the class shares."""
-    return sampling.with_stratified_folds(inputs.stored_prepared(spark, data_dir, ID, LABEL))
+    return sampling.with_stratified_folds(_labels(spark, data_dir))
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the modelling rows so that kept and canceled bookings count equally."""
-    rows = inputs.stored_prepared(spark, data_dir, ID, LABEL)
+    rows = _labels(spark, data_dir)
     sizes = sampling.class_sizes(rows)
     return rows.withColumns(
         {"class_rows": sampling.class_rows(sizes), "weight": sampling.balanced_weight(sizes)}
     )
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(inputs.prepared(spark, data_dir).select(ID, LABEL))

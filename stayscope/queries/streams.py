@@ -1,46 +1,61 @@
-"""Queries that backfill a streaming job from a stored table and return what it ends up with."""
+"""Queries that backfill a streaming job from a stored table and return what it ends up with.
+
+Given the ``output`` folder of an earlier run, they resume where that run stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.models.classifier import BUNDLE, Classifier
 from stayscope.models.families import LOGISTIC_REGRESSION
 from stayscope.plans.score import publish_model
 from stayscope.queries import inputs
-from stayscope.sources.scratch import new_folder
-from stayscope.sources.tables import read_table
+from stayscope.sources.tables import table_path
 from stayscope.streaming import jobs
 from stayscope.streaming.replay import replay
 
 
-def stream_load_booking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_booking_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the CSV exports into the typed table as they arrive."""
-    loader = jobs.ExportLoader(spark, new_folder(spark, "export-stream"))
-    return _backfill(loader, read_table(spark, data_dir, "booking_files"))
+    loader = jobs.ExportLoader(spark, inputs.output_folder(spark, output, "export-stream"))
+    return _backfill(loader, data_dir, "booking_files")
 
 
-def stream_prepare_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prepare_bookings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a duplicate-free modelling table up to date from the stream of settled bookings."""
-    table = jobs.ModellingTable(spark, new_folder(spark, "modelling-stream"))
-    return _backfill(table, inputs.feed(spark, data_dir))
+    table = jobs.ModellingTable(spark, inputs.output_folder(spark, output, "modelling-stream"))
+    return _backfill(table, data_dir, "booking_feed")
 
 
-def stream_score_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the logistic regression, then score bookings with it as they arrive."""
-    output = new_folder(spark, "scoring-stream")
-    bundle = publish_model(inputs.bookings(spark, data_dir), LOGISTIC_REGRESSION, output)
-    return _backfill(jobs.RiskScorer(spark, output, bundle), inputs.feed(spark, data_dir))
+def stream_score_bookings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the logistic regression once, then score bookings with it as they arrive."""
+    output = inputs.output_folder(spark, output, "scoring-stream")
+    bundle = f"{output}/{BUNDLE}"
+    if not Classifier.is_saved(spark, bundle):
+        publish_model(inputs.bookings(spark, data_dir), LOGISTIC_REGRESSION, output)
+    return _backfill(jobs.RiskScorer(spark, output, bundle), data_dir, "booking_feed")
 
 
-def stream_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_anomalies(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep daily counts of missing cells, impossible rows and labels over incoming bookings."""
-    monitor = jobs.DailyAnomalies(spark, new_folder(spark, "anomaly-stream"))
-    return _backfill(monitor, inputs.feed(spark, data_dir))
+    monitor = jobs.DailyAnomalies(spark, inputs.output_folder(spark, output, "anomaly-stream"))
+    return _backfill(monitor, data_dir, "booking_feed")
 
 
-def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_confusion(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each model's daily confusion matrix and Brier score over the logged scores."""
-    monitor = jobs.DailyConfusion(spark, new_folder(spark, "confusion-stream"))
-    return _backfill(monitor, inputs.score_log(spark, data_dir))
+    monitor = jobs.DailyConfusion(spark, inputs.output_folder(spark, output, "confusion-stream"))
+    return _backfill(monitor, data_dir, "score_log")
 
 
-def _backfill(job: jobs.StreamingJob, table: DataFrame) -> DataFrame:
-    return job.catch_up(replay(table, f"{job.output}/landing"))
+def _backfill(job: jobs.StreamingJob, data_dir: str, table: str) -> DataFrame:
+    return job.catch_up(replay(job.spark, table_path(data_dir, table), f"{job.output}/staging"))

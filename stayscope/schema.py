@@ -49,6 +49,9 @@ BOOKING_TYPES = {
 }
 DATA_COLUMNS = tuple(BOOKING_TYPES)
 
+# When a row of the feed was written and received; neither is part of the booking.
+DELIVERY_COLUMNS = ("recorded_at", "received_at")
+
 # Columns that are filled in after the outcome is known, and so give the label away.
 LEAKAGE_COLUMNS = ("reservation_status", "reservation_status_date")
 

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.sources.sinks import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -40,3 +42,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for results that are read again."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute a wide ``df`` once into a Parquet table, whose readers can skip columns."""
+    return write_table(df, new_folder(df.sparkSession, "table"))

@@ -23,7 +23,8 @@ def _replacing(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as stored, which also cuts the lineage."""
     _replacing(df, partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

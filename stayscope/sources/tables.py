@@ -10,9 +10,14 @@ from pyspark.sql.types import StructType
 MAX_COLLECTED_ROWS = 100_000
 
 
+def table_path(folder: str, name: str) -> str:
+    """Say where a data folder keeps the Parquet table ``name``."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a data folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

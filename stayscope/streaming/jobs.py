@@ -14,12 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from stayscope.functions.booking import guest_total
 from stayscope.functions.labels import binary_label, label_status
 from stayscope.functions.metrics import CONFUSION_CELLS, confusion_metrics
-from stayscope.functions.values import fingerprint, missing_cells, nan_to_null, utc_date
+from stayscope.functions.values import missing_cells, nan_to_null, utc_date
 from stayscope.models.classifier import Classifier
-from stayscope.operators.cleaning import clean_new_bookings, clean_rows, settled_bookings
+from stayscope.operators.cleaning import (
+    FINGERPRINT,
+    clean_fingerprinted,
+    clean_new_bookings,
+    settled_bookings,
+)
 from stayscope.operators.confusion import confusion_cells
 from stayscope.operators.scores import MODEL, SCORE, TRUTH, is_usable
-from stayscope.schema import DATA_COLUMNS, ID, SPARSE_CANDIDATES
+from stayscope.schema import DATA_COLUMNS, ID
 from stayscope.sources.exports import accepted_records, parse_records, rejections, split_records
 from stayscope.sources.increments import IncrementalTable
 from stayscope.sources.scratch import materialize
@@ -81,19 +86,15 @@ class ModellingTable(StreamingJob):
     """
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        def prepare(changed: DataFrame) -> DataFrame:
-            key = fingerprint(changed, DATA_COLUMNS).alias("fingerprint")
-            return clean_rows(changed.select(key, ID, *DATA_COLUMNS).drop(*SPARSE_CANDIDATES))
-
         lowest_ids = settled_bookings(stream).groupBy(*DATA_COLUMNS).agg(F.min(ID).alias(ID))
         unknown = stream.where(label_status(stream) == "unknown")
         return [
-            stream_into(lowest_ids, self._table("bookings"), prepare, every),
+            stream_into(lowest_ids, self._table("bookings"), clean_fingerprinted, every),
             stream_into(unknown, self._table("unknown_labels"), every=every),
         ]
 
     def result(self) -> DataFrame:
-        return self._table("bookings").latest(["fingerprint"]).drop("fingerprint")
+        return self._table("bookings").latest([FINGERPRINT]).drop(FINGERPRINT)
 
     def set_aside(self) -> DataFrame:
         """List the bookings whose label could not be understood, each once."""
@@ -155,12 +156,12 @@ class DailyConfusion(StreamingJob):
             MODEL, ID, TRUTH, SCORE, utc_date(F.col("scored_at")).alias("day")
         )
         brier_score = F.avg((F.col(SCORE) - F.col(TRUTH)) ** 2).alias("brier_score")
-        accuracy = confusion_metrics()["accuracy"].alias("accuracy")
         daily = (
             _first_deliveries(scores, MODEL)
             .groupBy(MODEL, "day")
             .agg(*confusion_cells(), brier_score)
-            .select(MODEL, "day", *CONFUSION_CELLS, accuracy, "brier_score")
+            .withColumns(confusion_metrics("accuracy"))
+            .select(MODEL, "day", *CONFUSION_CELLS, "accuracy", "brier_score")
         )
         return [stream_into(daily, self._table("daily_confusion"), every=every)]
 

@@ -6,23 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayscope.sources.sinks import write_table
+from stayscope.sources import documents
+
+MAX_FILES_PER_BATCH = 1000
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, however old their timestamps are."""
-    reader = spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
-    )
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+
 
+def replay(spark: SparkSession, path: str, staging: str, batches: int = 3) -> DataFrame:
+    """Backfill a streaming job: stream all rows of a Parquet table in about ``batches`` batches.
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill a streaming job: land all rows of ``table`` in ``folder`` and stream them."""
-    dealt = table.withColumn("_delivery", F.monotonically_increasing_id() % batches)
-    files = len(write_table(dealt, folder, partition_by=["_delivery"]).inputFiles())
+    A stream takes whole files. A table with enough of them is streamed where it lies, and any
+    other is first copied to smaller files in ``staging``, in its stored order.
+    """
+    table = spark.read.parquet(path)
+    per_file = table.groupBy(F.input_file_name()).count()
+    files, rows = per_file.agg(F.count("*"), F.sum("count")).first()
+    if files < batches:
+        # A resumed backfill must find the same file names again, or it would read them twice.
+        if not documents.exists(spark, f"{staging}/_SUCCESS"):
+            writer = table.write.option("maxRecordsPerFile", math.ceil((rows or 0) / batches))
+            writer.mode("overwrite").parquet(staging)
+        path, files = staging, batches
     return watch_parquet(
-        table.sparkSession, folder, table.schema, max(1, math.ceil(files / batches))
+        spark, path, table.schema, min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
     )
