@@ -1,20 +1,53 @@
-"""A Spark session for running the library on one machine."""
+"""Spark sessions with the settings that suit this library. None of them changes a result."""
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Delete a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Outputs have few partitions, such as one per model, so writing them needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A study runs several hundred distinct stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start a local session whose shuffles are sized for ``cores`` threads."""
+# Tree training jumps around a large heap, which is cheaper with large pages.
+LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m "
+    "-XX:MetaspaceSize=512m -Xms2g"
+)
+
+
+def cluster_session() -> SparkSession:
+    """Join the application that ``spark-submit`` has configured."""
+    return _builder().getOrCreate()
+
+
+def local_session(
+    cores: int = 8, memory: str = "8g", checkpoints: str | None = None
+) -> SparkSession:
+    """Start a session on this machine, with shuffles sized for ``cores`` threads.
+
+    Intermediate results go to ``checkpoints``, unless ``spark.checkpoint.dir`` names a folder.
+    """
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("stayscope")
+        _builder()
+        .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", LOCAL_JAVA_OPTIONS)
         .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoints and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoints)
     return spark
+
+
+def _builder() -> SparkSession.Builder:
+    return SparkSession.builder.appName("stayscope").config(map=SETTINGS)
