@@ -25,7 +25,6 @@ HELD_BACK = "_held_back"
 HELD_BACK_ONE_IN = 10
 EARLY_STOPPING_ROWS = 10_000
 TREE_BINS = 64
-CACHE_BOUND_ROWS = 20_000
 
 # The settings that take one of a fixed set of words.
 CHOICES = {"class_weight": ("none", "balanced"), "criterion": ("gini", "entropy")}
@@ -121,7 +120,7 @@ def _random_forest(settings: Settings, rows: int) -> Estimator:
         minInstancesPerNode=settings["min_samples_leaf"],
         featureSubsetStrategy=str(settings["max_features"]),
         maxBins=TREE_BINS,
-        maxMemoryInMB=1 if small and rows > CACHE_BOUND_ROWS else 256,
+        maxMemoryInMB=1 if small else 256,
         seed=SEED,
     )
 

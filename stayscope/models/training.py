@@ -6,7 +6,11 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegressionModel,
+    ProbabilisticClassificationModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +79,10 @@ def fit_model(vectors: DataFrame, family: Family, settings: Settings, sizes: Cla
     rows = vectors.withColumns(
         {WEIGHT: balanced_weight(sizes) if balanced else F.lit(1.0), HELD_BACK: draw == 0}
     )
-    # Declaring two classes saves MLlib a scan, and keeps both when the rows hold only one.
-    rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
     estimator = family.estimator(settings, sum(sizes.values()))
+    if isinstance(estimator, DecisionTreeClassifier):
+        # Declaring two classes saves the tree a scan, and keeps both when the rows hold only one.
+        rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
     return estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(rows)
 
 

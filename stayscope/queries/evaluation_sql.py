@@ -17,7 +17,8 @@ def confusion_cells(threshold: str = "0.5") -> str:
 
 _FORMULAS = """
     (tp + tn) / (tn + fp + fn + tp) AS accuracy,
-    coalesce((tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2, accuracy) AS balanced_accuracy,
+    coalesce((tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2, accuracy)
+        AS balanced_accuracy,
     coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
     coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
     coalesce(tn / nullif(tn + fp, 0), 0) AS specificity,

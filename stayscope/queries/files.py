@@ -32,8 +32,7 @@ def audit_booking_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_booking_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rejected file and record with its reason, so that its sender can correct it."""
-    folder = inputs.exports(spark, data_dir)
-    return exports.rejections(load_exports(folder, inputs.output_folder(spark, None, "loaded")))
+    return exports.rejections(exports.parse_records(_records(spark, data_dir)))
 
 
 def normalize_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:

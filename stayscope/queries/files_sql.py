@@ -50,7 +50,8 @@ _RECORDS = rf"""
                  ELSE 'read' END AS status
         FROM booking_files LEFT JOIN headers USING (file_id) GROUP BY file_id, file_name),
     body AS (
-        SELECT *, [if(field IN ({quoted(MISSING_TOKENS)}), NULL, field) FOR field IN fields] AS cells
+        SELECT *,
+            [if(field IN ({quoted(MISSING_TOKENS)}), NULL, field) FOR field IN fields] AS cells
         FROM records JOIN files USING (file_id) WHERE status = 'read' AND record_number > 0)"""
 _JUDGED = f"""{_RECORDS},
     named AS (

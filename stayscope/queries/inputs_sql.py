@@ -153,7 +153,8 @@ PREPARED = f"""{RAW},
 FEED = f"feed AS (SELECT DISTINCT * FROM ({without_nan('booking_feed')}))"
 LABELLED_FEED = f"""{FEED},
     labelled AS (
-        SELECT * EXCLUDE (recorded_at, received_at) REPLACE ({label(LABEL)} AS {LABEL}) FROM feed)"""
+        SELECT * EXCLUDE (recorded_at, received_at) REPLACE ({label(LABEL)} AS {LABEL})
+        FROM feed)"""
 USABLE_SCORES = """scores AS (
     SELECT DISTINCT model_name, booking_id, y_true AS y, y_probability AS p, scored_at
     FROM score_log

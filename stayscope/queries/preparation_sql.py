@@ -33,7 +33,8 @@ WITH {PREPARED}, {LABELLED_FEED},
             AND booking_id NOT IN (SELECT booking_id FROM raw)
             AND NOT EXISTS (
                 FROM distinct_rows AS known
-                WHERE {each("known.{0} IS NOT DISTINCT FROM labelled.{0}", DATA_COLUMNS, " AND ")})),
+                WHERE {each("known.{0} IS NOT DISTINCT FROM labelled.{0}", DATA_COLUMNS, " AND ")}
+            )),
     added AS ({first_of_each("fresh")})
 SELECT *, 'history' AS origin FROM prepared
 UNION ALL
@@ -89,7 +90,8 @@ WITH {PREPARED},
                  WHEN column_name IN ({quoted(CATEGORICAL_FEATURES)}) THEN 'categorical'
                  ELSE 'numeric' END AS role
         FROM (
-            SELECT unnest(names) AS column_name, generate_subscripts(names, 1) AS place FROM listed))
+            SELECT unnest(names) AS column_name, generate_subscripts(names, 1) AS place
+            FROM listed))
 SELECT column_name, role, (row_number() OVER (PARTITION BY role ORDER BY place))::INT AS position
 FROM roles
 """

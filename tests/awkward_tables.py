@@ -10,7 +10,9 @@ ODD_FILES = {
     "upper.CSV": "is_canceled\n1\n",
     "clash.csv": "Lead Time,lead-time,is_canceled\n1,2,0\n",
     "nameless.csv": "is_canceled,,€\n1,2,3\n",
-    "quotes.csv": '\ufeff\n"is\ncanceled",hotel,adr\r\n\r\n" Yes ","a ""b"",\r\nc", 1e3 \n0,"",""\n0',
+    "quotes.csv": (
+        '\ufeff\n"is\ncanceled",hotel,adr\r\n\r\n" Yes ","a ""b"",\r\nc", 1e3 \n0,"",""\n0'
+    ),
     "numbers.csv": (
         "is_canceled,lead_time,adr,flag\n1,+7,.5,TRUE\n1,9223372036854775808,1.,false\n"
         "0,1.0,1,true\n0,1,Infinity,true\n0,1,1d,true\n2,1,1,true\n1,1,1,true,\n"

@@ -4,9 +4,10 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.operators import joins, ordering
+from stayscope.queries import inputs
 from stayscope.session import local_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -38,6 +39,12 @@ def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
     return folder
 
 
+@pytest.fixture(scope="session")
+def prepared_rows(spark: SparkSession, small_dir: str) -> DataFrame:
+    """The stored modelling table of the small sample."""
+    return inputs.stored_prepared(spark, small_dir)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make operators take the paths that they otherwise reserve for large inputs."""

@@ -1,19 +1,29 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayscope.schema import BOOKING_TYPES, ID, LABEL
 from stayscope.sources.tables import local_table
 
 NAN = float("nan")
 
+# Settings with which each model family is fitted in a moment.
+QUICK_SETTINGS = {
+    "logistic_regression": {"C": 0.1},
+    "decision_tree": {"criterion": "entropy", "max_depth": 3},
+    "random_forest": {"n_estimators": 5, "max_depth": 3, "max_features": 0.5},
+    "gradient_boosting": {"max_iter": 3, "max_depth": 2},
+}
+
 # A made-up, perfectly ordinary booking.
 ORDINARY_BOOKING = {
     "hotel": "Harbour",
@@ -62,11 +72,21 @@ def bookings_table(spark: SparkSession, *changes: dict, label_type: str = "bigin
 def rows_by(df: DataFrame, *keys: str) -> dict:
     """Collect rows by their unique key, which is a tuple if it has several columns."""
     rows = df.collect()
-    keyed = {tuple(row[key] for key in keys) if len(keys) > 1 else row[keys[0]]: row for row in rows}
+    keyed = {itemgetter(*keys)(row): row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
 
 
+def values_of(df: DataFrame, column: Column | str) -> list:
+    """Collect one column in row order."""
+    return [row[0] for row in df.select(column).collect()]
+
+
+def read_json_file(path: Path) -> object:
+    """Read one JSON document."""
+    return json.loads(path.read_text())
+
+
 def read_csv_folder(folder: Path | str) -> pd.DataFrame:
     """Read all CSV files that Spark wrote below ``folder``."""
     parts = [pd.read_csv(path) for path in sorted(Path(folder).rglob("*.csv"))]
