@@ -184,7 +184,8 @@ def anomaly_report(
         ("negative_numeric_counts", COLUMN, "if(is_number, negative_count, NULL)"),
         ("high_cardinality_columns", COLUMN, f"if({_IS_HIGH_CARDINALITY}, unique_count, NULL)"),
     )
-    label_text = "coalesce(text, regexp_replace(string(number), '[.]0$', ''), 'nan')"
+    digits = "if(number % 1 = 0, string(try_cast(number AS BIGINT)), NULL)"
+    label_text = f"coalesce(text, {digits}, string(number), 'nan')"
     labels = frequencies.table.where((F.col(COLUMN) == label) & (F.col("n") > 0))
     of_labels = _findings(labels, ("target_distribution", label_text, "n"))
     return of_table.union(of_columns).union(of_labels)

@@ -1,6 +1,7 @@
 """One-pass estimates for tables on which exact profiles would cost too much.
 
-Each task keeps a fixed-size sketch per column, and only the sketches are shuffled.
+Each task keeps a fixed-size sketch per column, and only the sketches are shuffled. They are
+merged in two steps, since those of a million tasks would be too many for one.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from stayscope.operators.frequencies import COLUMN
 DISTINCT_SKETCH_BITS = 15
 # A KLL sketch of this size misses a quantile's rank by under 0.02% in 99 runs out of 100.
 QUANTILE_SKETCH_SIZE = 16_384
+MERGE_GROUPS = 1024
 WHOLE_ROW = "*"
 
 
@@ -28,35 +30,55 @@ def approx_column_profile(df: DataFrame) -> DataFrame:
     # A hash of several values skips nulls, and would confuse (1, null) with (null, 1).
     row_hash = f"xxhash64({', '.join(f'coalesce({name}, 0)' for name in names)}) AS _row"
     gaps = [f"count(*) - count({name})" for name in names]
-    profile = ", ".join(
-        f"struct({missing} AS missing_count, hll_sketch_estimate("
-        f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})) AS approx_unique_count)"
+    summaries = [
+        f"count(*) AS row_count, {missing} AS missing_count, "
+        f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}) AS sketch"
         for hashed, missing in zip([*names, "_row"], [*gaps, " + ".join(gaps)])
-    )
-    return (
-        hashes.selectExpr("*", row_hash)
-        .selectExpr("count(*) AS row_count", f"array({profile}) AS profile")
-        .selectExpr("row_count", "posexplode(profile)")
-        .select(F.get(F.lit([*df.columns, WHOLE_ROW]), "pos").alias(COLUMN), "row_count", "col.*")
+    ]
+    return _summarise_and_merge(
+        hashes.selectExpr("*", row_hash),
+        dict(zip([*df.columns, WHOLE_ROW], summaries)),
+        "coalesce(sum(row_count), 0) AS row_count",
+        "coalesce(sum(missing_count), 0) AS missing_count",
+        "hll_sketch_estimate(hll_union_agg(sketch)) AS approx_unique_count",
     )
 
 
 def approx_quartile_fences(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate each column's quartiles, and the outlier bounds that follow from them."""
-    sketches = ", ".join(
-        f"struct(count({name}) AS value_count, "
-        f"kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}) AS sketch)"
-        for name in map(quoted, columns)
+    summaries = {
+        name: f"count({quoted(name)}) AS value_count, "
+        f"kll_sketch_agg_double(double({quoted(name)}), {QUANTILE_SKETCH_SIZE}) AS sketch"
+        for name in columns
+    }
+    merged = _summarise_and_merge(
+        nan_to_null(df),
+        summaries,
+        "coalesce(sum(value_count), 0) AS value_count",
+        f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch",
     )
     estimates = (
         f"if(value_count > 0, kll_sketch_get_quantile_double(sketch, {share}D), NULL) AS {name}"
         for name, share in QUARTILES.items()
     )
+    return merged.selectExpr(COLUMN, "value_count", *estimates).withColumns(fences())
+
+
+def _summarise_and_merge(df: DataFrame, summaries: dict[str, str], *merges: str) -> DataFrame:
+    """Aggregate each name's summary per group of tasks, and merge those into one row per name.
+
+    Every name also gets an all-null summary, so that it has a row even if the table has none.
+    """
+    listed = ", ".join(f"struct({summary})" for summary in summaries.values())
+    partials = (
+        df.groupBy(F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.expr(f"array({listed}) AS summaries"))
+        .selectExpr("posexplode(summaries)")
+    )
+    blanks = df.sparkSession.range(len(summaries), numPartitions=1).selectExpr("int(id)", "NULL")
     return (
-        nan_to_null(df)
-        .selectExpr(f"array({sketches}) AS sketches")
-        .selectExpr("posexplode(sketches)")
-        .select(F.get(F.lit(list(columns)), "pos").alias(COLUMN), "col.*")
-        .selectExpr(COLUMN, "value_count", *estimates)
-        .withColumns(fences())
+        partials.union(blanks)
+        .select(F.get(F.lit(list(summaries)), "pos").alias(COLUMN), "col.*")
+        .groupBy(COLUMN)
+        .agg(*map(F.expr, merges))
     )

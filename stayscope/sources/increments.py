@@ -39,6 +39,11 @@ class IncrementalTable:
         """Read all rows that were ever added."""
         return self._numbered_rows().drop(INCREMENT)
 
+    def increment(self, number: int | None = None) -> DataFrame:
+        """Read one increment, by default the last finished one."""
+        chosen = self._stored()[-1] if number is None else number
+        return self.spark.read.parquet(self._folder(chosen))
+
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Read the increments as upserts: per key, the row of the last one that holds it."""
         rows = self._numbered_rows()
@@ -49,8 +54,12 @@ class IncrementalTable:
     def _folder(self, number: int | str) -> str:
         return f"{self.path}/{INCREMENT}={number}"
 
-    def _numbered_rows(self) -> DataFrame:
-        folders = [self._folder(number) for number in self.committed()]
-        if not folders:
+    def _stored(self) -> list[int]:
+        numbers = self.committed()
+        if not numbers:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+        return numbers
+
+    def _numbered_rows(self) -> DataFrame:
+        folders = map(self._folder, self._stored())
         return self.spark.read.option("basePath", self.path).parquet(*folders)

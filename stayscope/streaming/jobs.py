@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.functions.booking import guest_total
 from stayscope.functions.labels import binary_label, label_status
-from stayscope.functions.metrics import CONFUSION_CELLS, confusion_metrics
+from stayscope.functions.metrics import confusion_metrics, confusion_total
 from stayscope.functions.values import missing_cells, nan_to_null, utc_date
 from stayscope.models.classifier import Classifier
 from stayscope.operators.cleaning import (
@@ -22,13 +22,16 @@ from stayscope.operators.cleaning import (
     clean_new_bookings,
     settled_bookings,
 )
-from stayscope.operators.confusion import confusion_cells
+from stayscope.operators.confusion import confusion_cases
 from stayscope.operators.scores import MODEL, SCORE, TRUTH, is_usable
 from stayscope.schema import DATA_COLUMNS, ID
 from stayscope.sources.exports import accepted_records, parse_records, rejections, split_records
 from stayscope.sources.increments import IncrementalTable
 from stayscope.sources.scratch import materialize
-from stayscope.streaming.sink import stream_into
+from stayscope.streaming.sink import stream_into, sum_into
+
+# The copies of one booking are first thinned out in up to this many tasks.
+REDELIVERY_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -140,12 +143,14 @@ class DailyAnomalies(StreamingJob):
             utc_date(F.col("recorded_at")).alias("day"),
             *(F.coalesce(n.cast("int"), F.lit(0)).alias(name) for name, n in figures.items()),
         )
-        sums = [F.sum(name).alias(name) for name in figures]
-        daily = _first_deliveries(per_booking).groupBy("day").agg(*sums)
-        return [stream_into(daily, self._table("daily_anomalies"), every=every)]
+        return [sum_into(_first_sightings(per_booking).drop(ID), self._totals, ["day"], every)]
 
     def result(self) -> DataFrame:
-        return self._table("daily_anomalies").latest(["day"])
+        return self._totals.increment()
+
+    @property
+    def _totals(self) -> IncrementalTable:
+        return self._table("daily_anomalies")
 
 
 class DailyConfusion(StreamingJob):
@@ -155,20 +160,42 @@ class DailyConfusion(StreamingJob):
         scores = stream.where(is_usable()).select(
             MODEL, ID, TRUTH, SCORE, utc_date(F.col("scored_at")).alias("day")
         )
-        brier_score = F.avg((F.col(SCORE) - F.col(TRUTH)) ** 2).alias("brier_score")
-        daily = (
-            _first_deliveries(scores, MODEL)
-            .groupBy(MODEL, "day")
-            .agg(*confusion_cells(), brier_score)
-            .withColumns(confusion_metrics("accuracy"))
-            .select(MODEL, "day", *CONFUSION_CELLS, "accuracy", "brier_score")
+        outcomes = _first_sightings(scores).select(
+            MODEL,
+            "day",
+            *(case.cast("int").alias(cell) for cell, case in confusion_cases().items()),
+            ((F.col(SCORE) - F.col(TRUTH)) ** 2).alias("squared_error"),
         )
-        return [stream_into(daily, self._table("daily_confusion"), every=every)]
+        return [sum_into(outcomes, self._totals, [MODEL, "day"], every)]
 
     def result(self) -> DataFrame:
-        return self._table("daily_confusion").latest([MODEL, "day"])
+        brier_score = F.col("squared_error") / confusion_total()
+        figures = confusion_metrics("accuracy") | {"brier_score": brier_score}
+        return self._totals.increment().withColumns(figures).drop("squared_error")
+
+    @property
+    def _totals(self) -> IncrementalTable:
+        return self._table("daily_confusion")
 
 
-def _first_deliveries(stream: DataFrame, *more_keys: str) -> DataFrame:
-    """Drop redeliveries, which are exact copies, so the state needs to hold only their keys."""
-    return stream.dropDuplicates([ID, *more_keys])
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct narrow row once, in the batch in which it first occurs.
+
+    Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle. In a stream,
+    ``current_timestamp`` is the time of the batch, and stays the same if that is replayed.
+    """
+    batch_time = F.col("_batch_time")
+    is_new = F.min(batch_time) == F.max(batch_time)
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(is_new.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def _first_deliveries(bookings: DataFrame) -> DataFrame:
+    """Drop the redeliveries of wide rows. They are exact copies, so the state holds only ids."""
+    salted = bookings.withColumn("_salt", F.spark_partition_id() % REDELIVERY_SALTS)
+    return salted.dropDuplicates([ID, "_salt"]).dropDuplicates([ID]).drop("_salt")

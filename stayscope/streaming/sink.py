@@ -1,10 +1,11 @@
 """Run a stream into an incremental table, exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayscope.sources.increments import IncrementalTable
@@ -32,9 +33,34 @@ def stream_into(
     The increment carries the batch's number, so a batch that is replayed after a stop replaces
     itself. The query runs ``every`` given interval, or else stops once it has caught up.
     """
+    return _start(stream, table, lambda batch, _: finish(batch), every)
 
+
+def sum_into(
+    stream: DataFrame, table: IncrementalTable, keys: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Start keeping the totals of all other columns per ``keys``, for keys as few as days are.
+
+    Each increment holds the whole result: the previous increment plus one batch. A replayed
+    batch therefore starts from the same totals again and is not counted twice.
+    """
+    sums = [F.sum(name).alias(name) for name in stream.columns if name not in keys]
+
+    def add_up(batch: DataFrame, number: int) -> DataFrame:
+        rows = batch.unionByName(table.increment(number - 1)) if number else batch
+        return rows.groupBy(*keys).agg(*sums)
+
+    return _start(stream, table, add_up, every)
+
+
+def _start(
+    stream: DataFrame,
+    table: IncrementalTable,
+    increment_of: Callable[[DataFrame, int], DataFrame],
+    every: str | None,
+) -> StreamingQuery:
     def store(batch: DataFrame, number: int) -> None:
-        table.add(finish(batch), number)
+        table.add(increment_of(batch, number), number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
