@@ -1,35 +1,39 @@
 """The categorical side of preprocessing: a vocabulary of any size, and codes from it."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.values import quoted
 from stayscope.operators.frequencies import COLUMN, Frequencies
-from stayscope.operators.joins import attach, fits_broadcast, row_bytes
+from stayscope.operators.joins import attach, row_bytes
 from stayscope.operators.ordering import running_totals
-from stayscope.schema import ID
 from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import collect_small
 
 MISSING_CATEGORY = "Missing"
 UNSEEN = -1
 
+# A feature whose categories take up to this much, about a thousand short ones, needs no join.
+MAX_INLINED_BYTES = 128 * 2**10
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The categories that training saw: a table of ``(feature, category, row_count, code)``.
 
-    ``sizes`` counts the categories per feature, in feature order. The table itself stays in
-    Spark, since a column such as free text can have as many categories as rows.
+    The table stays in Spark, since a column such as free text can have as many categories as
+    rows. ``sizes`` counts the categories per feature, in feature order, and ``inlined`` holds the
+    codes of the features that have only few, commonest category first.
     """
 
     table: DataFrame
     sizes: dict[str, int]
-    size_bytes: int
+    inlined: dict[str, dict[str, int]]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Vocabulary":
@@ -38,13 +42,19 @@ class Vocabulary:
         return cls.of(number_categories(counts.texts), columns)
 
     @classmethod
-    def of(
-        cls, table: DataFrame, columns: Sequence[str], measures: Sequence[Row] | None = None
-    ) -> "Vocabulary":
-        """Wrap a materialized category table, measuring it unless that has been done."""
-        measures = measure_categories(table) if measures is None else measures
-        sizes = dict.fromkeys(columns, 0) | {row.feature: row.categories for row in measures}
-        return cls(table, sizes, sum(row.size_bytes for row in measures))
+    def of(cls, table: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """Measure a stored category table, and fetch the features that turn out to be small."""
+        measures = table.groupBy("feature").agg(F.count("*"), F.sum(row_bytes(table)))
+        sizes, inlined = dict.fromkeys(columns, 0), {name: {} for name in columns}
+        for name, size, size_bytes in collect_small(measures, "features", len(columns)):
+            sizes[name] = size
+            if size_bytes > MAX_INLINED_BYTES:
+                del inlined[name]
+        few = table.where(F.col("feature").isin(*inlined))
+        rows = collect_small(few, "categories", sum(sizes[name] for name in inlined))
+        for row in sorted(rows, key=lambda row: (-row.row_count, row.category)):
+            inlined[row.feature][row.category] = row.code
+        return cls(table, sizes, inlined)
 
     @property
     def width(self) -> int:
@@ -53,40 +63,24 @@ class Vocabulary:
 
     def with_slots(self, first_slot: int = 0) -> DataFrame:
         """Add to the table each category's ``slot``, by feature and then by code."""
-        offsets = F.lit(list(self._offsets(first_slot).values())).cast("array<int>")
-        return self.table.withColumn("slot", F.get(offsets, self._place()) + F.col("code"))
+        offset = _looked_up(F.col("feature"), self._offsets(first_slot))
+        return self.table.withColumn("slot", offset + F.col("code"))
 
-    def encode(self, df: DataFrame, id_column: str = ID) -> DataFrame:
+    def encode(self, df: DataFrame) -> DataFrame:
         """Replace each feature by its code, or by -1 if training never saw the value.
 
-        A small vocabulary is broadcast once and shared by all features. For a large one, only
-        the rows' ids and values go through a salted join, and the codes come back by id.
+        Small features are looked up in place. Each of the others takes a join, which is a
+        broadcast or a salted shuffle depending on its size.
         """
-        known = F.concat_ws("=", self._place().cast("string"), "category")
-        codes = self.table.select(known, "code")
-        keys = {
-            name: F.concat(F.lit(f"{place}="), category_of(name))
-            for place, (name, size) in enumerate(self.sizes.items())
-            if size
-        }
-        found = {name: f"_code_{place}" for place, name in enumerate(keys)}
-        if fits_broadcast(self.size_bytes) or not keys:
-            coded = df
-            for name, key in keys.items():
-                lookup = F.broadcast(codes.toDF(f"{found[name]}_key", found[name]))
-                coded = coded.join(lookup, key == F.col(f"{found[name]}_key"), "left")
-        else:
-            cells = df.select(id_column, F.posexplode(F.array(*keys.values())).alias("at", "key"))
-            per_feature = (
-                F.expr(f"max(if(at = {place}, code, NULL)) AS {column}")
-                for place, column in enumerate(found.values())
-            )
-            matched = attach(cells, codes.toDF("key", "code"), ["key"])
-            by_row = matched.groupBy(id_column).agg(*per_feature)
-            coded = df.join(by_row.hint("merge"), id_column, "left")
-        values = {name: quoted(name) for name in df.columns}
-        values |= {name: f"coalesce({found.get(name, 'NULL')}, {UNSEEN})" for name in self.sizes}
-        return coded.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+        coded = df
+        for name in [name for name in self.sizes if name not in self.inlined]:
+            codes = self.table.where(F.col("feature") == name)
+            codes = codes.select(F.col("category").alias(name), F.col("code").alias("_code"))
+            joined = attach(coded.withColumn(name, category_of(name)), codes, [name], "left")
+            coded = joined.withColumn(name, F.coalesce("_code", F.lit(UNSEEN))).drop("_code")
+        return coded.withColumns(
+            {name: _looked_up(category_of(name), codes) for name, codes in self.inlined.items()}
+        )
 
     def hot_slots(self, first_slot: int = 0) -> Column:
         """List, ascending, the indicator slots that an encoded row sets."""
@@ -99,11 +93,6 @@ class Vocabulary:
     def _offsets(self, first_slot: int) -> dict[str, int]:
         return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=first_slot)))
 
-    def _place(self) -> Column:
-        """Give the place of a table row's feature among all features, from 0."""
-        features = F.lit(list(self.sizes)).cast("array<string>")
-        return F.array_position(features, F.col("feature")).cast("int") - 1
-
 
 def category_of(name: str) -> Column:
     """Give a column's value as a category; a null is the same as the text 'Missing'."""
@@ -125,9 +114,11 @@ def number_categories(counts: DataFrame, by: Sequence[str] = (), min_rows: int =
     )
 
 
-def measure_categories(table: DataFrame, by: Sequence[str] = ()) -> list[Row]:
-    """Collect each feature's number of ``categories`` and their ``size_bytes``."""
-    measures = table.groupBy(*by, "feature").agg(
-        F.count("*").alias("categories"), F.sum(row_bytes(table)).alias("size_bytes")
-    )
-    return collect_small(measures, "features")
+def _looked_up(text: Column, numbers: dict[str, int]) -> Column:
+    """Give the number listed for a text, or -1. The list is searched in order.
+
+    Passing the texts as JSON takes one call into the JVM, and Catalyst folds it to a constant.
+    """
+    texts = F.from_json(F.lit(json.dumps(list(numbers))), "array<string>")
+    answers = F.expr(f"array({', '.join(map(str, [UNSEEN, *numbers.values()]))})")
+    return F.get(answers, F.array_position(texts, text).cast("int"))

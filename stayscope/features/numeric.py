@@ -4,7 +4,7 @@ Each stage is defined on the previous one's output, yet all three are learned fr
 table, so the training rows are scanned once however many features and folds there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,9 +22,8 @@ from stayscope.operators.distributions import (
 from stayscope.operators.frequencies import COLUMN
 from stayscope.operators.joins import attach
 
-# The stages as SQL templates. As greatest and least skip nulls, a null bound sets no limit.
-BOUNDED = "least(greatest(coalesce({value}, {median}), {lower_bound}), {upper_bound})"
-STANDARDIZED = "(" + BOUNDED + " - {mean}) / {scale}"
+# Filling and clipping in SQL. As greatest and least skip nulls, a null bound sets no limit.
+_BOUNDED = "least(greatest(coalesce(value, {median}), {lower_bound}), {upper_bound})"
 
 
 class NumericRule(NamedTuple):
@@ -41,18 +40,39 @@ class NumericRule(NamedTuple):
         """Pick the fields out of a row of :func:`learn_numeric_rules`."""
         return cls(*(row[field] for field in cls._fields))
 
-    def applied_to(self, name: str, scale: bool) -> Column:
-        """Fill and clip the column ``name``, and centre and ``scale`` it if asked."""
-        constants = {
-            field: "NULL" if value is None else f"double('{value!r}')"
-            for field, value in self._asdict().items()
-        }
-        return F.expr((STANDARDIZED if scale else BOUNDED).format(value=quoted(name), **constants))
-
 
 ALL_ZERO = NumericRule(median=0.0, lower_bound=0.0, upper_bound=0.0, mean=0.0, scale=1.0)
 
 
+def processed_numbers(names: Iterable[str], learned: Mapping[str, str], scale: bool) -> Column:
+    """Fill and clip the columns ``names`` into one array, and centre and ``scale`` them if asked.
+
+    ``learned`` gives each field of :class:`NumericRule` as a SQL array with an entry per column.
+    One loop over the features keeps the generated code small enough for the JVM to compile.
+    """
+    formula = "(" + _BOUNDED + " - {mean}) / {scale}" if scale else _BOUNDED
+    body = formula.format_map({field: f"{array}[slot]" for field, array in learned.items()})
+    values = ", ".join(f"double({quoted(name)})" for name in names)
+    return F.expr(f"transform(CAST(array({values}) AS ARRAY<DOUBLE>), (value, slot) -> {body})")
+
+
+def constant_arrays(rules: Collection[NumericRule]) -> dict[str, str]:
+    """Spell out rules in the form that :func:`processed_numbers` takes."""
+
+    def constant(value: float | None) -> str:
+        return "double(NULL)" if value is None else f"double('{value!r}')"
+
+    return {
+        field: f"array({', '.join(constant(getattr(rule, field)) for rule in rules)})"
+        for field in NumericRule._fields
+    }
+
+
+def unpacked(array: str, names: Iterable[str]) -> list[Column]:
+    """Give the entries of an array column as columns with the given names."""
+    return [F.expr(f"get({array}, {slot}) AS {quoted(name)}") for slot, name in enumerate(names)]
+
+
 def learn_numeric_rules(counts: DataFrame, clipped: Column, by: Sequence[str] = ()) -> DataFrame:
     """Learn the fields of :class:`NumericRule`, and ``is_constant``, from numeric frequencies.
 
@@ -62,7 +82,7 @@ def learn_numeric_rules(counts: DataFrame, clipped: Column, by: Sequence[str] =
     groups = [*by, COLUMN]
     bounds = {name: F.when(clipped, bound) for name, bound in fences().items()}
     limits = _filled_quartiles(counts, groups).withColumns(bounds).drop("q1", "q3")
-    bounded = BOUNDED.format_map({name: name for name in ("value", *NumericRule._fields)})
+    bounded = _BOUNDED.format_map({field: field for field in NumericRule._fields})
     # The median is within one deviation of the mean, so sums around it lose no precision.
     return (
         attach(counts, limits, groups)

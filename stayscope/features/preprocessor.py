@@ -3,12 +3,19 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.concurrency import run_together
 from stayscope.features.categories import Vocabulary, number_categories
-from stayscope.features.numeric import NumericRule, learn_numeric_rules
+from stayscope.features.numeric import (
+    NumericRule,
+    constant_arrays,
+    learn_numeric_rules,
+    processed_numbers,
+    unpacked,
+)
 from stayscope.features.recipe import NOT_FEATURES, STANDARD_RECIPE, Encoding, Recipe
 from stayscope.functions.values import quoted
 from stayscope.operators.frequencies import COLUMN
@@ -19,6 +26,8 @@ from stayscope.sources.tables import collect_small, local_table
 
 FEATURES = "features"
 
+_NUMBERS = "_numbers"
+
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -51,8 +60,7 @@ class Preprocessor:
         if saved is None:
             raise FileNotFoundError(f"No preprocessor is saved in {path}")
         rules = {name: NumericRule(**rule) for name, rule in saved["rules"].items()}
-        table = spark.read.parquet(f"{path}/vocabulary")
-        vocabulary = Vocabulary(table, saved["vocabulary_sizes"], saved["vocabulary_bytes"])
+        vocabulary = Vocabulary.of(spark.read.parquet(f"{path}/vocabulary"), saved["categorical"])
         return cls(Recipe(**saved["recipe"]), rules, vocabulary)
 
     def save(self, path: str) -> None:
@@ -61,8 +69,7 @@ class Preprocessor:
         saved = {
             "recipe": asdict(self.recipe),
             "rules": {name: rule._asdict() for name, rule in self.rules.items()},
-            "vocabulary_sizes": self.vocabulary.sizes,
-            "vocabulary_bytes": self.vocabulary.size_bytes,
+            "categorical": list(self.vocabulary.sizes),
         }
         documents.write_json(self.vocabulary.table.sparkSession, f"{path}/preprocessor.json", saved)
 
@@ -78,19 +85,19 @@ class Preprocessor:
             categorical = [hot_slots, F.lit(self.width(encoding)).alias("width")]
         else:
             categorical = list(self.vocabulary.sizes)
-        return self._encode(df, encoding).select(ID, *self.rules, *categorical)
+        return self._encode(df, encoding).select(ID, *unpacked(_NUMBERS, self.rules), *categorical)
 
     def vectors(self, df: DataFrame, encoding: Encoding) -> DataFrame:
         """Replace all features by one MLlib vector, keeping the id, label and fold."""
         encoded, categorical = self._encode(df, encoding), list(self.vocabulary.sizes)
         if encoding.one_hot:
             encoded, categorical = self._with_indicators(encoded)
-        assembler = VectorAssembler(inputCols=[*self.rules, *categorical], outputCol=FEATURES)
-        # Without attributes, trees split an indicator as a number, which is a third faster.
-        plain = {"ml_attr": {"num_attrs": self.width(encoding)}}
-        return assembler.transform(encoded).select(
-            *present_columns(df, NOT_FEATURES), F.col(FEATURES).alias(FEATURES, metadata=plain)
-        )
+        numbers = _sized(array_to_vector(F.col(_NUMBERS)), "_number_vector", len(self.rules))
+        assembler = VectorAssembler(inputCols=["_number_vector", *categorical], outputCol=FEATURES)
+        # Told only the size, trees split an indicator as a number, which is a third faster.
+        features = _sized(F.col(FEATURES), FEATURES, self.width(encoding))
+        assembled = assembler.transform(encoded.select("*", numbers))
+        return assembled.select(*present_columns(df, NOT_FEATURES), features)
 
     def feature_names(self, encoding: Encoding) -> DataFrame:
         """Name every slot, as ``num__<column>`` or ``cat__<column>_<category>``."""
@@ -105,10 +112,11 @@ class Preprocessor:
         return columns.union(self.vocabulary.with_slots(len(self.rules)).select("slot", name))
 
     def _encode(self, df: DataFrame, encoding: Encoding) -> DataFrame:
-        """Replace numeric features by their processed values and categorical ones by codes."""
+        """Add the array of processed numbers, and replace categorical features by their codes."""
         require_columns(df, [*self.rules, *self.vocabulary.sizes])
-        numbers = {name: rule.applied_to(name, encoding.scale) for name, rule in self.rules.items()}
-        return self.vocabulary.encode(self.recipe.reshape(df)).withColumns(numbers)
+        learned = constant_arrays(self.rules.values())
+        numbers = processed_numbers(self.rules, learned, encoding.scale)
+        return self.vocabulary.encode(self.recipe.reshape(df)).withColumn(_NUMBERS, numbers)
 
     def _with_indicators(self, encoded: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add a sparse indicator vector per feature that has categories, and name those vectors.
@@ -140,3 +148,8 @@ def numeric_rule_table(df: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataF
         *NumericRule._fields,
         "is_constant",
     )
+
+
+def _sized(vector: Column, name: str, size: int) -> Column:
+    """Name a vector column and declare its size, which saves MLlib a look at the rows."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})

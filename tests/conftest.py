@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.features import categories
 from stayscope.operators import joins, ordering
 from stayscope.queries import inputs
 from stayscope.session import local_session
@@ -51,3 +52,4 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 5)
     monkeypatch.setattr(ordering, "SMALL_RANGE_ROWS", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(categories, "MAX_INLINED_BYTES", 12_000)
