@@ -116,7 +116,7 @@ class Preprocessor:
         require_columns(df, [*self.rules, *self.vocabulary.sizes])
         learned = constant_arrays(self.rules.values())
         numbers = processed_numbers(self.rules, learned, encoding.scale)
-        return self.vocabulary.encode(self.recipe.reshape(df)).withColumn(_NUMBERS, numbers)
+        return self.vocabulary.encode(self.recipe.reshape(df).withColumn(_NUMBERS, numbers))
 
     def _with_indicators(self, encoded: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add a sparse indicator vector per feature that has categories, and name those vectors.
