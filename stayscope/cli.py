@@ -1,12 +1,13 @@
 """Run the library's jobs from the command line."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.models.families import FAMILIES, Settings
+from stayscope.models.families import FAMILIES, family_named
 from stayscope.operators.cleaning import with_row_ids
 from stayscope.operators.scores import PREDICTION
 from stayscope.plans.compare import compare_models
@@ -33,6 +34,8 @@ FORMATS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its summary."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stayscope").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else cluster_session()
     options.job(spark, options).show(n=100, truncate=False)
 
@@ -85,12 +88,9 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from a folder of exports to four ranked models, resuming after a stop."""
-    unknown = sorted(set(options.search) - set(FAMILIES))
-    if unknown:
-        raise ValueError(f"Unknown model families: {', '.join(unknown)}")
-    searches: dict[str, list[Settings]] = {
-        key: family.candidates(options.search.get(key), options.draws)
-        for key, family in FAMILIES.items()
+    searches = {
+        key: family_named(key).candidates(options.search.get(key), options.draws)
+        for key in (*FAMILIES, *options.search)
     }
     exports = ExportFolder.on_disk(spark, options.input)
     return run_study(exports, options.output, searches).orderBy("rank")

@@ -28,6 +28,8 @@ TREE_BINS = 64
 
 # The settings that take one of a fixed set of words.
 CHOICES = {"class_weight": ("none", "balanced"), "criterion": ("gini", "entropy")}
+# Other customary spellings of some values.
+SYNONYMS = {("class_weight", None): "none", ("criterion", "log_loss"): "entropy"}
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ class Family:
         estimator: Builds the MLlib estimator from a setting and the number of training rows.
         rows_per_task: The rows from which one more training task pays for itself.
         max_width: The widest vectors that it can hold. Trees keep a bin per row and feature.
+        unlimited_depth: The depth that a ``max_depth`` of None stands for; MLlib's limit is 30.
     """
 
     key: str
@@ -55,10 +58,13 @@ class Family:
     estimator: Callable[[Settings, int], Estimator]
     rows_per_task: int
     max_width: int = 50_000
+    unlimited_depth: int = 30
 
     def settings(self, chosen: Mapping[str, Any] | None = None) -> Settings:
         """Complete ``chosen`` with the defaults, refusing what the estimator would ignore."""
-        settings = {**self.defaults, **(chosen or {})}
+        synonyms = SYNONYMS | {("max_depth", None): self.unlimited_depth}
+        given = {name: synonyms.get((name, value), value) for name, value in (chosen or {}).items()}
+        settings = self.defaults | given
         unknown = sorted(set(settings) - set(self.defaults))
         if unknown:
             raise ValueError(
@@ -139,7 +145,7 @@ def _gradient_boosting(settings: Settings, rows: int) -> Estimator:
     return booster.setValidationIndicatorCol(HELD_BACK) if rows > EARLY_STOPPING_ROWS else booster
 
 
-# In the search spaces, depth 30 is MLlib's limit and stands for unlimited. For boosting, depth 5
+# The customary values of each setting. Depth 30 stands for unlimited, and for boosting depth 5
 # stands for a tree of about 31 leaves.
 LOGISTIC_REGRESSION = Family(
     key="logistic_regression",
@@ -217,8 +223,16 @@ GRADIENT_BOOSTING = Family(
     draws=25,
     estimator=_gradient_boosting,
     rows_per_task=25_000,
+    unlimited_depth=5,
 )
 FAMILIES = {
     family.key: family
     for family in (LOGISTIC_REGRESSION, DECISION_TREE, RANDOM_FOREST, GRADIENT_BOOSTING)
 }
+
+
+def family_named(key: str) -> Family:
+    """Find a family by its key."""
+    if key not in FAMILIES:
+        raise ValueError(f"Unknown model family {key}; choose from {', '.join(FAMILIES)}")
+    return FAMILIES[key]

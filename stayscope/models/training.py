@@ -1,5 +1,6 @@
 """Fit MLlib models on feature vectors and read their scores and weights."""
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -28,9 +29,12 @@ from stayscope.sources.scratch import materialize
 WEIGHT = "_weight"
 
 # Every training pass pays for each task, so a small table gets few: at most this many, until
-# each of them holds MAX_ROWS_PER_TASK rows.
+# each of them holds ROWS_PER_FULL_TASK rows. Beyond MAX_TASKS the tasks grow instead.
 FEW_TASKS = 8
-MAX_ROWS_PER_TASK = 100_000
+ROWS_PER_FULL_TASK = 100_000
+MAX_TASKS = 32_768
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,7 @@ class TrainingSet:
                 "drop free-text columns or raise the recipe's min_category_rows"
             )
         few = min(math.ceil(self.row_count / family.rows_per_task), few_tasks)
-        tasks = max(1, few, math.ceil(self.row_count / MAX_ROWS_PER_TASK))
+        tasks = min(max(1, few, math.ceil(self.row_count / ROWS_PER_FULL_TASK)), MAX_TASKS)
         vectors = self.preprocessor.vectors(self.rows, family.encoding)
         return materialize(vectors.repartition(tasks, ID).sortWithinPartitions(ID))
 
@@ -79,6 +83,7 @@ def fit_model(vectors: DataFrame, family: Family, settings: Settings, sizes: Cla
     rows = vectors.withColumns(
         {WEIGHT: balanced_weight(sizes) if balanced else F.lit(1.0), HELD_BACK: draw == 0}
     )
+    logger.info("Fitting %s with %s on %d rows", family.title, settings, sum(sizes.values()))
     estimator = family.estimator(settings, sum(sizes.values()))
     if isinstance(estimator, DecisionTreeClassifier):
         # Declaring two classes saves the tree a scan, and keeps both when the rows hold only one.

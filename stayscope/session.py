@@ -11,16 +11,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A study runs several hundred distinct stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Tree training jumps around a large heap, which is cheaper with large pages.
-LOCAL_JAVA_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m "
-    "-XX:MetaspaceSize=512m -Xms2g"
-)
-
 
 def cluster_session() -> SparkSession:
     """Join the application that ``spark-submit`` has configured."""
@@ -38,7 +32,6 @@ def local_session(
         _builder()
         .master(f"local[{cores}]")
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", LOCAL_JAVA_OPTIONS)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -26,6 +26,7 @@ from stayscope.operators.confusion import confusion_cases
 from stayscope.operators.scores import MODEL, SCORE, TRUTH, is_usable
 from stayscope.schema import DATA_COLUMNS, ID
 from stayscope.sources.exports import accepted_records, parse_records, rejections, split_records
+from stayscope.sources.folders import listed_records
 from stayscope.sources.increments import IncrementalTable
 from stayscope.sources.scratch import materialize
 from stayscope.streaming.sink import stream_into, sum_into
@@ -65,11 +66,17 @@ class StreamingJob(ABC):
 
 
 class ExportLoader(StreamingJob):
-    """Load CSV exports as they land, from a stream of ``(file_id, file_name, content)``."""
+    """Load CSV exports as they land.
+
+    The stream either holds the files as ``(file_id, file_name, content)``, or lists their paths
+    as :func:`stayscope.sources.folders.watch_folder` does.
+    """
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        records_of = split_records if "content" in stream.columns else listed_records
+
         def parse(files: DataFrame) -> DataFrame:
-            return parse_records(split_records(files))
+            return parse_records(records_of(files))
 
         return [stream_into(stream, self._table("records"), parse, every)]
 

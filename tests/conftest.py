@@ -6,11 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.features import categories
-from stayscope.operators import joins, ordering
 from stayscope.queries import inputs
 from stayscope.session import local_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import force_large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +47,5 @@ def prepared_rows(spark: SparkSession, small_dir: str) -> DataFrame:
 
 @pytest.fixture
 def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make operators take the paths that they otherwise reserve for large inputs."""
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 5)
-    monkeypatch.setattr(ordering, "SMALL_RANGE_ROWS", 5)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(categories, "MAX_INLINED_BYTES", 12_000)
+    """Treat every table as large for the length of one test."""
+    force_large_input_paths(monkeypatch)

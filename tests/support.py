@@ -9,8 +9,11 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from stayscope.features import categories
+from stayscope.operators import joins, ordering
 from stayscope.schema import BOOKING_TYPES, ID, LABEL
 from stayscope.sources.tables import local_table
 
@@ -61,6 +64,14 @@ ORDINARY_BOOKING = {
 }
 
 
+def force_large_input_paths(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make operators take the paths that they otherwise reserve for large inputs."""
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 5)
+    monkeypatch.setattr(ordering, "SMALL_RANGE_ROWS", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(categories, "MAX_INLINED_BYTES", 12_000)
+
+
 def bookings_table(spark: SparkSession, *changes: dict, label_type: str = "bigint") -> DataFrame:
     """Build one booking per dict of changes to the ordinary one, with ids from 1."""
     types = {ID: "bigint", **BOOKING_TYPES, LABEL: label_type}

@@ -162,6 +162,13 @@ def test_searches_draw_distinct_repeatable_candidates():
     ]
 
 
+def test_customary_spellings_of_settings_are_understood():
+    chosen = {"criterion": "log_loss", "max_depth": None, "class_weight": None}
+    tree = DECISION_TREE.settings(chosen)
+    assert (tree["criterion"], tree["max_depth"], tree["class_weight"]) == ("entropy", 30, "none")
+    assert GRADIENT_BOOSTING.settings({"max_depth": None})["max_depth"] == 5
+
+
 @pytest.mark.parametrize(
     ("narrowed", "complaint"),
     [({"splitter": ["random"]}, "does not support splitter"), ({"criterion": ["x"]}, "one of")],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayscope.plans.score import score_feed
 from stayscope.queries import inputs, streams
 from stayscope.schema import ID, LABEL
+from stayscope.sources.folders import watch_folder
 from stayscope.sources.increments import IncrementalTable
 from stayscope.sources.tables import local_table
 from stayscope.streaming import jobs
@@ -84,6 +85,14 @@ def test_bad_files_never_stop_the_loader_and_equal_files_both_load(spark, tmp_pa
     assert reasons == {1: "bad_label", 2: "collision", 3: "bad_label", 4: "empty"}
 
 
+def test_a_watched_folder_is_loaded_file_by_file_even_if_a_batch_has_no_record(spark, tmp_path):
+    job, folder = jobs.ExportLoader(spark, str(tmp_path / "out")), tmp_path / "in"
+    folder.mkdir()
+    for name, content, loaded in [("none.csv", "", 0), ("a [1].csv", "is_canceled\n1\n0", 2)]:
+        (folder / name).write_text(content)
+        assert job.catch_up(watch_folder(spark, str(folder))).count() == loaded
+
+
 def test_streamed_scores_equal_batch_scores_and_a_rerun_adds_none(spark, awkward_dir, tmp_path):
     output = str(tmp_path)
     streamed = rows_by(streams.stream_score_bookings(spark, awkward_dir, output), ID)
