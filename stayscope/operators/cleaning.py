@@ -91,7 +91,7 @@ def clean_fingerprinted(distinct: DataFrame) -> DataFrame:
 
 def distinct_history(raw: DataFrame) -> DataFrame:
     """Remove duplicates from finished bookings, all of which must have a valid label."""
-    return drop_exact_duplicates(with_binary_label(raw, strict=True))
+    return with_binary_label(drop_exact_duplicates(raw), strict=True)
 
 
 def clean_history(raw: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql.types import ArrayType
 from stayscope.sources.scratch import materialize
 
 # A group up to this size is sorted by one task, which takes well under a second.
-ONE_TASK_ROWS = 200_000
-SMALL_RANGE_ROWS = 50_000
+ONE_TASK_ROWS = 100_000
+SMALL_RANGE_ROWS = 10_000
 LARGE_RANGE_ROWS = 2_000_000
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 16
 
+_KEY = "_key"
 _RANGE = "_range"
 _IS_CARRY = "_is_carry"
 
@@ -31,8 +32,7 @@ def running_totals(
     """
     rows = df.count()
     if rows > ONE_TASK_ROWS and _largest_group(df, groups) > ONE_TASK_ROWS:
-        ranged = df.withColumn(_RANGE, _range_number(df, [*groups, *order], rows))
-        return _totals_by_range(ranged, groups, order, amounts)
+        return _totals_by_range(_with_range(df, [*groups, *order], rows), groups, order, amounts)
     whole = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumns(
         {f"{name}_through": F.sum(name).over(_up_to(whole, 0)) for name in amounts}
@@ -105,29 +105,31 @@ def _range_count(rows: int, cores: int) -> int:
     return min(max(for_parallelism, math.ceil(rows / LARGE_RANGE_ROWS)), MAX_RANGES)
 
 
-def _range_number(df: DataFrame, keys: Sequence[str], rows: int) -> Column:
-    """Find a row's range by binary search among evenly spaced keys of a hash sample.
+def _with_range(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Find each row's range by a binary search, one step per projection so that all is compiled.
 
-    The sample only balances the ranges; the totals are exact whichever keys it holds. A row's
-    range follows from its key, so a retried task repeats its work exactly.
+    A row's range follows from its key, so a retried task repeats its work exactly.
     """
-    key = F.struct(*keys)
-    ranges = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
-    wanted = ranges * SAMPLES_PER_RANGE
-    sample = (
-        df.where(F.pmod(F.xxhash64(*keys), F.lit(math.ceil(rows / wanted))) == 0)
-        .select(key.alias("key"))
-        .orderBy("key")
-        .limit(2 * wanted)
-    )
-    in_order = F.sort_array(F.collect_list("key"))
-    spaced = F.filter(in_order, lambda _, place: place % SAMPLES_PER_RANGE == 0)
-    (starts,) = sample.agg(F.to_json(spaced)).first()
-    bounds = F.from_json(F.lit(starts), ArrayType(sample.schema["key"].dataType))
-    strides = [2**power for power in range(ranges.bit_length(), -1, -1)]
+    ranged = df.withColumns({_KEY: F.struct(*keys), _RANGE: F.lit(0)})
+    starts = _range_starts(ranged.select(_KEY), rows)
+    keys_type = ArrayType(ranged.schema[_KEY].dataType)
+    for power in reversed(range(len(starts).bit_length())):
+        middles = ",".join(starts[2**power - 1 :: 2 ** (power + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), keys_type), _RANGE)
+        upper_half = F.when(middle <= F.col(_KEY), 1).otherwise(0)
+        ranged = ranged.withColumn(_RANGE, 2 * F.col(_RANGE) + upper_half)
+    return ranged.drop(_KEY)
+
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(bounds, passed + stride) <= key
-        return F.when(reached, passed + stride).otherwise(passed)
+def _range_starts(keys: DataFrame, rows: int) -> list[str]:
+    """Pick evenly spaced keys from a hash sample, as JSON in ascending order.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    The sample only balances the ranges; the totals are exact whichever keys it holds.
+    """
+    ranges = _range_count(rows, keys.sparkSession.sparkContext.defaultParallelism)
+    wanted = ranges * SAMPLES_PER_RANGE
+    sample = keys.where(F.pmod(F.xxhash64(_KEY), F.lit(math.ceil(rows / wanted))) == 0)
+    in_order = F.sort_array(F.collect_list(_KEY))
+    spaced = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_RANGE == 0)
+    as_json = F.transform(spaced, lambda key: F.to_json(key))
+    return sample.orderBy(_KEY).limit(2 * wanted).agg(as_json).first()[0]

@@ -25,8 +25,11 @@ _IS_HIGH_MISSING = f"missing_count * 100 > row_count * {HIGH_MISSING_PERCENT}"
 _IS_HIGH_CARDINALITY = f"NOT is_number AND unique_count > {HIGH_CARDINALITY}"
 
 
-def overview(df: DataFrame, label: str = LABEL) -> DataFrame:
-    """Give one row of table totals. A figure whose columns are absent is null."""
+def overview(df: DataFrame, label: str = LABEL, duplicates: int | None = None) -> DataFrame:
+    """Give one row of table totals. A figure whose columns are absent is null.
+
+    Whole rows are shuffled to count the ``duplicates``, unless the caller knows that number.
+    """
     numeric = numeric_columns(df)
     copies = F.col("_copies")
 
@@ -43,14 +46,17 @@ def overview(df: DataFrame, label: str = LABEL) -> DataFrame:
     figures = {
         "row_count": summed(copies),
         "column_count": F.lit(len(df.columns)),
-        "duplicate_rows": summed(copies - 1),
+        "duplicate_rows": summed(copies - 1) if duplicates is None else F.lit(duplicates),
         "total_missing_cells": summed(copies * missing_cells(df.columns)),
         "numeric_columns": F.lit(len(numeric)),
         "categorical_columns": F.lit(len(df.columns) - len(numeric)),
         **checks,
     }
-    distinct_rows = nan_to_null(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    return distinct_rows.agg(*(value.cast("bigint").alias(name) for name, value in figures.items()))
+    if duplicates is None:
+        rows = nan_to_null(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    else:
+        rows = nan_to_null(df).withColumn("_copies", F.lit(1))
+    return rows.agg(*(value.cast("bigint").alias(name) for name, value in figures.items()))
 
 
 def column_facts(frequencies: Frequencies) -> DataFrame:

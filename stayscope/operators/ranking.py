@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stayscope.functions.metrics import CONFUSION_CELLS, confusion_metrics, confusion_total
 from stayscope.functions.values import clip, ratio
 from stayscope.operators.distributions import HISTOGRAM_BINS, histograms
-from stayscope.operators.ordering import number_within, running_totals
+from stayscope.operators.joins import attach
+from stayscope.operators.ordering import running_totals
 from stayscope.operators.scores import MODEL, SCORE, THRESHOLD, TRUTH
 from stayscope.sources.scratch import materialize
 
@@ -31,6 +32,7 @@ METRICS = (
 )
 # Log loss keeps probabilities this far from 0 and 1.
 PROBABILITY_MARGIN = 2.0**-52
+BLOCK_RUNGS = 100_000
 SKETCH_POINTS = 2000
 SKETCH_ACCURACY = 5000
 
@@ -117,28 +119,31 @@ class ScoreLadder:
         """Give the ROC curve of each group that has both classes, from point 0 at the origin.
 
         An inner threshold is left out if the steps before and after it are equal. The ladder is
-        read twice, so call this on a materialized one.
+        thinned and renumbered in blocks, and the rung that opens a block also visits the block
+        before it, where it is only the last rung's successor.
         """
-        groups = list(self.groups)
-        rungs = self.rungs.where((F.col("positives_total") > 0) & (F.col("negatives_total") > 0))
-        step = F.struct("positives", "negatives")
-        place = F.struct(*groups, "point").alias("place")
-        following = rungs.withColumn("point", F.col("point") - 1).select(place, step.alias("next"))
-        corners = (
-            rungs.select("*", place)
-            .join(following.hint("merge"), "place", "left")
-            .where((F.col("point") == 1) | ~step.eqNullSafe(F.col("next")))
+        point, step = F.col("point"), F.struct("positives", "negatives")
+        own_block, previous_block = (F.floor((point - back) / BLOCK_RUNGS) for back in (0, 1))
+        blocks = [*self.groups, "block"]
+        in_block = Window.partitionBy(*blocks).orderBy(point)
+        corners = materialize(
+            self.rungs.where("positives_total > 0 AND negatives_total > 0")
+            .withColumn("block", F.explode(F.sequence(previous_block, own_block)))
+            .withColumn("is_corner", (point == 1) | ~step.eqNullSafe(F.lead(step).over(in_block)))
+            .where(F.col("is_corner") & (F.col("block") == own_block))
             .select(
-                *groups,
-                F.col("point").alias("rung"),
+                *blocks,
+                F.row_number().over(in_block).alias("point"),
                 F.col(SCORE).alias("threshold"),
                 "tp",
                 "fp",
-                (F.col("fp") / F.col("negatives_total")).alias("fpr"),
-                (F.col("tp") / F.col("positives_total")).alias("tpr"),
+                F.expr("fp / negatives_total AS fpr"),
+                F.expr("tp / positives_total AS tpr"),
             )
         )
-        points = number_within(corners, groups, ["rung"], "point")
+        through = F.sum("count").over(Window.partitionBy(*self.groups).orderBy("block"))
+        offsets = corners.groupBy(*blocks).count().withColumn("before", through - F.col("count"))
+        points = attach(corners, offsets, blocks).withColumn("point", F.col("before") + point)
         return self._with_start(points, tp=0, fp=0, fpr=0.0, tpr=0.0)
 
     def precision_recall_curves(self) -> DataFrame:

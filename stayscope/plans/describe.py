@@ -33,12 +33,15 @@ BREAKDOWNS = {
 }
 
 
-def describe(df: DataFrame, output: str, label: str = LABEL, full: bool = True) -> DataFrame:
+def describe(
+    df: DataFrame, output: str, label: str = LABEL, full: bool = True, duplicates: int | None = None
+) -> DataFrame:
     """Describe all columns of ``df``, which should be a stored table, and return its overview.
 
     A table whose columns are absent is skipped, and without ``full`` so are the breakdowns by
     hotel, month, lead time, rate and segment. A rerun replaces what it writes, and
-    ``tables.json`` lists the tables of the latest run.
+    ``tables.json`` lists the tables of the latest run. A known number of ``duplicates`` saves
+    the only shuffle of whole rows.
     """
     spark = df.sparkSession
 
@@ -50,7 +53,7 @@ def describe(df: DataFrame, output: str, label: str = LABEL, full: bool = True)
         return list(tables)
 
     def summarise() -> tuple[DataFrame, list[str]]:
-        census = _Census.of(df, label)
+        census = _Census.of(df, label, duplicates)
         documents.write_json(spark, f"{output}/overview.json", census.totals.first().asDict())
         report = partial(census.write_anomalies, output)
         _, names = run_together(spark, [report, lambda: write(_summary_tables(df, census))])
@@ -62,10 +65,18 @@ def describe(df: DataFrame, output: str, label: str = LABEL, full: bool = True)
     return totals
 
 
-def describe_stages(stages: Mapping[str, DataFrame], output: str, full: bool = True) -> DataFrame:
+def describe_stages(
+    stages: Mapping[str, DataFrame],
+    output: str,
+    full: bool = True,
+    duplicates: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Write one bundle per named version of a table, and return their overviews by ``stage``."""
-    spark = next(iter(stages.values())).sparkSession
-    jobs = [partial(describe, df, f"{output}/{stage}", full=full) for stage, df in stages.items()]
+    spark, known = next(iter(stages.values())).sparkSession, duplicates or {}
+    jobs = [
+        partial(describe, df, f"{output}/{stage}", full=full, duplicates=known.get(stage))
+        for stage, df in stages.items()
+    ]
     overviews = [
         totals.select(F.lit(stage).alias("stage"), "*")
         for stage, totals in zip(stages, run_together(spark, jobs))
@@ -88,12 +99,12 @@ class _Census:
     facts: DataFrame
 
     @classmethod
-    def of(cls, df: DataFrame, label: str) -> "_Census":
+    def of(cls, df: DataFrame, label: str, duplicates: int | None = None) -> "_Census":
         def count_values() -> tuple[Frequencies, DataFrame]:
             frequencies = Frequencies.of(df)
             return frequencies, materialize(profile.column_facts(frequencies))
 
-        count_rows = partial(materialize, profile.overview(df, label))
+        count_rows = partial(materialize, profile.overview(df, label, duplicates))
         totals, by_column = run_together(df.sparkSession, [count_rows, count_values])
         return cls(label, totals, *by_column)
 

@@ -80,7 +80,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's ROC curve, thinned to the points that matter."""
-    return ScoreLadder.of(inputs.logged_scores(spark, data_dir)).materialized().roc_curves()
+    return ScoreLadder.of(inputs.logged_scores(spark, data_dir)).roc_curves()
 
 
 def precision_recall_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def comparison_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the contenders' ROC curves on their common bookings, so that they can be overlaid."""
-    return _common_ladder(spark, data_dir).materialized().roc_curves()
+    return _common_ladder(spark, data_dir).roc_curves()
 
 
 def _common_ladder(spark: SparkSession, data_dir: str) -> ScoreLadder:

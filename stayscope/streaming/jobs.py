@@ -131,7 +131,7 @@ class RiskScorer(StreamingJob):
 
 
 class DailyAnomalies(StreamingJob):
-    """Count missing cells, impossible rows and labels per UTC day on which bookings were made."""
+    """Count missing cells, impossible rows and labels per UTC day of recording."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         label, status = binary_label(stream), label_status(stream)

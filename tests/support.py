@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayscope.features import categories
-from stayscope.operators import joins, ordering
+from stayscope.operators import joins, ordering, ranking
 from stayscope.schema import BOOKING_TYPES, ID, LABEL
 from stayscope.sources.tables import local_table
 
@@ -68,6 +68,7 @@ def force_large_input_paths(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make operators take the paths that they otherwise reserve for large inputs."""
     monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 5)
     monkeypatch.setattr(ordering, "SMALL_RANGE_ROWS", 5)
+    monkeypatch.setattr(ranking, "BLOCK_RUNGS", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(categories, "MAX_INLINED_BYTES", 12_000)
 

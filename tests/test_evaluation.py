@@ -39,7 +39,7 @@ def test_thinning_keeps_the_area_under_the_roc_curve(spark, as_if_huge):
     scores = chance.random(800).round(3)
     labels = (chance.random(800) < scores).astype(int)
     ladder = ScoreLadder.of(scored(spark, a=zip(labels.tolist(), scores.tolist())))
-    curve = ladder.materialized().roc_curves().toPandas().sort_values("point")
+    curve = ladder.roc_curves().toPandas().sort_values("point")
     assert list(curve.point) == list(range(len(curve)))
     assert len(curve) < len(set(scores))
     area = (curve.fpr.diff() * curve.tpr.rolling(2).mean()).sum()

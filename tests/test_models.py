@@ -201,3 +201,12 @@ def test_a_search_writes_its_results_and_winner(spark, small_dir, tmp_path):
     assert (written[["mean_fit_time", "mean_score_time"]] > 0).all(axis=None)
     best = read_json_file(tmp_path / "best_params.json")
     assert (best["criterion"], best["max_depth"]) == (winner.criterion, winner.max_depth)
+
+
+def test_the_grid_search_validates_well_on_awkward_rows(spark, awkward_dir):
+    narrowed = {"C": [0.1], "class_weight": ["none"]}
+    (row,) = tuning.logistic_grid_search(spark, awkward_dir, narrowed=narrowed).collect()
+    candidate, c, class_weight, *scores, mean, std, rank = row
+    assert (candidate, c, class_weight, rank) == (0, 0.1, "none", 1)
+    assert (mean, std) == pytest.approx((np.mean(scores), np.std(scores)))
+    assert mean > 0.75
