@@ -34,6 +34,7 @@ FORMATS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its summary."""
     options = _parser().parse_args(arguments)
+    options.output = options.output.rstrip("/")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stayscope").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else cluster_session()

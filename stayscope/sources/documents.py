@@ -19,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_complete_listing(spark: SparkSession, folder: str) -> None:
+    """Fail if Java would silently skip local files with non-ASCII names, as in the POSIX locale."""
+    file_system, _ = _locate(spark, folder)
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    if file_system.getUri().getScheme() == "file" and encoding in ("ANSI_X3.4-1968", "US-ASCII"):
+        raise RuntimeError(
+            f"Files with accented names in {folder} would be skipped; "
+            "start Spark with LC_ALL=C.UTF-8"
+        )
+
+
 def glob_escaped(path: str) -> str:
     """Protect a literal path from the glob expansion that Spark's readers apply."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -115,6 +115,16 @@ def test_a_folder_must_exist_and_hold_a_csv_file(spark, tmp_path):
         ExportFolder.on_disk(spark, write_folder(tmp_path / "in", {"notes.txt": "hello"}))
 
 
+def test_a_locale_that_would_hide_files_is_an_error(spark, tmp_path):
+    system = spark._jvm.java.lang.System
+    usual = system.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(RuntimeError, match="accented names"):
+            ExportFolder.on_disk(spark, str(tmp_path))
+    finally:
+        system.setProperty("sun.jnu.encoding", usual)
+
+
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     lines = ["Count,Gappy Count,ADR (€),Flag,Name", "0,1,1.5,true,3"]
     lines += [f'1,{token},{token},FALSE,"a ""b"""' for token in MISSING_TOKENS]
