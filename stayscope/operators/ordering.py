@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from stayscope.operators.ranges import RANGE, Ranges
 from stayscope.sources.scratch import materialize
 
 # A group up to this size is sorted by one task, which takes well under a second.
@@ -14,10 +14,7 @@ ONE_TASK_ROWS = 100_000
 SMALL_RANGE_ROWS = 10_000
 LARGE_RANGE_ROWS = 2_000_000
 MAX_RANGES = 16_384
-SAMPLES_PER_RANGE = 16
 
-_KEY = "_key"
-_RANGE = "_range"
 _IS_CARRY = "_is_carry"
 
 
@@ -32,7 +29,9 @@ def running_totals(
     """
     rows = df.count()
     if rows > ONE_TASK_ROWS and _largest_group(df, groups) > ONE_TASK_ROWS:
-        return _totals_by_range(_with_range(df, [*groups, *order], rows), groups, order, amounts)
+        count = _range_count(rows, df.sparkSession.sparkContext.defaultParallelism)
+        ranged = Ranges.sampled(df, [*groups, *order], count, rows).assign(df)
+        return totals_by_range(ranged, groups, order, amounts)
     whole = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumns(
         {f"{name}_through": F.sum(name).over(_up_to(whole, 0)) for name in amounts}
@@ -61,21 +60,24 @@ def top_ranked(df: DataFrame, order: Sequence[Column | str], count: int) -> Data
     )
 
 
-def _totals_by_range(
+def totals_by_range(
     ranged: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Sum each range alone, after one extra row that carries in the sum of the earlier ranges."""
-    subtotals = ranged.groupBy(*groups, _RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
-    across = Window.partitionBy(*groups).orderBy(_RANGE)
+    """Give :func:`running_totals` of rows whose range column never falls along their order.
+
+    Each range is summed alone, after one extra row that carries in the sum of the earlier ones.
+    """
+    subtotals = ranged.groupBy(*groups, RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+    across = Window.partitionBy(*groups).orderBy(RANGE)
     carries = subtotals.select(
         *groups,
-        _RANGE,
+        RANGE,
         F.lit(True).alias(_IS_CARRY),
         *(F.sum(name).over(_all_of(across)).alias(f"{name}_total") for name in amounts),
         *(F.sum(name).over(_up_to(across, -1)).alias(name) for name in amounts),
     )
     within = _up_to(
-        Window.partitionBy(*groups, _RANGE).orderBy(F.asc_nulls_last(_IS_CARRY), *order), 0
+        Window.partitionBy(*groups, RANGE).orderBy(F.asc_nulls_last(_IS_CARRY), *order), 0
     )
     sums = {f"{name}_through": F.sum(name).over(within) for name in amounts}
     sums |= {f"{name}_total": F.first(f"{name}_total").over(within) for name in amounts}
@@ -83,7 +85,7 @@ def _totals_by_range(
         ranged.unionByName(carries, allowMissingColumns=True)
         .withColumns(sums)
         .where(F.isnull(_IS_CARRY))
-        .select(*ranged.drop(_RANGE).columns, *sums)
+        .select(*ranged.drop(RANGE).columns, *sums)
     )
 
 
@@ -103,33 +105,3 @@ def _range_count(rows: int, cores: int) -> int:
     """Choose enough ranges to occupy the cluster and to keep each sort modest."""
     for_parallelism = min(math.ceil(rows / SMALL_RANGE_ROWS), 4 * cores)
     return min(max(for_parallelism, math.ceil(rows / LARGE_RANGE_ROWS)), MAX_RANGES)
-
-
-def _with_range(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
-    """Find each row's range by a binary search, one step per projection so that all is compiled.
-
-    A row's range follows from its key, so a retried task repeats its work exactly.
-    """
-    ranged = df.withColumns({_KEY: F.struct(*keys), _RANGE: F.lit(0)})
-    starts = _range_starts(ranged.select(_KEY), rows)
-    keys_type = ArrayType(ranged.schema[_KEY].dataType)
-    for power in reversed(range(len(starts).bit_length())):
-        middles = ",".join(starts[2**power - 1 :: 2 ** (power + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), keys_type), _RANGE)
-        upper_half = F.when(middle <= F.col(_KEY), 1).otherwise(0)
-        ranged = ranged.withColumn(_RANGE, 2 * F.col(_RANGE) + upper_half)
-    return ranged.drop(_KEY)
-
-
-def _range_starts(keys: DataFrame, rows: int) -> list[str]:
-    """Pick evenly spaced keys from a hash sample, as JSON in ascending order.
-
-    The sample only balances the ranges; the totals are exact whichever keys it holds.
-    """
-    ranges = _range_count(rows, keys.sparkSession.sparkContext.defaultParallelism)
-    wanted = ranges * SAMPLES_PER_RANGE
-    sample = keys.where(F.pmod(F.xxhash64(_KEY), F.lit(math.ceil(rows / wanted))) == 0)
-    in_order = F.sort_array(F.collect_list(_KEY))
-    spaced = F.filter(in_order, lambda _, place: (place + 1) % SAMPLES_PER_RANGE == 0)
-    as_json = F.transform(spaced, lambda key: F.to_json(key))
-    return sample.orderBy(_KEY).limit(2 * wanted).agg(as_json).first()[0]

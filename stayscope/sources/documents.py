@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, with its file system, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_complete_listing(spark: SparkSession, folder: str) -> None:
     """Fail if Java would silently skip local files with non-ASCII names, as in the POSIX locale."""
     file_system, _ = _locate(spark, folder)
