@@ -106,6 +106,15 @@ def fingerprint(df: DataFrame, columns: Iterable[str]) -> Column:
     return F.expr(f"unhex(sha2(to_json(named_struct({cells})), 256))")
 
 
+def record_id(file_id: Column, record_number: Column) -> Column:
+    """Identify a record by nothing but its own file and its place there.
+
+    A file's records count up from a hash of its id. Two ids can then coincide only if the runs of
+    two files overlap, which is far less likely than a collision among hashes of all records.
+    """
+    return F.shiftright(F.xxhash64(file_id), 1) + record_number
+
+
 def utc_date(instant: Column) -> Column:
     """Give the UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

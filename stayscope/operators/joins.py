@@ -15,9 +15,10 @@ _SALT = "_salt"
 
 
 def row_bytes(df: DataFrame) -> Column:
-    """Estimate the memory that a row of a flat table takes in a broadcast."""
-    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    lengths = (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in texts)
+    """Estimate the memory that a row takes in a broadcast; arrays must hold numbers."""
+    texts = [F.octet_length(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    arrays = [8 * F.array_size(name) for name, kind in df.dtypes if kind.startswith("array")]
+    lengths = (F.coalesce(length, F.lit(0)).cast("bigint") for length in texts + arrays)
     return total(lengths) + 16 * (len(df.columns) + 2)
 
 

@@ -4,7 +4,7 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -47,6 +47,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """Give the ``uri`` of every file that Spark has listed for a scan, without leaving the JVM."""
+    spark = scan.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(listed, sql.Encoders.STRING()).toDF()
+    return DataFrame(table, spark).toDF("uri")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, replacing an earlier one."""
     file_system, location = _locate(spark, path)

@@ -66,6 +66,47 @@ def test_small_and_split_files_read_as_they_were_written(
     assert_same_rows(accepted(found.records), records)
 
 
+def test_the_size_of_a_file_never_changes_its_records(spark, tmp_path, monkeypatch):
+    # Made-up files with stray, unclosed and far-reaching quotes, and some that are pure noise.
+    chance, header = random.Random(3), "hotel,is_canceled\n"
+    contents = {
+        "stray.csv": header + 'wants 40" TV,1\n"two\nlines",0\n' + "plain,1\n" * 98,
+        "unclosed.csv": header + '"open,1\n\nplain,0\r\nplain,1',
+        "far.csv": header + '"open,1\n' + "plain,0\n" * 50 + '40",1\n"a\n\nb",1\n',
+        "blank.csv": "\r\n" * 80,
+        "collision.csv": "a,A\n1,2\n",
+        "nothing.csv": "",
+    }
+    for number in range(40):
+        noise = chance.choices(['"', ',"', ",", "\n", "\r\n", "\r", "é", "xx"], k=20 + 5 * number)
+        contents[f"noise{number}.csv"] = chance.choice(["", chr(0xFEFF), header]) + "".join(noise)
+    monkeypatch.setattr("stayscope.functions.csv.MAX_RECORD_BYTES", 40)
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 128)
+    small_splits.conf.set("spark.sql.files.maxPartitionNum", 4)
+    folder = write_folder(tmp_path / "in", contents)
+
+    whole, split = (ExportFolder.on_disk(small_splits, folder, size).records for size in (10**6, 0))
+    assert_same_rows(split.collect(), whole.collect())
+    audit = rows_by(exports.file_audit(exports.parse_records(whole)), "file_name")
+    assert [audit[f"{name}.csv"].accepted for name in ("stray", "unclosed", "far")] == [100, 3, 53]
+    assert audit["blank.csv"].status == audit["nothing.csv"].status == "empty"
+
+
+def test_the_generic_reader_has_the_same_grammar_and_matches_columns_by_name(spark, tmp_path):
+    contents = {
+        "a.csv": 'Id,Note\n1,"two\nlines"\n2,28" wheel\n3,too,many\n',
+        "b.csv": "note,ID,Extra\nx,4,5\n",
+    }
+    table = read_inferred_csv(spark, write_folder(tmp_path / "in", contents))
+    assert dict(table.dtypes) == {"id": "bigint", "note": "string", "extra": "double"}
+    assert sorted(table.select("id", "note", "extra").collect()) == [
+        (1, "two\nlines", None),
+        (2, '28" wheel', None),
+        (4, "x", 5.0),
+    ]
+
+
 def test_a_table_of_files_in_many_tasks_spreads_only_its_large_ones(
     spark, random_exports, monkeypatch
 ):
@@ -106,6 +147,9 @@ def test_rejections_are_set_aside_and_a_second_load_replaces_the_first(spark, tm
     bookings = rows_by(identified_bookings(loaded), ID)
     assert len(bookings) == 4
     assert rows_by(identified_bookings(loaded.repartition(3)), ID) == bookings
+    for name in ("a.csv", "d.csv"):
+        alone = rows_by(identified_bookings(loaded.where(F.col("file_name") == name)), ID)
+        assert alone.items() < bookings.items()
 
 
 def test_a_folder_must_exist_and_hold_a_csv_file(spark, tmp_path):
@@ -136,7 +180,7 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
         ("flag", "boolean"),
         ("name", "string"),
     ]
-    assert df.collect()[1:] == [(1, None, None, False, 'a "b"')] * len(MISSING_TOKENS)
+    assert df.orderBy("count").collect()[1:] == [(1, None, None, False, 'a "b"')] * len(MISSING_TOKENS)
 
 
 def test_names_that_collide_are_an_error(spark):
