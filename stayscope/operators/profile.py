@@ -63,6 +63,7 @@ def column_facts(frequencies: Frequencies) -> DataFrame:
     """Give each column's type, its missing, distinct and negative values, and its mode."""
     missing, rows = rows_where(F.expr("number IS NULL AND text IS NULL")), F.sum("n")
     place = _place_in(list(frequencies.types)).cast("int")
+    is_flag = "data_type = 'boolean' AND top_frequency > 0"
     return (
         frequencies.table.groupBy(COLUMN, "is_number")
         .agg(
@@ -75,6 +76,7 @@ def column_facts(frequencies: Frequencies) -> DataFrame:
             F.expr("max(if(text IS NULL, 0, n)) AS top_frequency"),
         )
         .withColumn("data_type", F.element_at(F.lit(list(frequencies.types.values())), place))
+        .withColumn("top_value", F.expr(f"if({is_flag}, initcap(top_value), top_value)"))
     )
 
 

@@ -16,14 +16,14 @@ from stayscope.schema import LABEL, categorical_columns, numeric_columns
 from stayscope.sources import documents
 from stayscope.sources.scratch import materialize
 from stayscope.sources.sinks import write_csv, write_summary_csv
-from stayscope.sources.tables import collect_small
+from stayscope.sources.tables import collect_small, local_table
 
 Tables = dict[str, Callable[[], DataFrame]]
 
 # The findings that are a single figure for the whole table.
 TABLE_WIDE_ISSUES = ("row_count", "column_count", "duplicate_rows", "missing_values_total")
 
-# The optional tables, each with its operator and the column that it relates to the label.
+# The breakdowns, each with its operator and the column that it relates to the label.
 BREAKDOWNS = {
     "hotel_cancellation_share": (explore.crosstab_share, "hotel"),
     "monthly_booking_counts": (explore.monthly_counts, "arrival_date_month"),
@@ -31,6 +31,17 @@ BREAKDOWNS = {
     "adr_box_stats_by_class": (explore.box_stats_by_class, "adr"),
     "segment_cancellation_rates": (explore.top_rates, "market_segment"),
 }
+# All tables that one run of a bundle may write and the next may skip.
+OPTIONAL_TABLES = (
+    "categorical_summary",
+    "categorical_cardinality",
+    "numeric_summary",
+    "numeric_histograms",
+    "numeric_box_stats",
+    "correlation_matrix",
+    "label_distribution",
+    *BREAKDOWNS,
+)
 
 
 def describe(
@@ -39,30 +50,30 @@ def describe(
     """Describe all columns of ``df``, which should be a stored table, and return its overview.
 
     A table whose columns are absent is skipped, and without ``full`` so are the breakdowns by
-    hotel, month, lead time, rate and segment. A rerun replaces what it writes, and
-    ``tables.json`` lists the tables of the latest run. A known number of ``duplicates`` saves
-    the only shuffle of whole rows.
+    hotel, month, lead time, rate and segment. A rerun replaces the earlier tables and empties
+    those that it skips; ``tables.json`` lists the ones it wrote. A known number of ``duplicates``
+    saves the only shuffle of whole rows.
     """
-    spark = df.sparkSession
-
-    def write(tables: Tables) -> list[str]:
-        def write_one(name: str) -> None:
-            write_csv(tables[name](), f"{output}/{name}")
-
-        run_together(spark, [partial(write_one, name) for name in tables])
-        return list(tables)
-
-    def summarise() -> tuple[DataFrame, list[str]]:
-        census = _Census.of(df, label, duplicates)
-        documents.write_json(spark, f"{output}/overview.json", census.totals.first().asDict())
-        report = partial(census.write_anomalies, output)
-        _, names = run_together(spark, [report, lambda: write(_summary_tables(df, census))])
-        return census.totals, names
-
-    scanning = partial(write, _row_tables(df, label, full))
-    (totals, summaries), scanned = run_together(spark, [summarise, scanning])
-    documents.write_json(spark, f"{output}/tables.json", ["anomalies", *summaries, *scanned])
-    return totals
+    return _write_bundle(df, output, label, full, duplicates).totals
+
+
+def describe_columns(df: DataFrame, output: str, label: str) -> DataFrame:
+    """Write what :func:`describe` does, and return each column's figures beside the table's."""
+    census = _write_bundle(df, output, label)
+    figures = ["mean", "std", "min", "q1", "median", "q3", "max", "skew"]
+    summary = profile.numeric_summary(census.frequencies.numbers).select(COLUMN, *figures)
+    totals, is_number = census.totals.first(), F.col("is_number")
+    return census.facts.join(summary, COLUMN, "left").select(
+        COLUMN,
+        "data_type",
+        (F.col(COLUMN) == label).alias("is_label"),
+        "missing_count",
+        "unique_count",
+        *figures,
+        F.when(is_number, F.col("negative_count")).alias("negative_count"),
+        *(F.when(~is_number, F.col(name)).alias(name) for name in ("top_value", "top_frequency")),
+        *(F.lit(totals[name]).cast("long").alias(name) for name in ("row_count", "duplicate_rows")),
+    )
 
 
 def describe_stages(
@@ -123,6 +134,34 @@ class _Census:
         return report
 
 
+def _write_bundle(
+    df: DataFrame, output: str, label: str, full: bool = True, duplicates: int | None = None
+) -> _Census:
+    spark = df.sparkSession
+
+    def write(tables: Tables) -> list[str]:
+        def write_one(name: str) -> None:
+            write_csv(tables[name](), f"{output}/{name}")
+
+        run_together(spark, [partial(write_one, name) for name in tables])
+        return list(tables)
+
+    def summarise() -> tuple[_Census, list[str]]:
+        census = _Census.of(df, label, duplicates)
+        documents.write_json(spark, f"{output}/overview.json", census.totals.first().asDict())
+        report = partial(census.write_anomalies, output)
+        _, names = run_together(spark, [report, lambda: write(_summary_tables(df, census))])
+        return census, names
+
+    scanning = partial(write, _row_tables(df, label, full))
+    (census, summaries), scanned = run_together(spark, [summarise, scanning])
+    for name in sorted({*OPTIONAL_TABLES} - {*summaries, *scanned}):
+        if documents.exists(spark, f"{output}/{name}"):
+            write_csv(local_table(spark, [], "skipped string"), f"{output}/{name}")
+    documents.write_json(spark, f"{output}/tables.json", ["anomalies", *summaries, *scanned])
+    return census
+
+
 def _summary_tables(df: DataFrame, census: _Census) -> Tables:
     """List the tables that follow from the census, without another look at the rows."""
     facts, numbers = census.facts, census.frequencies.numbers

@@ -125,7 +125,9 @@ def test_the_bundle_agrees_with_the_overview_and_is_replaced_by_a_rerun(spark, t
     describe(df.select("hotel", "adr").where(F.lit(False)), str(tmp_path), full=False)
     assert read_json_file(tmp_path / "overview.json")["row_count"] == 0
     assert sorted(read_csv_folder(tmp_path / "column_summary")[COLUMN]) == ["adr", "hotel"]
-    assert not set(BREAKDOWNS) & set(read_json_file(tmp_path / "tables.json"))
+    skipped = set(tables) - set(read_json_file(tmp_path / "tables.json"))
+    assert skipped == {*BREAKDOWNS, "label_distribution"}
+    assert all(read_csv_folder(tmp_path / name).empty for name in skipped)
 
 
 def test_a_breakdown_reads_two_columns_and_pushes_its_filter_down(spark, small_dir, capsys):
