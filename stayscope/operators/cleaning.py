@@ -83,10 +83,16 @@ def clean_rows(bookings: DataFrame) -> DataFrame:
     return rows.withColumns(repairs)
 
 
-def clean_fingerprinted(distinct: DataFrame) -> DataFrame:
-    """Clean duplicate-free bookings into the standard columns, after a digest of the raw values."""
-    key = fingerprint(distinct, DATA_COLUMNS).alias(FINGERPRINT)
-    return clean_rows(distinct.select(key, ID, *DATA_COLUMNS).drop(*SPARSE_CANDIDATES))
+def clean_fingerprinted(raw: DataFrame) -> DataFrame:
+    """Clean bookings into the standard columns, after a digest of the raw values."""
+    key = fingerprint(raw, DATA_COLUMNS).alias(FINGERPRINT)
+    return clean_rows(raw.select(key, ID, *DATA_COLUMNS).drop(*SPARSE_CANDIDATES))
+
+
+def lowest_id_per_fingerprint(rows: DataFrame) -> DataFrame:
+    """Keep one of the rows that share a fingerprint, and so differ only in their id."""
+    lowest = rows.groupBy(*rows.drop(ID).columns).agg(F.min(ID).alias(ID))
+    return lowest.select(*rows.columns)
 
 
 def distinct_history(raw: DataFrame) -> DataFrame:

@@ -1,65 +1,91 @@
 """A Parquet table that grows by numbered increments, for merges and streams that can stop."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayscope.sources import documents
 from stayscope.sources.sinks import write_table
 
-INCREMENT = "increment"
 COMMIT_MARKER = "_COMMITTED"
+# This many neighbouring increments, or merged runs of them, are merged into one run.
+FAN_IN = 8
 
 
 @dataclass(frozen=True)
 class IncrementalTable:
     """A folder with one sub-folder per increment, which counts once its marker is written.
 
-    An update costs only the rows that it brings. A writer that stops halfway leaves no marker,
-    so readers never see its rows and the next attempt takes its place.
+    Increments are numbered from 0 without gaps. A writer that stops halfway leaves no marker, so
+    readers never see its rows and the next attempt takes its place.
+
+    If there is a ``merge``, which must give the same whether or not parts of its input were merged
+    before, then readers get merged rows and the table compacts itself: runs of 8, 64, 512, …
+    increments are stored merged too. A read then opens at most seven folders per size of run.
     """
 
     spark: SparkSession
     path: str
-
-    def committed(self) -> list[int]:
-        """List the numbers of the finished increments in ascending order."""
-        markers = documents.matching_paths(self.spark, f"{self._folder('*')}/{COMMIT_MARKER}")
-        return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    def committed(self) -> range:
+        """Give the numbers of the finished increments, which a binary search finds unlisted."""
+        step = 1
+        while self._is_stored(step - 1):
+            step *= 2
+        count = 0
+        while step := step // 2:
+            count += step if self._is_stored(count + step - 1) else 0
+        return range(count)
 
     def add(self, rows: DataFrame, number: int) -> None:
         """Store ``rows`` as increment ``number``; doing so again replaces that increment."""
-        write_table(rows, self._folder(number))
-        documents.write_text(self.spark, f"{self._folder(number)}/{COMMIT_MARKER}", "")
+        self._store(rows, number, 1)
+        end, size = number + 1, FAN_IN
+        while self.merge and end % size == 0:
+            self._store(self._read(self._cover(end - size, end, size // FAN_IN)), end - size, size)
+            size *= FAN_IN
 
     def rows(self) -> DataFrame:
         """Read all rows that were ever added."""
-        return self._numbered_rows().drop(INCREMENT)
+        count, size = len(self._stored()), 1
+        while self.merge and size * FAN_IN <= count:
+            size *= FAN_IN
+        return self._read(self._cover(0, count, size))
 
     def increment(self, number: int | None = None) -> DataFrame:
         """Read one increment, by default the last finished one."""
         chosen = self._stored()[-1] if number is None else number
-        return self.spark.read.parquet(self._folder(chosen))
+        return self.spark.read.parquet(self._folder(chosen, 1))
+
+    def _folder(self, start: int, size: int) -> str:
+        name = f"increment={start}" if size == 1 else f"_merged/{start}-{start + size - 1}"
+        return f"{self.path}/{name}"
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Read the increments as upserts: per key, the row of the last one that holds it."""
-        rows = self._numbered_rows()
-        values = [name for name in rows.columns if name not in (*keys, INCREMENT)]
-        newest = F.max_by(F.struct(*values), INCREMENT).alias("newest")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    def _is_stored(self, start: int, size: int = 1) -> bool:
+        return documents.exists(self.spark, f"{self._folder(start, size)}/{COMMIT_MARKER}")
 
-    def _folder(self, number: int | str) -> str:
-        return f"{self.path}/{INCREMENT}={number}"
+    def _store(self, rows: DataFrame, start: int, size: int) -> None:
+        write_table(rows, self._folder(start, size))
+        documents.write_text(self.spark, f"{self._folder(start, size)}/{COMMIT_MARKER}", "")
 
-    def _stored(self) -> list[int]:
+    def _stored(self) -> range:
         numbers = self.committed()
         if not numbers:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
         return numbers
 
-    def _numbered_rows(self) -> DataFrame:
-        folders = map(self._folder, self._stored())
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+    def _cover(self, start: int, end: int, size: int) -> list[str]:
+        """List the fewest stored runs of at most ``size`` that hold these increments."""
+        folders = []
+        for first in range(start, end, size):
+            if size == 1 or (first + size <= end and self._is_stored(first, size)):
+                folders.append(self._folder(first, size))
+            else:
+                folders += self._cover(first, min(first + size, end), size // FAN_IN)
+        return folders
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*folders)
+        return self.merge(rows) if self.merge else rows

@@ -5,7 +5,7 @@ counts however late it is, so results do not depend on arrival order, batch size
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from stayscope.operators.cleaning import (
     FINGERPRINT,
     clean_fingerprinted,
     clean_new_bookings,
+    lowest_id_per_fingerprint,
     settled_bookings,
 )
 from stayscope.operators.confusion import confusion_cases
@@ -91,24 +92,32 @@ class ExportLoader(StreamingJob):
 class ModellingTable(StreamingJob):
     """Keep a duplicate-free modelling table up to date from the feed's settled bookings.
 
-    The state holds the lowest id of each distinct booking. A batch upserts only the bookings
-    that it touches, so a lower id replaces a higher one even if it arrives last.
+    The stream keeps no state. Each batch stores its distinct bookings with a fingerprint of their
+    raw values, and the table merges them to the lowest id, even if that arrives last.
     """
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        lowest_ids = settled_bookings(stream).groupBy(*DATA_COLUMNS).agg(F.min(ID).alias(ID))
+        settled = clean_fingerprinted(settled_bookings(stream))
         unknown = stream.where(label_status(stream) == "unknown")
         return [
-            stream_into(lowest_ids, self._table("bookings"), clean_fingerprinted, every),
-            stream_into(unknown, self._table("unknown_labels"), every=every),
+            stream_into(settled, self._bookings, lowest_id_per_fingerprint, every),
+            stream_into(unknown, self._unknown_labels, every=every),
         ]
 
     def result(self) -> DataFrame:
-        return self._table("bookings").latest([FINGERPRINT]).drop(FINGERPRINT)
+        return self._bookings.rows().drop(FINGERPRINT)
 
     def set_aside(self) -> DataFrame:
         """List the bookings whose label could not be understood, each once."""
-        return self._table("unknown_labels").latest([ID])
+        return self._unknown_labels.rows()
+
+    @property
+    def _bookings(self) -> IncrementalTable:
+        return replace(self._table("bookings"), merge=lowest_id_per_fingerprint)
+
+    @property
+    def _unknown_labels(self) -> IncrementalTable:
+        return replace(self._table("unknown_labels"), merge=lambda rows: rows.dropDuplicates([ID]))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayscope.sources import documents
@@ -26,12 +25,11 @@ def replay(spark: SparkSession, path: str, staging: str, batches: int = 3) -> Da
     other is first copied to smaller files in ``staging``, in its stored order.
     """
     table = spark.read.parquet(path)
-    per_file = table.groupBy(F.input_file_name()).count()
-    files, rows = per_file.agg(F.count("*"), F.sum("count")).first()
+    files = documents.input_files(table).count()
     if files < batches:
         # A resumed backfill must find the same file names again, or it would read them twice.
         if not documents.exists(spark, f"{staging}/_SUCCESS"):
-            writer = table.write.option("maxRecordsPerFile", math.ceil((rows or 0) / batches))
+            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
             writer.mode("overwrite").parquet(staging)
         path, files = staging, batches
     return watch_parquet(

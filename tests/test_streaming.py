@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayscope.plans.score import score_feed
 from stayscope.queries import inputs, streams
 from stayscope.schema import ID, LABEL
+from stayscope.sources import increments
 from stayscope.sources.folders import watch_folder
 from stayscope.sources.increments import IncrementalTable
 from stayscope.sources.tables import local_table
@@ -38,6 +39,22 @@ def test_the_lowest_id_wins_even_if_it_arrives_last(spark, tmp_path):
     assert set(rows_by(job.set_aside(), ID)) == {7}
 
 
+def test_a_read_after_many_batches_opens_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "FAN_IN", 3)
+    table = IncrementalTable(spark, str(tmp_path), merge=lambda rows: rows.distinct())
+    for number in range(13):
+        table.add(spark.range(number, number + 2, numPartitions=1), number)
+
+    def folders_read():
+        assert set(rows_by(table.rows(), "id")) == set(range(14))
+        return {path.split("/")[-2] for path in table.rows().inputFiles()}
+
+    assert folders_read() == {"0-8", "9-11", "increment=12"}
+    # Without its marker, a merge counts as stopped halfway.
+    (tmp_path / "_merged" / "0-8" / increments.COMMIT_MARKER).unlink()
+    assert folders_read() == {"0-2", "3-5", "6-8", "9-11", "increment=12"}
+
+
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path, monkeypatch):
     job, add = jobs.DailyAnomalies(spark, str(tmp_path)), IncrementalTable.add
 
@@ -99,7 +116,7 @@ def test_streamed_scores_equal_batch_scores_and_a_rerun_adds_none(spark, awkward
     batch = score_feed(inputs.feed(spark, awkward_dir), f"{output}/model", f"{output}/batch")
     assert streamed == rows_by(batch, ID)
     assert streamed == rows_by(streams.stream_score_bookings(spark, awkward_dir, output), ID)
-    assert IncrementalTable(spark, f"{output}/predictions").committed() == [0, 1, 2]
+    assert IncrementalTable(spark, f"{output}/predictions").committed() == range(3)
 
 
 def test_scoring_fails_at_once_without_a_saved_model(spark, tmp_path):
