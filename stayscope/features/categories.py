@@ -13,13 +13,15 @@ from stayscope.operators.frequencies import COLUMN, Frequencies
 from stayscope.operators.joins import attach, row_bytes
 from stayscope.operators.ordering import running_totals
 from stayscope.sources.scratch import materialize
-from stayscope.sources.tables import collect_small
+from stayscope.sources.tables import collect_small, local_table
 
 MISSING_CATEGORY = "Missing"
 UNSEEN = -1
 
-# A feature whose categories take up to this much, about a thousand short ones, needs no join.
+# A feature whose categories take up to this much, about a thousand short ones, is kept in memory.
 MAX_INLINED_BYTES = 128 * 2**10
+# Up to this many categories are searched in order, which is faster than hashing them.
+MAX_SEARCHED_CATEGORIES = 48
 
 
 @dataclass(frozen=True)
@@ -69,17 +71,21 @@ class Vocabulary:
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each feature by its code, or by -1 if training never saw the value.
 
-        Small features are looked up in place. Each of the others takes a join, which is a
-        broadcast or a salted shuffle depending on its size.
+        A few dozen categories are looked up in place. Each other feature takes a hash join, which
+        is a broadcast or a salted shuffle depending on its measured size.
         """
+        few = {
+            name: codes
+            for name, codes in self.inlined.items()
+            if len(codes) <= MAX_SEARCHED_CATEGORIES
+        }
         coded = df
-        for name in [name for name in self.sizes if name not in self.inlined]:
-            codes = self.table.where(F.col("feature") == name)
-            codes = codes.select(F.col("category").alias(name), F.col("code").alias("_code"))
-            joined = attach(coded.withColumn(name, category_of(name)), codes, [name], "left")
-            coded = joined.withColumn(name, F.coalesce("_code", F.lit(UNSEEN))).drop("_code")
+        for name in [name for name in self.sizes if name not in few]:
+            joined = self._with_code(coded.withColumn("_category", category_of(name)), name)
+            code = F.coalesce("_code", F.lit(UNSEEN))
+            coded = joined.withColumn(name, code).drop("_category", "_code")
         return coded.withColumns(
-            {name: _looked_up(category_of(name), codes) for name, codes in self.inlined.items()}
+            {name: _looked_up(category_of(name), codes) for name, codes in few.items()}
         )
 
     def hot_slots(self, first_slot: int = 0) -> Column:
@@ -90,6 +96,14 @@ class Vocabulary:
         )
         return F.expr(f"array_remove(array({slots}), {UNSEEN}) AS hot_slots")
 
+    def _with_code(self, rows: DataFrame, name: str) -> DataFrame:
+        if name in self.inlined:
+            columns = "_category string, _code int"
+            codes = local_table(rows.sparkSession, self.inlined[name].items(), columns)
+            return rows.join(F.broadcast(codes), "_category", "left")
+        codes = self.table.where(F.col("feature") == name).select("category", "code")
+        return attach(rows, codes.toDF("_category", "_code"), ["_category"], "left")
+
     def _offsets(self, first_slot: int) -> dict[str, int]:
         return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=first_slot)))
 

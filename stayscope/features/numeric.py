@@ -14,7 +14,6 @@ from stayscope.functions.values import quoted
 from stayscope.operators.distributions import (
     QUARTILES,
     accumulate,
-    fences,
     interpolated,
     quantile,
     value_at,
@@ -73,14 +72,15 @@ def unpacked(array: str, names: Iterable[str]) -> list[Column]:
     return [F.expr(f"get({array}, {slot}) AS {quoted(name)}") for slot, name in enumerate(names)]
 
 
-def learn_numeric_rules(counts: DataFrame, clipped: Column, by: Sequence[str] = ()) -> DataFrame:
+def learn_numeric_rules(
+    counts: DataFrame, bounds: dict[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Learn the fields of :class:`NumericRule`, and ``is_constant``, from numeric frequencies.
 
-    ``clipped`` says which features get bounds, in terms of ``column_name``, ``q1`` and ``q3``.
+    ``bounds`` gives the lower and upper bound in terms of ``column_name``, ``q1`` and ``q3``.
     A feature without any value is treated as all 0.
     """
     groups = [*by, COLUMN]
-    bounds = {name: F.when(clipped, bound) for name, bound in fences().items()}
     limits = _filled_quartiles(counts, groups).withColumns(bounds).drop("q1", "q3")
     bounded = _BOUNDED.format_map({field: field for field in NumericRule._fields})
     # The median is within one deviation of the mean, so sums around it lose no precision.

@@ -43,7 +43,7 @@ class Preprocessor:
         counts = recipe.count_features(df)
 
         def learn_rules() -> dict[str, NumericRule]:
-            table = learn_numeric_rules(counts.numbers, recipe.is_clipped())
+            table = learn_numeric_rules(counts.numbers, recipe.bounds())
             rows = {row[COLUMN]: row for row in collect_small(table, "features")}
             return {name: NumericRule.from_row(rows[name]) for name in recipe.numeric_features(df)}
 
@@ -142,7 +142,7 @@ def numeric_rule_table(df: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataF
     """Learn only the numeric rules, as one row per feature with its slot."""
     counts = recipe.count_features(df.drop(*recipe.categorical_features(df)))
     slot = F.array_position(F.lit(recipe.numeric_features(df)), F.col(COLUMN)) - 1
-    return learn_numeric_rules(counts.numbers, recipe.is_clipped()).select(
+    return learn_numeric_rules(counts.numbers, recipe.bounds()).select(
         F.col(COLUMN).alias("feature"),
         slot.cast("int").alias("slot"),
         *NumericRule._fields,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stayscope.features.categories import category_of
 from stayscope.functions.booking import log_scaled
 from stayscope.functions.values import nan_to_null, quoted
+from stayscope.operators.distributions import FENCE_FACTOR, fences
 from stayscope.operators.frequencies import COLUMN, Frequencies
 from stayscope.operators.sampling import FOLD
 from stayscope.schema import ID, LABEL, categorical_columns, numeric_columns
@@ -22,6 +23,7 @@ class Recipe:
 
     Attributes:
         clipped: The numeric features that get outlier bounds, or None for all.
+        clip_factor: How many interquartile ranges beyond the quartiles the bounds lie.
         skip_zero_iqr: Leave a feature unclipped if its quartiles are equal. Clipping makes such
             a feature constant, which is the fate of most rare flags.
         log_scaled: The numeric features that are replaced by ln(1 + x) first.
@@ -31,6 +33,7 @@ class Recipe:
     """
 
     clipped: Sequence[str] | None = None
+    clip_factor: float = FENCE_FACTOR
     skip_zero_iqr: bool = False
     log_scaled: Sequence[str] = ()
     dropped: Sequence[str] = ()
@@ -56,10 +59,12 @@ class Recipe:
         unused = [name for name in (*NOT_FEATURES, *self.dropped) if name not in by]
         return Frequencies.of(self.reshape(df).withColumns(numbers | categories).drop(*unused), by)
 
-    def is_clipped(self) -> Column:
-        """Tell from a feature's name and quartiles whether it gets bounds."""
+    def bounds(self) -> dict[str, Column]:
+        """Give a feature's bounds from its name and quartiles; null if it is not clipped."""
         chosen = F.lit(True) if self.clipped is None else F.col(COLUMN).isin(*self.clipped)
-        return chosen & (F.col("q1") < F.col("q3")) if self.skip_zero_iqr else chosen
+        if self.skip_zero_iqr:
+            chosen &= F.col("q1") < F.col("q3")
+        return {name: F.when(chosen, bound) for name, bound in fences(self.clip_factor).items()}
 
 
 @dataclass(frozen=True)
