@@ -7,26 +7,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscope.features.recipe import STANDARD_RECIPE, Recipe
 from stayscope.models.families import FAMILIES, family_named
 from stayscope.operators.cleaning import with_row_ids
 from stayscope.operators.scores import PREDICTION
+from stayscope.plans.any_table import classify_table
 from stayscope.plans.compare import compare_models
 from stayscope.plans.describe import describe
 from stayscope.plans.load import identified_bookings, load_exports
-from stayscope.plans.model_run import run_model
+from stayscope.plans.model_run import STANDARD_OPTIONS, RunOptions, run_model
 from stayscope.plans.prepare import prepare
 from stayscope.plans.score import score_feed
 from stayscope.plans.study import run_study, saved_bundles
 from stayscope.schema import ID, LABEL
 from stayscope.session import cluster_session, local_session
 from stayscope.sources.folders import ExportFolder, watch_folder
-from stayscope.sources.inferred_csv import normalize_columns, read_inferred_csv
-from stayscope.sources.scratch import new_folder, store
+from stayscope.sources.inferred_csv import (
+    normalize_columns,
+    read_csv_with_origin,
+    read_inferred_csv,
+)
+from stayscope.sources.scratch import new_folder
 from stayscope.streaming.jobs import ExportLoader
 
 FORMATS = {
     "exports": "a folder of booking CSV files, each with its own header",
-    "csv": "CSV files of any schema that share one header",
+    "csv": "CSV files of any schema, whose columns match by name",
     "parquet": "a Parquet table",
 }
 
@@ -69,8 +75,25 @@ def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Tune, evaluate and save one model family."""
     family, output = FAMILIES[options.family], f"{options.output}/{options.family}"
-    candidates = family.candidates(options.search, options.draws)
-    result = run_model(_read(spark, options), family, options.input, output, candidates)
+    candidates = family.candidates(options.search, options.draws, options.seed)
+    raw, choices = _read(spark, options), _run_options(options)
+    result = run_model(raw, family, options.input, output, candidates, choices)
+    return result.groupBy("split", "best_params", "best_cv_score").count()
+
+
+def _classify(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Tune, evaluate and save a model of any labelled CSV table, without the booking rules."""
+    family = FAMILIES[options.family]
+    result = classify_table(
+        read_csv_with_origin(spark, options.input),
+        options.label,
+        family,
+        source=options.input,
+        output=f"{options.output}/{options.family}",
+        ignored=options.ignore,
+        options=_run_options(options),
+        candidates=family.candidates(options.search, options.draws, options.seed),
+    )
     return result.groupBy("split", "best_params", "best_cv_score").count()
 
 
@@ -90,11 +113,40 @@ def _score(spark: SparkSession, options: Namespace) -> DataFrame:
 def _study(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from a folder of exports to four ranked models, resuming after a stop."""
     searches = {
-        key: family_named(key).candidates(options.search.get(key), options.draws)
+        key: family_named(key).candidates(options.search.get(key), options.draws, options.seed)
         for key in (*FAMILIES, *options.search)
     }
     exports = ExportFolder.on_disk(spark, options.input)
-    return run_study(exports, options.output, searches).orderBy("rank")
+    return run_study(exports, options.output, searches, _run_options(options)).orderBy("rank")
+
+
+def _run_options(options: Namespace) -> RunOptions:
+    recipe = Recipe(
+        clip_factor=options.clip_factor,
+        skip_zero_iqr=options.skip_zero_iqr,
+        dropped=tuple(options.ignore),
+        min_category_rows=options.min_category_rows,
+    )
+    return RunOptions(options.test_share, options.seed, options.threshold, options.folds, recipe)
+
+
+def _add_run_options(command: ArgumentParser, narrowing: str) -> None:
+    numbers = {
+        "--test-share": (STANDARD_OPTIONS.test_share, "the share of rows set aside for testing"),
+        "--seed": (STANDARD_OPTIONS.seed, "the seed of the split, folds, draws and fits"),
+        "--threshold": (STANDARD_OPTIONS.threshold, "the probability from which 1 is predicted"),
+        "--folds": (STANDARD_OPTIONS.folds, "the number of cross-validation folds"),
+        "--clip-factor": (STANDARD_RECIPE.clip_factor, "the clip bounds, in interquartile ranges"),
+        "--min-category-rows": (STANDARD_RECIPE.min_category_rows, "the rarest category kept"),
+    }
+    for flag, (default, meaning) in numbers.items():
+        command.add_argument(flag, type=type(default), default=default, help=meaning)
+    command.add_argument("--skip-zero-iqr", action="store_true", help="don't clip to a constant")
+    command.add_argument("--ignore", nargs="+", default=[], help="columns that are no features")
+    command.add_argument("--draws", type=int, help="search this many random candidates")
+    command.add_argument(
+        "--search", type=json.loads, default={}, help=f"values to try, as in {narrowing}"
+    )
 
 
 def _read(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -103,7 +155,7 @@ def _read(spark: SparkSession, options: Namespace) -> DataFrame:
         exports = ExportFolder.on_disk(spark, options.input)
         return identified_bookings(load_exports(exports, new_folder(spark, "loaded")))
     if options.format == "csv":
-        table = store(read_inferred_csv(spark, options.input))
+        table = read_inferred_csv(spark, options.input)
     else:
         table = normalize_columns(spark.read.parquet(options.input))
     return table.withColumnRenamed(options.label, LABEL)
@@ -113,7 +165,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stayscope", description=__doc__)
     commands = parser.add_subparsers(required=True)
     jobs = {}
-    for job in (_load, _watch, _describe, _prepare, _train, _compare, _score, _study):
+    for job in (_load, _watch, _describe, _prepare, _train, _classify, _compare, _score, _study):
         jobs[job] = command = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("input", help="the folder or table to read")
@@ -126,12 +178,11 @@ def _parser() -> ArgumentParser:
         default = "parquet" if job is _score else "exports"
         jobs[job].add_argument("--format", choices=FORMATS, default=default, help=formats)
         jobs[job].add_argument("--label", default=LABEL, help="the outcome's snake_case name")
-    for job, narrowing in ((_train, '{"C": [0.5]}'), (_study, '{"logistic_regression": {...}}')):
-        jobs[job].add_argument("--draws", type=int, help="search this many random candidates")
-        jobs[job].add_argument(
-            "--search", type=json.loads, default={}, help=f"values to try, as in {narrowing}"
-        )
-    jobs[_train].add_argument("--family", choices=FAMILIES, required=True)
+    for job in (_train, _classify):
+        _add_run_options(jobs[job], '{"C": [0.5]}')
+        jobs[job].add_argument("--family", choices=FAMILIES, required=True)
+    _add_run_options(jobs[_study], '{"logistic_regression": {...}}')
+    jobs[_classify].add_argument("--label", required=True, help="the outcome's snake_case name")
     jobs[_score].add_argument("--model", required=True, help="the folder of a saved bundle")
     jobs[_describe].add_argument("--brief", action="store_true", help="skip the breakdowns")
     jobs[_watch].add_argument("--every", help="keep running at this interval, such as '1 minute'")

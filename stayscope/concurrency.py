@@ -1,7 +1,9 @@
 """Submit independent Spark actions side by side, so that short jobs share the cluster."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +25,25 @@ def run_together(
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(lambda action: action(), inheriting))
+
+
+class Allowance:
+    """An amount of something, such as memory, that actions in flight have to share."""
+
+    def __init__(self, total: int) -> None:
+        self._total = self._free = total
+        self._changed = threading.Condition()
+
+    @contextmanager
+    def taking(self, wanted: int) -> Iterator[None]:
+        """Wait until ``wanted`` is free and hold it. Whoever wants more than all runs alone."""
+        amount = min(wanted, self._total)
+        with self._changed:
+            self._changed.wait_for(lambda: self._free >= amount)
+            self._free -= amount
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._free += amount
+                self._changed.notify_all()

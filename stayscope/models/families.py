@@ -3,7 +3,7 @@
 Gini trees are fitted as regression trees on the 0/1 label. The variance of such a label is half
 its Gini impurity, so the splits are the same, and a leaf's mean is its share of cancellations.
 MLlib's tree classifiers would merge sibling leaves that favour the same class and lose their
-separate probabilities.
+separate probabilities, so entropy trees are trained with that merging switched off.
 """
 
 import random
@@ -13,21 +13,30 @@ from itertools import product
 from typing import Any
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
 from stayscope.features.recipe import BOOSTING_ENCODING, LINEAR_ENCODING, TREE_ENCODING, Encoding
+from stayscope.models.entropy_tree import UnprunedTreeClassifier
 from stayscope.schema import SEED
 
 Settings = dict[str, Any]
+# The settings to search; None stands for a family's whole search.
+Candidates = Sequence[Settings] | None
 
 HELD_BACK = "_held_back"
 HELD_BACK_ONE_IN = 10
 EARLY_STOPPING_ROWS = 10_000
 TREE_BINS = 64
+# Beyond this depth, remembering each row's node is cheaper than walking down from the root.
+WALKED_DEPTH = 12
 
-# The settings that take one of a fixed set of words.
-CHOICES = {"class_weight": ("none", "balanced"), "criterion": ("gini", "entropy")}
+# The settings that take one of a fixed set of values. MLlib's boosting has no leaf penalty.
+CHOICES = {
+    "class_weight": ("none", "balanced"),
+    "criterion": ("gini", "entropy"),
+    "l2_regularization": (0.0,),
+}
 # Other customary spellings of some values.
 SYNONYMS = {("class_weight", None): "none", ("criterion", "log_loss"): "entropy"}
 
@@ -62,18 +71,9 @@ class Family:
 
     def settings(self, chosen: Mapping[str, Any] | None = None) -> Settings:
         """Complete ``chosen`` with the defaults, refusing what the estimator would ignore."""
-        synonyms = SYNONYMS | {("max_depth", None): self.unlimited_depth}
-        given = {name: synonyms.get((name, value), value) for name, value in (chosen or {}).items()}
-        settings = self.defaults | given
-        unknown = sorted(set(settings) - set(self.defaults))
-        if unknown:
-            raise ValueError(
-                f"{self.title} does not support {', '.join(unknown)}; "
-                f"its settings are {', '.join(self.defaults)}"
-            )
-        for name, value in settings.items():
-            if value not in CHOICES.get(name, [value]):
-                raise ValueError(f"{name} must be one of {', '.join(CHOICES[name])}, not {value!r}")
+        settings = self._completed(chosen or {})
+        if not _split_minimum_is_implied(settings):
+            raise ValueError("min_samples_split is supported only up to twice min_samples_leaf")
         return settings
 
     def candidates(
@@ -84,17 +84,55 @@ class Family:
     ) -> list[Settings]:
         """List the settings to search: the grid in order, or distinct seeded draws from it.
 
-        ``narrowed`` replaces the values of some settings. Asking for fewer ``draws`` gives the
-        first ones of the same sequence.
+        ``narrowed`` replaces the values of some settings. The grid pairs a split minimum only with
+        leaf minimums that imply it. Fewer ``draws`` are the first ones of the same sequence.
         """
         space = {**self.space, **(narrowed or {})}
-        grid = [self.settings(dict(zip(space, values))) for values in product(*space.values())]
+        grid = [self._completed(dict(zip(space, values))) for values in product(*space.values())]
+        grid = list(filter(_split_minimum_is_implied, grid))
+        for minimum in (narrowed or {}).get("min_samples_split", ()):
+            if all(settings["min_samples_split"] != minimum for settings in grid):
+                raise ValueError(f"min_samples_split {minimum} exceeds twice every leaf minimum")
         draws = self.draws if draws is None else draws
         if draws is None:
             return grid
         random.Random(seed).shuffle(grid)
         return grid[:draws]
 
+    def _completed(self, chosen: Mapping[str, Any]) -> Settings:
+        synonyms = SYNONYMS | {("max_depth", None): self.unlimited_depth}
+        given = {name: synonyms.get((name, value), value) for name, value in chosen.items()}
+        settings = self.defaults | given
+        unknown = sorted(set(settings) - set(self.defaults))
+        if unknown:
+            raise ValueError(
+                f"{self.title} does not support {', '.join(unknown)}; "
+                f"its settings are {', '.join(self.defaults)}"
+            )
+        for name, value in settings.items():
+            if value not in CHOICES.get(name, [value]):
+                allowed = ", ".join(map(str, CHOICES[name]))
+                raise ValueError(f"{name} must be one of {allowed}, not {value!r}")
+        return settings
+
+
+def effective(settings: Settings) -> Settings:
+    """Leave out the split minimum, so that settings which give the same model compare equal."""
+    return {name: value for name, value in settings.items() if name != "min_samples_split"}
+
+
+def most_nodes(settings: Settings, rows: int) -> int:
+    """Bound the tree nodes of a model, all of which MLlib keeps in the submitting process."""
+    if "max_depth" not in settings:
+        return 0
+    leaves = min(2 ** settings["max_depth"], rows // settings["min_samples_leaf"] + 1)
+    return 2 * leaves * settings.get("n_estimators", settings.get("max_iter", 1))
+
+
+def _split_minimum_is_implied(settings: Settings) -> bool:
+    """MLlib has no such minimum, but never splits a node that cannot fill two leaves."""
+    return settings.get("min_samples_split", 2) <= 2 * settings.get("min_samples_leaf", 1)
+
 
 def _logistic_regression(settings: Settings, rows: int) -> Estimator:
     # MLlib averages the loss, and class weights sum to the row count, so C scales by that count.
@@ -104,30 +142,27 @@ def _logistic_regression(settings: Settings, rows: int) -> Estimator:
     )
 
 
-def _decision_tree(settings: Settings, rows: int) -> Estimator:
-    shape = {
+def _tree_shape(settings: Settings) -> dict[str, Any]:
+    return {
         "maxDepth": settings["max_depth"],
         "minInstancesPerNode": settings["min_samples_leaf"],
-        "minInfoGain": settings["min_info_gain"],
-        "maxBins": TREE_BINS,
-        "seed": SEED,
+        "maxBins": settings["max_bins"],
     }
+
+
+def _decision_tree(settings: Settings, rows: int) -> Estimator:
+    shape = _tree_shape(settings) | {"minInfoGain": settings["min_info_gain"]}
     if settings["criterion"] == "entropy":
-        return DecisionTreeClassifier(impurity="entropy", **shape)
+        return UnprunedTreeClassifier(impurity="entropy", **shape)
     return DecisionTreeRegressor(**shape)
 
 
 def _random_forest(settings: Settings, rows: int) -> Estimator:
-    # Small trees grow faster a few dozen at a time, while their statistics stay in the CPU cache.
-    small = settings["max_depth"] <= 8 and settings["max_features"] in ("sqrt", "log2")
     return RandomForestRegressor(
         numTrees=settings["n_estimators"],
-        maxDepth=settings["max_depth"],
-        minInstancesPerNode=settings["min_samples_leaf"],
         featureSubsetStrategy=str(settings["max_features"]),
-        maxBins=TREE_BINS,
-        maxMemoryInMB=1 if small else 256,
-        seed=SEED,
+        cacheNodeIds=settings["max_depth"] > WALKED_DEPTH,
+        **_tree_shape(settings),
     )
 
 
@@ -135,12 +170,9 @@ def _gradient_boosting(settings: Settings, rows: int) -> Estimator:
     booster = GBTClassifier(
         stepSize=settings["learning_rate"],
         maxIter=settings["max_iter"],
-        maxDepth=settings["max_depth"],
-        minInstancesPerNode=settings["min_samples_leaf"],
-        maxBins=settings["max_bins"],
         subsamplingRate=settings["subsample"],
         validationTol=0.0,
-        seed=SEED,
+        **_tree_shape(settings),
     )
     return booster.setValidationIndicatorCol(HELD_BACK) if rows > EARLY_STOPPING_ROWS else booster
 
@@ -166,8 +198,10 @@ DECISION_TREE = Family(
         "criterion": "gini",
         "max_depth": 16,
         "min_samples_leaf": 5,
+        "min_samples_split": 2,
         "class_weight": "balanced",
         "min_info_gain": 0.0,
+        "max_bins": TREE_BINS,
     },
     space={
         "criterion": CHOICES["criterion"],
@@ -187,13 +221,16 @@ RANDOM_FOREST = Family(
         "n_estimators": 200,
         "max_depth": 8,
         "min_samples_leaf": 8,
+        "min_samples_split": 2,
         "max_features": "sqrt",
         "class_weight": "none",
+        "max_bins": TREE_BINS,
     },
     space={
         "n_estimators": (200, 300, 400, 500),
         "max_depth": (8, 12, 18, 24, 30),
         "min_samples_leaf": (1, 2, 4, 8),
+        "min_samples_split": (2, 5, 10, 20),
         "max_features": ("sqrt", "log2", 0.5, 0.8),
         "class_weight": CHOICES["class_weight"],
     },
@@ -212,6 +249,7 @@ GRADIENT_BOOSTING = Family(
         "min_samples_leaf": 20,
         "max_bins": 255,
         "subsample": 1.0,
+        "l2_regularization": 0.0,
     },
     space={
         "learning_rate": (0.03, 0.05, 0.08, 0.1, 0.15),

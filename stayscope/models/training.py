@@ -7,11 +7,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegressionModel,
-    ProbabilisticClassificationModel,
-)
+from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +40,7 @@ class TrainingSet:
     rows: DataFrame
     class_sizes: ClassSizes
     preprocessor: Preprocessor
+    seed: int = SEED
 
     @classmethod
     def of(cls, rows: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> "TrainingSet":
@@ -74,20 +71,21 @@ class TrainingSet:
         return materialize(vectors.repartition(tasks, ID).sortWithinPartitions(ID))
 
 
-def fit_model(vectors: DataFrame, family: Family, settings: Settings, sizes: ClassSizes) -> Model:
+def fit_model(
+    vectors: DataFrame, family: Family, settings: Settings, sizes: ClassSizes, seed: int = SEED
+) -> Model:
     """Fit one setting on ``vectors``, whose rows per class are ``sizes``."""
     if not sizes:
         raise ValueError(f"There are no rows to fit a {family.title} on")
     balanced = settings.get("class_weight") == "balanced"
-    draw = F.pmod(shuffle_key(ID, f"early stopping:{SEED}"), F.lit(HELD_BACK_ONE_IN))
+    draw = F.pmod(shuffle_key(ID, f"early stopping:{seed}"), F.lit(HELD_BACK_ONE_IN))
     rows = vectors.withColumns(
         {WEIGHT: balanced_weight(sizes) if balanced else F.lit(1.0), HELD_BACK: draw == 0}
     )
     logger.info("Fitting %s with %s on %d rows", family.title, settings, sum(sizes.values()))
     estimator = family.estimator(settings, sum(sizes.values()))
-    if isinstance(estimator, DecisionTreeClassifier):
-        # Declaring two classes saves the tree a scan, and keeps both when the rows hold only one.
-        rows = rows.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    if estimator.hasParam("seed"):
+        estimator.setSeed(seed)
     return estimator.setFeaturesCol(FEATURES).setLabelCol(LABEL).setWeightCol(WEIGHT).fit(rows)
 
 

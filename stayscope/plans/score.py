@@ -1,6 +1,6 @@
 """Publish a model that has seen the whole history, and score incoming bookings with it."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
@@ -8,19 +8,25 @@ from stayscope.models.classifier import BUNDLE, Classifier
 from stayscope.models.families import Family, Settings
 from stayscope.models.training import TrainingSet
 from stayscope.operators.cleaning import clean_new_bookings, delivered_once
+from stayscope.plans.model_run import STANDARD_OPTIONS, RunOptions
 from stayscope.plans.prepare import prepare
 from stayscope.schema import SPARSE_CANDIDATES
 from stayscope.sources.sinks import write_table
 
 
 def publish_model(
-    raw: DataFrame, family: Family, output: str, settings: Settings | None = None
+    raw: DataFrame,
+    family: Family,
+    output: str,
+    settings: Settings | None = None,
+    options: RunOptions = STANDARD_OPTIONS,
 ) -> str:
     """Fit on the standard columns of all prepared rows, and return the saved bundle's path."""
     prepared, bundle = prepare(raw, output), f"{output}/{BUNDLE}"
-    training = TrainingSet.of(prepared.rows.drop(*SPARSE_CANDIDATES))
-    classifier = Classifier.fit(training, family, settings, {"preparation": asdict(prepared.notes)})
-    classifier.save(raw.sparkSession, bundle)
+    training = TrainingSet.of(prepared.rows.drop(*SPARSE_CANDIDATES), options.recipe)
+    notes = {"preparation": asdict(prepared.notes)}
+    classifier = Classifier.fit(replace(training, seed=options.seed), family, settings, notes)
+    replace(classifier, threshold=options.threshold).save(raw.sparkSession, bundle)
     return bundle
 
 

@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stayscope.functions.values import fingerprint
+
 MAX_COLLECTED_ROWS = 100_000
 
 
@@ -27,6 +30,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def table_digest(df: DataFrame) -> str:
+    """Digest all values of a table, whatever the order of its rows and columns."""
+    row_hash = F.xxhash64(fingerprint(df, sorted(df.columns))).cast("decimal(20)")
+    return "{} rows, digest {}".format(*df.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def collect_small(df: DataFrame, what: str, at_most: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a summary that should be small, and fail before running out of memory if it isn't."""
     rows = df.limit(at_most + 1).collect()

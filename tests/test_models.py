@@ -1,11 +1,14 @@
 """The four model families: optimality, invariants, held-out accuracy, bundles and searches."""
 
+import time
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayscope.concurrency import Allowance, run_together
 from stayscope.features.preprocessor import FEATURES
 from stayscope.models.classifier import Classifier
 from stayscope.models.families import (
@@ -16,7 +19,7 @@ from stayscope.models.families import (
     RANDOM_FOREST,
 )
 from stayscope.models.search import CrossValidation, search
-from stayscope.models.training import TrainingSet
+from stayscope.models.training import TrainingSet, fit_model
 from stayscope.operators.sampling import FOLD
 from stayscope.operators.scores import SCORE, TRUTH
 from stayscope.queries import inputs, modelling, tuning
@@ -95,11 +98,13 @@ def test_a_leaf_scores_its_weighted_share_of_cancellations(spark, awkward_dir):
     assert pairwise_auc(frame[LABEL], frame[SCORE]) > 0.8
 
 
-def test_sibling_leaves_that_favour_one_class_keep_their_own_scores(spark):
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_sibling_leaves_that_favour_one_class_keep_their_own_scores(spark, criterion):
     rows = spark.range(20).selectExpr(
         f"id AS {ID}", f"bigint(id = 0 OR id > 15) AS {LABEL}", "id DIV 10 AS x"
     )
-    tree = Classifier.fit(TrainingSet.of(rows), DECISION_TREE, {"class_weight": "none"})
+    settings = {"criterion": criterion, "class_weight": "none"}
+    tree = Classifier.fit(TrainingSet.of(rows), DECISION_TREE, settings)
     scores = rows_by(tree.score(rows), ID)
     assert (scores[0][SCORE], scores[19][SCORE]) == pytest.approx((0.1, 0.4))
 
@@ -171,13 +176,74 @@ def test_customary_spellings_of_settings_are_understood():
 
 @pytest.mark.parametrize(
     ("narrowed", "complaint"),
-    [({"splitter": ["random"]}, "does not support splitter"), ({"criterion": ["x"]}, "one of")],
+    [
+        ({"splitter": ["random"]}, "does not support splitter"),
+        ({"criterion": ["x"]}, "one of"),
+        ({"min_samples_split": [2, 41]}, "41 exceeds twice every leaf minimum"),
+    ],
 )
 def test_a_setting_that_would_be_ignored_is_refused(narrowed, complaint):
     with pytest.raises(ValueError, match=complaint):
         DECISION_TREE.candidates(narrowed)
 
 
+def test_a_split_minimum_is_accepted_where_the_leaf_minimum_implies_it():
+    assert DECISION_TREE.settings({"min_samples_split": 10})["min_samples_split"] == 10
+    with pytest.raises(ValueError, match="up to twice min_samples_leaf"):
+        DECISION_TREE.settings({"min_samples_split": 11})
+    assert {drawn["min_samples_split"] for drawn in RANDOM_FOREST.candidates()} == {2, 5, 10}
+
+
+def test_a_stopped_search_refits_only_its_missing_trials(prepared_rows, tmp_path, monkeypatch):
+    validation, fitted = CrossValidation.of(prepared_rows, fold_count=2), []
+    candidates = [{"max_depth": 1}, {"max_depth": 2}, {"max_depth": 2, "min_samples_split": 3}]
+
+    def fit_but_stop_once(vectors, family, settings, *rest):
+        fitted.append(settings["max_depth"])
+        if settings["max_depth"] == 2 and fitted.count(2) == 2:
+            raise InterruptedError
+        return fit_model(vectors, family, settings, *rest)
+
+    monkeypatch.setattr("stayscope.models.search.fit_model", fit_but_stop_once)
+    with pytest.raises(InterruptedError):
+        search(validation, DECISION_TREE, candidates, str(tmp_path))
+    resumed = search(validation, DECISION_TREE, candidates, str(tmp_path))
+    assert sorted(fitted) == [1, 1, 2, 2, 2]
+    assert [row.rank_test_score for row in sorted(resumed.results.collect())] == [3, 1, 1]
+    other_rows = replace(validation, signature="other rows")
+    search(other_rows, DECISION_TREE, candidates[:1], str(tmp_path))
+    assert fitted.count(1) == 4
+
+
+def test_large_models_wait_for_each_other(spark):
+    memory, in_flight, loads = Allowance(10), [], []
+
+    def fit(size):
+        with memory.taking(size):
+            in_flight.append(size)
+            loads.append(list(in_flight))
+            time.sleep(0.05)
+            in_flight.remove(size)
+
+    run_together(spark, [partial(fit, size) for size in (6, 50, 6, 3, 1)])
+    assert len(loads) == 5 and all(sum(load) <= 10 or load == [50] for load in loads)
+    deep = RANDOM_FOREST.settings({"n_estimators": 500, "max_depth": 30, "min_samples_leaf": 1})
+    assert most_nodes(deep, 9999) == 500 * 20_000
+
+
+def test_forest_and_boosting_searches_spell_out_their_settings(spark, small_dir):
+    small_forest = {"n_estimators": [3], "max_depth": [3], "max_features": [0.5]}
+    searches = [
+        partial(tuning.forest_random_search, narrowed=small_forest),
+        partial(tuning.boosting_random_search, narrowed={"max_iter": [2], "max_depth": [None]}),
+    ]
+    results = run_together(spark, [partial(each, spark, small_dir, draws=1) for each in searches])
+    forest, booster = (result.first() for result in results)
+    assert (forest.n_estimators, forest.max_features, forest.rank_test_score) == (3, "0.5", 1)
+    assert (booster.max_depth, booster.l2_regularization) == (None, 0)
+    assert min(forest.mean_test_score, booster.mean_test_score) > 0.65
+
+
 def test_fold_scores_are_those_of_separate_fits(prepared_rows):
     validation = CrossValidation.of(prepared_rows, fold_count=2)
     candidates = [{"max_depth": 1}, {"max_depth": 4}]
