@@ -12,6 +12,13 @@ from tests.awkward_tables import write_awkward_tables
 from tests.support import force_large_input_paths
 
 
+def sample_folder(name: str) -> str:
+    """Find one of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = local_session(cores=4, checkpoints=str(tmp_path_factory.mktemp("checkpoints")))
@@ -22,13 +29,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The sample tables with two thousand bookings."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """The sample tables with twenty thousand bookings, enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
