@@ -32,6 +32,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias(ROW))
 
 
+def other_columns_hash() -> Column:
+    """Order wrapped rows that have the same key, so that a choice among them is repeatable."""
+    return F.xxhash64(F.to_json(F.col(ROW).dropFields(TEXT)))
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Compute a step into a table in the shared folder, and release the shuffles behind it.
 

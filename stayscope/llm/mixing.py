@@ -20,7 +20,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, document_key, keyed_rows, staged
+from stayscope.llm.corpus import (
+    DOC,
+    DOC_ID,
+    ROW,
+    TEXT,
+    document_key,
+    keyed_rows,
+    other_columns_hash,
+    staged,
+)
 from stayscope.operators.ordering import totals_by_range
 from stayscope.operators.ranges import RANGE, Ranges
 from stayscope.sources.tables import collect_small, local_table
@@ -224,8 +233,7 @@ def _repeated(docs: DataFrame, source: str, wanted: DataFrame) -> DataFrame:
     """Share the ``times`` that a document is wanted among the ``rows`` that hold it."""
     rows = keyed_rows(docs).select(F.struct(DOC, _name_of(F.col(ROW)[source])).alias("key"), ROW)
     joined = rows.join(wanted.select(F.struct(DOC, "source").alias("key"), "times", "rows"), "key")
-    contents = F.when(F.col("rows") > 1, F.xxhash64(F.to_json(ROW)))
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(contents))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(other_columns_hash()))
     share = F.expr("int((times + rows - turn) div rows)")
     repeated = joined.withColumn("turn", turn).select(ROW, F.explode(F.array_repeat("turn", share)))
     return repeated.select(f"{ROW}.*")

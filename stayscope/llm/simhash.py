@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stayscope.llm.components import connected_components
-from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, document_key, keyed_rows, staged, utf8
+from stayscope.llm.corpus import (
+    DOC,
+    DOC_ID,
+    ROW,
+    TEXT,
+    document_key,
+    keyed_rows,
+    other_columns_hash,
+    staged,
+    utf8,
+)
 from stayscope.operators.joins import attach
 from stayscope.sources.scratch import materialize
 
@@ -122,7 +132,7 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, radius, BUCKET_SIZE)
     nulls_last = F.struct(F.isnull(f"{DOC}.{DOC_ID}").alias("unnamed"), DOC)
     keepers = grouped.groupBy("root").agg(F.min(nulls_last)[DOC].alias(DOC))
-    copy = F.row_number().over(Window.partitionBy(DOC).orderBy(F.xxhash64(F.to_json(ROW))))
+    copy = F.row_number().over(Window.partitionBy(DOC).orderBy(other_columns_hash()))
     single_rows = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
     return single_rows.join(keepers, DOC, "left_semi").select(f"{ROW}.*")
 

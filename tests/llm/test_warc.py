@@ -19,7 +19,7 @@ SMALL_FILES = ArchiveLayout(shard_bytes=100_000, file_bytes=4000)
 # Made-up pages. Some try to break out of their header or record.
 PAGES = [
     *((n, f"http://example.org/{n}", prose(n % 50)) for n in range(150)),
-    (200, "http://example.org/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
+    (200, "http://a.test/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
     (201, None, None),
     (202, "", ""),
     (203, "http://example.org/é", prose(1, 40_000)),
