@@ -1,18 +1,23 @@
 """Turn the documents of a data folder into packed training sequences.
 
 Every stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
-kept. All but the last return the columns of the documents.
+kept. All but the last return the columns of the documents. As a job, it is started with::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm import recipe
 from stayscope.llm.corpus import TEXT, staged
 from stayscope.llm.mixing import Mix
-from stayscope.llm.packing import pack_documents
+from stayscope.llm.packing import assemble_sequences, pack_documents
 from stayscope.llm.simhash import drop_near_duplicates
 from stayscope.llm.suffix_dedup import remove_repeats
+from stayscope.session import cluster_session
 from stayscope.sources.tables import read_table
 
 
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = staged(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write one Parquet row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(cluster_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
