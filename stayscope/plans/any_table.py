@@ -1,7 +1,6 @@
 """Train a classifier on any labelled CSV table, without the cleaning rules for bookings."""
 
 from collections.abc import Collection
-from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame

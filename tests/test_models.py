@@ -17,6 +17,7 @@ from stayscope.models.families import (
     GRADIENT_BOOSTING,
     LOGISTIC_REGRESSION,
     RANDOM_FOREST,
+    most_nodes,
 )
 from stayscope.models.search import CrossValidation, search
 from stayscope.models.training import TrainingSet, fit_model

@@ -180,7 +180,8 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
         ("flag", "boolean"),
         ("name", "string"),
     ]
-    assert df.orderBy("count").collect()[1:] == [(1, None, None, False, 'a "b"')] * len(MISSING_TOKENS)
+    with_gaps = df.where("count = 1").collect()
+    assert with_gaps == [(1, None, None, False, 'a "b"')] * len(MISSING_TOKENS)
 
 
 def test_names_that_collide_are_an_error(spark):
