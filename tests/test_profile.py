@@ -35,7 +35,7 @@ def test_values_are_counted_in_their_own_type_and_ties_go_to_the_first_text(spar
     facts = rows_by(profile.column_facts(Frequencies.of(df)), COLUMN)
     assert facts["big"].unique_count == 5
     modes = {name: (row.top_value, row.top_frequency) for name, row in facts.items()}
-    assert (modes["text"], modes["flag"], modes["none"]) == (("a", 2), ("true", 4), ("nan", 0))
+    assert (modes["text"], modes["flag"], modes["none"]) == (("a", 2), ("True", 4), ("nan", 0))
 
 
 def test_histograms_skip_infinity_close_the_last_bin_and_widen_a_constant(spark):
