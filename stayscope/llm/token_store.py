@@ -12,7 +12,6 @@ Documents are range-sorted by id, and each range is tokenized and written by one
 """
 
 import hashlib
-import math
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -62,14 +61,14 @@ class StoreLayout:
         shard_bytes: The bytes of text that go into one file, roughly.
         dictionary_bytes: The size of the dictionary.
         sample_documents: The most documents that the dictionary is trained on.
-        sample_characters: The most characters that it sees of each.
+        short_bytes: The longest text that is drawn for that; longer ones gain little from it.
         level: The zstandard level.
     """
 
     shard_bytes: int = 32 * 2**20
     dictionary_bytes: int = 2**16
-    sample_documents: int = 2000
-    sample_characters: int = 2000
+    sample_documents: int = 1000
+    short_bytes: int = 8192
     level: int = 3
 
 
@@ -88,7 +87,7 @@ def write_tokens(
     sizes = staged(texts.select(*_KEYS, (F.octet_length(TEXT) + _ENTRY.itemsize).alias("size")))
     encoder = Encoder(vocabulary)
     id_bytes = 2 if encoder.largest_id < 2**16 else 4
-    dictionary = _train_dictionary(_sample(texts, sizes.count(), layout), encoder, id_bytes, layout)
+    dictionary = _train_dictionary(_sample(texts, sizes, layout), encoder, id_bytes, layout)
     with new_file(folder, DICTIONARY) as file:
         file.write(dictionary)
     ranges = shard_ranges(sizes, _KEYS, layout.shard_bytes)
@@ -131,13 +130,13 @@ def read_tokens(
     )
 
 
-def _sample(texts: DataFrame, count: int, layout: StoreLayout) -> pa.Array:
-    """Collect the beginnings of the documents whose keys hash lowest."""
-    draw = F.xxhash64(*_KEYS)
-    one_in = max(math.floor(count / (2 * layout.sample_documents + 100)), 1)
-    thinned = texts.where(F.pmod(draw, F.lit(one_in)) == 0)
-    short = thinned.select(draw.alias("draw"), F.left(TEXT, F.lit(layout.sample_characters)))
-    return short.orderBy("draw").limit(layout.sample_documents).toArrow()[1].combine_chunks()
+def _sample(texts: DataFrame, sizes: DataFrame, layout: StoreLayout) -> pa.Array:
+    """Collect the short documents whose keys hash lowest."""
+    count = sizes.where(F.col("size") <= layout.short_bytes + _ENTRY.itemsize).count()
+    draw, one_in = F.xxhash64(*_KEYS), max(count // (2 * layout.sample_documents + 100), 1)
+    short = texts.where(F.octet_length(TEXT) <= layout.short_bytes)
+    drawn = short.where(draw % one_in == 0).orderBy(draw).limit(layout.sample_documents)
+    return drawn.toArrow()[TEXT].combine_chunks()
 
 
 def _train_dictionary(
