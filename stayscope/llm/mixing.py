@@ -104,7 +104,8 @@ class Mix:
         """Aim at ``budget_share`` of the corpus's ``size``, by default its words.
 
         ``weights`` maps sources to weights, and others get none. It can also be a function of the
-        list of sources, which is in code point order with null last.
+        list of sources, which is in code point order with null last. Sources are named kinds of
+        text, so more than 100,000 of them are taken for a mistake and refused.
         """
         measured = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
         sized = staged(docs.select(document_key(), _name_of(F.col(source)), measured.alias("size")))

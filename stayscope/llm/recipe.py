@@ -16,6 +16,7 @@ from stayscope.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+# To need the fewest sequences, document slots and attention cost only steer the choice here.
 SEQUENCE = Capacity(tokens=1024)
 HELD_OUT_ONE_IN = 5
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm.bloom_cascade import KEY, BloomCascade
+from stayscope.llm.corpus import staged
 from stayscope.sources.scratch import materialize
 from stayscope.sources.tables import collect_small
 
@@ -20,6 +21,8 @@ ALLOW = "allow"
 BLOCK = "block"
 # The distinct combinations of a rule's number of host labels and its path's length.
 MAX_RULE_SHAPES = 10_000
+# A cascade of this many rules takes about 10 MB. A longer list is applied in several passes.
+RULES_PER_PASS = 2_000_000
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -69,21 +72,33 @@ def _judged(pages: DataFrame, rules: DataFrame, url: str, default: str) -> DataF
         _lower_ascii(F.regexp_extract(address, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(address, _HOST_AND_PATH, 2).alias("path"),
     )
-    cuts = _cuts(shapes)
-    universe = parsed.select(F.explode(cuts).alias(KEY))
-    is_rule = BloomCascade.of(listed, universe, pages.count() * len(shapes))
-    blocks = BloomCascade.of(listed.where("blocks"), listed, listed.count())
-
-    fitting = F.filter(cuts, lambda cut: is_rule.contains(cut))
-    ranked = F.transform(
-        fitting,
-        lambda cut: F.struct(
-            F.length(cut), F.length(F.substring_index(cut, "/", 1)), cut.alias(KEY)
-        ),
-    )
-    decided = parsed.withColumn("rule", F.array_max(ranked)[KEY])
-    verdict = F.when(F.isnull("rule"), default).when(blocks.contains(F.col("rule")), BLOCK)
-    return decided.withColumn("verdict", verdict.otherwise(ALLOW))
+    cuts, cut_count = _cuts(shapes), pages.count() * len(shapes)
+    passes = listed.count() // RULES_PER_PASS + 1
+    judged = parsed.withColumn("best", F.lit(None))
+    for number in range(passes):
+        judged = staged(judged) if number else judged
+        some = listed.where(F.pmod(F.xxhash64(KEY), F.lit(passes)) == number)
+        found = _best_rule(some, judged.select(F.explode(cuts).alias(KEY)), cuts, cut_count)
+        judged = judged.withColumn("best", F.greatest("best", found))
+    best = F.col("best")
+    verdict = F.when(best["blocks"], BLOCK).when(best.isNotNull(), ALLOW).otherwise(default)
+    return judged.select(*parsed.columns, best[KEY].alias("rule"), verdict.alias("verdict"))
+
+
+def _best_rule(rules: DataFrame, universe: DataFrame, cuts: Column, cut_count: int) -> Column:
+    """Give the longest of a row's cuts that is a rule, as a struct that sorts by precedence."""
+    is_rule = BloomCascade.of(rules, universe, cut_count)
+    blocks = BloomCascade.of(rules.where("blocks"), rules, rules.count())
+
+    def described(rule: Column) -> Column:
+        return F.struct(
+            F.length(rule).alias("length"),
+            F.length(F.substring_index(rule, "/", 1)).alias("host_length"),
+            rule.alias(KEY),
+            blocks.contains(rule).alias("blocks"),
+        )
+
+    return F.array_max(F.transform(F.filter(cuts, lambda cut: is_rule.contains(cut)), described))
 
 
 def _lower_ascii(text: Column | str) -> Column:

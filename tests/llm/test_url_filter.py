@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from stayscope.llm import queries, recipe
+from stayscope.llm import queries, recipe, url_filter
 from stayscope.llm.bloom_cascade import BloomCascade
 from stayscope.llm.queries_sql import URL_VERDICTS_SQL
 from stayscope.llm.url_filter import judge_urls, keep_allowed, rule_table
@@ -49,7 +49,9 @@ def test_odd_urls_get_their_defined_verdicts(spark):
     assert found == {(url, *expected): 2 for url, expected in cases.items()}
 
 
-def test_many_rules_agree_with_trying_each(spark):
+@pytest.mark.parametrize("rules_per_pass", [1000, 25])
+def test_many_rules_agree_with_trying_each(spark, monkeypatch, rules_per_pass):
+    monkeypatch.setattr(url_filter, "RULES_PER_PASS", rules_per_pass)
     hosts = [".".join(labels) for n in (1, 2, 3) for labels in product(["a", "b", "ab"], repeat=n)]
     places = list(product(hosts, ["", "/", "/a", "/a/", "/a/b", "/b"]))
     rules = [(["allow", "block"][n % 2], *place) for n, place in enumerate(places[::5])]
