@@ -27,8 +27,7 @@ BLOCK_QUERIES = 8192
 MAX_NUMBERS = 2**22
 
 _QUERIES_AT_ONCE = 256
-_FAST_GROWTH = 2.0
-_SLOW_GROWTH = 1.15
+_SLOWEST_GROWTH, _FASTEST_GROWTH = 1.15, 16.0
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
@@ -127,8 +126,8 @@ class CollisionIndex:
                 if last <= radii[query] or frequent.all():
                     active.remove(query)
                     continue
-                is_far = collisions[query].max() * _FAST_GROWTH < threshold
-                radii[query] = min(radii[query] * (_FAST_GROWTH if is_far else _SLOW_GROWTH), last)
+                growth = _growth(collisions[query], count, threshold)
+                radii[query] = min(radii[query] * growth, last)
         return best
 
     def _project(self, vectors: np.ndarray) -> np.ndarray:
@@ -158,6 +157,16 @@ class CollisionIndex:
         return _nearest([best, (self._ids[rows], distances)], count)
 
 
+def _growth(collisions: np.ndarray, count: int, threshold: int) -> float:
+    """Widen by what the last of ``count`` neighbours, beside the query itself, still lacks.
+
+    Collisions grow no faster than the radius, so this hardly overshoots.
+    """
+    place = max(len(collisions) - count - 1, 0)
+    lacking = threshold / max(np.partition(collisions, place)[place], 1)
+    return min(max(lacking, _SLOWEST_GROWTH), _FASTEST_GROWTH)
+
+
 def _nearest(found: list[tuple], count: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge lists of ids and distances into the ``count`` nearest distinct ids."""
     ids, distances = map(np.concatenate, zip(*found))
