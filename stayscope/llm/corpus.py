@@ -22,9 +22,11 @@ def utf8(text: Column | str) -> Column:
 def document_key() -> Column:
     """Identify a document by its id and a hash of its text, so ids may be null or repeated.
 
-    Structs compare equal where both hold null, so a plain join on this key is null-safe.
+    Structs compare equal where both hold null, so a plain join on this key is null-safe. It has
+    the type that it would be read back with, or a join would cast it and shuffle once more.
     """
-    return F.struct(DOC_ID, F.xxhash64(utf8(TEXT)).alias("text_hash")).alias(DOC)
+    key = F.struct(DOC_ID, F.xxhash64(utf8(TEXT)))
+    return key.cast(f"struct<{DOC_ID}: bigint, text_hash: bigint>").alias(DOC)
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

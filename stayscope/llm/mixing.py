@@ -232,8 +232,13 @@ def _shuffled_streams(sized: DataFrame, most_rows: int, seed: int) -> DataFrame:
 
 def _repeated(docs: DataFrame, source: str, wanted: DataFrame) -> DataFrame:
     """Share the ``times`` that a document is wanted among the ``rows`` that hold it."""
-    rows = keyed_rows(docs).select(F.struct(DOC, _name_of(F.col(ROW)[source])).alias("key"), ROW)
-    joined = rows.join(wanted.select(F.struct(DOC, "source").alias("key"), "times", "rows"), "key")
+
+    def key(name: Column) -> Column:
+        fields = F.struct(f"{DOC}.{DOC_ID}", f"{DOC}.text_hash", name)
+        return fields.cast("struct<id: bigint, text_hash: bigint, source: string>").alias("key")
+
+    rows = keyed_rows(docs).select(key(F.col(ROW)[source]), ROW)
+    joined = rows.join(wanted.select(key(F.col("source")), "times", "rows"), "key")
     turn = F.row_number().over(Window.partitionBy("key").orderBy(other_columns_hash()))
     share = F.expr("int((times + rows - turn) div rows)")
     repeated = joined.withColumn("turn", turn).select(ROW, F.explode(F.array_repeat("turn", share)))
