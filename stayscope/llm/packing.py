@@ -25,6 +25,8 @@ from stayscope.llm.tokenizing import Encoder, Vocabulary, encodable
 
 # The most token slots, in expectation, that one shard's pieces would take without packing.
 SHARD_TOKENS = 2**25
+# Beyond this many shards, each task packs several in turn.
+MAX_TASKS = 65_536
 
 _PIECE_COLUMNS = f"{DOC_ID} long, piece int, start long, length long, ids binary"
 _SHARD = "_shard"
@@ -81,9 +83,11 @@ def pack_documents(
     most_pieces = F.ceil((F.octet_length(utf8(TEXT)) + 1) / capacity.longest_piece)
     slots = (docs.agg(F.sum(most_pieces)).first()[0] or 1) * capacity.longest_piece
     pieces = cut_pieces(docs, vocabulary, capacity.longest_piece)
+    shards = math.ceil(slots / shard_tokens)
     # Hashing the ids too spreads documents whose id is null or repeated.
-    shard = F.pmod(F.xxhash64(DOC_ID, "piece", "ids"), F.lit(math.ceil(slots / shard_tokens)))
-    dealt = pieces.select(DOC_ID, "piece", "start", "length", *carry, shard.alias(_SHARD))
+    shard = F.pmod(F.xxhash64(DOC_ID, "piece", "ids"), F.lit(shards)).cast("int").alias(_SHARD)
+    dealt = pieces.select(DOC_ID, "piece", "start", "length", *carry, shard)
+    dealt = dealt.repartitionById(min(shards, MAX_TASKS), _SHARD)
     placed = StructType(dealt.drop(_SHARD).schema.fields.copy())
     placed = placed.add("sequence_id", LongType()).add("offset", LongType())
     return dealt.groupBy(_SHARD).applyInArrow(lambda table: _pack_shard(table, capacity), placed)
