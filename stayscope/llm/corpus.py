@@ -1,15 +1,23 @@
 """What the corpus operators share: how rows are identified and how steps hand over results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.sources.scratch import new_folder
+from stayscope.operators.joins import attach
+from stayscope.operators.ordering import number_within
+from stayscope.sources.scratch import materialize, new_folder
 
 DOC_ID = "doc_id"
 TEXT = "text"
 # The columns of :func:`keyed_rows`.
 DOC = "doc"
 ROW = "row"
+# The column of :func:`with_copy_numbers`.
+COPY = "copy"
+# A key with more rows than this is crowded.
+MAX_ROWS_PER_KEY = 1000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,19 +27,56 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def document_key() -> Column:
-    """Identify a document by its id and a hash of its text, so ids may be null or repeated.
+def keyed_rows(docs: DataFrame, *derived: Column) -> DataFrame:
+    """Wrap each row in one struct beside its key, where no working column can clash with it.
+
+    The key is the id and a hash of the text, so ids may be null or repeated. A crowded key is
+    varied from copy to copy, so that a shuffle on the keys is even whatever the rows are.
 
-    Structs compare equal where both hold null, so a plain join on this key is null-safe. It has
+    Structs compare equal where both hold null, so a plain join on the key is null-safe. It has
     the type that it would be read back with, or a join would cast it and shuffle once more.
     """
-    key = F.struct(DOC_ID, F.xxhash64(utf8(TEXT)))
-    return key.cast(f"struct<{DOC_ID}: bigint, text_hash: bigint>").alias(DOC)
+    parts = {DOC_ID: F.col(DOC_ID).cast("long"), "text_hash": F.xxhash64(utf8(TEXT))}
+    named = (part.alias(name) for name, part in parts.items())
+    rows = docs.select(*named, F.struct("*").alias(ROW), *derived)
+    key = F.struct(DOC_ID, F.col("text_hash").bitwiseXOR(F.col(COPY)))
+    return with_copy_numbers(rows, list(parts), other_columns_hash()).select(
+        key.cast(f"struct<{DOC_ID}: bigint, text_hash: bigint>").alias(DOC),
+        *rows.drop(*parts).columns,
+    )
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Give each row's text beside a key like that of :func:`keyed_rows`."""
+    return keyed_rows(docs.select(DOC_ID, TEXT)).select(DOC, f"{ROW}.{TEXT}")
+
 
+def is_crowded(rows: DataFrame, key: str) -> bool:
+    """Tell whether any value of a column, null included, has too many rows for one task."""
+    return _crowded_keys(rows, [key]).count() > 0
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Wrap each row in one struct beside its key, where no working column can clash with it."""
-    return docs.select(document_key(), F.struct("*").alias(ROW))
+
+def with_copy_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Column | None = None
+) -> DataFrame:
+    """Number the rows of each crowded key from 0 by ``order``, and give all other rows 0.
+
+    The first key should be cheap to read: it alone usually shows that nothing is crowded, and
+    then the rows are neither stored nor shuffled. The numbers do not depend on the rows' layout.
+    """
+    unnumbered = rows.withColumn(COPY, F.lit(0).cast("long"))
+    if not is_crowded(rows, keys[0]):
+        return unnumbered
+    crowded = materialize(_crowded_keys(rows, keys))
+    if crowded.isEmpty():
+        return unnumbered
+    # Serial numbers could differ in a retried task, so they are stored before they are used.
+    stored = staged(rows.withColumn("serial", F.monotonically_increasing_id()))
+    narrow = stored.select(*keys, (F.lit(0) if order is None else order).alias("turn"), "serial")
+    places = number_within(attach(narrow, crowded, keys), keys, ["turn", "serial"], "place")
+    placed = stored.join(places.select("serial", "place"), "serial", "left")
+    copy = F.coalesce(F.col("place") - 1, F.lit(0)).alias(COPY)
+    return staged(placed.select(*rows.columns, copy))
 
 
 def other_columns_hash() -> Column:
@@ -53,3 +98,8 @@ def staged(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("rows"))
+    return counts.where(F.col("rows") > MAX_ROWS_PER_KEY).drop("rows")

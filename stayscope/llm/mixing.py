@@ -20,16 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.llm.corpus import (
-    DOC,
-    DOC_ID,
-    ROW,
-    TEXT,
-    document_key,
-    keyed_rows,
-    other_columns_hash,
-    staged,
-)
+from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, keyed_rows, other_columns_hash, staged
 from stayscope.operators.ordering import totals_by_range
 from stayscope.operators.ranges import RANGE, Ranges
 from stayscope.sources.tables import collect_small, local_table
@@ -76,14 +67,14 @@ class Mix:
     or one without words, gives an empty schedule.
 
     Attributes:
-        docs: The documents.
+        rows: The documents, each wrapped beside its key.
         source: The name of their source column.
         streams: One row per document, with its ``start`` in its source's shuffled stream.
         slots: The ``stream`` and ``block`` that fill each ``slot`` of the schedule.
         block_size: The words per slot; only a source's last block can have fewer.
     """
 
-    docs: DataFrame
+    rows: DataFrame
     source: str
     streams: DataFrame
     slots: DataFrame
@@ -108,7 +99,8 @@ class Mix:
         text, so more than 100,000 of them are taken for a mistake and refused.
         """
         measured = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
-        sized = staged(docs.select(document_key(), _name_of(F.col(source)), measured.alias("size")))
+        rows = keyed_rows(docs, _name_of(F.col(source)), measured.alias("size"))
+        sized = staged(rows.drop(ROW))
         totals = F.sum("size").alias("size"), F.count("*").alias("rows")
         found = collect_small(sized.groupBy("source").agg(*totals), "sources")
         found.sort(key=lambda row: (row.source is None, row.source))
@@ -124,7 +116,8 @@ class Mix:
         placed = _shuffled_streams(sized, max((row.rows for row in found), default=0), seed)
         streams = placed.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("name")))
         slots = _slots(docs.sparkSession, [-(-quota // block_size) for quota in quotas])
-        return cls(docs, source, staged(streams.drop("name")), staged(slots), block_size)
+        streams, slots = staged(streams.drop("name")), staged(slots)
+        return cls(rows.select(DOC, ROW), source, streams, slots, block_size)
 
     def schedule(self) -> DataFrame:
         """List the mix: at ``offset`` of ``slot`` come ``words`` words from ``first_word`` on."""
@@ -144,7 +137,7 @@ class Mix:
         times = F.expr("(2 * taken + size) div (2 * size)")
         taken = self._usage().where("taken > 0").groupBy(DOC, "source")
         wanted = taken.agg(F.sum(times).alias("times"), F.max("rows").alias("rows"))
-        return _repeated(self.docs, self.source, wanted)
+        return _repeated(self.rows, self.source, wanted)
 
     def _usage(self) -> DataFrame:
         facts = [DOC, "source", "copy", "rows", "size", "source_size", "target"]
@@ -230,14 +223,14 @@ def _shuffled_streams(sized: DataFrame, most_rows: int, seed: int) -> DataFrame:
     return summed.select(DOC, "source", "copy", "rows", "size", start)
 
 
-def _repeated(docs: DataFrame, source: str, wanted: DataFrame) -> DataFrame:
+def _repeated(keyed: DataFrame, source: str, wanted: DataFrame) -> DataFrame:
     """Share the ``times`` that a document is wanted among the ``rows`` that hold it."""
 
     def key(name: Column) -> Column:
         fields = F.struct(f"{DOC}.{DOC_ID}", f"{DOC}.text_hash", name)
         return fields.cast("struct<id: bigint, text_hash: bigint, source: string>").alias("key")
 
-    rows = keyed_rows(docs).select(key(F.col(ROW)[source]), ROW)
+    rows = keyed.select(key(F.col(ROW)[source]), ROW)
     joined = rows.join(wanted.select(key(F.col("source")), "times", "rows"), "key")
     turn = F.row_number().over(Window.partitionBy("key").orderBy(other_columns_hash()))
     share = F.expr("int((times + rows - turn) div rows)")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.values import is_finite
+from stayscope.llm.corpus import is_crowded, staged
 
 NEIGHBOURS = 10
 SHARD_ROWS = 16_384
@@ -74,15 +75,22 @@ def nearest_neighbours(
     ignored, and an empty table gives an empty result.
     """
     stored, asked = (_usable(df, id_column, vector_column) for df in (vectors, queries))
+    # The rows of an id stay together, so that one task settles them, unless they are too many.
+    split_ids = is_crowded(stored.select("id").union(asked.select("id")), "id")
+    if split_ids:
+        stored, asked = staged(stored.distinct()), staged(asked.distinct())
+    draw = F.xxhash64("id", "vector") if split_ids else F.xxhash64("id")
     shards, blocks = _part_count(stored, shard_rows), _part_count(asked, block_queries)
     cell = ["length", "shard", "block"]
-    stored = stored.withColumn("shard", _own_part(shards)).withColumn("block", _every_part(blocks))
-    asked = asked.withColumn("block", _own_part(blocks)).withColumn("shard", _every_part(shards))
+    stored = stored.withColumns({"shard": _own_part(draw, shards), "block": _every_part(blocks)})
+    asked = asked.withColumns({"block": _own_part(draw, blocks), "shard": _every_part(shards)})
     found = (
         stored.groupBy(*cell)
         .cogroup(asked.groupBy(*cell))
         .applyInArrow(lambda shard, block: _answer(shard, block, count, hashing), _FOUND_COLUMNS)
     )
+    if split_ids:
+        found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= count)
@@ -190,8 +198,8 @@ def _part_count(rows: DataFrame, rows_per_part: int) -> int:
     return max(math.ceil(count / rows_per_part), math.ceil((numbers or 1) / MAX_NUMBERS))
 
 
-def _own_part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+def _own_part(draw: Column, parts: int) -> Column:
+    return F.pmod(draw, F.lit(parts)).cast("int")
 
 
 def _every_part(parts: int) -> Column:

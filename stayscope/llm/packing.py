@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from stayscope.llm.batches import arrow_schema, batches_of, small_batches
-from stayscope.llm.corpus import DOC_ID, TEXT, utf8
+from stayscope.llm.corpus import DOC, DOC_ID, TEXT, keyed_texts, utf8
 from stayscope.llm.tokenizing import Encoder, Vocabulary, encodable
 
 # The most token slots, in expectation, that one shard's pieces would take without packing.
@@ -28,7 +28,7 @@ SHARD_TOKENS = 2**25
 # Beyond this many shards, each task packs several in turn.
 MAX_TASKS = 65_536
 
-_PIECE_COLUMNS = f"{DOC_ID} long, piece int, start long, length long, ids binary"
+_PIECE_COLUMNS = f"{DOC_ID} long, text_hash long, piece int, start long, length long, ids binary"
 _SHARD = "_shard"
 
 
@@ -84,8 +84,8 @@ def pack_documents(
     slots = (docs.agg(F.sum(most_pieces)).first()[0] or 1) * capacity.longest_piece
     pieces = cut_pieces(docs, vocabulary, capacity.longest_piece)
     shards = math.ceil(slots / shard_tokens)
-    # Hashing the ids too spreads documents whose id is null or repeated.
-    shard = F.pmod(F.xxhash64(DOC_ID, "piece", "ids"), F.lit(shards)).cast("int").alias(_SHARD)
+    draw = F.xxhash64(DOC_ID, "text_hash", "piece")
+    shard = F.pmod(draw, F.lit(shards)).cast("int").alias(_SHARD)
     dealt = pieces.select(DOC_ID, "piece", "start", "length", *carry, shard)
     dealt = dealt.repartitionById(min(shards, MAX_TASKS), _SHARD)
     placed = StructType(dealt.drop(_SHARD).schema.fields.copy())
@@ -98,9 +98,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, longest: int) -> DataFra
 
     ``start`` counts the document's ids before the piece, and ``ids`` holds the piece's as
     little-endian 32-bit numbers. A null or empty text is one piece with just the end id.
+    ``text_hash`` tells documents apart whose id is null or repeated.
     """
     cutting, schema = partial(_pieces, vocabulary, longest), arrow_schema(_PIECE_COLUMNS)
-    texts = docs.select(F.col(DOC_ID).cast("long").alias(DOC_ID), encodable(TEXT).alias(TEXT))
+    texts = keyed_texts(docs).select(f"{DOC}.*", encodable(TEXT).alias(TEXT))
     return texts.mapInArrow(lambda batches: batches_of(cutting(batches), schema), _PIECE_COLUMNS)
 
 
@@ -150,11 +151,12 @@ def _pieces(
     encoder = None
     for batch in small_batches(batches, TEXT):
         encoder = encoder or Encoder(vocabulary)
-        for doc_id, ids in zip(batch[DOC_ID].to_pylist(), encoder.encode(batch[TEXT])):
+        keys = zip(batch[DOC_ID].to_pylist(), batch["text_hash"].to_pylist())
+        for key, ids in zip(keys, encoder.encode(batch[TEXT])):
             first_end = (len(ids) - 1) % longest + 1
             for piece, end in enumerate(range(first_end, len(ids) + 1, longest)):
                 start = max(end - longest, 0)
-                yield doc_id, piece, start, end - start, ids[start:end].tobytes()
+                yield *key, piece, start, end - start, ids[start:end].tobytes()
 
 
 def _pack_shard(pieces: pa.Table, capacity: Capacity) -> pa.Table:

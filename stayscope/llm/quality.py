@@ -99,7 +99,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, label: str, at_most: in
     verdicts = labels.groupBy(DOC_ID).agg(F.min(label).alias("label"), F.max(label).alias("top"))
     usable = materialize(
         verdicts.where("label = top AND double(label) IN (0, 1)")
-        .join(docs.select(DOC_ID), DOC_ID, "left_semi")
+        .join(docs.select(DOC_ID).distinct(), DOC_ID, "left_semi")
         .select(DOC_ID, F.col("label").cast("double"))
     )
     draw = F.pmod(F.xxhash64(DOC_ID), F.lit(_DRAWS))

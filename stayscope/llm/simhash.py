@@ -24,7 +24,6 @@ from stayscope.llm.corpus import (
     DOC_ID,
     ROW,
     TEXT,
-    document_key,
     keyed_rows,
     other_columns_hash,
     staged,
@@ -111,7 +110,7 @@ def near_duplicate_groups(
     returned. A null id names no group, so ``component_id`` is null only if all its ids are.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    grouped = _grouped(docs, shingle_words, radius, bucket_size)
+    grouped = _grouped(keyed_rows(docs.select(DOC_ID, TEXT)), shingle_words, radius, bucket_size)
     shared = grouped.groupBy("root").agg(
         F.min(f"{DOC}.{DOC_ID}").alias("lowest"), F.count("*").alias("size")
     )
@@ -129,18 +128,19 @@ def drop_near_duplicates(
 
     It is a row with the group's smallest id, also where ids or whole rows are repeated.
     """
-    grouped = _grouped(docs, shingle_words, radius, BUCKET_SIZE)
+    rows = keyed_rows(docs)
+    grouped = _grouped(rows, shingle_words, radius, BUCKET_SIZE)
     nulls_last = F.struct(F.isnull(f"{DOC}.{DOC_ID}").alias("unnamed"), DOC)
     keepers = grouped.groupBy("root").agg(F.min(nulls_last)[DOC].alias(DOC))
     copy = F.row_number().over(Window.partitionBy(DOC).orderBy(other_columns_hash()))
-    single_rows = keyed_rows(docs).withColumn("copy", copy).where("copy = 1")
+    single_rows = rows.withColumn("copy", copy).where("copy = 1")
     return single_rows.join(keepers, DOC, "left_semi").select(f"{ROW}.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
+def _grouped(rows: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
     """Give each document's key, its fingerprint and the fingerprint that stands for its group."""
-    hashed = fingerprint(TEXT, shingle_words).alias("fingerprint")
-    fingerprints = staged(docs.select(document_key(), hashed))
+    hashed = fingerprint(f"{ROW}.{TEXT}", shingle_words).alias("fingerprint")
+    fingerprints = staged(rows.select(DOC, hashed))
     roots = connected_components(near_links(fingerprints, radius, bucket_size))
     rooted = attach(fingerprints, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

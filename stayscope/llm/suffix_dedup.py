@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stayscope.llm.anchors import core_length, find_anchors
 from stayscope.llm.batches import arrow_schema, batches_of, rows_of
-from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, document_key, keyed_rows, staged, utf8
+from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, keyed_rows, staged, utf8
 from stayscope.llm.suffix_sort import match_windows
 from stayscope.operators.ranges import RANGE, Ranges
 
@@ -82,7 +82,8 @@ def _with_cuts(
     if window < 1:
         raise ValueError("A repeat must have at least one byte")
     bucket_rows = max(bucket_bytes // window, 2)
-    texts = docs.select(document_key(), utf8(TEXT).alias(TEXT))
+    keyed = keyed_rows(docs)
+    texts = keyed.select(DOC, utf8(f"{ROW}.{TEXT}").alias(TEXT))
     suffixes = staged(_shared_suffixes(texts, window))
     after_forward = staged(_compared(suffixes, "forward", window, bucket_rows))
     after_backward = staged(_compared(after_forward, "backward", window, bucket_rows))
@@ -93,7 +94,7 @@ def _with_cuts(
         .groupBy(F.struct(DOC_ID, "text_hash").alias(DOC))
         .agg(F.collect_set(F.array("start", "end")).alias("spans"))
     )
-    rows = keyed_rows(docs).join(spans.hint("shuffle_hash"), DOC, "left")
+    rows = keyed.join(spans.hint("shuffle_hash"), DOC, "left")
     affected = F.when(F.isnotnull("spans"), utf8(f"{ROW}.{TEXT}"))
     return rows.select(ROW, _cut(affected, F.col("spans"), whole_characters).alias("cut"))
 

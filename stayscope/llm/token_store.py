@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayscope.llm.batches import arrow_schema, batches_of, rows_of, small_batches
-from stayscope.llm.corpus import DOC, DOC_ID, TEXT, document_key, staged
+from stayscope.llm.corpus import DOC, DOC_ID, TEXT, keyed_texts, staged
 from stayscope.llm.shards import (
     claim,
     commit,
@@ -83,7 +83,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     folder = claim(spark, folder)
-    texts = docs.select(document_key(), encodable(TEXT).alias(TEXT)).select(f"{DOC}.*", TEXT)
+    texts = keyed_texts(docs).select(f"{DOC}.*", encodable(TEXT).alias(TEXT))
     sizes = staged(texts.select(*_KEYS, (F.octet_length(TEXT) + _ENTRY.itemsize).alias("size")))
     encoder = Encoder(vocabulary)
     id_bytes = 2 if encoder.largest_id < 2**16 else 4

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm.batches import arrow_schema, batches_of, rows_of
-from stayscope.llm.corpus import staged, utf8
+from stayscope.llm.corpus import COPY, staged, utf8, with_copy_numbers
 from stayscope.llm.shards import (
     claim,
     commit,
@@ -47,7 +47,8 @@ from stayscope.sources import documents
 RESPONSE = "response"
 REVISIT = "revisit"
 
-_KEYS = ("page_id", "payload_hash", "url")
+_IDENTITY = ("page_id", "payload_hash", "url")
+_KEYS = (*_IDENTITY, COPY)
 _HEADER_BYTES = 500
 _MANIFEST_COLUMNS = (
     "shard int, file string, records long, size long, sha256 string, "
@@ -86,6 +87,7 @@ class _Page(NamedTuple):
     page_id: int | None
     payload_hash: bytes
     url: str | None
+    copy: int
     payload: bytes
     original: dict | None
 
@@ -106,6 +108,7 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
         utf8("html").alias("payload"),
     )
+    records = with_copy_numbers(records, _IDENTITY)
     outline = staged(records.select(*_KEYS, (F.length("payload") + _HEADER_BYTES).alias("size")))
     notes = _copy_notes(outline.where(F.col("size") >= layout.min_revisit_bytes + _HEADER_BYTES))
     in_order = (
@@ -158,7 +161,7 @@ def _page_records(pages: Iterator[_Page], layout: ArchiveLayout) -> Iterator[tup
             if page.original:
                 original = page.original
                 continue
-            repeat = next(repeats)
+            repeat = page.copy + next(repeats)
             is_original = repeat == 0 and original == {"page_id": page.page_id, "url": page.url}
             yield page, _page_record(page, repeat, None if is_original else original, layout)
 

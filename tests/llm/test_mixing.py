@@ -8,7 +8,7 @@ import pytest
 from stayscope.llm import queries, recipe
 from stayscope.llm.mixing import Mix, capped_targets
 from stayscope.sources.tables import local_table, read_table
-from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, words_of
+from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, prose, with_clashing_columns, words_of
 from tests.support import rows_by
 
 COLUMNS = "doc_id long, text string, source string"
@@ -62,7 +62,7 @@ def test_slots_follow_the_van_der_corput_sequence_and_hold_whole_blocks(mix):
 
 def test_whole_documents_are_repeated_as_often_as_they_are_taken(mix):
     mixed = mix.documents()
-    assert mixed.columns == mix.docs.columns
+    assert mixed.columns == ["doc_id", "text", "source", *CLASHING_NAMES]
     usage = mix.usage().where("size > 0").collect()
     expected = Counter({row.doc_id: math.floor(row.taken / row.size + 0.5) for row in usage})
     rows = [row[:3] for row in mixed.collect()]
