@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pytest
@@ -198,10 +199,11 @@ def test_a_split_minimum_is_accepted_where_the_leaf_minimum_implies_it():
 def test_a_stopped_search_refits_only_its_missing_trials(prepared_rows, tmp_path, monkeypatch):
     validation, fitted = CrossValidation.of(prepared_rows, fold_count=2), []
     candidates = [{"max_depth": 1}, {"max_depth": 2}, {"max_depth": 2, "min_samples_split": 3}]
+    deeper_fits = count(1)
 
     def fit_but_stop_once(vectors, family, settings, *rest):
         fitted.append(settings["max_depth"])
-        if settings["max_depth"] == 2 and fitted.count(2) == 2:
+        if settings["max_depth"] == 2 and next(deeper_fits) == 2:
             raise InterruptedError
         return fit_model(vectors, family, settings, *rest)
 
