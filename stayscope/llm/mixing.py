@@ -6,36 +6,40 @@ cumulative block counts, says which source fills each slot of the mix, and a slo
 its source says with which block. Every source gets exactly its target, and every stretch of the
 schedule has nearly the target proportions, so a training run may stop anywhere.
 
-Only the table of sources is collected. A slot's rank has a closed form, and a source's stream is
-summed in many ranges, so no task ever holds a whole source.
+Nothing but a few totals is collected, so there may be as many sources as documents. A slot's rank
+has a closed form, and a source's stream is summed in many ranges, so no task holds a whole source.
 """
 
-import json
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, keyed_rows, other_columns_hash, staged
-from stayscope.operators.ordering import totals_by_range
-from stayscope.operators.ranges import RANGE, Ranges
-from stayscope.sources.tables import collect_small, local_table
+from stayscope.operators.joins import attach
+from stayscope.operators.ordering import number_within, running_totals, totals_by_range
+from stayscope.operators.ranges import RANGE
+from stayscope.sources.scratch import materialize
+from stayscope.sources.tables import local_table
 
 BLOCK_SIZE = 2048
 MAX_EPOCHS = 3
 SEED = 42
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
 # A source's stream is summed in this many ranges, or more where each would exceed the row count.
 _FEWEST_RANGES = 256
 _ROWS_PER_RANGE = 500_000
 _DRAWS = 2**62
+# Sums of decimals do not depend on the order of their terms, so reruns agree. The type has a
+# decimal to spare, since Spark drops one when it subtracts two sums.
+_WEIGHT_DECIMALS = 12
+_WEIGHT_TYPE = f"decimal(30, {_WEIGHT_DECIMALS + 1})"
+# The points of a large source are dealt to tasks in runs.
+_POINTS_PER_RUN = 2**16
+_POINTS_PER_TASK = 2**20
 
 
 def word_count(text: Column | str = TEXT) -> Column:
@@ -43,19 +47,23 @@ def word_count(text: Column | str = TEXT) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: float
-) -> list[Fraction]:
-    """Share ``budget`` by weight, resharing what a source cannot supply within ``max_epochs``."""
-    if len(weights) != len(sizes) or min(weights, default=0) < 0 or min(budget, max_epochs) < 0:
-        raise ValueError("Give one weight per source; weights, budget and epochs can't be negative")
-    shares = {place: Fraction(weight) for place, weight in enumerate(weights) if weight}
-    targets, left, weight_left = [Fraction(0)] * len(sizes), Fraction(budget), sum(shares.values())
-    for place in sorted(shares, key=lambda place: sizes[place] / shares[place]):
-        fair = left * shares[place] / weight_left
-        targets[place] = min(fair, Fraction(max_epochs) * sizes[place])
-        left, weight_left = left - targets[place], weight_left - shares[place]
-    return targets
+def capped_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Add to a stored table of ``stream``, ``source_size`` and ``weight`` each row's ``target``.
+
+    ``budget`` is shared by weight, and what a source cannot supply within ``max_epochs`` is
+    reshared. Sources run dry in the order of their size per weight. Each one that does leaves more
+    per weight for those after it, so the highest such share along that order is the final one.
+    """
+    if min(budget, max_epochs) < 0 or not sources.where("weight < 0").isEmpty():
+        raise ValueError("Weights, budget and epochs can't be negative")
+    size, weight = F.col("source_size"), F.col("weight")
+    wanted = sources.where(weight > 0).withColumn("supply", size.cast("double") / weight)
+    summed = running_totals(wanted, [], ["supply", "stream"], ["source_size", "weight"])
+    left = float(budget) - (F.col("source_size_through") - size) * float(max_epochs)
+    weight_left = (F.col("weight_total") - F.col("weight_through")).cast("double") + weight
+    highest = F.max(F.array(left / weight_left, left, weight_left))
+    _, shared, among = summed.agg(highest).first()[0] or (0.0, 0.0, 1.0)
+    return sources.withColumn("target", F.least(weight * shared / among, size * float(max_epochs)))
 
 
 @dataclass(frozen=True)
@@ -94,29 +102,19 @@ class Mix:
     ) -> "Mix":
         """Aim at ``budget_share`` of the corpus's ``size``, by default its words.
 
-        ``weights`` maps sources to weights, and others get none. It can also be a function of the
-        list of sources, which is in code point order with null last. Sources are named kinds of
-        text, so more than 100,000 of them are taken for a mistake and refused.
+        ``weights`` maps sources to weights, which count to twelve decimals, and others get none. It
+        can also be a function of a struct column with a source's ``name``, ``size`` and ``rank``,
+        from 0 in code point order with null last. A null weight is 0.
         """
         measured = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
         rows = keyed_rows(docs, _name_of(F.col(source)), measured.alias("size"))
         sized = staged(rows.drop(ROW))
-        totals = F.sum("size").alias("size"), F.count("*").alias("rows")
-        found = collect_small(sized.groupBy("source").agg(*totals), "sources")
-        found.sort(key=lambda row: (row.source is None, row.source))
-        names, sizes = [row.source for row in found], [row.size for row in found]
-        shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-        targets = capped_targets(sizes, shares, Fraction(budget_share) * sum(sizes), max_epochs)
-        quotas = list(map(math.floor, targets))
-        facts = local_table(
-            docs.sparkSession,
-            zip(names, range(len(names)), sizes, map(float, targets), quotas),
-            "name string, stream int, source_size long, target double, quota long",
-        )
-        placed = _shuffled_streams(sized, max((row.rows for row in found), default=0), seed)
-        streams = placed.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("name")))
-        slots = _slots(docs.sparkSession, [-(-quota // block_size) for quota in quotas])
-        streams, slots = staged(streams.drop("name")), staged(slots)
+        sources = _weighted_sources(sized, weights)
+        total, most_rows = sources.agg(F.sum("source_size"), F.max("rows")).first()
+        targets = capped_targets(sources, budget_share * (total or 0), max_epochs)
+        quotas = targets.drop("rows", "weight").withColumn("quota", F.floor("target"))
+        streams = staged(attach(_shuffled_streams(sized, most_rows or 0, seed), quotas, ["source"]))
+        slots = staged(_slots(quotas, block_size))
         return cls(rows.select(DOC, ROW), source, streams, slots, block_size)
 
     def schedule(self) -> DataFrame:
@@ -171,27 +169,46 @@ def _name_of(source: Column) -> Column:
     return source.cast("string").alias("source")
 
 
-def _slots(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
+def _weighted_sources(sized: DataFrame, weights: Weights) -> DataFrame:
+    """Store each source's size, rows and weight, and its rank as the number of its ``stream``."""
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    )
+    nulls_last = totals.withColumn("unnamed", F.isnull("source"))
+    numbered = number_within(nulls_last, [], ["unnamed", "source"], "number")
+    sources = numbered.select(*totals.columns, (F.col("number") - 1).alias("stream"))
+    if callable(weights):
+        described = F.expr("struct(source AS name, source_size AS size, stream AS rank)")
+        weighted = sources.withColumn("weight", weights(described))
+    else:
+        listed = local_table(sized.sparkSession, weights.items(), "source string, weight double")
+        weighted = attach(sources, listed, ["source"], "left")
+    weight = F.round(F.coalesce("weight", F.lit(0)), _WEIGHT_DECIMALS).cast(_WEIGHT_TYPE)
+    return materialize(weighted.withColumn("weight", weight))
+
+
+def _slots(quotas: DataFrame, block_size: int) -> DataFrame:
     """Give every slot of the schedule its stream, and its rank there as the block to read.
 
     The first ``2 ** bits`` van der Corput points are the multiples of ``2 ** -bits``, each once.
-    So a stream that owns as many of these as it has ``blocks`` gets exactly that many slots. The
-    points that no stream owns are skipped.
+    So a stream that owns as many of these as its quota has blocks gets exactly that many slots.
+    The points that no stream owns are skipped.
     """
-    bounds = [0, *accumulate(blocks)]
-    bits = max(bounds[-1].bit_length(), 1)
-    mirrored = " | ".join(f"(((id >> {bit}) & 1) << {bits - 1 - bit})" for bit in range(bits))
-    points = spark.range(2**bits).selectExpr(f"{mirrored} AS point").where(f"point < {bounds[-1]}")
-    listed = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
-    low, high = F.get(listed, RANGE), F.get(listed, F.col(RANGE) + 1)
+    blocks = quotas.selectExpr("stream", f"(quota + {block_size - 1}) div {block_size} AS blocks")
+    total = blocks.agg(F.sum("blocks")).first()[0] or 0
+    bits = max(total.bit_length(), 1)
+    runs = F.expr(f"sequence(low, high - 1, {_POINTS_PER_RUN})")
+    points = F.expr(f"sequence(run, least(run + {_POINTS_PER_RUN}, high) - 1)")
     return (
-        Ranges.starting_at("point", bounds[1:-1])
-        .assign(points)
-        .select("point", F.col(RANGE).alias("stream"), low.alias("low"), high.alias("high"))
+        running_totals(blocks.where("blocks > 0"), [], ["stream"], ["blocks"])
+        .selectExpr("stream", "blocks_through - blocks AS low", "blocks_through AS high")
+        .withColumn("run", F.explode(runs))
+        .repartition(total // _POINTS_PER_TASK + 1, "run")
+        .withColumn("point", F.explode(points))
         .select(
             "stream",
             _earlier_points("low", "high", bits).alias("block"),
-            _earlier_points("0", str(bounds[-1]), bits).alias("slot"),
+            _earlier_points("0", str(total), bits).alias("slot"),
         )
     )
 

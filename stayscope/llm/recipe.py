@@ -1,13 +1,9 @@
 """The standard settings of a training corpus, which its queries and its pipeline share."""
 
-from collections.abc import Sequence
-from itertools import cycle, islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.llm.corpus import DOC_ID
-from stayscope.llm.mixing import Source
 from stayscope.llm.packing import Capacity
 from stayscope.llm.quality import QualityClassifier
 from stayscope.llm.tokenizing import Vocabulary
@@ -51,6 +47,6 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     return QualityClassifier.fit(docs, labels.where(~is_held_out()))
 
 
-def source_weights(sources: Sequence[Source]) -> list[int]:
+def source_weights(source: Column) -> Column:
     """Deal the standard weights to the sources in turn."""
-    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+    return F.get(F.lit(list(SOURCE_WEIGHTS)), (source["rank"] % len(SOURCE_WEIGHTS)).cast("int"))

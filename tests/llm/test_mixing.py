@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from stayscope.llm import queries, recipe
+from stayscope.llm import mixing, queries, recipe
 from stayscope.llm.mixing import Mix, capped_targets
 from stayscope.sources.tables import local_table, read_table
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, prose, with_clashing_columns, words_of
@@ -26,10 +28,53 @@ def mix(spark) -> Mix:
     return Mix.plan(docs, recipe.source_weights, block_size=16)
 
 
-def test_the_excess_of_capped_sources_is_reshared_until_none_is_above():
-    assert capped_targets([10, 90, 900], [5, 2, 1], 1000, 3) == [30, 270, 700]
-    assert capped_targets([400, 400, 0, 5], [3, 1, 5, 0], 800, 3) == [600, 200, 0, 0]
-    assert capped_targets([10, 20], [1, 1], 1000, 3) == [30, 60]
+def plain_targets(sizes: list[int], weights: list[int]) -> list[Fraction]:
+    """Share all words by weight, capping at three epochs and resharing until none is above."""
+    capped = set()
+    while True:
+        left = sum(sizes) - sum(3 * sizes[n] for n in capped)
+        share = Fraction(left, sum(weight for n, weight in enumerate(weights) if n not in capped))
+        targets = [3 * size if n in capped else share * weights[n] for n, size in enumerate(sizes)]
+        above = {n for n, size in enumerate(sizes) if targets[n] > 3 * size}
+        if not above:
+            return targets
+        capped |= above
+
+
+@pytest.mark.parametrize(
+    ("sizes", "weights", "budget", "expected"),
+    [
+        ([10, 90, 900], [5, 2, 1], 1000, [30, 270, 700]),
+        ([400, 400, 0, 5], [3, 1, 5, 0], 800, [600, 200, 0, 0]),
+        ([10, 20], [1, 1], 1000, [30, 60]),
+        ([10, 20], [0, 0], 30, [0, 0]),
+    ],
+)
+def test_the_excess_of_capped_sources_is_reshared(spark, sizes, weights, budget, expected):
+    rows = zip(range(len(sizes)), sizes, weights)
+    sources = local_table(spark, rows, "stream long, source_size long, weight double")
+    assert [row.target for row in sorted(capped_targets(sources, budget, 3).collect())] == expected
+
+
+def test_many_sources_are_planned_in_ranges_without_a_broadcast(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(mixing, "_POINTS_PER_RUN", 3)
+    names = [*sorted(f"{'aé🙂Ｚ'[n % 4]}{n}" for n in range(200)), None]
+    sizes = [n**3 % 97 for n in range(200)] + [5000]
+    rows = [(n, "w " * size, name) for n, (name, size) in enumerate(zip(names, sizes))]
+    planned = Mix.plan(local_table(spark, rows, COLUMNS), recipe.source_weights, block_size=16)
+    targets = plain_targets(sizes, [5, 2, 1] * 67)
+    usage = [(row.target, row.taken) for row in sorted(planned.usage().collect())]
+    assert usage == [(float(target), math.floor(target)) for target in targets]
+    slots = sorted(row.slot for row in planned.slots.collect())
+    assert slots == list(range(sum(math.ceil(taken / 16) for _, taken in usage)))
+
+
+def test_weights_may_follow_from_the_sizes_but_not_be_negative(spark):
+    docs = local_table(spark, [(0, "w " * 900, "a"), (1, "w " * 100, "b")], COLUMNS)
+    tempered = Mix.plan(docs, lambda source: F.sqrt(source["size"]) * 1e-13)
+    assert [row.target for row in sorted(tempered.usage().collect())] == pytest.approx([750, 250])
+    with pytest.raises(ValueError, match="negative"):
+        Mix.plan(docs, {"a": -1})
 
 
 def test_every_source_gets_its_target(mix):
