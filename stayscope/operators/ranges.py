@@ -47,11 +47,6 @@ class Ranges:
         as_json = F.array_distinct(F.transform(spaced, lambda key: F.to_json(key)))
         return cls(keys, sample.orderBy(_KEY).limit(2 * wanted).agg(as_json).first()[0])
 
-    @classmethod
-    def starting_at(cls, key: str, starts: Sequence[int]) -> "Ranges":
-        """Cut one numeric key at given ascending values."""
-        return cls([key], [json.dumps({key: start}) for start in starts])
-
     def __len__(self) -> int:
         return len(self.starts) + 1
 
