@@ -2,14 +2,19 @@
 
 Each hash table is the vectors sorted along one random projection. A vector collides with a query
 in a table if it lies in a window centred on the query. Widening the windows stands in for
-rehashing at a larger radius. Vectors that collide in enough tables are verified by their true
-distance, and the search ends once the radius has reached the last neighbour found.
+rehashing at a larger radius. At each radius the few vectors that collide most are verified by
+their true distance, until the radius has reached the last neighbour found. At that distance, all
+vectors that collide in enough tables are verified.
+
+A window is rounded outwards to whole pages of its table, which can only add collisions. It is
+then the difference of two stored bitmaps, and costs the same however wide it is.
 
 Vectors are hashed into shards of bounded size, copies of one vector included, and queries into
 blocks. One task indexes a shard and answers a block, and only its best few rows are merged.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -19,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.values import is_finite
+from stayscope.llm.bitmaps import memberships, prefix_bitmaps
 from stayscope.llm.corpus import is_crowded, staged
 
 NEIGHBOURS = 10
@@ -28,7 +34,11 @@ BLOCK_QUERIES = 8192
 MAX_NUMBERS = 2**22
 
 _QUERIES_AT_ONCE = 256
-_SLOWEST_GROWTH, _FASTEST_GROWTH = 1.15, 16.0
+# The index takes one bit per table, page and vector: 64 MB for a full shard.
+_PAGES = 256
+_FIRST_REACH_PAGES = 4
+_RADIUS_GROWTH = 4
+_LEADERS_PER_NEIGHBOUR = 8
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
@@ -97,82 +107,91 @@ def nearest_neighbours(
 
 
 class CollisionIndex:
-    """The vectors of one shard, sorted along each projection."""
+    """The vectors of one shard, sorted along each projection and cut into pages."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
         self._ids, self._vectors, self._hashing = ids, vectors, hashing
         random = np.random.default_rng(hashing.seed)
         self._directions = random.standard_normal((hashing.tables, vectors.shape[1]))
         projected = self._project(vectors)
-        order = np.argsort(projected, axis=1)
-        self._values = np.take_along_axis(projected, order, axis=1)
-        self._members = order.astype(np.min_scalar_type(len(ids))).ravel()
+        orders, page_rows = np.argsort(projected, axis=1), math.ceil(len(ids) / _PAGES)
+        firsts = np.arange(0, len(ids), page_rows)
+        lasts = np.minimum(firsts + page_rows, len(ids)) - 1
+        self._page_lows = np.take_along_axis(projected, orders[:, firsts], axis=1)
+        self._page_highs = np.take_along_axis(projected, orders[:, lasts], axis=1)
+        self._prefixes = prefix_bitmaps(orders, page_rows)
         self.verified = 0
 
     def search(self, own_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple]:
         """Give the ids and distances of each query's nearest vectors found."""
-        size, threshold = len(self._ids), self._hashing.threshold
-        centres = self._project(queries)
-        lows = highs = self._places(centres, "left")
-        radii = self._first_radii(centres, lows)
-        collisions = np.zeros((len(queries), size), np.int16)
+        centres, unseen = self._project(queries), self._ids != own_ids[:, None]
         best = [(self._ids[:0], np.empty(0))] * len(queries)
-        active = set(range(len(queries)))
-        while active:
-            reach = self._hashing.window * radii
-            wider = self._places(centres - reach, "left"), self._places(centres + reach, "right")
-            starts, ends = np.vstack([wider[0], highs]), np.vstack([lows, wider[1]])
-            lows, highs = wider
-            for query in sorted(active):
-                earlier = collisions[query] >= threshold
-                collisions[query] += self._count(starts[:, query], ends[:, query])
-                frequent = collisions[query] >= threshold
-                fresh = np.flatnonzero(frequent & ~earlier & (self._ids != own_ids[query]))
-                best[query] = self._verify(queries[query], fresh, best[query], count)
-                distances = best[query][1]
-                last = distances[-1] if len(distances) == count else np.inf
-                if last <= radii[query] or frequent.all():
-                    active.remove(query)
-                    continue
-                growth = _growth(collisions[query], count, threshold)
-                radii[query] = min(radii[query] * growth, last)
+        last_distances = np.full(len(queries), np.inf)
+
+        def verify(query: int, chosen: np.ndarray) -> None:
+            rows = np.flatnonzero(chosen & unseen[query])
+            unseen[query, rows] = False
+            distances = self._distances(queries[query], rows)
+            near = distances <= last_distances[query]
+            best[query] = _nearest([best[query], (self._ids[rows[near]], distances[near])], count)
+            if len(best[query][1]) == count:
+                last_distances[query] = best[query][1][-1]
+
+        radii, active = self._first_radii(centres), np.arange(len(queries))
+        while len(active):
+            for query, counts in zip(active, self._collisions(centres[:, active], radii[active])):
+                verify(query, _leaders(counts, _LEADERS_PER_NEIGHBOUR * count))
+            # A query that is still short of neighbours goes straight to windows without bounds.
+            active = np.flatnonzero((radii < last_distances) & np.isfinite(last_distances))
+            radii = np.minimum(radii * _RADIUS_GROWTH, last_distances)
+        threshold = self._hashing.threshold
+        for query, counts in enumerate(self._collisions(centres, last_distances)):
+            verify(query, counts >= threshold)
         return best
 
     def _project(self, vectors: np.ndarray) -> np.ndarray:
         return np.nan_to_num(self._directions @ vectors.T)
 
-    def _places(self, points: np.ndarray, side: str) -> np.ndarray:
-        """Look up one row of points per table, counting places through all tables."""
-        places = [np.searchsorted(*table, side) for table in zip(self._values, points)]
-        return np.array(places) + len(self._ids) * np.arange(len(places))[:, None]
-
-    def _first_radii(self, centres: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Start where a typical window holds one vector, and above the rounding of projections."""
-        values = self._values.ravel()
-        sides = [np.abs(values.take(places - back, mode="clip") - centres) for back in (0, 1)]
-        nearest = np.median(np.minimum(*sides), axis=0) / self._hashing.window
-        return nearest + 1e-9 * np.abs(centres).max(axis=0) + np.finfo(float).tiny
-
-    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        stretches = [self._members[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(stretches), minlength=len(self._ids)).astype(np.int16)
-
-    def _verify(self, query: np.ndarray, rows: np.ndarray, best: tuple, count: int) -> tuple:
-        if not len(rows):
-            return best
+    def _first_radii(self, centres: np.ndarray) -> np.ndarray:
+        """Start where a typical window reaches a few pages to each side."""
+        pages, last_page = _places(self._page_highs, centres, "left"), self._page_lows.shape[1] - 1
+        lows = np.take_along_axis(self._page_lows, np.maximum(pages - _FIRST_REACH_PAGES, 0), 1)
+        ends = np.minimum(pages + _FIRST_REACH_PAGES, last_page)
+        widths = np.take_along_axis(self._page_highs, ends, 1) - lows
+        return np.median(widths, axis=0) / (2 * self._hashing.window) + _rounding(centres)
+
+    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """Count, query by query, the tables in which each vector lies in the query's window."""
+        reach = self._hashing.window * radii + _rounding(centres)
+        starts = _places(self._page_highs, centres - reach, "left")
+        ends = _places(self._page_lows, centres + reach, "right")
+        tables = np.arange(self._hashing.tables)
+        for start, end in zip(starts.T, ends.T):
+            windows = self._prefixes[tables, end]
+            windows ^= self._prefixes[tables, start]
+            yield memberships(windows, len(self._ids))
+
+    def _distances(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         self.verified += len(rows)
-        distances = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
-        return _nearest([best, (self._ids[rows], distances)], count)
+        differences = self._vectors.take(rows, axis=0)
+        differences -= query
+        return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
 
-def _growth(collisions: np.ndarray, count: int, threshold: int) -> float:
-    """Widen by what the last of ``count`` neighbours, beside the query itself, still lacks.
+def _places(tables: np.ndarray, points: np.ndarray, side: str) -> np.ndarray:
+    """Look up one row of points in each sorted table."""
+    return np.array([np.searchsorted(table, row, side) for table, row in zip(tables, points)])
 
-    Collisions grow no faster than the radius, so this hardly overshoots.
-    """
-    place = max(len(collisions) - count - 1, 0)
-    lacking = threshold / max(np.partition(collisions, place)[place], 1)
-    return min(max(lacking, _SLOWEST_GROWTH), _FASTEST_GROWTH)
+
+def _rounding(centres: np.ndarray) -> np.ndarray:
+    """Give a positive margin by which the projections of equal vectors cannot differ."""
+    return 1e-9 * np.abs(centres).max(axis=0) + np.finfo(float).tiny
+
+
+def _leaders(collisions: np.ndarray, wanted: int) -> np.ndarray:
+    """Mark the ``wanted`` vectors that collide most, and all that tie with the last of them."""
+    with_at_most = np.cumsum(np.bincount(collisions))
+    return collisions >= int(np.searchsorted(with_at_most, len(collisions) - wanted, "right"))
 
 
 def _nearest(found: list[tuple], count: int) -> tuple[np.ndarray, np.ndarray]:

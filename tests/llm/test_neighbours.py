@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stayscope.llm import queries
+from stayscope.llm.bitmaps import memberships, prefix_bitmaps
 from stayscope.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours
 from stayscope.sources.tables import local_table, read_table
 from tests.llm.support import with_clashing_columns
@@ -51,6 +52,26 @@ def test_most_vectors_are_never_verified():
     assert index.verified < 0.05 * 20 * 10_000
 
 
+@pytest.mark.parametrize(("tables", "rows"), [(1, 1), (7, 64), (128, 1000), (300, 131)])
+def test_bitmaps_count_the_windows_that_hold_each_row(tables, rows):
+    random, page_rows = np.random.default_rng(0), 5
+    orders = np.array([random.permutation(rows) for _ in range(tables)])
+    prefixes = prefix_bitmaps(orders, page_rows)
+    starts, ends = np.sort(random.integers(prefixes.shape[1], size=(2, tables)), axis=0)
+    held = [order[a * page_rows : b * page_rows] for order, a, b in zip(orders, starts, ends)]
+    windows = prefixes[range(tables), starts] ^ prefixes[range(tables), ends]
+    assert (memberships(windows, rows) == np.bincount(np.concatenate(held), minlength=rows)).all()
+    assert (memberships(prefixes[:, -1], rows) == tables).all()
+
+
+def test_copies_that_fill_many_pages_are_found_in_order_of_id():
+    vectors = np.random.default_rng(0).normal(size=(3000, 8))
+    vectors[::3] = vectors[0]
+    index = CollisionIndex(np.arange(3000), vectors, Hashing())
+    ((ids, distances),) = index.search(np.array([6]), vectors[[6]], 4)
+    assert (ids.tolist(), distances.tolist()) == ([0, 3, 9, 12], [0, 0, 0, 0])
+
+
 def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), *((n, [1.0, 2.0]) for n in range(10, 60)), (11, [1.0, 2.0])]
