@@ -4,6 +4,8 @@ Every stage is a function of ``(spark, docs, sf_dir)`` that works on all that th
 kept. All but the last return the columns of the documents. As a job, it is started with::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
+
+With ``--stages FOLDER``, a job that was stopped goes on after the last stage that it finished.
 """
 
 from argparse import ArgumentParser
@@ -15,10 +17,11 @@ from stayscope.llm import recipe
 from stayscope.llm.corpus import TEXT, staged
 from stayscope.llm.mixing import Mix
 from stayscope.llm.packing import assemble_sequences, pack_documents
+from stayscope.llm.resuming import run_stages
 from stayscope.llm.simhash import drop_near_duplicates
 from stayscope.llm.suffix_dedup import remove_repeats
 from stayscope.session import cluster_session
-from stayscope.sources.tables import read_table
+from stayscope.sources.tables import read_table, table_digest
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,13 +71,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Do as :func:`run`, but keep the stages in ``folder`` and skip those that are finished there.
+
+    All are redone once documents or labels change. After a change of settings, take a new folder.
+    """
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    version = f"documents: {table_digest(docs)}; labels: {table_digest(labels)}"
+    return run_stages(docs, STAGES, sf_dir, folder, version)
+
+
 def main() -> None:
     """Run the pipeline and write one Parquet row per training sequence."""
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--stages", help="a folder for the stages' results, which a rerun keeps")
     options = parser.parse_args()
-    assemble_sequences(run(cluster_session(), options.data)).write.parquet(options.output)
+    spark, data = cluster_session(), options.data
+    pieces = resume(spark, data, options.stages) if options.stages else run(spark, data)
+    assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":
