@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from stayscope.llm.corpus import staged
+from stayscope.llm.resuming import REPORT, run_stages
 from stayscope.sources.tables import local_table, read_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -16,6 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import read_json_file
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -60,6 +62,37 @@ def test_a_whole_run_equals_its_stages(spark, small_dir, outputs):
     assert Counter(corpus_pipeline.run(spark, small_dir).collect()) == Counter(outputs[-1])
 
 
+def test_a_resumable_run_gives_the_same_and_reports_its_stages(spark, small_dir, outputs, tmp_path):
+    packed = corpus_pipeline.resume(spark, small_dir, str(tmp_path))
+    assert Counter(packed.collect()) == Counter(outputs[-1])
+    report = read_json_file(tmp_path / REPORT)
+    assert [stage["rows"] for stage in report] == list(map(len, outputs[1:]))
+
+
+def test_a_stopped_run_redoes_only_what_is_unfinished_or_outdated(spark, tmp_path):
+    started = []
+
+    def double(spark, docs, data_dir):
+        started.append("double")
+        return docs.selectExpr("2 * id AS id")
+
+    def add_one(spark, docs, data_dir):
+        started.append("add_one")
+        stops = started.count("add_one") == 1
+        return docs.selectExpr(f"if({stops}, raise_error('Stopped'), id + 1) AS id")
+
+    def run(rows: int) -> list[int]:
+        stages = [("double", double), ("add_one", add_one)]
+        result = run_stages(spark.range(rows), stages, "", str(tmp_path), f"{rows} rows")
+        return sorted(row.id for row in result.collect())
+
+    with pytest.raises(Exception, match="Stopped"):
+        run(2)
+    assert run(2) == run(2) == [1, 3] and started == ["double", "add_one", "add_one"]
+    assert run(3) == [1, 3, 5] and started[3:] == ["double", "add_one"]
+    assert run(0) == []
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, stage):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
