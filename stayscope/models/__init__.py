@@ -1 +1,8 @@
-"""The four classifier families, their training with MLlib, and their tuning."""
+"""The four classifier families, their training, and their tuning."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's code with their closures, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
