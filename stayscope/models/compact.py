@@ -10,6 +10,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark import RDD
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from stayscope.models.blocks import Block, as_numpy, cached_blocks
 from stayscope.models.ensemble import TreeEnsemble
 from stayscope.models.families import HELD_BACK, Family, Settings
 from stayscope.models.growing import BINS, ROW_KEY, TALLY, grow
-from stayscope.models.splits import ONE_ROW, Grid, Rules, root
+from stayscope.models.splits import LEAF, ONE_ROW, Grid, Rules, root
 from stayscope.models.training import CompactModel, TrainingSet, is_held_back
 from stayscope.operators.sampling import shuffle_key
 from stayscope.schema import ID, LABEL
@@ -29,6 +30,7 @@ MAX_VECTOR_CELLS = 20_000_000
 BIN_EDGE_ROWS = 2**16
 # The setting in which the candidates of one fit may differ.
 SHARED_SETTING = {
+    "decision_tree": "max_depth",
 }
 
 
@@ -108,6 +110,24 @@ class CompactFits:
         return replace(Rules(*shape, self.class_weights(settings)), **special)
 
 
+def _decision_tree(fits: CompactFits, candidates: Sequence[Settings]) -> list[CompactModel]:
+    """Grow the deepest tree; a shallower one is its top."""
+    deepest = max(candidates, key=lambda settings: settings["max_depth"])
+    blocks, grid = fits.binned(deepest["max_bins"])
+    entropy = deepest["criterion"] == "entropy"
+    rules = fits.rules(deepest, entropy=entropy, min_gain=deepest["min_info_gain"])
+    (tree,) = grow(blocks, grid, rules, [root(fits.training.seed, 0)])
+
+    def top(depth: int) -> np.ndarray:
+        kept = np.flatnonzero(tree["depth"] <= depth)
+        nodes = tree[kept]
+        nodes["cell"][nodes["depth"] == depth] = LEAF
+        nodes["left"] = np.searchsorted(kept, nodes["left"])
+        return nodes
+
+    return [TreeEnsemble(grid, [top(each["max_depth"])], fits.width) for each in candidates]
+
+
 def _random_forest(fits: CompactFits, candidates: Sequence[Settings]) -> list[CompactModel]:
     (settings,) = candidates
     blocks, grid = fits.binned(settings["max_bins"])
@@ -128,5 +148,6 @@ def _slots_per_split(strategy: str, width: int, trees: int) -> int:
 
 
 _LEARNERS = {
+    "decision_tree": _decision_tree,
     "random_forest": _random_forest,
 }

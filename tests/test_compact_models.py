@@ -61,3 +61,27 @@ def test_a_large_forest_has_varied_trees_whatever_the_layout(frame, training, tr
     assert roots["rows"].mean() == pytest.approx(len(frame), rel=0.03) and roots["rows"].std() > 10
     nodes = np.concatenate(forest.model.trees)
     assert nodes["rows"].min() >= 8 and nodes["depth"].max() == 3
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_large_trees_score_and_rank_features_as_mllib_does(training, treat_as_large, criterion):
+    settings = {"criterion": criterion, "max_depth": 3}
+    usual = Classifier.fit(training, families.DECISION_TREE, settings)
+    expected = scores(usual, training.rows)
+    treat_as_large()
+    tree = Classifier.fit(training, families.DECISION_TREE, settings)
+    np.testing.assert_allclose(scores(tree, training.rows), expected, atol=1e-9)
+    np.testing.assert_allclose(slot_importances(tree.model), slot_importances(usual.model))
+
+
+def test_a_deep_tree_is_the_same_however_it_is_finished(training, treat_as_large, monkeypatch):
+    treat_as_large()
+    leaves = Classifier.fit(training, families.DECISION_TREE).leaves(training.rows).toPandas()
+    weight = 1 / leaves.groupby(LABEL)[ID].transform("size")
+    canceled = (weight * leaves[LABEL]).groupby(leaves.leaf_id).transform("sum")
+    shares = canceled / weight.groupby(leaves.leaf_id).transform("sum")
+    np.testing.assert_allclose(leaves[SCORE], shares, atol=1e-9)
+    assert leaves.leaf_id.value_counts().min() >= 5 and leaves.leaf_id.nunique() > 100
+    monkeypatch.setattr(growing, "SHALLOW_DEPTH", 30)
+    by_histograms = Classifier.fit(training, families.DECISION_TREE)
+    assert list(scores(by_histograms, training.rows)) == list(leaves.sort_values(ID)[SCORE])
