@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from stayscope.features.preprocessor import CODES, NUMBERS
 from stayscope.models.blocks import Block, as_numpy, cached_blocks
+from stayscope.models.boosting import boost
 from stayscope.models.ensemble import TreeEnsemble
-from stayscope.models.families import HELD_BACK, Family, Settings
+from stayscope.models.families import EARLY_STOPPING_ROWS, HELD_BACK, Family, Settings
 from stayscope.models.growing import BINS, ROW_KEY, TALLY, grow
 from stayscope.models.splits import LEAF, ONE_ROW, Grid, Rules, root
 from stayscope.models.training import CompactModel, TrainingSet, is_held_back
@@ -147,7 +148,17 @@ def _slots_per_split(strategy: str, width: int, trees: int) -> int:
     return min(int(strategy), width) if strategy.isdigit() else math.ceil(float(strategy) * width)
 
 
+def _gradient_boosting(fits: CompactFits, candidates: Sequence[Settings]) -> list[CompactModel]:
+    (settings,) = candidates
+    blocks, grid = fits.binned(settings["max_bins"])
+    rules = fits.rules(settings, targets_are_labels=False)
+    stop_early = fits.training.row_count > EARLY_STOPPING_ROWS
+    trees = boost(blocks, grid, rules, settings, fits.training.seed, stop_early)
+    return [TreeEnsemble(grid, trees, fits.width, boosted=True)]
+
+
 _LEARNERS = {
     "decision_tree": _decision_tree,
     "random_forest": _random_forest,
+    "gradient_boosting": _gradient_boosting,
 }

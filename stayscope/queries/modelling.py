@@ -11,7 +11,7 @@ from stayscope.models.families import (
     RANDOM_FOREST,
     Family,
 )
-from stayscope.models.training import TrainingSet
+from stayscope.models.training import TrainingSet, tree_count
 from stayscope.plans.score import publish_model, score_feed
 from stayscope.queries import inputs
 from stayscope.sources.scratch import materialize
@@ -48,7 +48,7 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees with early stopping on the history, and score the incoming bookings."""
     booster = Classifier.fit(_history(spark, data_dir), GRADIENT_BOOSTING)
     scored = booster.score(inputs.prepared_feed(spark, data_dir))
-    return scored.withColumn("rounds", F.lit(booster.model.getNumTrees))
+    return scored.withColumn("rounds", F.lit(tree_count(booster.model)))
 
 
 def score_new_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

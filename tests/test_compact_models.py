@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stayscope.models import compact, families, growing
+from stayscope.models import boosting, compact, families, growing
 from stayscope.models.classifier import Classifier
 from stayscope.models.search import CrossValidation, search
 from stayscope.models.training import TrainingSet, slot_importances, tree_count
@@ -85,3 +85,16 @@ def test_a_deep_tree_is_the_same_however_it_is_finished(training, treat_as_large
     monkeypatch.setattr(growing, "SHALLOW_DEPTH", 30)
     by_histograms = Classifier.fit(training, families.DECISION_TREE)
     assert list(scores(by_histograms, training.rows)) == list(leaves.sort_values(ID)[SCORE])
+
+
+def test_large_boosting_steps_and_stops_as_mllib_does(training, treat_as_large, monkeypatch):
+    for module in (families, compact):
+        monkeypatch.setattr(module, "EARLY_STOPPING_ROWS", 100)
+    monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
+    settings = {"max_iter": 20, "max_depth": 2, "learning_rate": 0.7}
+    usual = Classifier.fit(training, families.GRADIENT_BOOSTING, settings)
+    expected = scores(usual, training.rows)
+    treat_as_large()
+    booster = Classifier.fit(training, families.GRADIENT_BOOSTING, settings)
+    assert 1 < tree_count(booster.model) == tree_count(usual.model) < 20
+    np.testing.assert_allclose(scores(booster, training.rows), expected, atol=1e-4)
