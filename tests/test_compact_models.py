@@ -87,6 +87,15 @@ def test_a_deep_tree_is_the_same_however_it_is_finished(training, treat_as_large
     assert list(scores(by_histograms, training.rows)) == list(leaves.sort_values(ID)[SCORE])
 
 
+def test_a_large_forest_gives_every_slot_its_importance(training, treat_as_large):
+    treat_as_large()
+    forest = Classifier.fit(training, families.RANDOM_FOREST, {"n_estimators": 40, "max_depth": 3})
+    table = forest.importances().toPandas().sort_values("rank").set_index("feature")
+    assert sorted(table.slot) == list(range(12)) and table.importance.sum() == pytest.approx(1)
+    assert list(table.index[:2]) == ["num__days", "cat__kind_3"]
+    assert table.importance["num__same"] == 0
+
+
 def test_large_boosting_steps_and_stops_as_mllib_does(training, treat_as_large, monkeypatch):
     for module in (families, compact):
         monkeypatch.setattr(module, "EARLY_STOPPING_ROWS", 100)
