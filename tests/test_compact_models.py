@@ -107,3 +107,20 @@ def test_large_boosting_steps_and_stops_as_mllib_does(training, treat_as_large,
     booster = Classifier.fit(training, families.GRADIENT_BOOSTING, settings)
     assert 1 < tree_count(booster.model) == tree_count(usual.model) < 20
     np.testing.assert_allclose(scores(booster, training.rows), expected, atol=1e-4)
+
+
+def test_a_large_tree_search_grows_one_tree_for_all_depths(training, treat_as_large, monkeypatch):
+    validation, grown = CrossValidation.of(training.rows, fold_count=2), []
+
+    def means():
+        tuned = search(validation, families.DECISION_TREE, [{"max_depth": 1}, {"max_depth": 3}])
+        return [row.mean_test_score for row in sorted(tuned.results.collect())]
+
+    def note_and_grow(blocks, grid, rules, roots):
+        grown.append(rules.max_depth)
+        return growing.grow(blocks, grid, rules, roots)
+
+    expected = means()
+    treat_as_large()
+    monkeypatch.setattr(compact, "grow", note_and_grow)
+    assert means() == pytest.approx(expected) and grown == [3, 3]
