@@ -109,6 +109,20 @@ def test_large_boosting_steps_and_stops_as_mllib_does(training, treat_as_large,
     np.testing.assert_allclose(scores(booster, training.rows), expected, atol=1e-4)
 
 
+def test_shared_logistic_fits_each_reach_their_own_minimum(frame, training, treat_as_large):
+    family, labels = families.LOGISTIC_REGRESSION, frame[LABEL].to_numpy()
+    vectors = sorted(training.preprocessor.vectors(training.rows, family.encoding).collect())
+    features = np.array([[1, *row.features.toArray()] for row in vectors])
+    balanced = len(labels) / (2 * np.bincount(labels)[labels])
+    treat_as_large()
+    with compact.CompactFits(training, family) as fits:
+        models = fits.fit([family.settings({"C": cost}) for cost in (5.0, 0.1)])
+    for cost, model in zip((5.0, 0.1), models):
+        chances = 1 / (1 + np.exp(-features @ [model.intercept, *model.importances]))
+        slope = cost * features.T @ (balanced * (chances - labels)) + [0, *model.importances]
+        np.testing.assert_allclose(slope, 0, atol=1e-4)
+
+
 def test_a_large_tree_search_grows_one_tree_for_all_depths(training, treat_as_large, monkeypatch):
     validation, grown = CrossValidation.of(training.rows, fold_count=2), []
 
