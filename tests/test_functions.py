@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stayscope.functions import booking, labels, values
+from stayscope.functions import booking, csv, labels, values
 from stayscope.functions.metrics import confusion_metrics
 from stayscope.sources.tables import local_table
 from tests.support import NAN, values_of
@@ -122,3 +122,19 @@ def test_metrics_of_a_single_class(spark):
     assert (metrics.accuracy, metrics.balanced_accuracy, metrics.specificity) == (1, 1, 1)
     assert (metrics.precision, metrics.recall, metrics.f2, metrics.mcc) == (0, 0, 0, 0)
     assert metrics.cohen_kappa is None
+
+
+def test_only_fields_from_the_first_quoted_one_need_the_pattern(spark, monkeypatch):
+    # Made-up records with stray, doubled and unclosed quotes.
+    expected = {
+        'a,40" TV,': ["a", '40" TV', ""],
+        'é,,"b,""c""",d': ["é", "", 'b,"c"', "d"],
+        '"a,"",b",c': ['a,",b', "c"],
+        ',"x\ny"': ["", "x\ny"],
+        'a,"open,b': ["a", '"open', "b"],
+        None: None,
+    }
+    records = column(spark, "string", *expected)
+    assert values_of(records, csv.fields(F.col("x"))) == list(expected.values())
+    monkeypatch.setattr(csv, "_FIELD_AFTER_COMMA", "(no match)")
+    assert values_of(records, csv.fields(F.col("x")))[:2] == [["a", '40" TV', ""], ["é", ""]]
