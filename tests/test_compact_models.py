@@ -138,3 +138,15 @@ def test_a_large_tree_search_grows_one_tree_for_all_depths(training, treat_as_la
     treat_as_large()
     monkeypatch.setattr(compact, "grow", note_and_grow)
     assert means() == pytest.approx(expected) and grown == [3, 3]
+
+
+@pytest.mark.parametrize(
+    ("key", "settings"),
+    [("logistic_regression", {}), ("gradient_boosting", {"max_iter": 2, "subsample": 0.5})],
+)
+def test_a_reload_changes_no_large_model(spark, training, treat_as_large, tmp_path, key, settings):
+    treat_as_large()
+    fitted = Classifier.fit(training, families.FAMILIES[key], settings)
+    fitted.save(spark, str(tmp_path))
+    reloaded = Classifier.load(spark, str(tmp_path))
+    assert list(scores(reloaded, training.rows)) == list(scores(fitted, training.rows))
