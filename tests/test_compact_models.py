@@ -123,6 +123,15 @@ def test_shared_logistic_fits_each_reach_their_own_minimum(frame, training, trea
         np.testing.assert_allclose(slope, 0, atol=1e-4)
 
 
+def test_a_large_logistic_regression_scores_unseen_categories(training, treat_as_large):
+    new_rows = training.rows.replace("2", "new", ["kind"])
+    expected = scores(Classifier.fit(training, families.LOGISTIC_REGRESSION), new_rows)
+    treat_as_large()
+    fitted = Classifier.fit(training, families.LOGISTIC_REGRESSION)
+    np.testing.assert_allclose(scores(fitted, new_rows), expected, atol=0.005)
+    assert fitted.importances().where("slot = -1").first().importance == fitted.model.intercept
+
+
 def test_a_large_tree_search_grows_one_tree_for_all_depths(training, treat_as_large, monkeypatch):
     validation, grown = CrossValidation.of(training.rows, fold_count=2), []
 
