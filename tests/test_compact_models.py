@@ -109,6 +109,15 @@ def test_large_boosting_steps_and_stops_as_mllib_does(training, treat_as_large,
     np.testing.assert_allclose(scores(booster, training.rows), expected, atol=1e-4)
 
 
+def test_large_boosting_takes_categories_as_indicators(training, treat_as_large):
+    family = replace(families.GRADIENT_BOOSTING, encoding=families.TREE_ENCODING)
+    settings = {"max_iter": 3, "max_depth": 2}
+    expected = scores(Classifier.fit(training, family, settings), training.rows)
+    treat_as_large()
+    found = scores(Classifier.fit(training, family, settings), training.rows)
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
 def test_shared_logistic_fits_each_reach_their_own_minimum(frame, training, treat_as_large):
     family, labels = families.LOGISTIC_REGRESSION, frame[LABEL].to_numpy()
     vectors = sorted(training.preprocessor.vectors(training.rows, family.encoding).collect())
