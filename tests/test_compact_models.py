@@ -141,6 +141,15 @@ def test_a_large_logistic_regression_scores_unseen_categories(training, treat_as
     assert fitted.importances().where("slot = -1").first().importance == fitted.model.intercept
 
 
+@pytest.mark.parametrize("feature", ["days", "kind"])
+def test_a_large_table_may_lack_numbers_or_categories(frame, training, treat_as_large, feature):
+    treat_as_large()
+    rows, settings = training.rows.select(ID, LABEL, feature), {"class_weight": "none"}
+    fitted = Classifier.fit(TrainingSet.of(rows), families.LOGISTIC_REGRESSION, settings)
+    found = scores(fitted, rows)
+    assert found.mean() == pytest.approx(frame[LABEL].mean()) and found.std() > 0.05
+
+
 def test_a_large_tree_search_grows_one_tree_for_all_depths(training, treat_as_large, monkeypatch):
     validation, grown = CrossValidation.of(training.rows, fold_count=2), []
 
