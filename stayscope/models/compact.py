@@ -21,6 +21,7 @@ from stayscope.models.ensemble import TreeEnsemble
 from stayscope.models.families import EARLY_STOPPING_ROWS, HELD_BACK, Family, Settings
 from stayscope.models.growing import BINS, ROW_KEY, TALLY, grow
 from stayscope.models.newton import MAX_NEWTON_WIDTH, fit_linear, linear_block
+from stayscope.models.packed import Packing
 from stayscope.models.splits import LEAF, ONE_ROW, Grid, Rules, root
 from stayscope.models.training import CompactModel, TrainingSet, is_held_back
 from stayscope.operators.sampling import shuffle_key
@@ -96,9 +97,10 @@ class CompactFits:
                 sample = as_numpy(drawn.select(NUMBERS).toArrow()[0].combine_chunks())
                 self._grids[bins] = Grid.of(sample, self.category_counts, bins)
             grid = self._grids[bins]
+        packing = Packing.of(grid)
 
         def convert(piece: Block) -> Block:
-            places = grid.binned(piece.pop(NUMBERS), piece.pop(CODES))
+            places = packing.pack(grid.binned(piece.pop(NUMBERS), piece.pop(CODES)))
             return piece | {BINS: places, TALLY: ONE_ROW + piece[LABEL].astype(float)}
 
         return self.blocks(f"{bins} bins", convert), grid

@@ -1,14 +1,15 @@
 """Grow trees on cached blocks of binned rows, many trees in the same passes.
 
-Each pass sums the histograms of open nodes over all blocks. A row costs one step per column,
-however many categories the column has. Deep trees have too many nodes for that, so once their
-nodes are small, the rows are shuffled by node and every small subtree is finished by one task.
-Both ways give the same tree.
+Each pass sums the histograms of open nodes over all blocks. Of a large node's children only the
+smaller is counted, since the other's histogram is what remains of their parent's. Deep trees have
+too many nodes for passes, so once their nodes are small, the rows are shuffled by node and every
+small subtree is finished by one task. All ways give the same tree.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from operator import add
@@ -17,6 +18,7 @@ import numpy as np
 from pyspark import RDD
 
 from stayscope.models.blocks import BLOCK_ROWS, Block, summed
+from stayscope.models.packed import Packing, Router
 from stayscope.models.splits import (
     NO_SLOT,
     OPEN,
@@ -35,47 +37,112 @@ SHALLOW_DEPTH = 12
 SUBTREE_SHARE = 1 / 8
 TREES_PER_SHUFFLE = 8
 CELLS_AT_ONCE = 2**21
+# A node with this share of its tree's rows keeps its histogram for its children. Trees are grown
+# in batches whose kept histograms cannot exceed KEPT_CELLS.
+KEPT_SHARE = 1 / 32
+KEPT_CELLS = 2**23
 
 # How often a bootstrap sample holds a row, a Poisson count, by the top 16 bits of a hash.
 _CHANCES = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(9)])
 _DRAWS_PER_COUNT = np.diff(np.rint(_CHANCES * 2**16).astype(int), prepend=0)
+_COPIES = np.repeat(np.arange(len(_DRAWS_PER_COUNT), dtype=np.uint8), _DRAWS_PER_COUNT)
 
 # Per tree number: the tree, and those of its open nodes that are worked on.
 Work = dict[int, tuple[np.ndarray, np.ndarray]]
-
-
-def grow(blocks: RDD, grid: Grid, rules: Rules, roots: Iterable[np.ndarray]) -> list[np.ndarray]:
-    """Grow every root to a whole tree."""
-    trees = list(roots)
-    while work := _next_pass(trees, grid, rules):
-        for number, splits in _splits_by_histograms(blocks, grid, rules, work):
-            trees[number] = extended(*work[number], splits, rules)
+# Per node: its rows and their total, in every cell and last as a whole.
+Histograms = dict[int, np.ndarray]
+
+
+def grow(
+    blocks: RDD,
+    grid: Grid,
+    rules: Rules,
+    roots: Iterable[np.ndarray],
+    at_roots: Iterable[np.ndarray] = (),
+) -> list[np.ndarray]:
+    """Grow every root to a whole tree. Knowing the histograms ``at_roots`` saves a pass."""
+    trees, packing = list(roots), Packing.of(grid)
+    given = {number: {0: histogram} for number, histogram in enumerate(at_roots)}
+    for numbers in batched(range(len(trees)), math.ceil(KEPT_CELLS * KEPT_SHARE / len(grid.slot))):
+        kept = {number: given.get(number, {}) for number in numbers}
+        while steps := _next_pass(trees, kept, grid, rules):
+            for number, (splits, large) in _run_pass(blocks, packing, steps, kept):
+                trees[number] = extended(trees[number], steps[number].nodes, splits, rules)
+                kept[number] = large
     unfinished = [number for number, tree in enumerate(trees) if len(_open_nodes(tree))]
     for numbers in batched(unfinished, TREES_PER_SHUFFLE):
         work = {number: (trees[number], _open_nodes(trees[number])) for number in numbers}
-        subtrees = _subtrees(blocks, grid, rules, work)
+        subtrees = _subtrees(blocks, packing, rules, work)
         for number, (tree, nodes) in work.items():
             trees[number] = _grafted(tree, {node: subtrees[number, node] for node in nodes})
     return trees
 
 
-def rows_at(
-    tree: np.ndarray, grid: Grid, bins: np.ndarray, rows: np.ndarray
-) -> dict[int, np.ndarray]:
-    """Deal ``rows`` of a block to the unsplit nodes that they reach."""
-    cells, lefts, starts = tree["cell"].tolist(), tree["left"].tolist(), grid.starts
-    reached, waiting = {}, [(0, rows)]
-    while waiting:
-        node, rows = waiting.pop()
-        cell = cells[node]
-        if cell < 0:
-            reached[node] = rows
-        elif len(rows):
-            column = grid.column[cell]
-            found, place = bins[column].take(rows), cell - starts[column]
-            left = found <= place if grid.ordered[cell] else found == place
-            waiting += [(lefts[node], rows.compress(left)), (lefts[node] + 1, rows.compress(~left))]
-    return reached
+def root_histogram(packing: Packing, block: Block) -> np.ndarray:
+    """Give a block's share of the histogram at the root of a tree without bootstrap."""
+    return rows_and_totals(packing.histograms(block[BINS], np.zeros(1, int), block[TALLY], 1)[0])
+
+
+@dataclass(frozen=True)
+class _Step:
+    """What a pass does for one tree: settle ``nodes`` by the histograms of ``counted`` ones.
+
+    ``derived`` names the parent and the sibling of each node that need not be counted.
+    """
+
+    tree: np.ndarray
+    rules: Rules
+    nodes: np.ndarray
+    counted: np.ndarray
+    derived: dict[int, tuple[int, int]]
+
+    @classmethod
+    def of(cls, tree: np.ndarray, rules: Rules, nodes: np.ndarray, kept: Histograms) -> "_Step":
+        unknown, derived = set(nodes.tolist()) - kept.keys(), {}
+        for parent in kept:
+            if tree["cell"][parent] >= 0:
+                left = int(tree["left"][parent])
+                smaller, larger = sorted((left, left + 1), key=tree["rows"].item)
+                if larger in unknown:
+                    derived[larger] = parent, smaller
+        counted = unknown - derived.keys() | {sibling for _, sibling in derived.values()}
+        return cls(tree, rules, nodes, np.array(sorted(counted), int), derived)
+
+    def wanted(self, grid: Grid) -> np.ndarray:
+        """List the entries of the counted histograms that are tried, kept or subtracted."""
+        wanted = np.ones((len(self.counted), len(grid.slot) + 1), bool)
+        siblings = [sibling for _, sibling in self.derived.values()]
+        plain = ~self._keeps(self.counted) & ~np.isin(self.counted, siblings)
+        wanted[plain, :-1] = self._tried(grid, self.counted[plain])
+        return np.flatnonzero(wanted)
+
+    def count(self, packing: Packing, block: Block, router: Router) -> np.ndarray:
+        """Give a block's tallies in the histograms of the counted nodes."""
+        reached = router.rows_at(self.tree, self.counted)
+        rows, sizes = np.concatenate(reached), list(map(len, reached))
+        amounts = _tallies(block, rows, self.tree, self.rules)
+        used = np.flatnonzero(amounts > 0)
+        node = np.repeat(np.arange(len(sizes)), np.diff(used.searchsorted(np.cumsum([0, *sizes]))))
+        return packing.histograms(block[BINS].take(rows[used], 1), node, amounts[used], len(sizes))
+
+    def settle(self, grid: Grid, sums: np.ndarray, kept: Histograms) -> tuple[tuple, Histograms]:
+        """Choose splits by the ``sums`` of the wanted entries, and the histograms to keep."""
+        counted = np.zeros((2, len(self.counted), len(grid.slot) + 1))
+        counted.reshape(2, -1)[:, self.wanted(grid)] = sums
+        known = kept | dict(zip(self.counted.tolist(), counted.swapaxes(0, 1)))
+        for node, (parent, sibling) in self.derived.items():
+            known[node] = known[parent] - known[sibling]
+        found = np.stack([known[node] for node in self.nodes.tolist()], 1)
+        node, cell = np.nonzero(self._tried(grid, self.nodes) & (found[0, :, :-1] > 0))
+        splits = best_splits(grid, self.rules, found[..., -1], node, cell, found[:, node, cell])
+        return splits, {node: known[node] for node in self.nodes[self._keeps(self.nodes)].tolist()}
+
+    def _tried(self, grid: Grid, nodes: np.ndarray) -> np.ndarray:
+        return self.rules.tries(self.tree["key"][nodes])[:, grid.slot]
+
+    def _keeps(self, nodes: np.ndarray) -> np.ndarray:
+        is_large = self.tree["rows"][nodes] >= KEPT_SHARE * self.tree["rows"][0]
+        return is_large & (self.tree["depth"][nodes] + 1 < self.rules.max_depth)
 
 
 def _open_nodes(tree: np.ndarray) -> np.ndarray:
@@ -86,75 +153,55 @@ def _small_rows(tree: np.ndarray) -> float:
     return min(BLOCK_ROWS, SUBTREE_SHARE * tree["rows"][0])
 
 
-def _next_pass(trees: list[np.ndarray], grid: Grid, rules: Rules) -> Work:
-    """Choose open nodes that need histograms, as many as a task can hold."""
-    room = math.ceil(CELLS_AT_ONCE * rules.width / (len(grid.slot) * rules.tried_slots))
-    work = {}
-    for number, tree in enumerate(trees):
-        nodes = _open_nodes(tree)
+def _next_pass(
+    trees: list[np.ndarray], kept: dict[int, Histograms], grid: Grid, rules: Rules
+) -> dict[int, _Step]:
+    """Choose open nodes of the trees in ``kept`` that need histograms, as many as a task holds."""
+    per_tree = math.ceil(CELLS_AT_ONCE / len(grid.slot))
+    room, steps = per_tree * rules.width // rules.tried_slots, {}
+    for number, histograms in kept.items():
+        nodes = _open_nodes(tree := trees[number])
         if rules.max_depth > SHALLOW_DEPTH:
             nodes = nodes[tree["rows"][nodes] > _small_rows(tree)]
-        if len(nodes) and room > 0:
-            work[number] = tree, nodes[:room]
+        if len(nodes := nodes[: min(per_tree, room)]):
+            steps[number] = _Step.of(tree, rules, nodes, histograms)
             room -= len(nodes)
-    return work
+    return steps
 
 
-def _tallies(block: Block, tree: np.ndarray, rules: Rules) -> np.ndarray:
+def _tallies(block: Block, rows: np.ndarray, tree: np.ndarray, rules: Rules) -> np.ndarray:
+    tallies = block[TALLY].take(rows)
     if not rules.bootstrap:
-        return block[TALLY]
-    copies = np.repeat(np.arange(len(_DRAWS_PER_COUNT), dtype=np.uint8), _DRAWS_PER_COUNT)
-    return block[TALLY] * copies.take((block[ROW_KEY] * (tree["key"][0] | 1) >> 48) + 2**15)
-
+        return tallies
+    return tallies * _COPIES.take((block[ROW_KEY].take(rows) * (tree["key"][0] | 1) >> 48) + 2**15)
 
-def _splits_by_histograms(blocks: RDD, grid: Grid, rules: Rules, work: Work) -> list[tuple]:
-    def tried_cells(number: int) -> list[np.ndarray]:
-        tree, nodes = work[number]
-        return [np.flatnonzero(rules.tries(key)[0][grid.slot]) for key in tree["key"][nodes, None]]
 
+def _run_pass(
+    blocks: RDD, packing: Packing, steps: dict[int, _Step], kept: dict[int, Histograms]
+) -> list[tuple]:
     def histograms(blocks: Iterator[Block]) -> Iterable[tuple]:
-        tried = {
-            number: [(at, np.unique(grid.column[at]).tolist()) for at in tried_cells(number)]
-            for number in work
-        }
+        wanted = {number: step.wanted(packing.grid) for number, step in steps.items()}
         sums = defaultdict(float)
         for block in blocks:
-            for number, (tree, nodes) in work.items():
-                sums[number] += _histograms(block, grid, rules, tree, nodes, tried[number])
+            router = Router(packing, block[BINS])
+            for number, step in steps.items():
+                tallies = step.count(packing, block, router)
+                sums[number] += rows_and_totals(tallies.take(wanted[number]))
         return sums.items()
 
-    def search(numbered: tuple) -> tuple:
+    def settle(numbered: tuple) -> tuple:
         number, sums = numbered
-        cells = tried_cells(number)
-        node = np.repeat(np.arange(len(cells)), list(map(len, cells)))
-        whole, in_cells = np.split(sums, [len(cells)], axis=1)
-        return number, best_splits(grid, rules, whole, node, np.concatenate(cells), in_cells)
+        return number, steps[number].settle(packing.grid, sums, kept[number])
 
+    if not any(len(step.counted) for step in steps.values()):
+        return [settle((number, np.empty((2, 0)))) for number in steps]
     parts = blocks.mapPartitions(histograms)
-    if len(work) == 1:
-        return [search((*work, summed(parts.values())))]
-    return parts.reduceByKey(add, min(len(work), blocks.getNumPartitions())).map(search).collect()
+    if len(steps) == 1:
+        return [settle((*steps, summed(parts.values())))]
+    return parts.reduceByKey(add, min(len(steps), blocks.getNumPartitions())).map(settle).collect()
 
 
-def _histograms(
-    block: Block, grid: Grid, rules: Rules, tree: np.ndarray, nodes: np.ndarray, tried: list[tuple]
-) -> np.ndarray:
-    """Give a block's sums for each of the nodes, followed by those in their tried cells."""
-    tallies, bins, starts = _tallies(block, tree, rules), block[BINS], grid.starts
-    reached = rows_at(tree, grid, bins, np.flatnonzero(tallies > 0))
-    whole, in_cells, histogram = [], [], np.zeros(starts[-1])
-    for node, (cells, columns) in zip(nodes.tolist(), tried):
-        rows = reached.get(node, np.empty(0, int))
-        amounts = tallies.take(rows)
-        for column in columns:
-            start, end = starts[column : column + 2]
-            histogram[start:end] = np.bincount(bins[column].take(rows), amounts, end - start)
-        whole.append(amounts.sum())
-        in_cells.append(histogram[cells])
-    return rows_and_totals(np.concatenate([whole, *in_cells]))
-
-
-def _subtrees(blocks: RDD, grid: Grid, rules: Rules, work: Work) -> dict[tuple, np.ndarray]:
+def _subtrees(blocks: RDD, packing: Packing, rules: Rules, work: Work) -> dict[tuple, np.ndarray]:
     """Shuffle the rows of small open nodes, a few nodes to a task, and finish them there."""
     keys = [(number, node) for number, (_, nodes) in work.items() for node in nodes.tolist()]
     sizes = np.concatenate([tree["rows"][nodes] for tree, nodes in work.values()])
@@ -162,19 +209,22 @@ def _subtrees(blocks: RDD, grid: Grid, rules: Rules, work: Work) -> dict[tuple,
     task_of = dict(zip(keys, map(int, (sizes.cumsum() - sizes) // task_rows)))
 
     def route(block: Block) -> Iterator[tuple]:
-        for number, (tree, _) in work.items():
-            tallies, bins = _tallies(block, tree, rules), block[BINS]
-            for node, rows in rows_at(tree, grid, bins, np.flatnonzero(tallies > 0)).items():
-                if len(rows) and (number, node) in task_of:
-                    yield (number, node), (bins.take(rows, 1), tallies[rows])
+        router = Router(packing, block[BINS])
+        for number, (tree, nodes) in work.items():
+            for node, rows in zip(nodes.tolist(), router.rows_at(tree, nodes)):
+                tallies = _tallies(block, rows, tree, rules)
+                if len(used := np.flatnonzero(tallies > 0)):
+                    yield (number, node), (block[BINS].take(rows[used], 1), tallies[used])
 
     def finish(routed: Iterator[tuple]) -> Iterator[tuple]:
         by_node = defaultdict(list)
         for key, part in routed:
             by_node[key].append(part)
         for (number, node), parts in by_node.items():
-            bins, tallies = map(partial(np.concatenate, axis=-1), zip(*parts))
-            yield (number, node), _subtree(work[number][0][[node]], grid, rules, bins, tallies)
+            packed, tallies = map(partial(np.concatenate, axis=-1), zip(*parts))
+            bins = np.array([packing.places(packed, each) for each in range(len(packing.sizes))])
+            start = work[number][0][[node]]
+            yield (number, node), _subtree(start, packing.grid, rules, bins, tallies)
 
     dealt = blocks.flatMap(route).partitionBy(task_of[keys[-1]] + 1, task_of.get)
     return dealt.mapPartitions(finish).collectAsMap()

@@ -8,7 +8,9 @@ import pytest
 
 from stayscope.models import boosting, compact, families, growing
 from stayscope.models.classifier import Classifier
+from stayscope.models.packed import Packing
 from stayscope.models.search import CrossValidation, search
+from stayscope.models.splits import Grid
 from stayscope.models.training import TrainingSet, slot_importances, tree_count
 from stayscope.operators.scores import SCORE
 from stayscope.schema import ID, LABEL
@@ -177,3 +179,42 @@ def test_a_reload_changes_no_large_model(spark, training, treat_as_large, tmp_pa
     fitted.save(spark, str(tmp_path))
     reloaded = Classifier.load(spark, str(tmp_path))
     assert list(scores(reloaded, training.rows)) == list(scores(fitted, training.rows))
+
+
+@pytest.mark.parametrize("categories", [[700, 1, 3, 0, 9], [15], [255]])
+def test_packed_columns_keep_their_values_and_histograms(categories):
+    draw, count = np.random.default_rng(1), 400
+    numbers = np.array([draw.integers(0, 16, count), np.ones(count)])
+    codes = np.array([draw.integers(-1, size, count) for size in categories])
+    grid = Grid.of(numbers, categories, 64)
+    bins, packing = grid.binned(numbers, codes), Packing.of(grid)
+    packed, node, amounts = packing.pack(bins), *draw.integers(0, 3, (2, count))
+    assert len(packed) < len(bins)
+    expected = np.zeros((4, len(grid.slot) + 1))
+    np.add.at(expected, (node, -1), amounts)
+    for column, places in enumerate(bins.astype(int)):
+        assert list(packing.places(packed, column)) == list(places)
+        np.add.at(expected, (node, grid.starts[column] + places), amounts)
+    np.testing.assert_array_equal(packing.histograms(packed, node, amounts, 4), expected)
+
+
+def test_counting_only_the_smaller_children_changes_no_tree(training, treat_as_large, monkeypatch):
+    treat_as_large()
+    settings, run_pass, shares = {"n_estimators": 5, "max_depth": 4}, growing._run_pass, []
+
+    def note_and_run(blocks, packing, steps, kept):
+        for step in steps.values():
+            if len(step.tree) > 1:
+                shares.append(step.tree["rows"][step.counted].sum() / step.tree["rows"][0])
+        return run_pass(blocks, packing, steps, kept)
+
+    def run_and_keep_nothing(*arguments):
+        return [(number, (splits, {})) for number, (splits, _) in note_and_run(*arguments)]
+
+    monkeypatch.setattr(growing, "_run_pass", note_and_run)
+    forest = Classifier.fit(training, families.RANDOM_FOREST, settings)
+    assert max(shares) < 0.55
+    monkeypatch.setattr(growing, "_run_pass", run_and_keep_nothing)
+    counted_in_full = Classifier.fit(training, families.RANDOM_FOREST, settings)
+    assert max(shares) == 1
+    assert all(map(np.array_equal, forest.model.trees, counted_in_full.model.trees))
