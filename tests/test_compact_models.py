@@ -218,3 +218,17 @@ def test_counting_only_the_smaller_children_changes_no_tree(training, treat_as_l
     counted_in_full = Classifier.fit(training, families.RANDOM_FOREST, settings)
     assert max(shares) == 1
     assert all(map(np.array_equal, forest.model.trees, counted_in_full.model.trees))
+
+
+def test_a_round_of_boosting_takes_one_pass_per_level(training, treat_as_large, monkeypatch):
+    treat_as_large()
+    passes, summed = [], growing.summed
+
+    def note_and_sum(parts):
+        passes.append(parts)
+        return summed(parts)
+
+    for module in (boosting, growing):
+        monkeypatch.setattr(module, "summed", note_and_sum)
+    booster = Classifier.fit(training, families.GRADIENT_BOOSTING, {"max_iter": 4, "max_depth": 2})
+    assert tree_count(booster.model) == 4 and len(passes) == 1 + 4 * 2
