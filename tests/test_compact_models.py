@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stayscope.models import boosting, compact, families, growing
+from stayscope.features.preprocessor import CODES, NUMBERS
+from stayscope.models import boosting, compact, families, growing, held_out, newton
 from stayscope.models.classifier import Classifier
 from stayscope.models.packed import Packing
 from stayscope.models.search import CrossValidation, search
@@ -232,3 +233,44 @@ def test_a_round_of_boosting_takes_one_pass_per_level(training, treat_as_large,
         monkeypatch.setattr(module, "summed", note_and_sum)
     booster = Classifier.fit(training, families.GRADIENT_BOOSTING, {"max_iter": 4, "max_depth": 2})
     assert tree_count(booster.model) == 4 and len(passes) == 1 + 4 * 2
+
+
+def test_held_out_areas_are_exact_across_blocks_ranges_and_ties(spark, frame, monkeypatch):
+    monkeypatch.setattr(held_out, "RANGE_ROWS", 100)
+    numbers, labels = np.array([frame.days, frame[ID]], float), frame[LABEL].to_numpy()
+    whole = {NUMBERS: numbers, CODES: np.empty((0, len(frame)), int), LABEL: labels}
+    models = [newton.LinearModel(0, np.array(w), []) for w in ([0.1, 0], [0.1, 1e-3], [0.0, 0])]
+
+    def areas(rows):
+        parts = np.array_split(rows, 4) if len(rows) else []
+        blocks = [{name: values[..., part] for name, values in whole.items()} for part in parts]
+        return held_out.roc_aucs(spark.sparkContext.parallelize(blocks, 2), len(rows), models)
+
+    expected = [pairwise_auc(labels, each.probabilities(numbers, whole[CODES])) for each in models]
+    assert areas(np.arange(len(frame))) == pytest.approx(expected, abs=1e-12)
+    assert areas(np.flatnonzero(labels)) == areas([]) == [None] * 3
+
+
+def test_a_large_search_keeps_one_number_per_trial(training, treat_as_large, tmp_path, monkeypatch):
+    validation, family = CrossValidation.of(training.rows, 2), families.LOGISTIC_REGRESSION
+    treat_as_large()
+    first = search(validation, family, [{"C": 0.1}, {"C": 5.0}], str(tmp_path))
+    assert len(list(tmp_path.rglob("trial.json"))) == 4 and not list(tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr("stayscope.models.search.CompactFits", None)
+    resumed = search(validation, family, [{"C": 0.1}, {"C": 5.0}], str(tmp_path))
+    assert sorted(resumed.results.collect()) == sorted(first.results.collect())
+
+
+def test_features_that_are_summed_as_one_keep_their_own_curvature():
+    draw, counts = np.random.default_rng(2), [2, 300, 5, 0, 3, 12, 4]
+    codes = np.array([draw.integers(-1, count, 500) for count in counts])
+    numbers, labels = draw.normal(size=(2, 500)), draw.integers(0, 2, 500)
+    indicators = [found == np.arange(count)[:, None] for found, count in zip(codes, counts)]
+    features = np.vstack([np.ones(500), numbers, *indicators])
+    weights, starts = draw.normal(size=len(features)), np.cumsum([3, *counts]).tolist()
+    block = newton.linear_block({NUMBERS: numbers, CODES: codes, LABEL: labels})
+    sums = newton._derivatives(weights, starts, (1.0, 1.0), block)
+    chances = 1 / (1 + np.exp(-weights @ features))
+    curvature = (features * chances * (1 - chances)) @ features.T
+    np.testing.assert_allclose(sums[1], features @ (chances - labels), atol=1e-10)
+    np.testing.assert_allclose(np.tril(sums[2:]), np.tril(curvature), atol=1e-10)
