@@ -1,14 +1,20 @@
 """Models of large tables: fitted without feature vectors, and as good as those fitted with them."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
-from stayscope.features.preprocessor import CODES, NUMBERS
+from stayscope.features.preprocessor import CODES, FEATURES, NUMBERS, Preprocessor
+from stayscope.features.recipe import Recipe
 from stayscope.models import boosting, compact, families, growing, held_out, newton
+from stayscope.models.blocks import as_numpy
 from stayscope.models.classifier import Classifier
+from stayscope.models.encoder import encoder_of
 from stayscope.models.packed import Packing
 from stayscope.models.search import CrossValidation, search
 from stayscope.models.splits import Grid
@@ -274,3 +280,27 @@ def test_features_that_are_summed_as_one_keep_their_own_curvature():
     curvature = (features * chances * (1 - chances)) @ features.T
     np.testing.assert_allclose(sums[1], features @ (chances - labels), atol=1e-10)
     np.testing.assert_allclose(np.tril(sums[2:]), np.tril(curvature), atol=1e-10)
+
+
+def test_batches_are_encoded_exactly_as_spark_encodes_rows(spark, as_if_huge):
+    rows = spark.range(400, numPartitions=2).selectExpr(
+        f"id AS {ID}",
+        "if(id % 7 = 0, NULL, id * id) AS days",
+        "if(id % 5 = 0, double('NaN'), sqrt(id)) AS rate",
+        "if(id % 3 = 0, NULL, concat('é', id DIV 100)) AS kind",
+        "string(id) AS note",
+    )
+    recipe = Recipe(clipped=["days"], log_scaled=["rate"])
+    learned = Preprocessor.fit(rows.where(f"{ID} < 250"), recipe)
+    assert list(learned.vocabulary.inlined) == ["kind"]
+    gathered = learned.gathered(rows).toArrow().sort_by(ID)[FEATURES].combine_chunks()
+    for encoding in {family.encoding for family in families.FAMILIES.values()}:
+        expected = learned.compact(rows, encoding).toArrow().sort_by(ID)
+        for name, found in encoder_of(learned, encoding).encode(gathered[9:]).items():
+            np.testing.assert_array_equal(found, as_numpy(expected[name].combine_chunks())[:, 9:])
+
+
+def test_an_encoder_loads_where_the_library_is_not_installed(training):
+    sent = cloudpickle.dumps(encoder_of(training.preprocessor, families.TREE_ENCODING))
+    load = "import pickle, sys; sys.modules['stayscope'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
