@@ -20,6 +20,8 @@ from stayscope.models.search import CrossValidation, search
 from stayscope.models.splits import Grid
 from stayscope.models.training import TrainingSet, slot_importances, tree_count
 from stayscope.operators.scores import SCORE
+from stayscope.plans.model_run import Experiment, RunOptions
+from stayscope.plans.prepare import Prepared
 from stayscope.schema import ID, LABEL
 from stayscope.sources.scratch import store
 from tests.support import pairwise_auc
@@ -304,3 +306,11 @@ def test_an_encoder_loads_where_the_library_is_not_installed(training):
     sent = cloudpickle.dumps(encoder_of(training.preprocessor, families.TREE_ENCODING))
     load = "import pickle, sys; sys.modules['stayscope'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
+def test_an_experiment_tells_its_folds_apart_without_a_second_digest(training, monkeypatch):
+    monkeypatch.delattr("stayscope.models.search.table_digest")
+    prepared = Prepared(training.rows.select(ID, LABEL, "days"), notes=None)
+    variants = [RunOptions(folds=2), RunOptions(folds=3), RunOptions(folds=2, test_share=0.3)]
+    signatures = {Experiment.of("", prepared, each).validation.signature for each in variants}
+    assert len(signatures) == len(variants)
