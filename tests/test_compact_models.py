@@ -314,3 +314,27 @@ def test_an_experiment_tells_its_folds_apart_without_a_second_digest(training, m
     variants = [RunOptions(folds=2), RunOptions(folds=3), RunOptions(folds=2, test_share=0.3)]
     signatures = {Experiment.of("", prepared, each).validation.signature for each in variants}
     assert len(signatures) == len(variants)
+
+
+def fitted_scores(training, family, candidates, together):
+    """Fit the candidates in one go or one by one, and score the training rows with each."""
+    chosen, learned = list(map(family.settings, candidates)), training.preprocessor
+    with compact.CompactFits(training, family) as fits:
+        models = fits.fit(chosen) if together else [fits.fit([each])[0] for each in chosen]
+    gathered = learned.gathered(training.rows).toArrow().sort_by(ID)[FEATURES].combine_chunks()
+    block = encoder_of(learned, family.encoding).encode(gathered)
+    return [model.probabilities(block[NUMBERS], block[CODES]).tolist() for model in models]
+
+
+def test_forests_of_different_sizes_and_depths_share_their_trees(training, monkeypatch):
+    shapes, grown = [(5, 2), (2, 13), (3, 3)], []
+    candidates = [{"n_estimators": count, "max_depth": depth} for count, depth in shapes]
+    expected = fitted_scores(training, families.RANDOM_FOREST, candidates, together=False)
+
+    def note_and_grow(blocks, grid, rules, roots):
+        grown.extend([rules.max_depth] * len(roots))
+        return growing.grow(blocks, grid, rules, roots)
+
+    monkeypatch.setattr(compact, "grow", note_and_grow)
+    assert fitted_scores(training, families.RANDOM_FOREST, candidates, together=True) == expected
+    assert grown == [13, 13, 3, 2, 2]
