@@ -338,3 +338,17 @@ def test_forests_of_different_sizes_and_depths_share_their_trees(training, monke
     monkeypatch.setattr(compact, "grow", note_and_grow)
     assert fitted_scores(training, families.RANDOM_FOREST, candidates, together=True) == expected
     assert grown == [13, 13, 3, 2, 2]
+
+
+def test_boosted_models_of_different_lengths_share_their_rounds(training, monkeypatch):
+    family, grown = families.GRADIENT_BOOSTING, []
+    candidates = [{"max_iter": rounds, "max_depth": 2} for rounds in (2, 4, 1)]
+    expected = fitted_scores(training, family, candidates, together=False)
+
+    def note_and_grow(*arguments):
+        grown.extend(trees := growing.grow(*arguments))
+        return trees
+
+    monkeypatch.setattr(boosting, "grow", note_and_grow)
+    assert fitted_scores(training, family, candidates, together=True) == expected
+    assert len(grown) == 4
