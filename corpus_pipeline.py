@@ -35,8 +35,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice. A text may end up empty."""
-    cut = remove_repeats(docs)
+    """Cut out every passage of 400 bytes or over 50 words that recurs. A text may end up empty."""
+    cut = remove_repeats(docs, min_words=recipe.REPEATED_WORDS)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length(TEXT).cast(docs.schema["n_chars"].dataType))

@@ -28,9 +28,9 @@ def core_length(window: int) -> int:
     return max(window // 8, 1)
 
 
-def find_anchors(text: bytes, window: int) -> Anchors:
-    """List the anchors of a text in order. Every window belongs to exactly one of them."""
-    data, core = np.frombuffer(text, np.uint8), core_length(window)
+def find_anchors(text: bytes | np.ndarray, window: int) -> Anchors:
+    """List the anchors of bytes or hashed words in order. Every window belongs to exactly one."""
+    data, core = np.asarray(memoryview(text)), core_length(window)
     found = [np.empty((4, 0), np.int64)]
     for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         hashes = _core_hashes(data[offset : offset + _WINDOWS_AT_ONCE + window - 1], core)

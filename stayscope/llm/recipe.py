@@ -15,6 +15,8 @@ END_ID = 2
 # To need the fewest sequences, document slots and attention cost only steer the choice here.
 SEQUENCE = Capacity(tokens=1024)
 HELD_OUT_ONE_IN = 5
+# A passage of over fifty words is a repeat even if its words are short.
+REPEATED_WORDS = 51
 SOURCE_WEIGHTS = (5, 2, 1)
 # Verdict, host and path.
 URL_RULES = (

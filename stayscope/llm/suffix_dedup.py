@@ -11,6 +11,7 @@
 
 Every match is established on the bytes themselves. Texts are shuffled by document, once to cut
 out suffixes and once to cut out the repeats; no step gathers the copies of a passage in one task.
+Repeats of a number of words are found by the same four steps, with words in the place of bytes.
 """
 
 import math
@@ -24,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayscope.llm.anchors import core_length, find_anchors
+from stayscope.llm.anchors import core_length
 from stayscope.llm.batches import arrow_schema, batches_of, rows_of
 from stayscope.llm.corpus import DOC, DOC_ID, ROW, TEXT, keyed_rows, staged, utf8
-from stayscope.llm.suffix_sort import match_windows
+from stayscope.llm.windows import ByteWindow, RepeatWindow, WordWindow
 from stayscope.operators.ranges import RANGE, Ranges
 
 MIN_BYTES = 400
@@ -44,7 +45,10 @@ _SPAN = (DOC_ID, "text_hash", "start", "end")
 
 
 def repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Find the bytes that lie in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -53,8 +57,13 @@ def repeated_spans(
     lie in one document, but never run from one document into the next. Null is empty text, and a
     repeated row repeats its text. Other columns are ignored; an empty table gives an empty result.
     ``bucket_bytes`` bounds a task's memory and does not change the result.
+
+    With ``min_words``, a run of that many words which also starts anywhere else goes too, however
+    few bytes it has. Words end at ASCII white space, whose kind and amount do not matter. White
+    space between two such words goes with them.
     """
-    cut = _with_cuts(docs.select(DOC_ID, TEXT), min_bytes, bucket_bytes, whole_characters=False)
+    windows = _windows(min_bytes, min_words)
+    cut = _with_cuts(docs.select(DOC_ID, TEXT), windows, bucket_bytes, whole_characters=False)
     text = utf8(f"{ROW}.{TEXT}")
     return cut.select(
         f"{ROW}.{DOC_ID}",
@@ -64,42 +73,61 @@ def repeated_spans(
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Give all rows and columns of ``docs``, with the :func:`repeated_spans` cut out of the texts.
 
     A character that loses some of its bytes goes entirely. Other texts, null included, stay as
     they are.
     """
-    cut = _with_cuts(docs, min_bytes, BUCKET_BYTES, whole_characters=True)
+    cut = _with_cuts(docs, _windows(min_bytes, min_words), BUCKET_BYTES, whole_characters=True)
     text = F.coalesce(F.col("cut.kept").cast("string"), f"{ROW}.{TEXT}")
     return cut.select(F.col(ROW).withField(TEXT, text).alias(ROW)).select(f"{ROW}.*")
 
 
+def _windows(min_bytes: int, min_words: int | None) -> list[RepeatWindow]:
+    if min_bytes < 1:
+        raise ValueError("A repeat must have at least one byte")
+    if min_words is None:
+        return [ByteWindow(min_bytes)]
+    if min_words < 1:
+        raise ValueError("A repeat must have at least one word")
+    return [ByteWindow(min_bytes), WordWindow(min_words)]
+
+
 def _with_cuts(
-    docs: DataFrame, window: int, bucket_bytes: int, whole_characters: bool
+    docs: DataFrame, windows: list[RepeatWindow], bucket_bytes: int, whole_characters: bool
 ) -> DataFrame:
     """Give each wrapped row with its ``cut``, whose ``kept`` is null if there is nothing to cut."""
-    if window < 1:
-        raise ValueError("A repeat must have at least one byte")
-    bucket_rows = max(bucket_bytes // window, 2)
     keyed = keyed_rows(docs)
     texts = keyed.select(DOC, utf8(f"{ROW}.{TEXT}").alias(TEXT))
-    suffixes = staged(_shared_suffixes(texts, window))
-    after_forward = staged(_compared(suffixes, "forward", window, bucket_rows))
-    after_backward = staged(_compared(after_forward, "backward", window, bucket_rows))
-    steps = (suffixes, after_forward, after_backward)
-    found = [step.where(F.isnull("forward")).select(*_SPAN) for step in steps]
+    found = (
+        _repeats(texts, window, bucket_bytes).withColumn("window", F.lit(number))
+        for number, window in enumerate(windows)
+    )
     spans = (
-        reduce(DataFrame.union, found, _boundary_matches(after_backward, window))
+        reduce(DataFrame.union, found)
         .groupBy(F.struct(DOC_ID, "text_hash").alias(DOC))
-        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.array("window", "start", "end")).alias("spans"))
     )
     rows = keyed.join(spans.hint("shuffle_hash"), DOC, "left")
     affected = F.when(F.isnotnull("spans"), utf8(f"{ROW}.{TEXT}"))
-    return rows.select(ROW, _cut(affected, F.col("spans"), whole_characters).alias("cut"))
+    return rows.select(ROW, _cut(affected, F.col("spans"), windows, whole_characters).alias("cut"))
 
 
-def _shared_suffixes(texts: DataFrame, window: int) -> DataFrame:
+def _repeats(texts: DataFrame, window: RepeatWindow, bucket_bytes: int) -> DataFrame:
+    """Give spans, counted in the window's symbols, that together cover all repeated windows."""
+    bucket_rows = max(bucket_bytes // window.usual_bytes, 2)
+    suffixes = staged(_shared_suffixes(texts, window))
+    after_forward = staged(_compared(suffixes, "forward", window, bucket_rows))
+    after_backward = staged(_compared(after_forward, "backward", window, bucket_rows))
+    steps = (suffixes, after_forward, after_backward)
+    found = [step.where(F.isnull("forward")).select(*_SPAN) for step in steps]
+    return reduce(DataFrame.union, found, _boundary_matches(after_backward, window))
+
+
+def _shared_suffixes(texts: DataFrame, window: RepeatWindow) -> DataFrame:
     """Cut out the suffixes at anchors whose core occurs more than once.
 
     It is the other anchors that are listed: a key that occurs once has one owner, which an
@@ -108,10 +136,10 @@ def _shared_suffixes(texts: DataFrame, window: int) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def anchor_keys(texts: pa.Array) -> pa.Array:
-        keys = [find_anchors(text.as_py(), window).keys for text in texts]
+        keys = [window.anchors(window.symbols(text.as_py())).keys for text in texts]
         return pa.array(keys, pa.list_(pa.int64()))
 
-    long_texts = texts.where(F.octet_length(TEXT) >= window)
+    long_texts = texts.where(F.octet_length(TEXT) >= window.size)
     anchors = long_texts.select(f"{DOC}.*", anchor_keys(TEXT).alias("keys")).select(
         DOC_ID, "text_hash", F.size("keys").alias("anchors"), F.posexplode_outer("keys")
     )
@@ -130,7 +158,7 @@ def _shared_suffixes(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _compared(step: DataFrame, direction: str, window: int, bucket_rows: int) -> DataFrame:
+def _compared(step: DataFrame, direction: str, window: RepeatWindow, bucket_rows: int) -> DataFrame:
     """Sort a step's suffixes in one direction; give the spans found and the unsettled suffixes."""
     suffixes = step.where(F.isnotnull(direction))
     count = suffixes.count()
@@ -142,38 +170,61 @@ def _compared(step: DataFrame, direction: str, window: int, bucket_rows: int) ->
     compare, schema = partial(_compare_bucket, direction, window), arrow_schema(_COLUMNS)
 
     def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in batched(rows_of(batches, direction), 3 * bucket_rows // 2):
+        for bucket in _buckets(rows_of(batches, direction), window, 3 * bucket_rows // 2):
             yield from batches_of(compare(bucket), schema)
 
     return in_order.mapInArrow(compare_buckets, _COLUMNS)
 
 
-def _boundary_matches(step: DataFrame, window: int) -> DataFrame:
+def _buckets(rows: Iterator[tuple], window: RepeatWindow, most: int) -> Iterator[list[tuple]]:
+    bucket, weight = [], 0
+    for row in rows:
+        bucket.append(row)
+        weight += _weight(window, row[-2:])
+        if weight >= most:
+            yield bucket
+            bucket, weight = [], 0
+    if bucket:
+        yield bucket
+
+
+def _weight(window: RepeatWindow, suffix: tuple[bytes, bytes]) -> float:
+    """Say for how many usual suffixes one counts in a task's memory; words can be of any length."""
+    return max(window.usual_bytes, *map(len, suffix)) / window.usual_bytes
+
+
+def _boundary_matches(step: DataFrame, window: RepeatWindow) -> DataFrame:
     """Compare unsettled windows whole. Each bucket passes on one witness for each of them."""
-    core = core_length(window)
-    lengths = F.sequence(window + core - F.length("backward"), F.length("forward"))
+    both_ways = window.size + core_length(window.size)
+    lengths = F.sequence(both_ways - window.length("backward"), window.length("forward"))
     windows = step.where(F.isnotnull("forward")).withColumn("ahead", F.explode(lengths))
-    end = F.col("end") - F.length("forward") + F.col("ahead")
+    end = F.col("end") - window.length("forward") + F.col("ahead")
     spelled = windows.select(
         DOC_ID,
         "text_hash",
-        (end - window).alias("start"),
+        (end - window.size).alias("start"),
         end.alias("end"),
-        F.substring("forward", 1, F.col("ahead")).alias("forward"),
-        F.substring("backward", 1, window + core - F.col("ahead")).alias("backward"),
+        window.beginning("forward", F.col("ahead")).alias("forward"),
+        window.beginning("backward", both_ways - F.col("ahead")).alias("backward"),
     )
     uses = F.count("*").over(Window.partitionBy("forward", "backward"))
     return spelled.withColumn("uses", uses).where("uses > 1").select(*_SPAN)
 
 
-def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
+def _cut(
+    text: Column, spans: Column, windows: list[RepeatWindow], whole_characters: bool
+) -> Column:
     columns = "spans array<struct<start: long, end: long>>, kept binary"
     result = pa.struct(arrow_schema(columns))
 
     def cut_text(text: bytes | None, found: list | None) -> tuple:
         if text is None:
             return [], None
-        merged = _merged(sorted(found))
+        located = []
+        for number, window in enumerate(windows):
+            if own := [(start, end) for finder, start, end in found if finder == number]:
+                located += window.in_bytes(text, _merged(sorted(own)))
+        merged = _merged(sorted(located))
         edges = [0, *(edge for span in merged for edge in span), len(text)]
         parts = [text[start:end] for start, end in batched(edges, 2)]
         if whole_characters:
@@ -198,36 +249,41 @@ def _merged(ascending: Iterable[Iterable[int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut_suffixes(rows: Iterator[tuple], window: int) -> Iterator[tuple]:
+def _cut_suffixes(rows: Iterator[tuple], window: RepeatWindow) -> Iterator[tuple]:
     """Give the suffixes of each text, except at its lone anchors.
 
     Once a task has passed on the same suffix twice, further copies are finished spans at once.
     That collapses frequent passages and periodic text before they are shuffled.
     """
-    core, sent = core_length(window), Counter()
+    core, sent, weight = core_length(window.size), Counter(), 0
     for doc_id, text_hash, text, lone in rows:
-        _, *anchors = find_anchors(text, window)
+        symbols = window.symbols(text)
+        _, *anchors = window.anchors(symbols)
         known = []
         for anchor in np.delete(np.transpose(anchors), lone or [], axis=0):
             place, start, end = anchor.tolist()
-            suffix = text[place:end], text[start : place + core][::-1]
+            forward, backward = symbols[place:end], symbols[start : place + core][::-1]
+            suffix = window.spelled(forward), window.spelled(backward)
             if sent[suffix] == 2:
                 known[-1:] = _merged([*known[-1:], (start, end)])
                 continue
-            if len(sent) >= REMEMBERED_SUFFIXES:
-                sent.clear()
+            if weight >= REMEMBERED_SUFFIXES:
+                sent, weight = Counter(), 0
+            if suffix not in sent:
+                weight += _weight(window, suffix)
             sent[suffix] += 1
             yield doc_id, text_hash, start, end, *suffix
         for start, end in known:
             yield doc_id, text_hash, start, end, None, None
 
 
-def _compare_bucket(direction: str, window: int, bucket: tuple[tuple, ...]) -> Iterator[tuple]:
-    core, turn = core_length(window), 1 if direction == "forward" else -1
+def _compare_bucket(direction: str, window: RepeatWindow, bucket: list[tuple]) -> Iterator[tuple]:
+    core, turn = core_length(window.size), 1 if direction == "forward" else -1
     *_, forwards, backwards = zip(*bucket)
-    matches = match_windows(*(forwards, backwards)[::turn], window, core)
+    matches = window.matches(*(forwards, backwards)[::turn])
     for row, (along, against, unsettled) in zip(bucket, np.transpose(matches).tolist()):
-        *doc, _, end, forward, backward = row
+        *doc, _, end = row[:-2]
+        forward, backward = map(window.symbols, row[-2:])
         place = end - len(forward)
         if along:
             ahead, behind = (along, against)[::turn]
@@ -236,5 +292,6 @@ def _compare_bucket(direction: str, window: int, bucket: tuple[tuple, ...]) -> I
             forward = forward[:unsettled]
         else:
             backward = backward[:unsettled]
-        if len(forward) + len(backward) - core >= window:
-            yield *doc, place + core - len(backward), place + len(forward), forward, backward
+        if len(forward) + len(backward) - core >= window.size:
+            suffix = window.spelled(forward), window.spelled(backward)
+            yield *doc, place + core - len(backward), place + len(forward), *suffix

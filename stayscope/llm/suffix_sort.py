@@ -9,31 +9,31 @@ _WORD_BYTES = 8
 
 
 class SortedStrings:
-    """Byte strings, padded with zeros to one width and sorted.
+    """Strings of symbols of ``symbol_bytes`` each, padded with zeros to one width and sorted.
 
     Attributes:
         lengths: Each string's length before padding.
         ranks: Each string's place in the order.
-        common: For each place but the last, the leading bytes that it shares with the next.
+        common: For each place but the last, the leading symbols that it shares with the next.
     """
 
-    def __init__(self, strings: Sequence[bytes], width: int) -> None:
-        padded_width = -(-width // _WORD_BYTES) * _WORD_BYTES
+    def __init__(self, strings: Sequence[bytes], width: int, symbol_bytes: int = 1) -> None:
+        padded_width = -(-width * symbol_bytes // _WORD_BYTES) * _WORD_BYTES
         table = np.array(strings, f"S{padded_width}").view(np.uint8).reshape(len(strings), -1)
         order = multikey_quicksort(table.view(">u8"))
         table = table[order]
         differs = table[1:] != table[:-1]
-        self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        self.lengths = np.fromiter(map(len, strings), np.int64, len(strings)) // symbol_bytes
         self.ranks = np.argsort(order)
-        self.common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+        self.common = np.where(differs.any(axis=1), differs.argmax(axis=1) // symbol_bytes, width)
         self._width = width
 
     def classes(self, length: int, members: np.ndarray) -> np.ndarray:
-        """Number some of the strings so that equal numbers mean equal first ``length`` bytes."""
+        """Number some of the strings so that equal numbers mean equal first ``length`` symbols."""
         return np.append(0, np.cumsum(self.common < length))[self.ranks[members]]
 
     def shared_with_edges(self) -> np.ndarray:
-        """Give the most leading bytes that each string shares with the first or the last one."""
+        """Give the most leading symbols that each string shares with the first or the last one."""
         with_first = np.minimum.accumulate(np.append(self._width, self.common))
         with_last = np.minimum.accumulate(np.append(self._width, self.common[::-1]))[::-1]
         return np.minimum(np.maximum(with_first, with_last)[self.ranks], self.lengths)
@@ -43,9 +43,9 @@ class Matches(NamedTuple):
     """What a bucket shows about each of its suffixes.
 
     Attributes:
-        along: The most bytes in sort direction that a repeated window has; 0 if none repeats.
+        along: The most symbols in sort direction that a repeated window has; 0 if none repeats.
         against: The same in the other direction.
-        unsettled: Its windows with up to this many bytes in sort direction may recur in other
+        unsettled: Its windows with up to this many symbols in sort direction may recur in other
             buckets. It is 0 where other members stand for all such windows.
     """
 
@@ -79,14 +79,14 @@ def multikey_quicksort(words: np.ndarray) -> np.ndarray:
 
 
 def match_windows(
-    along: Sequence[bytes], against: Sequence[bytes], window: int, core: int
+    along: Sequence[bytes], against: Sequence[bytes], window: int, core: int, symbol_bytes: int = 1
 ) -> Matches:
     """Compare all windows of a bucket that is a range in the order of ``along``.
 
-    Each member is the text read from its core in both directions. A window takes some bytes of
+    Each member is the text read from its core in both directions. A window takes some symbols of
     each, so two windows are equal if they are neighbours up to those lengths in both orders.
     """
-    leading, trailing = SortedStrings(along, window), SortedStrings(against, window)
+    leading, trailing = (SortedStrings(side, window, symbol_bytes) for side in (along, against))
     at_edge = leading.shared_with_edges()
     most_along, most_against, is_witness = np.zeros((3, len(along)), np.int64)
     for length in range(core, window + 1):

@@ -86,13 +86,34 @@ def plain_components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {node: root(node) for node in parent}
 
 
-def plain_repeats(texts: Sequence[str | None], window: int) -> list[tuple[list, bytes]]:
+def plain_word_repeats(encoded: Sequence[bytes], count: int) -> list[list[tuple[int, int]]]:
+    """Count every run of ``count`` words; give the bytes that each text's repeated ones span."""
+    found = [list(re.finditer(b"[^\x20\x09-\x0d]+", data)) for data in encoded]
+    words = [[word[0] for word in own] for own in found]
+    runs = [[tuple(own[at : at + count]) for at in range(len(own) - count + 1)] for own in words]
+    uses, results = Counter(run for own in runs for run in own), []
+    for places, own in zip(found, runs):
+        covered = bytearray(len(places))
+        for at, run in enumerate(own):
+            if uses[run] > 1:
+                covered[at : at + count] = b"\1" * count
+        spans = [run.span() for run in re.finditer(b"\1+", covered)]
+        results.append([(places[start].start(), places[end - 1].end()) for start, end in spans])
+    return results
+
+
+def plain_repeats(
+    texts: Sequence[str | None], window: int, words: int | None = None
+) -> list[tuple[list, bytes]]:
     """Count every window of every text; give each text's repeated spans and remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
     windows = [[data[at : at + window] for at in range(len(data) - window + 1)] for data in encoded]
     uses, results = Counter(string for strings in windows for string in strings), []
-    for data, strings in zip(encoded, windows):
+    passages = plain_word_repeats(encoded, words) if words else [[]] * len(texts)
+    for data, strings, own in zip(encoded, windows, passages):
         covered = bytearray(len(data))
+        for start, end in own:
+            covered[start:end] = b"\1" * (end - start)
         for at, string in enumerate(strings):
             if uses[string] > 1:
                 covered[at : at + window] = b"\1" * window

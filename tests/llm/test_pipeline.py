@@ -11,6 +11,7 @@ from stayscope.llm.resuming import REPORT, run_stages
 from stayscope.sources.tables import local_table, read_table
 from tests.llm.support import (
     ODD_TEXTS,
+    documents,
     plain_ids,
     plain_repeats,
     prose,
@@ -40,12 +41,20 @@ def test_the_filters_drop_some_documents_and_change_none(outputs):
 
 def test_repeated_passages_are_cut_from_what_the_filters_kept(outputs):
     before, after = sorted(outputs[2]), sorted(outputs[3])
-    expected = plain_repeats([row.text for row in before], 400)
+    expected = plain_repeats([row.text for row in before], 400, words=51)
     assert any(spans for spans, _ in expected)
     for row, (_, kept) in zip(after, expected, strict=True):
         assert row.text == kept.decode(errors="ignore") and row.n_chars == len(row.text)
 
 
+def test_a_passage_of_over_fifty_short_words_is_cut(spark, small_dir):
+    over, fifty = (" ".join(f"{mark}{n}" for n in range(51 - mark)) for mark in (0, 1))
+    texts = [f"a {over} b", f"c {over} d", f"e {fifty} f", f"g {fifty} h"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), small_dir)
+    assert len(over) < 400
+    assert [row.text for row in sorted(cut.collect())] == ["a  b", "c  d", *texts[2:]]
+
+
 def test_every_mixed_copy_is_packed_whole(outputs):
     cut, mixed, packed = outputs[3:]
     assert set(mixed) <= set(cut) and max(Counter(mixed).values()) == 3

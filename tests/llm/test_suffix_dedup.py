@@ -74,6 +74,32 @@ def test_no_match_is_lost_between_tiny_buckets(spark, monkeypatch, window, bucke
     assert found == plain_repeats(texts, window)
 
 
+def test_runs_of_words_are_found_whatever_their_spacing_and_length(spark):
+    words, long_words = prose(1, 51).split(), [word * 300 for word in prose(2, 60).split()]
+    texts = [
+        *ODD_TEXTS,
+        *(" ".join(words), "é\t" + "\r\n\x0b".join(words) + "\x0cü", "x" + " ".join(words)),
+        *("\u00a0".join(words), " ".join(words[:25]), " ".join(words[25:])),
+        *(" ".join(long_words), "\n".join(long_words), "a " * 51, "b " * 52, "x y " * 20_000),
+        *(f"<{long_words[0] * 2}>", prose(3) + prose(4) + prose(3)),
+    ]
+    assert found_in(spark, texts, 400, min_words=51) == plain_repeats(texts, 400, 51)
+
+
+@pytest.mark.parametrize(("words", "bucket_rows"), [(1, 2), (7, 5), (17, 30)])
+def test_no_run_of_words_is_lost_between_tiny_buckets(spark, monkeypatch, words, bucket_rows):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 6)
+    draw = random.Random(words)
+
+    def noise(longest: int) -> str:
+        return "".join(draw.choices(["é ", "é\n", "é\0 ", "éa  "], k=draw.randint(0, longest)))
+
+    passages = [noise(40) for _ in range(4)]
+    texts = [*(noise(20) + draw.choice(passages) + noise(20) for _ in range(150)), "z"]
+    found = found_in(spark, texts, 400, bucket_bytes=8 * words * bucket_rows, min_words=words)
+    assert found == plain_repeats(texts, 400, words)
+
+
 def test_removal_keeps_rows_columns_and_whole_characters(spark):
     passage = prose(1)
     rows = [(1, f"Aé{passage}üB"), (None, f"Cũ{passage}öD"), (1, "other"), (2, None)]
