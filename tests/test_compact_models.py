@@ -352,3 +352,32 @@ def test_boosted_models_of_different_lengths_share_their_rounds(training, monkey
     monkeypatch.setattr(boosting, "grow", note_and_grow)
     assert fitted_scores(training, family, candidates, together=True) == expected
     assert len(grown) == 4
+
+
+def test_models_that_are_boosted_together_each_stop_on_their_own(training, monkeypatch):
+    monkeypatch.setattr(compact, "EARLY_STOPPING_ROWS", 100)
+    monkeypatch.setattr(compact, "BOOSTED_TOGETHER", 3)
+    names = "learning_rate", "max_iter", "max_depth", "min_samples_leaf"
+    shapes = [(0.1, 1, 2, 20), (1.0, 5, 4, 1), (0.1, 5, 1, 200), (0.2, 2, 1, 20)]
+    family = families.GRADIENT_BOOSTING
+    chosen = [family.settings(dict(zip(names, shape), subsample=0.8)) for shape in shapes]
+    with compact.CompactFits(training, family) as fits:
+        together, apart = fits.fit(chosen), [fits.fit([each])[0] for each in chosen]
+    assert tree_count(apart[1]) < tree_count(apart[2]) == 5
+    for found, expected in zip(together, apart, strict=True):
+        assert np.array_equal(np.concatenate(found.trees), np.concatenate(expected.trees))
+
+
+def test_a_boosting_search_takes_the_passes_of_one_model(training, treat_as_large, monkeypatch):
+    validation, passes, run_pass = CrossValidation.of(training.rows, 2), [], growing._run_pass
+
+    def note_and_run(blocks, packing, steps, kept):
+        passes.append(len(steps))
+        return run_pass(blocks, packing, steps, kept)
+
+    treat_as_large()
+    monkeypatch.setattr(growing, "_run_pass", note_and_run)
+    shape = {"max_iter": 2, "max_depth": 2}
+    candidates = [shape | {"learning_rate": rate} for rate in (0.1, 0.2, 0.3)]
+    search(validation, families.GRADIENT_BOOSTING, candidates)
+    assert passes == [3] * 8
