@@ -17,7 +17,7 @@ from stayscope.models.classifier import Classifier
 from stayscope.models.encoder import encoder_of
 from stayscope.models.packed import Packing
 from stayscope.models.search import CrossValidation, search
-from stayscope.models.splits import Grid
+from stayscope.models.splits import ONE_ROW, Grid, Rules, root
 from stayscope.models.training import TrainingSet, slot_importances, tree_count
 from stayscope.operators.scores import SCORE
 from stayscope.plans.model_run import Experiment, RunOptions
@@ -381,3 +381,39 @@ def test_a_boosting_search_takes_the_passes_of_one_model(training, treat_as_larg
     candidates = [shape | {"learning_rate": rate} for rate in (0.1, 0.2, 0.3)]
     search(validation, families.GRADIENT_BOOSTING, candidates)
     assert passes == [3] * 8
+
+
+def test_a_bushy_forest_sends_no_histograms_of_small_nodes(training, monkeypatch):
+    family, run_pass, shares = families.RANDOM_FOREST, growing._run_pass, []
+    candidates = [{"n_estimators": 3, "max_depth": 12, "min_samples_leaf": 2, "max_features": 0.5}]
+
+    def note_and_run(blocks, packing, steps, kept):
+        for step in steps.values():
+            if len(step.tree) > 1:
+                shares.extend(step.tree["rows"][step.nodes] / step.tree["rows"][0])
+        return run_pass(blocks, packing, steps, kept)
+
+    monkeypatch.setattr(growing, "_run_pass", note_and_run)
+    found = fitted_scores(training, family, candidates, together=True)
+    assert min(shares) > growing.SUBTREE_SHARE
+    monkeypatch.setattr(growing, "SHALLOW_FOREST_DEPTH", 30)
+    monkeypatch.setattr(growing, "UNSHUFFLED_CELLS", 0)
+    assert fitted_scores(training, family, candidates, together=True) == found
+    assert min(shares) < growing.SUBTREE_SHARE
+
+
+def test_a_subtree_counts_only_smaller_children_and_stays_the_same(frame, monkeypatch):
+    numbers, codes = np.array([frame.days, frame.noise], float), np.array([frame.kind], int)
+    grid, cell_sums, counted = Grid.of(numbers, [6], 64), growing._cell_sums, []
+    rows = grid.binned(numbers, codes), ONE_ROW + frame[LABEL].to_numpy()
+
+    def note_and_sum(cells, tallies, rows, place, shape):
+        counted.append(len(rows))
+        return cell_sums(cells, tallies, rows, place, shape)
+
+    monkeypatch.setattr(growing, "_cell_sums", note_and_sum)
+    tree = growing._subtree(root(1, 0), grid, Rules(20, 2, 8, 6), *rows)
+    assert len(tree) > 200 and max(counted[1:4]) <= counted[0] / 2
+    for nodes in (1, 3):
+        monkeypatch.setattr(growing, "CELLS_AT_ONCE", nodes * len(grid.slot))
+        assert np.array_equal(growing._subtree(root(1, 0), grid, Rules(20, 2, 8, 6), *rows), tree)
