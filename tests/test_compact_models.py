@@ -2,12 +2,14 @@
 
 import subprocess
 import sys
+import weakref
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import IllegalArgumentException
 
 from stayscope.features.preprocessor import CODES, FEATURES, NUMBERS, Preprocessor
 from stayscope.features.recipe import Recipe
@@ -15,9 +17,10 @@ from stayscope.models import boosting, compact, families, growing, held_out, new
 from stayscope.models.blocks import as_numpy
 from stayscope.models.classifier import Classifier
 from stayscope.models.encoder import encoder_of
+from stayscope.models.ensemble import TreeEnsemble
 from stayscope.models.packed import Packing
-from stayscope.models.search import CrossValidation, search
-from stayscope.models.splits import ONE_ROW, Grid, Rules, root
+from stayscope.models.search import CrossValidation, _try_forests, _try_models, search
+from stayscope.models.splits import ONE_ROW, Descent, Grid, Rules, root
 from stayscope.models.training import TrainingSet, slot_importances, tree_count
 from stayscope.operators.scores import SCORE
 from stayscope.plans.model_run import Experiment, RunOptions
@@ -417,3 +420,63 @@ def test_a_subtree_counts_only_smaller_children_and_stays_the_same(frame, monkey
     for nodes in (1, 3):
         monkeypatch.setattr(growing, "CELLS_AT_ONCE", nodes * len(grid.slot))
         assert np.array_equal(growing._subtree(root(1, 0), grid, Rules(20, 2, 8, 6), *rows), tree)
+
+
+def test_a_forest_search_forgets_trees_once_they_are_scored(training, treat_as_large, monkeypatch):
+    validation, family = CrossValidation.of(training.rows, 2), families.RANDOM_FOREST
+    candidates = [{"n_estimators": 8, "max_depth": 2}, {"n_estimators": 2, "max_depth": 13}]
+    grafted, trees, alive = growing._grafted, [], []
+
+    def note_and_graft(tree, subtrees):
+        trees.append(weakref.ref(whole := grafted(tree, subtrees)))
+        alive.append(sum(each() is not None for each in trees))
+        return whole
+
+    def fold_scores():
+        results = search(validation, family, candidates).results.orderBy("candidate")
+        return results.select("split0_test_score", "split1_test_score").collect()
+
+    treat_as_large()
+    monkeypatch.setattr("stayscope.models.search.FOLDS_IN_FLIGHT", 1)
+    monkeypatch.setattr(held_out, "NODES_AT_ONCE", 1)
+    monkeypatch.setattr(growing, "_grafted", note_and_graft)
+    found = fold_scores()
+    assert len(trees) == 16 and max(alive) <= 3
+    monkeypatch.setattr("stayscope.models.search._try_forests", _try_models)
+    assert fold_scores() == found and max(alive) >= 8
+
+
+def test_a_large_forest_search_refuses_settings_out_of_range(training):
+    with compact.CompactFits(training, families.RANDOM_FOREST) as fits:
+        with pytest.raises(IllegalArgumentException, match="numTrees"):
+            _try_forests(fits, [fits.family.settings({"n_estimators": 0})], None, 0)
+
+
+def test_one_descent_scores_new_rows_at_every_depth(frame):
+    numbers, codes = np.array([frame.days, frame.same, frame.noise]), np.array([frame.kind], int)
+    grid = Grid.of(numbers, [6], 64)
+    rows = grid.binned(numbers, codes), ONE_ROW + frame[LABEL].to_numpy()
+    tree = growing._subtree(root(1, 0), grid, Rules(9, 2, 9, 9), *rows)
+    new_rows = 1.5 * numbers - 3, codes - 1
+    found = Descent(grid, tree).values(grid.cells(grid.binned(*new_rows)), [30, 0, 4])
+    for depth in (0, 4, 30):
+        expected = TreeEnsemble(grid, [compact._top(tree, depth)], 9).probabilities(*new_rows)
+        assert list(found[depth]) == list(expected)
+
+
+def test_bushy_boosted_trees_send_no_histograms_of_small_nodes(training, monkeypatch):
+    family, run_pass, shares = families.GRADIENT_BOOSTING, growing._run_pass, []
+    candidates = [{"max_iter": 2, "max_depth": 12, "min_samples_leaf": 5}]
+
+    def note_and_run(blocks, packing, steps, kept):
+        for step in steps.values():
+            if len(step.tree) > 1:
+                shares.extend(step.tree["rows"][step.nodes] / step.tree["rows"][0])
+        return run_pass(blocks, packing, steps, kept)
+
+    monkeypatch.setattr(growing, "_run_pass", note_and_run)
+    found = fitted_scores(training, family, candidates, together=True)
+    assert min(shares) > growing.SUBTREE_SHARE
+    monkeypatch.setattr(growing, "SHALLOW_FOREST_DEPTH", 30)
+    assert fitted_scores(training, family, candidates, together=True) == found
+    assert min(shares) < growing.SUBTREE_SHARE
