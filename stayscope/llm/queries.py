@@ -4,7 +4,7 @@ Each applies one operator to a whole table with the standard settings, and repor
 digests where the operator itself gives texts, token ids or files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm import quality, recipe
@@ -54,14 +54,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how much of each document lies in 400-byte strings that also occur elsewhere."""
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return repeated_spans(read_table(spark, data_dir, "documents")).select(
+    """Say how much of each document lies in 400-byte strings that also occur elsewhere.
+
+    Those bytes are removed. A recurring passage of over 50 words can be too short for that, or
+    differ in its spacing, so the last two columns measure all such passages, removed or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_spans(docs, passage_words=recipe.REPEATED_WORDS).select(
         DOC_ID,
         "n_bytes",
-        removed.alias("n_removed"),
+        _covered_bytes("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _covered_bytes("passages").alias("repeated_passage_bytes"),
+        F.size("passages").cast("long").alias("n_repeated_passages"),
     )
 
 
@@ -85,3 +91,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest embeddings of every one whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ONE_IN == 0))
+
+
+def _covered_bytes(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

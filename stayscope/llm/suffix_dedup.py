@@ -16,7 +16,7 @@ Repeats of a number of words are found by the same four steps, with words in the
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched
 
@@ -49,6 +49,7 @@ def repeated_spans(
     min_bytes: int = MIN_BYTES,
     bucket_bytes: int = BUCKET_BYTES,
     min_words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Find the bytes that lie in a string of ``min_bytes`` which also starts anywhere else.
 
@@ -61,15 +62,20 @@ def repeated_spans(
     With ``min_words``, a run of that many words which also starts anywhere else goes too, however
     few bytes it has. Words end at ASCII white space, whose kind and amount do not matter. White
     space between two such words goes with them.
+
+    With ``passage_words``, such runs are only located: a last column lists them as ``passages``, in
+    the form of the spans, whether or not they are removed.
     """
-    windows = _windows(min_bytes, min_words)
-    cut = _with_cuts(docs.select(DOC_ID, TEXT), windows, bucket_bytes, whole_characters=False)
+    windows, listed = _windows(min_bytes, min_words), _word_windows(passage_words)
+    texts = docs.select(DOC_ID, TEXT)
+    cut = _with_cuts(texts, windows, bucket_bytes, whole_characters=False, listed=listed)
     text = utf8(f"{ROW}.{TEXT}")
     return cut.select(
         f"{ROW}.{DOC_ID}",
         F.octet_length(text).cast("long").alias("n_bytes"),
         "cut.spans",
         F.coalesce("cut.kept", text).alias("kept"),
+        *(["cut.passages"] if listed else []),
     )
 
 
@@ -89,22 +95,33 @@ def remove_repeats(
 def _windows(min_bytes: int, min_words: int | None) -> list[RepeatWindow]:
     if min_bytes < 1:
         raise ValueError("A repeat must have at least one byte")
-    if min_words is None:
-        return [ByteWindow(min_bytes)]
-    if min_words < 1:
+    return [ByteWindow(min_bytes), *_word_windows(min_words)]
+
+
+def _word_windows(words: int | None) -> list[RepeatWindow]:
+    if words is None:
+        return []
+    if words < 1:
         raise ValueError("A repeat must have at least one word")
-    return [ByteWindow(min_bytes), WordWindow(min_words)]
+    return [WordWindow(words)]
 
 
 def _with_cuts(
-    docs: DataFrame, windows: list[RepeatWindow], bucket_bytes: int, whole_characters: bool
+    docs: DataFrame,
+    windows: list[RepeatWindow],
+    bucket_bytes: int,
+    whole_characters: bool,
+    listed: Sequence[RepeatWindow] = (),
 ) -> DataFrame:
-    """Give each wrapped row with its ``cut``, whose ``kept`` is null if there is nothing to cut."""
+    """Give each wrapped row with its ``cut``, whose ``kept`` is null if there is nothing to cut.
+
+    Repeats of the ``listed`` windows become its ``passages`` and cause no cut.
+    """
     keyed = keyed_rows(docs)
     texts = keyed.select(DOC, utf8(f"{ROW}.{TEXT}").alias(TEXT))
     found = (
         _repeats(texts, window, bucket_bytes).withColumn("window", F.lit(number))
-        for number, window in enumerate(windows)
+        for number, window in enumerate([*windows, *listed])
     )
     spans = (
         reduce(DataFrame.union, found)
@@ -113,7 +130,8 @@ def _with_cuts(
     )
     rows = keyed.join(spans.hint("shuffle_hash"), DOC, "left")
     affected = F.when(F.isnotnull("spans"), utf8(f"{ROW}.{TEXT}"))
-    return rows.select(ROW, _cut(affected, F.col("spans"), windows, whole_characters).alias("cut"))
+    cut = _cut(affected, F.col("spans"), windows, listed, whole_characters)
+    return rows.select(ROW, cut.alias("cut"))
 
 
 def _repeats(texts: DataFrame, window: RepeatWindow, bucket_bytes: int) -> DataFrame:
@@ -212,24 +230,32 @@ def _boundary_matches(step: DataFrame, window: RepeatWindow) -> DataFrame:
 
 
 def _cut(
-    text: Column, spans: Column, windows: list[RepeatWindow], whole_characters: bool
+    text: Column,
+    spans: Column,
+    windows: list[RepeatWindow],
+    listed: Sequence[RepeatWindow],
+    whole_characters: bool,
 ) -> Column:
-    columns = "spans array<struct<start: long, end: long>>, kept binary"
+    places = "array<struct<start: long, end: long>>"
+    columns = f"spans {places}, kept binary, passages {places}"
     result = pa.struct(arrow_schema(columns))
 
-    def cut_text(text: bytes | None, found: list | None) -> tuple:
-        if text is None:
-            return [], None
+    def locate(text: bytes, found: list, numbered: Iterable[tuple]) -> list[tuple[int, int]]:
         located = []
-        for number, window in enumerate(windows):
+        for number, window in numbered:
             if own := [(start, end) for finder, start, end in found if finder == number]:
                 located += window.in_bytes(text, _merged(sorted(own)))
-        merged = _merged(sorted(located))
+        return _merged(sorted(located))
+
+    def cut_text(text: bytes | None, found: list | None) -> tuple:
+        if text is None:
+            return [], None, []
+        merged = locate(text, found, enumerate(windows))
         edges = [0, *(edge for span in merged for edge in span), len(text)]
         parts = [text[start:end] for start, end in batched(edges, 2)]
         if whole_characters:
             parts = [part.decode(errors="ignore").encode() for part in parts]
-        return merged, b"".join(parts)
+        return merged, b"".join(parts), locate(text, found, enumerate(listed, len(windows)))
 
     @F.arrow_udf(columns)
     def cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from tests.llm.support import (
     documents,
     identified,
     plain_repeats,
+    plain_word_repeats,
     prose,
     with_clashing_columns,
 )
@@ -113,9 +114,25 @@ def test_removal_keeps_rows_columns_and_whole_characters(spark):
 def test_the_query_digests_what_is_left_of_the_sample_corpus(spark, small_dir):
     texts = values_of(read_table(spark, small_dir, "documents").orderBy("doc_id"), "text")
     rows = queries.repeated_passages(spark, small_dir).orderBy("doc_id").collect()
-    for text, row, (spans, kept) in zip(texts, rows, plain_repeats(texts, 400), strict=True):
+    expected = plain_repeats(texts, 400), plain_word_repeats([text.encode() for text in texts], 51)
+    for text, row, (spans, kept), passages in zip(texts, rows, *expected, strict=True):
         size = len(text.encode())
-        assert row[1:] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        removal = size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        assert row[1:] == (*removal, sum(end - start for start, end in passages), len(passages))
+
+
+def test_the_query_reports_passages_that_are_too_short_to_remove(spark, tmp_path):
+    # Made-up texts that share 51 short words, only 50, or 400 bytes in a single word.
+    passage = " ".join(f"é{number}" for number in range(51))
+    fifty = " ".join(f"w{number}" for number in range(50))
+    texts = [f"A {passage} B {passage}", passage.replace(" ", "\n"), f"C {fifty}", f"D {fifty}"]
+    texts += ["x" * 400, f"{'x' * 400} {passage}", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    rows = found.select("n_removed", "repeated_passage_bytes", "n_repeated_passages").collect()
+    size, clean = len(passage.encode()), (0, 0, 0)
+    assert rows[:4] == [(0, 2 * size, 2), (0, size, 1), clean, clean]
+    assert rows[4:] == [(400, 0, 0), (400, size, 1), clean]
 
 
 def test_an_empty_table_has_no_repeats(spark):
